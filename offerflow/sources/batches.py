@@ -60,5 +60,6 @@ class BatchStore:
         else:
             rows = small_table(self.spark, [], _STORED)
         if board is not None:
-            rows = rows.where(F.col("board") == F.url_encode(F.lit(board)))
+            # An empty partition value is read back as null.
+            rows = rows.where(F.coalesce("board", F.lit("")) == F.url_encode(F.lit(board)))
         return rows.select("batch_date", *OFFER_COLUMNS)
