@@ -89,15 +89,19 @@ def refresh_counts(base: DataFrame, scraped: DataFrame, first_day: date, last_da
     """
     eve = first_day - timedelta(days=1)
     scraped = scraped.where(F.col("batch_date").between(first_day, last_day)).select(*base.columns, "batch_date")
+    days = base.sparkSession.tvf.explode(each_day(first_day, last_day)).toDF("as_of")
     facts = [
-        base.sparkSession.range(1).select(F.explode(each_day(first_day, last_day)).alias("as_of"), F.lit(0).alias("size")),
+        days.withColumns({"size": F.lit(0), "rows_in": F.lit(0)}),
         base.agg(F.lit(eve).alias("as_of"), F.count("*").alias("size")),
         scraped.groupBy(F.col("batch_date").alias("as_of")).agg(F.count("*").alias("rows_in")),
         _merged_sizes(base.withColumn("batch_date", F.lit(first_day)).unionByName(scraped), last_day),
     ]
-    calendar = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy("as_of").agg(
-        F.sum("size").alias("size"), F.coalesce(F.sum("rows_in"), F.lit(0)).alias("rows_in")
+    calendar = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        .groupBy("as_of")
+        .agg(F.sum("size").alias("size"), F.sum("rows_in").alias("rows_in"))
     )
+    # The calendar has one row per day, so this window needs no partitions.
     by_day = Window.orderBy("as_of")
     had_data = F.col("rows_in") > 0
     last_merged_size = F.last(F.when(had_data | (F.col("as_of") == eve), F.col("size")), ignorenulls=True).over(by_day)
@@ -112,7 +116,8 @@ def refresh_counts(base: DataFrame, scraped: DataFrame, first_day: date, last_da
 def employer_reposts(postings: DataFrame) -> DataFrame:
     """Per employer: its offers, how many of them were reposted, how often, and the exact median gap in days."""
     gap = F.datediff("next_fecha", "fecha")
-    return offer_days(postings.where(~is_missing("empresa")), "empresa").groupBy("empresa").agg(
+    days = offer_days(postings.where(~is_missing("empresa")), "empresa")
+    return days.groupBy("empresa").agg(
         F.count_if(gap.isNull()).alias("offers"),
         F.count_if(gap.isNull() & (F.col("posting_days") > 1)).alias("reposted_offers"),
         F.count(gap).alias("reposts"),

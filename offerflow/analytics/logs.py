@@ -27,7 +27,8 @@ def run_summaries(lines: DataFrame) -> DataFrame:
         F.when(is_entry, F.regexp_extract(text, _ENTRY, 1)).alias("level"),
         (is_entry & text.rlike(_ENTRY + _PAGE_LOADED)).alias("is_page"),
     )
-    return parsed.distinct().groupBy("file_path").agg(
+    by_file = parsed.distinct().groupBy("file_path")
+    return by_file.agg(
         F.count_if(is_entry).alias("entries"),
         F.count_if(~is_entry).alias("other_lines"),
         F.count_if(level == "WARNING").alias("warnings"),

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerflow.functions import computed_once
 from offerflow.functions.text import is_missing, strip, word_form, words
 from offerflow.operators.offers import distinct_offers
+from offerflow.operators.ranking import top_per_group
 from offerflow.schema import NO_DATA
 
 DASHBOARD_FILTERS = ("plataforma", "provincia", "modalidad", "tipo_contrato")
@@ -56,13 +57,11 @@ def top_employers(scraped: DataFrame, provinces: DataFrame, places: int = 10) ->
         .groupBy(strip("provincia").alias("provincia"), strip("empresa").alias("empresa"))
         .agg(F.count("*").alias("offers"))
     )
-    # A total over the window would bring a whole province into one task; the ranking alone is cut short
-    # in every task before the shuffle.
+    # A total over a window would bring a whole province into one task.
     totals = counts.groupBy("provincia").agg(F.sum("offers").alias("total"))
-    place = F.row_number().over(Window.partitionBy("provincia").orderBy(F.desc("offers"), "empresa"))
-    leaders = counts.withColumn("place", place).where(F.col("place") <= places)
     return (
-        leaders.join(totals, "provincia")
+        top_per_group(counts, ["provincia"], [F.desc("offers"), "empresa"], places)
+        .join(totals, "provincia")
         .join(provinces.select("provincia"), "provincia")
         .select("provincia", "place", "empresa", "offers", (F.col("offers") / F.col("total")).alias("offer_share"))
     )
@@ -73,7 +72,8 @@ def cross_board_offers(scraped: DataFrame) -> DataFrame:
     sources = {"title_form": "oferta_empleo", "employer_form": "empresa", "province_form": "provincia"}
     rows = scraped.where(F.col("fecha").isNotNull())
     for form, source in sources.items():
-        rows = rows.where(~is_missing(source)).withColumn(form, computed_once(word_form(source))).where(F.col(form) != "")
+        rows = rows.where(~is_missing(source)).withColumn(form, computed_once(word_form(source)))
+        rows = rows.where(F.col(form) != "")
     per_board = rows.groupBy(*sources, "plataforma").agg(F.min("fecha").alias("first"), F.max("fecha").alias("last"))
     jobs = per_board.groupBy(*sources).agg(
         F.count("*").alias("board_count"),

@@ -1,32 +1,26 @@
-"""Bringing together what the exact merge key keeps apart: employers' spellings, reworded offers, similar offers."""
+"""Bringing together what the exact merge key keeps apart: an employer's spellings and a vacancy's wordings."""
 
-from collections.abc import Sequence
 from fractions import Fraction
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.analytics.skills import with_skills
+from offerflow.functions import commonest
 from offerflow.functions.identity import FINGERPRINT, fingerprint
-from offerflow.functions.skills import may_list_skills
 from offerflow.functions.text import employer_form, is_missing, word_form, words
 from offerflow.operators.graphs import with_component
+from offerflow.operators.joins import join_skewed
 from offerflow.operators.offers import distinct_offers
-from offerflow.operators.similarity import cores, one_edit_links, similar_pairs, spanning_links
+from offerflow.operators.similarity import one_edit_links, spanning_links
 from offerflow.sources.workspace import materialize
 
 # Shorter names that differ by one character are too often different employers.
-_MIN_TYPO_LENGTH = 8
-
+MIN_SLIP_LENGTH = 8
 SAME_VACANCY = Fraction(3, 4)
-SIMILAR_SKILLS = Fraction(1, 2)
-_MIN_SKILLS = 3
 
-# Up to these sizes a set is matched through its cores, of which it has at most 576 and 2,510. Larger sets
-# go through a join. The sizes only divide the work; results do not depend on them.
+# A title of up to this many words is matched through its cores, of which it has at most 576, and a longer
+# one through a join. The number only divides the work; results do not depend on it.
 _SHORT_TITLE_WORDS = 15
-_SHORT_SKILL_LIST = 12
 
 
 def employer_groups(scraped: DataFrame) -> DataFrame:
@@ -35,111 +29,54 @@ def employer_groups(scraped: DataFrame) -> DataFrame:
     Names are linked if they are equal but for case, accents, punctuation and legal form, or if they then
     differ by one typing slip. A group is all names that any chain of links connects.
     """
-    names = scraped.where(~is_missing("empresa")).groupBy("empresa").agg(
-        F.count("*").alias("rows"), F.min("row_id").alias("name_id")
-    )
-    # A name without words has no form to share, so it gets one of its own that is too short for a slip.
     form = F.col("form")
-    names = names.withColumn("form", employer_form("empresa"))
-    names = materialize(names.withColumn("owner", F.when(form == "", F.col("name_id")).otherwise(0)), "employers")
+    names = (
+        scraped.where(~is_missing("empresa"))
+        .groupBy("empresa")
+        .agg(F.count("*").alias("rows"), F.min("row_id").alias("name_id"))
+        .withColumn("form", employer_form("empresa"))
+        # The empty form links nothing, so each name without words owns its own.
+        .withColumn("owner", F.when(form == "", F.col("name_id")).otherwise(0))
+    )
+    names = materialize(names, "employers")
     forms = names.groupBy("form", "owner").agg(F.min("name_id").alias("node"))
-    slips = one_edit_links(forms.where(F.length(form) >= _MIN_TYPO_LENGTH).select("node", form.alias("text")))
-    members = names.join(with_component(forms, slips), ["form", "owner"])
+    slips = one_edit_links(forms.where(F.length(form) >= MIN_SLIP_LENGTH).select("node", form.alias("text")))
+    members = join_skewed(names, with_component(forms, slips), ["form", "owner"])
     groups = members.groupBy("component").agg(
-        F.min(F.struct(-F.col("rows"), "empresa"))["empresa"].alias("group_name"), F.count("*").alias("spellings")
+        commonest("empresa", "rows").alias("group_name"), F.count("*").alias("spellings")
     )
-    return members.join(groups, "component").select("empresa", "group_name", "spellings")
+    return join_skewed(members, groups, ["component"]).select("empresa", "group_name", "spellings")
 
 
-def vacancy_clusters(scraped: DataFrame, short_title_words: int = _SHORT_TITLE_WORDS) -> DataFrame:
-    """Give each offer the least ``offer_id`` and the size of its cluster, which stands for one real vacancy.
+def _title_sets(scraped: DataFrame) -> DataFrame:
+    """Each offer's title words as ``items``, in the ``block`` of its employer and province.
 
-    Offers of one employer and province are linked if their titles share three quarters of their words.
-    Offers with the same words become one node first, and no pairs are formed within an employer.
+    An offer that nothing can link gets a block of its own.
     """
-    employer = F.when(~is_missing("empresa"), word_form("empresa"))
     can_link = (F.col("employer") != "") & (F.size("items") > 0)
-    block = F.when(can_link, F.concat_ws("|", "employer", word_form("provincia"))).otherwise(F.col("offer_id").cast("string"))
-    offers = (
+    block = F.concat_ws("|", "employer", word_form("provincia"))
+    return (
         distinct_offers(scraped, "empresa", "provincia", "oferta_empleo")
-        .withColumns({"employer": employer, "items": F.sort_array(F.array_distinct(words("oferta_empleo")))})
-        .select("offer_id", block.alias("block"), F.when(can_link, F.col("items")).otherwise(F.array()).alias("items"))
-        .select("*", *fingerprint("block", "items"))
+        .withColumn("employer", F.when(~is_missing("empresa"), word_form("empresa")))
+        .withColumn("items", F.sort_array(F.array_distinct(words("oferta_empleo"))))
+        .select("offer_id", F.when(can_link, block).otherwise(F.col("offer_id").cast("string")).alias("block"), "items")
     )
-    offers = materialize(offers, "titles")
-    nodes = offers.groupBy(*FINGERPRINT, "block", "items").agg(F.min("offer_id").alias("node"), F.count("*").alias("offers"))
-    nodes = materialize(nodes, "title-nodes")
-    members = with_component(nodes.drop("block", "items"), spanning_links(nodes, SAME_VACANCY, short_title_words))
-    clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.sum("offers").alias("cluster_size"))
-    return offers.join(members.join(clusters, "component"), list(FINGERPRINT)).select("offer_id", "cluster_id", "cluster_size")
-
-
-def _best(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
 
-def _shortlist(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """Per group, rows enough to hold its best ``count`` whichever one ``empresa`` is left out."""
-    return _best(_best(rows, [*group, "empresa"], order, count), group, order, 2 * count)
 
+def vacancy_clusters(scraped: DataFrame, short_title_words: int = _SHORT_TITLE_WORDS) -> DataFrame:
+    """Give each offer the least ``offer_id`` and the size of its cluster, which stands for one real vacancy.
 
-def _matches_through_cores(lists: DataFrame, candidates: DataFrame, count: int, max_size: int) -> DataFrame:
-    """For each short list, candidates that include its best short ones.
-
-    Of the offers that contain a core, those with the fewest other skills are the best match for anyone
-    who shares just that core. A similarity found through less than all shared skills is too low, but then
-    the full core holds either the same offer or enough better ones.
-    """
-    best = _shortlist(cores(candidates.drop("node"), SIMILAR_SKILLS, max_size), FINGERPRINT, ["dropped", "offer_id"], count)
-    best = best.select(*FINGERPRINT, "offer_id", "empresa", F.col("dropped").alias("other_dropped"))
-    similarity = F.col("core_size") / (F.col("core_size") + F.col("dropped") + F.col("other_dropped"))
-    matches = cores(lists, SIMILAR_SKILLS, max_size).join(best, list(FINGERPRINT)).where(similarity >= float(SIMILAR_SKILLS))
-    return matches.select("node", "offer_id", "empresa", similarity.alias("similarity"))
-
-
-def _matches_with_long_lists(lists: DataFrame, candidates: DataFrame, max_short: int) -> DataFrame:
-    """All matches in which either list is long, each long list's match with its own offers included."""
-    is_long = F.size("items") > max_short
-    within_reach = lists.where(F.size("items") >= ceil((max_short + 1) * SIMILAR_SKILLS))
-    pairs = similar_pairs(within_reach.withColumn("side", F.when(is_long, F.col("node"))), SIMILAR_SKILLS)
-    both_ways = pairs.select(
-        F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "other"), "similarity"
-    )
-    itself = lists.where(is_long).select("node", F.col("node").alias("other"), F.lit(1.0).alias("similarity"))
-    matches = both_ways.unionByName(itself).join(candidates.withColumnRenamed("node", "other"), "other")
-    return matches.select("node", "offer_id", "empresa", "similarity")
-
-
-def similar_offers(scraped: DataFrame, count: int = 5, short_list: int = _SHORT_SKILL_LIST) -> DataFrame:
-    """For each offer with three skills or more, the ``count`` most similar offers of other employers.
-
-    Similarity is shared skills over all skills of the two, and must reach one half. The search is exact.
-    It is done once per distinct skill list, whose shortlist then serves all offers with that list.
+    Offers of one employer and province are linked if their titles share three quarters of their words.
+    Those with the same words become one node first.
     """
-    offers = with_skills(distinct_offers(scraped.where(may_list_skills()), "empresa", "requisitos"), _MIN_SKILLS)
-    offers = materialize(offers.select("offer_id", "empresa", F.col("skills").alias("items")), "skill-offers")
-    candidates = _shortlist(offers, ["items"], ["offer_id"], count).withColumns(
-        {"node": F.min("offer_id").over(Window.partitionBy("items")), "block": F.lit("")}
-    )
-    candidates = materialize(candidates, "candidates")
-    lists = candidates.where(F.col("offer_id") == F.col("node")).select("node", "block", "items")
-
-    matches = (
-        _matches_through_cores(lists, candidates, count, short_list)
-        .unionByName(_matches_with_long_lists(lists, candidates, short_list))
-        .groupBy("node", "offer_id", "empresa")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    entry = F.struct((-F.col("similarity")).alias("order"), "offer_id", "empresa", "similarity")
-    shortlists = (
-        _shortlist(matches, ["node"], [F.desc("similarity"), "offer_id"], count)
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(entry)).alias("shortlist"))
+    offers = materialize(_title_sets(scraped).select("*", *fingerprint("block", "items")), "titles")
+    nodes = offers.groupBy(*FINGERPRINT, "block", "items").agg(
+        F.min("offer_id").alias("node"), F.count("*").alias("offers")
     )
-    chosen = F.slice(F.filter("shortlist", lambda match: ~match["empresa"].eqNullSafe(F.col("empresa"))), 1, count)
-    return (
-        offers.join(lists.join(shortlists, "node"), "items")
-        .select("offer_id", F.explode(chosen).alias("match"))
-        .select("offer_id", F.col("match.offer_id").alias("similar_id"), F.col("match.similarity").alias("skill_overlap"))
+    nodes = materialize(nodes, "title-nodes")
+    members = with_component(nodes.drop("block", "items"), spanning_links(nodes, SAME_VACANCY, short_title_words))
+    clusters = members.groupBy("component").agg(
+        F.min("node").alias("cluster_id"), F.sum("offers").alias("cluster_size")
     )
+    clustered = join_skewed(offers, join_skewed(members, clusters, ["component"]), FINGERPRINT)
+    return clustered.select("offer_id", "cluster_id", "cluster_size")

@@ -92,9 +92,12 @@ def layout_drift_alerts(scraped: DataFrame, prior_days: int = 7, min_rows: int =
     days = scraped.groupBy("plataforma", "batch_date").agg(
         F.count("*").alias("day_rows"), *[F.count_if(~is_missing(name)).alias(name) for name in PROFILED_FIELDS]
     )
-    prior = Window.partitionBy("plataforma", "field_name").orderBy(F.unix_date("batch_date")).rangeBetween(-prior_days, -1)
-    compared = days.unpivot(["plataforma", "batch_date", "day_rows"], PROFILED_FIELDS, "field_name", "filled").withColumns(
-        {"prior_rows": F.sum("day_rows").over(prior), "prior_filled": F.sum("filled").over(prior)}
+    by_day = Window.partitionBy("plataforma", "field_name").orderBy(F.unix_date("batch_date"))
+    prior = by_day.rangeBetween(-prior_days, -1)
+    compared = (
+        days.unpivot(["plataforma", "batch_date", "day_rows"], PROFILED_FIELDS, "field_name", "filled")
+        .withColumn("prior_rows", F.sum("day_rows").over(prior))
+        .withColumn("prior_filled", F.sum("filled").over(prior))
     )
 
     def product(left: str, right: str) -> Column:

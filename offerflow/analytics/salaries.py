@@ -33,12 +33,14 @@ def salary_revisions(scraped: DataFrame) -> DataFrame:
     advert = fingerprint(*[name for name in OFFER_KEY if name != "salario"])
     priced = with_pay(scraped.where(F.col("fecha").isNotNull() & may_state_pay())).where(F.col("low_eur").isNotNull())
     best_paid = F.min(F.struct(-F.col("annual_eur"), "row_id"))
-    days = priced.groupBy(*advert, "fecha").agg(best_paid["row_id"].alias("row_id"), F.max("annual_eur").alias("annual_eur"))
     by_date = Window.partitionBy(*FINGERPRINT).orderBy("fecha")
+    amount, previous = F.col("annual_eur"), F.col("previous_eur")
     return (
-        days.withColumns({"previous_fecha": F.lag("fecha").over(by_date), "previous_eur": F.lag("annual_eur").over(by_date)})
-        .where(F.col("annual_eur") != F.col("previous_eur"))
-        .select("row_id", "fecha", F.col("annual_eur").cast("double"), "previous_fecha", F.col("previous_eur").cast("double"))
+        priced.groupBy(*advert, "fecha")
+        .agg(best_paid["row_id"].alias("row_id"), F.max(amount).alias("annual_eur"))
+        .withColumns({"previous_fecha": F.lag("fecha").over(by_date), "previous_eur": F.lag(amount).over(by_date)})
+        .where(amount != previous)
+        .select("row_id", "fecha", amount.cast("double"), "previous_fecha", previous.cast("double"))
     )
 
 
@@ -47,7 +49,9 @@ def salary_by_skill(scraped: DataFrame, min_offers: int = 5, accuracy: int = 100
     offers = with_pay(distinct_offers(scraped.where(may_state_pay() & may_list_skills()), "salario", "requisitos"))
     amounts = offers.where(F.col("low_eur").isNotNull()).withColumn("amount", F.col("annual_eur").cast("double"))
     bands = F.percentile_approx("amount", list(_PAY_BANDS.values()), accuracy)
-    skills = amounts.select(F.explode(skill_set()).alias("skill"), "amount").groupBy("skill").agg(
-        F.count("*").alias("priced_offers"), *[bands[index].alias(name) for index, name in enumerate(_PAY_BANDS)]
+    return (
+        amounts.select(F.explode(skill_set()).alias("skill"), "amount")
+        .groupBy("skill")
+        .agg(F.count("*").alias("priced_offers"), *[bands[index].alias(name) for index, name in enumerate(_PAY_BANDS)])
+        .where(F.col("priced_offers") >= min_offers)
     )
-    return skills.where(F.col("priced_offers") >= min_offers)

@@ -16,7 +16,7 @@ DAILY_SUMMARIES = struct_of(plataforma=STRING, fecha=DATE, offers=BINARY, employ
 # HyperLogLog with 2^14 registers: at most 16 KB each, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# The frequent-items summary undercounts by at most 3.5 N / 16,384 when it tracks this many titles.
+# The frequent-items summary errs by at most 3.5 / 16,384 of all rows when it tracks this many titles.
 _TRACKED_TITLES = 10_000
 _MERGE_GROUPS = 64
 
@@ -36,7 +36,8 @@ def live_estimates(summaries: DataFrame, first_day: date, last_day: date) -> Dat
     def estimate(sketch: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
-    live_days = each_day(F.greatest("fecha", F.lit(first_day)), F.least(F.date_add("fecha", RETENTION_DAYS), F.lit(last_day)))
+    last_live_day = F.least(F.date_add("fecha", RETENTION_DAYS), F.lit(last_day))
+    live_days = each_day(F.greatest("fecha", F.lit(first_day)), last_live_day)
     return (
         summaries.where(F.col("fecha").between(retention_cutoff(first_day), last_day))
         .withColumn("as_of", F.explode(live_days))
@@ -51,7 +52,8 @@ def top_titles(scraped: DataFrame) -> DataFrame:
 
     Every form that holds 1/500 of those rows is listed, and none that holds less than 1/1000.
     """
-    forms = scraped.select(computed_once(word_form("oferta_empleo")).alias("title_form")).where(F.col("title_form") != "")
+    forms = scraped.select(computed_once(word_form("oferta_empleo")).alias("title_form"))
+    forms = forms.where(F.col("title_form") != "")
     tracked = F.lit(_TRACKED_TITLES)
     # The tasks' summaries are merged in two steps, so that no one task has to read them all.
     groups = forms.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
@@ -59,6 +61,7 @@ def top_titles(scraped: DataFrame) -> DataFrame:
         F.count("*").alias("total"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("summary"), tracked)
+    # Grouped by a constant, no rows give no result, where an estimate from no summary would fail.
     whole = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_estimate", merged, F.lit(1000)).alias("leaders"), F.sum("total").alias("total")
     )

@@ -26,9 +26,11 @@ def weekly_demand(scraped: DataFrame) -> DataFrame:
     dated = scraped.where(F.col("fecha").isNotNull() & may_list_skills())
     weeks = dated.withColumn("week_start", F.date_sub("fecha", F.weekday("fecha")))
     offers = with_skills(distinct_offers(weeks, "week_start", "requisitos"))
-    # Every offer has exactly one first skill, so counting those gives the week's total from the same pass.
-    counts = offers.select("week_start", F.posexplode("skills").alias("index", "skill")).groupBy("week_start", "skill").agg(
-        F.count("*").alias("offers"), F.count_if(F.col("index") == 0).alias("firsts")
+    counts = (
+        offers.select("week_start", F.posexplode("skills").alias("index", "skill"))
+        .groupBy("week_start", "skill")
+        # Every offer has exactly one first skill, so counting those gives the week's total from the same pass.
+        .agg(F.count("*").alias("offers"), F.count_if(F.col("index") == 0).alias("firsts"))
     )
     counts = materialize(counts, "weekly-skills")
     totals = counts.groupBy("week_start").agg(F.sum("firsts").alias("total"))
@@ -89,7 +91,8 @@ def skill_pairs(scraped: DataFrame, min_offers: int = 5) -> DataFrame:
     first, second = F.col("bundle")[0], F.col("bundle")[1]
     pairs = pairs.select(first.alias("skill_a"), second.alias("skill_b"), F.col("offers").alias("both_offers"))
     for side in "ab":
-        pairs = pairs.join(singles.select(first.alias(f"skill_{side}"), F.col("offers").alias(f"{side}_offers")), f"skill_{side}")
+        own_counts = singles.select(first.alias(f"skill_{side}"), F.col("offers").alias(f"{side}_offers"))
+        pairs = pairs.join(own_counts, f"skill_{side}")
     lift = F.col("both_offers") * float(_offer_count(lists)) / (F.col("a_offers").cast("double") * F.col("b_offers"))
     return pairs.select("skill_a", "skill_b", "both_offers", "a_offers", "b_offers", lift.alias("lift"))
 

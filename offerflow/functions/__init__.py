@@ -18,3 +18,8 @@ def computed_once(value: Column) -> Column:
     the filter mentions it. It does not push through a generator, here one that yields a single row.
     """
     return F.explode(F.array(value))
+
+
+def commonest(value: str, count: str) -> Column:
+    """Aggregate counted rows to the ``value`` with the greatest ``count``; of several, the least."""
+    return F.min(F.struct(-F.col(count), value))[value]

@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerflow.functions.dates import day_month_year
 from offerflow.functions.text import or_no_data, part, remove, strip
 
 # Words that the boards print: a whole province, a remote job, a date's prefix, badges and logo file affixes.
@@ -29,6 +28,15 @@ class Place(NamedTuple):
     provincia: Column
 
 
+class MetaParts(NamedTuple):
+    """The pieces of a grid card's one line of details, still as text."""
+
+    meta_head: Column
+    meta_date: Column
+    meta_salary: Column
+    meta_is_remote: Column
+
+
 class MetaLine(NamedTuple):
     """What a grid card says in its one line of details."""
 
@@ -49,14 +57,15 @@ def place_from_comma(text: Column) -> Place:
     last_word = strip(F.substring_index(text, " ", -1))
 
     def choose(whole: Column, number: int) -> Column:
-        return or_no_data(F.when(is_whole, whole).when(text.contains(","), strip(part(text, ",", number))).otherwise(text))
+        piece = strip(part(text, ",", number))
+        return or_no_data(F.when(is_whole, whole).when(text.contains(","), piece).otherwise(text))
 
     return Place(choose(F.concat(F.lit(f"{_WHOLE_PROVINCE} "), last_word), 1), choose(last_word, 2))
 
 
-def list_posting_date(text: Column) -> Column:
-    """Read a list card's date, which may be worded 'desde 5/2/2024'."""
-    return day_month_year(remove(text, _DATE_PREFIX))
+def bare_list_date(text: Column) -> Column:
+    """A list card's date, which may be worded 'desde 5/2/2024', without the wording."""
+    return remove(text, _DATE_PREFIX)
 
 
 def employer_from_logo(url: Column) -> Column:
@@ -65,29 +74,33 @@ def employer_from_logo(url: Column) -> Column:
     return or_no_data(F.concat(F.upper(F.substring(name, 1, 1)), F.lower(F.substr(name, F.lit(2)))))
 
 
-def _after_hyphen(text: Column) -> Column:
-    return F.substr(text, F.instr(text, "-") + 1)
-
+def cut_meta_line(text: Column) -> MetaParts:
+    """Cut '<head> - dd/MM/yyyy<badge><salary>' at its first hyphen.
 
-def meta_date(text: Column) -> Column:
-    """The date that a meta line states after its first hyphen, or null."""
-    return day_month_year(F.substring(strip(_after_hyphen(text)), 1, _DATE_LENGTH))
+    Without a hyphen the date is looked for at the start, and the head is all but the last character.
+    """
+    head = F.when(text.contains("-"), F.substring_index(text, "-", 1)).otherwise(F.left(text, F.length(text) - 1))
+    tail = F.substr(text, F.instr(text, "-") + 1)
+    return MetaParts(
+        meta_head=head,
+        meta_date=F.substring(strip(tail), 1, _DATE_LENGTH),
+        # The salary follows one space and the date.
+        meta_salary=strip(remove(F.substr(tail, F.lit(_DATE_LENGTH + 2)), *_BADGES)),
+        meta_is_remote=text.contains(REMOTE),
+    )
 
 
-def meta_line(text: Column, stated_date: Column, has_body: Column, crawl_date: Column) -> MetaLine:
-    """Read 'province (work mode) - dd/MM/yyyy<badge><salary>', whose ``meta_date`` is ``stated_date``.
+def read_meta_line(parts: MetaParts, stated_date: Column, has_body: Column, crawl_date: Column) -> MetaLine:
+    """Interpret the parts of a meta line, given the ``stated_date`` that was read from them.
 
-    A line without a readable date says nothing, and its card counts as posted on the crawl day.
-    A card without a body is an advert and has no date at all.
+    The head is 'province (work mode)' or just a province. A line without a readable date says nothing, and its
+    card counts as posted on the crawl day. A card without a body is an advert and has no date at all.
     """
-    head = F.when(text.contains("-"), F.substring_index(text, "-", 1)).otherwise(F.left(text, F.length(text) - 1))
+    head, _, salary, is_remote = parts
     opening, closing = F.instr(head, "("), F.instr(head, ")")
     has_mode = (opening > 0) & (closing > 0)
-    is_remote = text.contains(REMOTE)
-    province = F.when(~is_remote, F.when(has_mode, F.left(head, opening - 1)).otherwise(strip(head)))
+    province = F.when(~is_remote, F.when(has_mode, F.substring_index(head, "(", 1)).otherwise(strip(head)))
     mode = F.when(is_remote, REMOTE).when(has_mode, F.substr(head, opening + 1, closing - opening - 1))
-    # The salary follows one space and the date.
-    salary = strip(remove(F.substr(_after_hyphen(text), F.lit(_DATE_LENGTH + 2)), *_BADGES))
 
     def if_readable(value: Column) -> Column:
         return or_no_data(F.when(has_body & stated_date.isNotNull(), value))

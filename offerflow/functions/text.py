@@ -40,8 +40,12 @@ def remove(text: ColumnOrName, *pieces: str) -> Column:
 
 
 def part(text: ColumnOrName, separator: str, number: int) -> Column:
-    """The piece of the text at a one-based position; '' when there are fewer pieces."""
-    return F.split_part(text, F.lit(separator), F.lit(number))
+    """The piece of the text at a one-based position; '' when there are fewer pieces.
+
+    The same as ``split_part``, which compiles a pattern for every row.
+    """
+    padded = F.concat(text, F.lit(separator * number))
+    return F.substring_index(F.substring_index(padded, separator, number), separator, -1)
 
 
 def or_no_data(text: ColumnOrName) -> Column:

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from offerflow.functions.text import employer_form, word_form, words
+from offerflow.functions.text import employer_form, or_no_data, strip, words
 from offerflow.schema import DOUBLE, STRING, struct_of
 from offerflow.sources.tables import small_table
 from offerflow.sources.workspace import materialize
@@ -19,7 +18,7 @@ from offerflow.sources.workspace import materialize
 # Tokens are hashed into about as many features as there are examples, within these bounds. The upper
 # one bounds the coefficients that Spark broadcasts.
 _MIN_FEATURES, _MAX_FEATURES = 1 << 15, 1 << 20
-_EXAMPLES_PER_TASK = 250_000
+_MIN_EXAMPLES_PER_TASK = 25_000
 _ITERATIONS = 25
 
 _EXAMPLES = struct_of(tokens=ArrayType(STRING), label=DOUBLE)
@@ -27,11 +26,15 @@ _EXAMPLES = struct_of(tokens=ArrayType(STRING), label=DOUBLE)
 
 def tokens(*categories: str) -> Column:
     """The words of the title, the employer, and one token for each of the other named columns."""
-    values = {"empresa": employer_form("empresa"), **{name: word_form(name) for name in categories}}
+    values = {"empresa": employer_form("empresa"), **{name: or_no_data(strip(name)) for name in categories}}
     labelled = [F.concat(F.lit(f"{name}="), value) for name, value in values.items()]
     return F.concat(words("oferta_empleo"), F.array(*labelled)).alias("tokens")
 
 
+def _hashed(rows: DataFrame, feature_count: int) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_count, binary=True).transform(rows)
+
+
 def fit(
     examples: DataFrame, learner: LinearRegression | LogisticRegression, prior_labels: Sequence[float], path: str
 ) -> None:
@@ -41,15 +44,15 @@ def fit(
     makes the model well defined however little there is to learn from.
     """
     priors = small_table(examples.sparkSession, [([], float(label)) for label in prior_labels], _EXAMPLES)
-    rows = materialize(examples.select("tokens", F.col("label").cast(DOUBLE)).unionByName(priors), "examples")
+    rows = examples.select("tokens", F.col("label").cast(DOUBLE)).unionByName(priors)
     count = rows.count()
     feature_count = min(max(1 << count.bit_length(), _MIN_FEATURES), _MAX_FEATURES)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_count, binary=True)
+    hashed = materialize(_hashed(rows, feature_count).drop("tokens"), "examples")
     # Without standardisation the penalty pulls hardest on rare tokens, about which least is known.
     learner = learner.copy().setParams(regParam=1 / count, standardization=False, maxIter=_ITERATIONS)
-    Pipeline(stages=[hashing, learner]).fit(rows.coalesce(ceil(count / _EXAMPLES_PER_TASK))).save(path)
+    learner.fit(hashed.coalesce(ceil(count / _MIN_EXAMPLES_PER_TASK))).save(path)
 
 
-def predict(rows: DataFrame, path: str) -> DataFrame:
-    """Add the predictions of the model saved at ``path`` to rows that have ``tokens``."""
-    return PipelineModel.load(path).transform(rows)
+def predict(rows: DataFrame, model: LinearRegressionModel | LogisticRegressionModel) -> DataFrame:
+    """Add the predictions of a model that ``fit`` saved to rows that have ``tokens``."""
+    return model.transform(_hashed(rows, model.numFeatures))

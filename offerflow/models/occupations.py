@@ -7,38 +7,58 @@ title. So an offer's occupation is the phrase in its title that is most often a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerflow.functions import commonest
+from offerflow.functions.identity import FINGERPRINT, fingerprint
 from offerflow.functions.skills import skill_set
 from offerflow.functions.text import phrases, strip, word_form
+from offerflow.operators.joins import fan_out, join_skewed, never_broadcast
 from offerflow.operators.offers import distinct_offers
 from offerflow.schema import NO_DATA
 from offerflow.sources.workspace import materialize
 
 _LONGEST_NAME_WORDS = 6
+# A skill or word votes for an occupation only if this many per cent of its placed offers have that one.
+_MIN_VOTE_PERCENT = 50
 
 
 def _by_title(offers: DataFrame, min_offers: int) -> DataFrame:
     """The ``occupation`` of each title ``form`` that holds a known phrase, under its commonest spelling."""
-    names = offers.where(F.col("form") != "").groupBy(F.col("form").alias("phrase"), "spelling").count().groupBy("phrase").agg(
-        F.sum("count").alias("offers"), F.min(F.struct(-F.col("count"), "spelling"))["spelling"].alias("occupation")
+    names = (
+        offers.where(F.col("form") != "")
+        .groupBy(F.col("form").alias("phrase"), strip("oferta_empleo").alias("spelling"))
+        .count()
+        .groupBy("phrase")
+        .agg(F.sum("count").alias("offers"), commonest("spelling", "count").alias("occupation"))
+        .where(F.col("offers") >= min_offers)
     )
-    forms = offers.select("form").distinct().withColumn("words", F.split("form", " "))
-    held = forms.select("form", F.explode(phrases("words", _LONGEST_NAME_WORDS)).alias("phrase"))
-    commonest = F.min_by("occupation", F.struct(-F.col("offers"), F.length("phrase"), "phrase"))
-    return held.join(names.where(F.col("offers") >= min_offers), "phrase").groupBy("form").agg(commonest.alias("occupation"))
+    forms = fan_out(offers.select(*FINGERPRINT, "form").distinct(), *FINGERPRINT)
+    each_phrase = F.explode(phrases("words", _LONGEST_NAME_WORDS))
+    held = forms.withColumn("words", F.split("form", " ")).select(*FINGERPRINT, each_phrase.alias("phrase"))
+    named = join_skewed(never_broadcast(held), names, ["phrase"])
+    return named.groupBy(*FINGERPRINT).agg(commonest("occupation", "offers").alias("occupation"))
 
 
 def _by_likeness(offers: DataFrame) -> DataFrame:
-    """The ``likeliest`` occupation of offers that have none: each skill and title word votes as the others do."""
-    traits = offers.select("offer_id", "occupation", F.explode(F.array_union("skills", F.split("form", " "))).alias("trait"))
-    traits = traits.where(F.col("trait") != "")
-    unplaced = traits.where(F.col("occupation").isNull()).drop("occupation")
-    votes = traits.where(F.col("occupation").isNotNull()).groupBy("trait", "occupation").count().groupBy("trait").agg(
-        F.min(F.struct(-F.col("count"), "occupation"))["occupation"].alias("occupation"),
-        # Whole numbers, so that the order of summing cannot decide a tie.
-        F.floor(1000 * F.max("count") / (F.sum("count") + 1)).alias("weight"),
+    """The ``likeliest`` occupation of offers that have none, by the votes of their skills and title words."""
+    each_trait = F.explode(F.array_remove(F.array_union(skill_set(), F.split("form", " ")), ""))
+    traits = never_broadcast(offers.select("offer_id", "occupation", each_trait.alias("trait")))
+    # A whole number, so that the order of summing cannot decide a tie.
+    percent = F.floor(100 * F.max("count") / (F.sum("count") + 1))
+    votes = (
+        traits.where(F.col("occupation").isNotNull())
+        .groupBy("trait", "occupation")
+        .count()
+        .groupBy("trait")
+        .agg(commonest("occupation", "count").alias("vote"), percent.alias("weight"))
+        .where(F.col("weight") >= _MIN_VOTE_PERCENT)
+    )
+    return (
+        join_skewed(traits.where(F.col("occupation").isNull()), votes, ["trait"])
+        .groupBy("offer_id", "vote")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("offer_id")
+        .agg(commonest("vote", "weight").alias("likeliest"))
     )
-    tally = unplaced.join(votes.where(F.col("weight") >= 500), "trait").groupBy("offer_id", "occupation").agg(F.sum("weight").alias("votes"))
-    return tally.groupBy("offer_id").agg(F.min(F.struct(-F.col("votes"), "occupation"))["occupation"].alias("likeliest"))
 
 
 def occupation_groups(scraped: DataFrame, min_offers: int = 3) -> DataFrame:
@@ -47,12 +67,16 @@ def occupation_groups(scraped: DataFrame, min_offers: int = 3) -> DataFrame:
     A phrase names an occupation only if ``min_offers`` have it as their whole title.
     """
     offers = distinct_offers(scraped, "oferta_empleo", "requisitos").select(
-        "offer_id", "oferta_empleo", word_form("oferta_empleo").alias("form"), skill_set().alias("skills")
+        "offer_id", "oferta_empleo", "requisitos", word_form("oferta_empleo").alias("form")
     )
-    offers = materialize(offers, "occupation-offers")
-    titles = materialize(_by_title(offers.withColumn("spelling", strip("oferta_empleo")), min_offers), "occupations")
-    placed = offers.join(titles, "form", "left")
-    basis = F.when(F.col("occupation").isNotNull(), "title").when(F.col("likeliest").isNotNull(), "likeness").otherwise("none")
+    # A title goes by its fingerprint wherever it has a row for each of its phrases.
+    offers = materialize(offers.select("*", *fingerprint("form")), "occupation-offers")
+    placed = offers.join(materialize(_by_title(offers, min_offers), "occupations"), list(FINGERPRINT), "left")
+    by_title, by_likeness = F.col("occupation"), F.col("likeliest")
+    basis = F.when(by_title.isNotNull(), "title").when(by_likeness.isNotNull(), "likeness").otherwise("none")
     return placed.join(_by_likeness(placed), "offer_id", "left").select(
-        "offer_id", "oferta_empleo", F.coalesce("occupation", "likeliest", F.lit(NO_DATA)).alias("occupation"), basis.alias("basis")
+        "offer_id",
+        "oferta_empleo",
+        F.coalesce(by_title, by_likeness, F.lit(NO_DATA)).alias("occupation"),
+        basis.alias("basis"),
     )

@@ -3,7 +3,7 @@
 from datetime import date
 from math import log
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +37,8 @@ def train(offers: DataFrame, path: str) -> None:
 
 def score(offers: DataFrame, path: str) -> DataFrame:
     """``estimated_eur`` for each described offer, from the saved model."""
-    return features.predict(offers, path).select("offer_id", _bounded(F.exp("prediction")).alias("estimated_eur"))
+    predicted = features.predict(offers, LinearRegressionModel.load(path))
+    return predicted.select("offer_id", _bounded(F.exp("prediction")).alias("estimated_eur"))
 
 
 def estimate_pay(scraped: DataFrame, learn_before: date, path: str) -> DataFrame:

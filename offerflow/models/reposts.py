@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from offerflow.functions.identity import fingerprint
 from offerflow.models import features
 from offerflow.operators.offers import distinct_offers
 from offerflow.schema import OFFER_KEY
+from offerflow.sources.workspace import materialize
 
 HORIZON_DAYS = 14
 
@@ -27,13 +28,15 @@ def train(scraped: DataFrame, known_through: date, path: str) -> None:
     first_seen, seen_again = F.get("days", 0), F.get("days", 1)
     reposted = F.coalesce(F.datediff(seen_again, first_seen) <= HORIZON_DAYS, F.lit(False))
     settled = offers.where(first_seen <= known_through - timedelta(days=HORIZON_DAYS))
-    features.fit(settled.select(features.tokens("plataforma"), reposted.alias("label")), LogisticRegression(), (0, 1), path)
+    examples = materialize(settled.select(features.tokens("plataforma"), reposted.alias("label")), "repost-offers")
+    features.fit(examples, LogisticRegression(), (0, 1), path)
 
 
 def score(scraped: DataFrame, new_since: date, path: str) -> DataFrame:
     """``repost_chance`` for each offer first seen on or after a day. It depends on the offer's own texts alone."""
     new = distinct_offers(scraped, *_INPUTS).where(F.col("first_seen") >= new_since)
-    predicted = features.predict(new.select("offer_id", "first_seen", features.tokens("plataforma")), path)
+    described = new.select("offer_id", "first_seen", features.tokens("plataforma"))
+    predicted = features.predict(described, LogisticRegressionModel.load(path))
     return predicted.select("offer_id", "first_seen", vector_to_array("probability")[1].alias("repost_chance"))
 
 

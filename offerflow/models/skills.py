@@ -6,13 +6,16 @@ often asked for under it, and an offer takes the skills of the cue that predicte
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from offerflow.functions.identity import FINGERPRINT, fingerprint
 from offerflow.functions.skills import skill_set
 from offerflow.functions.text import phrases, words
+from offerflow.operators.joins import join_skewed, never_broadcast
 from offerflow.operators.offers import distinct_offers
+from offerflow.operators.ranking import top_per_group
 from offerflow.schema import DOUBLE, STRING, struct_of
 from offerflow.sources.workspace import materialize
 
@@ -38,21 +41,26 @@ def describe(scraped: DataFrame) -> DataFrame:
 
 def train(offers: DataFrame, path: str) -> None:
     """Learn from the described offers that list skills, and save the model as a Parquet table."""
-    # Every offer has exactly one first skill, so counting those counts the offers.
-    by_title = offers.select("words", F.posexplode("skills").alias("index", "skill")).groupBy("words", "skill").agg(
-        F.count("*").alias("hits"), F.count_if(F.col("index") == 0).alias("offers")
+    counts = (
+        offers.where(F.size("skills") > 0)
+        .select("skills", _cues())
+        .select("cue", F.posexplode("skills").alias("index", "skill"))
+        .groupBy("cue", "skill")
+        # Every offer has exactly one first skill, so summing those over a cue counts its offers.
+        .agg(F.count("*").alias("hits"), F.count_if(F.col("index") == 0).alias("firsts"))
     )
-    counts = by_title.select("*", _cues()).groupBy("cue", "skill").agg(F.sum("hits").alias("hits"), F.sum("offers").alias("offers"))
     counts = materialize(counts, "cues")
-    place = F.row_number().over(Window.partitionBy("cue").orderBy(F.desc("hits"), "skill"))
-    best = counts.withColumn("place", place).where(F.col("place") <= SUGGESTIONS).groupBy("cue").agg(
-        F.sum("hits").alias("hits"), F.sort_array(F.collect_list(F.struct("place", "skill")))["skill"].alias("skills")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "skill")))["skill"]
+    best = (
+        top_per_group(counts, ["cue"], [F.desc("hits"), "skill"], SUGGESTIONS)
+        .groupBy("cue")
+        .agg(F.sum("hits").alias("hits"), in_order.alias("skills"))
     )
-    commonest = best.where(F.col("cue") == _ANY_TITLE).select("skills").scalar()
-    model = best.join(counts.groupBy("cue").agg(F.sum("offers").alias("offers")), "cue").select(
+    filler = best.where(F.col("cue") == _ANY_TITLE).select("skills").scalar()
+    model = best.join(counts.groupBy("cue").agg(F.sum("firsts").alias("offers")), "cue").select(
         "cue",
         (F.col("hits") / (F.col("offers") + _DOUBT)).alias("hit_rate"),
-        F.slice(F.array_union("skills", commonest), 1, SUGGESTIONS).alias("skills"),
+        F.slice(F.array_union("skills", filler), 1, SUGGESTIONS).alias("skills"),
     )
     model.write.parquet(path)
 
@@ -60,9 +68,15 @@ def train(offers: DataFrame, path: str) -> None:
 def score(offers: DataFrame, path: str) -> DataFrame:
     """Five rows of ``place`` and ``skill`` for each described offer, best first, from the saved model."""
     model = offers.sparkSession.read.schema(MODEL).parquet(path)
-    titles = offers.select("words").distinct().select("words", _cues())
-    chosen = titles.join(model, "cue").groupBy("words").agg(F.max_by("skills", F.struct("hit_rate", "cue")).alias("suggested"))
-    rows = offers.join(chosen, "words").select("offer_id", F.posexplode("suggested").alias("index", "skill"))
+    # Each distinct title is looked up once, and goes by its fingerprint where it has a row for each cue.
+    titled = offers.select("offer_id", "words", *fingerprint("words"))
+    chosen = (
+        never_broadcast(titled.drop("offer_id").distinct().select(*FINGERPRINT, _cues()))
+        .join(model, "cue")
+        .groupBy(*FINGERPRINT)
+        .agg(F.max_by("skills", F.struct("hit_rate", "cue")).alias("skills"))
+    )
+    rows = join_skewed(titled, chosen, FINGERPRINT).select("offer_id", F.posexplode("skills").alias("index", "skill"))
     return rows.select("offer_id", (F.col("index") + 1).alias("place"), "skill")
 
 

@@ -6,10 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerflow.functions.dates import each_day
+from offerflow.sources.workspace import materialize
 
 _MIN_WEEKS_FOR_TREND = 3
 
 
+def _daily_volumes(scraped: DataFrame, boards: DataFrame, first_day: date) -> DataFrame:
+    """Rows per board and day before ``first_day``, whose own ``week`` is number 0."""
+    past = scraped.where(F.col("batch_date") < first_day).join(boards, "plataforma", "left_semi")
+    week = F.floor(F.datediff("batch_date", F.lit(first_day)) / 7)
+    return past.groupBy("plataforma", week.alias("week"), F.weekday("batch_date").alias("weekday")).count()
+
+
+def _fullest_weeks(daily: DataFrame) -> DataFrame:
+    """Each ``week`` with its ``total``, but for those in which days are missing for all boards."""
+    weeks = daily.groupBy("week").agg(F.sum("count").alias("total"), F.count_distinct("weekday").alias("days"))
+    return weeks.where(F.col("days") == weeks.agg(F.max("days")).scalar())
+
+
 def forecast_volume(scraped: DataFrame, boards: DataFrame, first_day: date) -> DataFrame:
     """``expected_rows`` per board and day of the week that begins on ``first_day``, from earlier batches only.
 
@@ -17,21 +31,16 @@ def forecast_volume(scraped: DataFrame, boards: DataFrame, first_day: date) -> D
     its median share of those, so that an outage in some week does not count. Past the first aggregation,
     everything is as small as boards times days.
     """
-    past = scraped.where(F.col("batch_date") < first_day).join(boards, "plataforma", "left_semi")
-    week = F.floor(F.datediff("batch_date", F.lit(first_day)) / 7)
-    daily = past.groupBy("plataforma", week.alias("week"), F.weekday("batch_date").alias("weekday")).count()
-
-    weeks = daily.groupBy("week").agg(F.sum("count").alias("total"), F.count_distinct("weekday").alias("days"))
-    # A week with days missing for all boards, such as the one in which the history starts, would mislead.
-    weeks = weeks.where(F.col("days") >= weeks.agg(F.max("days")).scalar())
-    next_total = F.when(F.count("*") >= _MIN_WEEKS_FOR_TREND, F.regr_intercept("total", "week")).otherwise(F.avg("total"))
-
-    days = boards.select("plataforma", F.explode(each_day(first_day, first_day + timedelta(days=6))).alias("batch_date"))
-    history = (
-        days.withColumns({"weekday": F.weekday("batch_date"), "weeks": weeks.agg(F.collect_list(F.struct("week", "total"))).scalar()})
-        .select("plataforma", "batch_date", "weekday", F.inline_outer("weeks"))
+    daily = materialize(_daily_volumes(scraped, boards, first_day), "volumes")
+    weeks = _fullest_weeks(daily)
+    trend = F.when(F.count("*") >= _MIN_WEEKS_FOR_TREND, F.regr_intercept("total", "week"))
+    next_total = weeks.agg(F.coalesce(trend, F.avg("total"))).scalar()
+    return (
+        boards.withColumn("batch_date", F.explode(each_day(first_day, first_day + timedelta(days=6))))
+        .withColumn("weeks", weeks.agg(F.collect_list(F.struct("week", "total"))).scalar())
+        .select("plataforma", "batch_date", F.weekday("batch_date").alias("weekday"), F.inline_outer("weeks"))
         .join(daily, ["plataforma", "week", "weekday"], "left")
+        .groupBy("plataforma", "batch_date")
+        .agg(F.median(F.coalesce("count", F.lit(0)) / F.col("total")).alias("share"))
+        .select("plataforma", "batch_date", F.greatest(F.col("share") * next_total, F.lit(0.0)).alias("expected_rows"))
     )
-    shares = history.groupBy("plataforma", "batch_date").agg(F.median(F.coalesce("count", F.lit(0)) / F.col("total")).alias("share"))
-    expected = F.greatest(F.col("share") * weeks.agg(next_total).scalar(), F.lit(0.0))
-    return shares.select("plataforma", "batch_date", expected.alias("expected_rows"))

@@ -5,7 +5,7 @@ The province is no input, because boards blank it for remote jobs only where the
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,8 @@ def train(offers: DataFrame, path: str) -> None:
 def score(offers: DataFrame, path: str) -> DataFrame:
     """``estimated_mode`` for each described offer, from the saved model."""
     mode = F.get(F.lit(WORK_MODES), F.col("prediction").cast("int"))
-    return features.predict(offers, path).select("offer_id", mode.alias("estimated_mode"))
+    predicted = features.predict(offers, LogisticRegressionModel.load(path))
+    return predicted.select("offer_id", mode.alias("estimated_mode"))
 
 
 def estimate_work_mode(scraped: DataFrame, learn_before: date, path: str) -> DataFrame:

@@ -16,19 +16,24 @@ _MAY_STAY_NULL = ("fecha", "oferta_empleo")
 
 
 def with_stated_date(cards: DataFrame) -> DataFrame:
-    """Add ``stated_date``: the date that is printed on the card, or null where it cannot be read."""
+    """Add the parts of the meta line, and ``stated_date``: the date on the card, or null if it cannot be read."""
     layout = F.col("layout")
-    stated = (
-        F.when(layout == LIST, fields.list_posting_date(F.col("date_text")))
-        .when(layout == GRID, fields.meta_date(F.col("meta_text")))
-        .when(layout == TILE, day_month_year("date_text"))
+    date_text = (
+        F.when(layout == LIST, fields.bare_list_date(F.col("date_text")))
+        .when(layout == GRID, F.col("meta_date"))
+        .when(layout == TILE, F.col("date_text"))
+    )
+    return (
+        cards.withColumns(fields.cut_meta_line(F.col("meta_text"))._asdict())
+        .withColumn("date_text", date_text)
+        .withColumn("stated_date", computed_once(day_month_year("date_text")))
     )
-    return cards.withColumn("stated_date", computed_once(stated))
 
 
 def grid_details() -> fields.MetaLine:
     """The meta line of the grid cards in the result of ``with_stated_date``."""
-    return fields.meta_line(F.col("meta_text"), F.col("stated_date"), F.col("has_body"), F.col("crawl_date"))
+    parts = fields.MetaParts(*map(F.col, fields.MetaParts._fields))
+    return fields.read_meta_line(parts, F.col("stated_date"), F.col("has_body"), F.col("crawl_date"))
 
 
 def _supplied_columns() -> dict[str, dict[str, Column]]:

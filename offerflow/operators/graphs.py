@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerflow.operators.joins import join_skewed
 from offerflow.sources.workspace import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -125,8 +126,7 @@ def page_rank(
     while True:
         outflow = nodes.select(F.col("node").alias("source"), (F.col("score") / F.col("strength")).alias("per_weight"))
         inflow = (
-            edges.where(~is_inner)
-            .join(outflow, "source")
+            join_skewed(edges.where(~is_inner), outflow, ["source"])
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("per_weight") * F.col("weight")).alias("inflow"))
         )

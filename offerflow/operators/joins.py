@@ -1,0 +1,30 @@
+"""Shuffles that stay safe when one key holds much of a table, or a table is larger than Spark thinks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_skewed(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with an aggregate by ``key`` so that adaptive execution can split the hot keys.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle. It would reuse the
+    aggregate's partitioning instead, and leave a hot key to one task. The key's hash, as one more join
+    column, makes it shuffle the aggregate again.
+    """
+    left, right = [side.withColumn("key_hash", F.xxhash64(*key)) for side in (rows, per_key)]
+    return left.join(right, ["key_hash", *key], how).drop("key_hash")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of an exploded table a shuffle. Spark estimates it at the size that it had before."""
+    return rows.hint("merge")
+
+
+def fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by a unique key into the full number of partitions, ahead of a step that multiplies the rows.
+
+    Adaptive execution would size the partitions by what goes into that step, not by what comes out.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

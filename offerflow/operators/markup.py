@@ -6,6 +6,7 @@ Stray end tags are ignored, and comments, scripts and styles have no content.
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from html import unescape
 from typing import NamedTuple
 
@@ -17,16 +18,24 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+"""
 # Captures the name, with the slash of an end tag, and the attributes of ordinary tags only.
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]){_ATTRIBUTES}.*?(?:</script\s*>|\Z)
-            | style(?=[\s/>]){_ATTRIBUTES}.*?(?:</style\s*>|\Z)
-            | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>?
+    rf"""<(?: (?!(?:script|style)[\s/>]) (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >?
+            | script {_ATTRIBUTES} (?:[^<]++|<(?!/script\s*>))*+
+            | style {_ATTRIBUTES} (?:[^<]++|<(?!/style\s*>))*+
+            | !--.*?(?:-->|\Z)
             | [!?/][^>]*+>? )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
+def _attribute(attributes: str, name: str) -> str | None:
+    """The decoded value of an attribute; the last one if it is repeated."""
+    for found, *spellings in reversed(_ATTRIBUTE.findall(attributes)):
+        if found.lower() == name:
+            return unescape("".join(spellings))
+    return None
+
+
 class Tag(NamedTuple):
     """Elements of one name that have a class, exactly a list of classes, or (``bare``) no class attribute."""
 
@@ -35,6 +44,15 @@ class Tag(NamedTuple):
     exactly: str | None = None
     bare: bool = False
 
+    def accepts(self, attributes: str) -> bool:
+        """Whether a start tag of the right name has the right classes."""
+        classes = _attribute(attributes, "class")
+        if self.having:
+            return self.having in (classes or "").split()
+        if self.exactly:
+            return self.exactly.split() == (classes or "").split()
+        return classes is None or not self.bare
+
 
 class Page:
     """A page whose elements are numbered by the position of their start tag.
@@ -50,60 +68,55 @@ class Page:
         self._attributes = pieces[1::3]
         self._text_after = pieces[2::3]
         self._ends = self._find_ends()
+        # The cards of a page repeat the same few start tags.
+        self._accepts = cache(Tag.accepts)
 
     def _find_ends(self) -> list[int]:
-        ends = [len(self._names)] * len(self._names)
-        open_elements, open_names = [], []
-        for position, name in enumerate(self._names[1:], 1):
-            if name and name[0] != "/" and name not in _VOID:
-                open_elements.append(position)
-                open_names.append("/" + name)
-                continue
-            ends[position] = position + 1
-            if open_names and (name == open_names[-1] or name in open_names):
-                closed = None
-                while closed != name:
-                    closed = open_names.pop()
+        """For each position, where what starts there ends."""
+        ends = list(range(1, len(self._names) + 1))
+        open_elements, end_tags = [self.ROOT], [""]
+        for position, name in enumerate(self._names):
+            if name == end_tags[-1]:
+                end_tags.pop()
+                ends[open_elements.pop()] = position
+            elif name and name[0] != "/":
+                if name not in _VOID:
+                    open_elements.append(position)
+                    end_tags.append("/" + name)
+            elif name in end_tags:
+                ends[open_elements.pop()] = position
+                while end_tags.pop() != name:
                     ends[open_elements.pop()] = position
+        for element in open_elements:
+            ends[element] = len(ends)
         return ends
 
-    def _has_classes(self, element: int, tag: Tag) -> bool:
-        if tag.bare:
-            return self.attribute(element, "class") is None
-        if not (tag.having or tag.exactly):
-            return True
-        classes = (self.attribute(element, "class") or "").split()
-        return tag.having in classes if tag.having else " ".join(classes) == tag.exactly
-
     def descendants(self, element: int | None, tag: Tag) -> Iterator[int]:
         """All matching elements inside ``element``, in document order."""
         if element is not None:
-            for position in range(element + 1, self._ends[element]):
-                if self._names[position] == tag.name and self._has_classes(position, tag):
-                    yield position
+            position = element
+            while position := self._next(tag, position + 1, self._ends[element]):
+                yield position
 
     def children(self, element: int | None, tag: Tag) -> Iterator[int]:
         """The matching elements directly inside ``element``."""
         if element is not None:
             position = element + 1
             while position < self._ends[element]:
-                if self._names[position] == tag.name and self._has_classes(position, tag):
+                if self._next(tag, position, position + 1):
                     yield position
                 position = self._ends[position]
 
     def first(self, element: int | None, *path: Tag) -> int | None:
         """Step to the first matching descendant for each tag in turn, without backtracking."""
         for tag in path:
-            element = next(self.descendants(element, tag), None)
+            if element is not None:
+                element = self._next(tag, element + 1, self._ends[element])
         return element
 
     def attribute(self, element: int | None, name: str) -> str | None:
-        """The decoded value of an attribute; the last one if it is repeated."""
-        if element is not None:
-            for found, *spellings in reversed(_ATTRIBUTE.findall(self._attributes[element])):
-                if found.lower() == name:
-                    return unescape("".join(spellings))
-        return None
+        """The value of one of the element's attributes."""
+        return None if element is None else _attribute(self._attributes[element], name)
 
     def raw_text(self, element: int | None) -> str | None:
         """The text nodes joined unchanged."""
@@ -113,5 +126,14 @@ class Page:
         """The text nodes, each stripped, joined with nothing between."""
         return None if element is None else "".join([node.strip(WHITE_SPACE) for node in self._text_nodes(element)])
 
-    def _text_nodes(self, element: int) -> list[str]:
-        return [unescape(node) for node in self._text_after[element : self._ends[element]] if node]
+    def _next(self, tag: Tag, start: int, end: int) -> int | None:
+        try:
+            position = self._names.index(tag.name, start, end)
+            while not self._accepts(tag, self._attributes[position]):
+                position = self._names.index(tag.name, position + 1, end)
+        except ValueError:
+            return None
+        return position
+
+    def _text_nodes(self, element: int) -> Iterator[str]:
+        return map(unescape, filter(None, self._text_after[element : self._ends[element]]))

@@ -22,7 +22,7 @@ def distinct_offers(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def posting_dates() -> Column:
-    """Aggregate an offer's distinct dates into ``dates``, in order. The calendar bounds it, not the number of copies."""
+    """Aggregate an offer's distinct dates into ``dates``, in order. However many copies, the calendar bounds it."""
     return F.sort_array(F.collect_set("fecha")).alias("dates")
 
 

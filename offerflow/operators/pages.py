@@ -8,13 +8,14 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from offerflow.operators.layouts import GRID, LAYOUTS, LIST, TILE, Layout
 from offerflow.operators.markup import Page
+from offerflow.operators.ranking import top_per_group
 from offerflow.schema import CARD_TYPES, STRING, struct_of
 
 HTTP_OK = 200
@@ -56,9 +57,8 @@ def loaded_pages(responses: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 def first_loads(pages: DataFrame) -> DataFrame:
-    """Of several loads of a crawl's page, the earliest. Each task keeps only its own earliest before the shuffle."""
-    loads = Window.partitionBy("crawl_id", "page_no").orderBy("fetched_at", "response_id")
-    return pages.withColumn("load_no", F.row_number().over(loads)).where(F.col("load_no") == 1).drop("load_no")
+    """Of several loads of a crawl's page, the earliest."""
+    return top_per_group(pages, ["crawl_id", "page_no"], ["fetched_at", "response_id"], 1).drop("place")
 
 
 def _parse(pages: DataFrame, card: StructType, read_card: Callable[[Layout, Page, int], dict[str, Any]]) -> DataFrame:

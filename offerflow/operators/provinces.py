@@ -32,10 +32,18 @@ def _spellings(provinces: DataFrame) -> DataFrame:
     )
 
     def rule(name: str, spelling: str, edits: int = 0, shortest: int = 0) -> Column:
-        values = {"match_rule": F.lit(name), "spelling": F.col(spelling), "edits": F.lit(edits), "shortest": F.lit(shortest)}
-        return F.struct(*[value.alias(field) for field, value in values.items()])
+        return F.struct(
+            F.lit(name).alias("match_rule"),
+            F.col(spelling).alias("spelling"),
+            F.lit(edits).alias("edits"),
+            F.lit(shortest).alias("shortest"),
+        )
 
-    rules = F.array(rule("same", "whole"), rule("last_word", "own_last_word"), rule("near", "whole", _MAX_EDITS, _MIN_NEAR_LENGTH))
+    rules = F.array(
+        rule("same", "whole"),
+        rule("last_word", "own_last_word"),
+        rule("near", "whole", _MAX_EDITS, _MIN_NEAR_LENGTH),
+    )
     length = F.length("spelling")
     return (
         known.select("known_provincia", "slug", F.posexplode(rules).alias("precedence", "rule"))
@@ -60,5 +68,6 @@ def repair_provinces(offers: DataFrame, provinces: DataFrame) -> DataFrame:
         .join(_spellings(provinces), fits, "left")
         .groupBy("provincia", "row_count")
         .agg(best.alias("best"))
-        .select("provincia", "best.known_provincia", F.coalesce("best.match_rule", F.lit("none")).alias("match_rule"), "row_count")
+        .select("provincia", "best.*", "row_count")
+        .fillna("none", "match_rule")
     )

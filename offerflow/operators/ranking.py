@@ -9,19 +9,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerflow.functions import ColumnOrName
 from offerflow.sources.workspace import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 
 
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``place``.
+
+    Spark applies such a limit in every task before the shuffle, so a large group never comes together.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add each row's place in ``order``, from 1. The order must have no ties."""
     position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(ordered.withColumns({"slice": F.spark_partition_id(), "position": position}), "ordered")
     start = F.sum("count").over(Window.orderBy("slice")) - F.col("count")
-    starts = sliced.groupBy("slice").count().select("slice", start.alias("start"))
+    # One row per shuffle partition, whatever the size of the table.
+    starts = F.broadcast(sliced.groupBy("slice").count().select("slice", start.alias("start")))
     return sliced.join(starts, "slice").select(*rows.columns, (F.col("start") + F.col("position") + 1).alias(name))
 
 
@@ -39,17 +50,18 @@ def describe_groups(rows: DataFrame, group: str, value: str, quantiles: Mapping[
     histogram = rows.groupBy(F.struct(group).alias("key"), F.col(value).alias("value")).agg(
         F.count("*").alias("rows"), F.count(value).alias("weight")
     )
-    sliced = materialize(histogram.repartitionByRange("key", "value").withColumn("slice", F.spark_partition_id()), "values")
+    ranges = histogram.repartitionByRange("key", "value")
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()), "values")
 
     whole_group = Window.partitionBy("key")
-    slices = sliced.groupBy("key", "slice").agg(F.sum("weight").alias("size")).select(
-        "key",
-        "slice",
-        (F.sum("size").over(whole_group.orderBy("slice")) - F.col("size")).alias("start"),
-        F.sum("size").over(whole_group).alias("total"),
+    slices = (
+        sliced.groupBy("key", "slice")
+        .agg(F.sum("weight").alias("size"))
+        .withColumn("start", F.sum("size").over(whole_group.orderBy("slice")) - F.col("size"))
+        .withColumn("total", F.sum("size").over(whole_group))
     )
-    within_slice = Window.partitionBy("key", "slice").orderBy("value")
-    placed = sliced.join(slices, ["key", "slice"]).withColumn("end", F.col("start") + F.sum("weight").over(within_slice))
+    end = F.col("start") + F.sum("weight").over(Window.partitionBy("key", "slice").orderBy("value"))
+    placed = sliced.join(slices, ["key", "slice"]).withColumn("end", end)
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("end") > index, F.col("value")))

@@ -38,8 +38,8 @@ def with_pay(rows: DataFrame) -> DataFrame:
     """
     text, numbers = F.col("salario"), F.col("pay_numbers")
     ends = F.when(F.size(numbers) <= 2, F.array(*[_amount(F.try_element_at(numbers, F.lit(end))) for end in (1, -1)]))
-    read = rows.withColumn("pay_numbers", computed_once(F.when(may_state_pay(), F.regexp_extract_all(text, F.lit(_NUMBER), 0))))
-    read = read.withColumn("pay_ends", computed_once(ends))
+    found = F.when(may_state_pay(), F.regexp_extract_all(text, F.lit(_NUMBER), 0))
+    read = rows.withColumn("pay_numbers", computed_once(found)).withColumn("pay_ends", computed_once(ends))
 
     first, last = F.col("pay_ends")[0], F.col("pay_ends")[1]
     period = F.when(text.rlike(_HOURLY), "hour").when(text.rlike(_MONTHLY), "month").otherwise("year")

@@ -1,4 +1,4 @@
-"""Queries that judge, read, write and expire daily batches."""
+"""Queries that audit, read, write and expire daily batches."""
 
 from datetime import date
 

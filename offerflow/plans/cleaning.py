@@ -46,7 +46,8 @@ def posting_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_from_logo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employer of each list card, named after its logo file."""
-    return _cards(spark, data_dir, LIST).select("card_id", fields.employer_from_logo(F.col("logo_src")).alias("empresa"))
+    employer = fields.employer_from_logo(F.col("logo_src"))
+    return _cards(spark, data_dir, LIST).select("card_id", employer.alias("empresa"))
 
 
 def requirements_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def filter_posted_on(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cards on the pages that count under the stop rule."""
-    return crawls.page_cutoff(_conformed(spark, data_dir)).select("card_id", *crawls.CARD_POSITION, "fresh", "stop_page")
+    kept = crawls.page_cutoff(_conformed(spark, data_dir))
+    return kept.select("card_id", *crawls.CARD_POSITION, "fresh", "stop_page")
 
 
 def crawl_truncation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def fold_accents(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slug and search URL of each scraped row's province."""
     tables = Tables(spark, data_dir)
-    return provinces.with_search_url(tables.read("scraped_offers").select("row_id", "provincia"), tables.lookup("provinces"))
+    rows = tables.read("scraped_offers").select("row_id", "provincia")
+    return provinces.with_search_url(rows, tables.lookup("provinces"))
 
 
 def province_repair(spark: SparkSession, data_dir: str) -> DataFrame:

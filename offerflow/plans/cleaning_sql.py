@@ -63,7 +63,8 @@ FROM (
 COMPANY_FROM_LOGO = """
 SELECT card_id, coalesce(upper(name[1]) || lower(name[2:]), 'Sin Data') AS empresa
 FROM (
-    SELECT card_id, replace(replace(replace(string_split(logo_src, '/')[-1], 'logo_', ''), '.svg', ''), '_', ' ') AS name
+    SELECT card_id,
+           replace(replace(replace(string_split(logo_src, '/')[-1], 'logo_', ''), '.svg', ''), '_', ' ') AS name
     FROM offer_cards WHERE layout = 'list'
 )
 """

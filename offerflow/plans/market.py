@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerflow.analytics import history, market, matching, salaries, sketches, skills
+from offerflow.analytics import history, market, matching, salaries, similar, sketches, skills
 from offerflow.operators.salary import with_pay
 from offerflow.sources.tables import Tables
 
@@ -16,6 +16,10 @@ def _scraped(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("scraped_offers")
 
 
+def _spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).spread("scraped_offers")
+
+
 def dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer and employer counts for every combination of the dashboard's four filters."""
     return market.dashboard_counts(Tables(spark, data_dir).read("base_snapshot"))
@@ -23,7 +27,7 @@ def dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = SAVED_SEARCHES) -> DataFrame:
     """The offers that match each keyword search, ignoring case and accents."""
-    return market.search_offers(_scraped(spark, data_dir), searches)
+    return market.search_offers(_spread(spark, data_dir), searches)
 
 
 def top_employers_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +42,12 @@ def employer_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_board_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs that are advertised on several boards, and which board had them first."""
-    return market.cross_board_offers(_scraped(spark, data_dir))
+    return market.cross_board_offers(_spread(spark, data_dir))
 
 
 def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most advertised titles, with a bounded counting error."""
-    return sketches.top_titles(_scraped(spark, data_dir))
+    return sketches.top_titles(_spread(spark, data_dir))
 
 
 def salary_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ def salary_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adverts that came back with different pay, which the merge takes for new offers."""
-    return salaries.salary_revisions(_scraped(spark, data_dir))
+    return salaries.salary_revisions(_spread(spark, data_dir))
 
 
 def approx_salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +103,4 @@ def vacancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offer, up to five offers of other employers that ask for similar skills."""
-    return matching.similar_offers(_scraped(spark, data_dir))
+    return similar.similar_offers(_scraped(spark, data_dir))

@@ -68,7 +68,7 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each board really supplies, with nulls, blanks and placeholders told apart."""
-    return quality.field_completeness(Tables(spark, data_dir).read("scraped_offers"))
+    return quality.field_completeness(Tables(spark, data_dir).spread("scraped_offers"))
 
 
 def layout_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

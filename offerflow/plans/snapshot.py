@@ -40,7 +40,8 @@ def snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all batches, from the collectors' sound files and from the loaded history, repeats kept."""
     tables = Tables(spark, data_dir)
-    return merge.stack(batch_files.records(batch_files.audit(tables.read("batch_files"))), tables.read("scraped_offers"))
+    from_files = batch_files.records(batch_files.audit(tables.spread("batch_files")))
+    return merge.stack(from_files, tables.read("scraped_offers"))
 
 
 def append_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +122,5 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = store_from_base(tables)
     batches = BatchStore(spark, new_folder(spark, "batches"))
-    return backfill(tables.spread("listing_pages"), tables.lookup("boards"), store.current().offers, batches, store).offers
+    base = store.current().offers
+    return backfill(tables.spread("listing_pages"), tables.lookup("boards"), base, batches, store).offers

@@ -66,3 +66,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a working folder that this application made removed when the application ends."""
+    system, location = _locate(spark, own_folder)
+    system.deleteOnExit(location)

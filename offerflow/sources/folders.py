@@ -2,22 +2,24 @@
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from offerflow.schema import LONG, STRING, TIMESTAMP, struct_of
+from offerflow.schema import BINARY, LONG, STRING, TIMESTAMP, struct_of
+from offerflow.session import with_settings
 from offerflow.sources import filesystem
 
 _LISTING = struct_of(file_path=STRING, landed_at=TIMESTAMP, size=LONG)
 _ARROW_LISTING = pa.schema({"file_path": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
-_ANY_DEPTH = {"recursiveFileLookup": True}
+_BINARY_FILES = struct_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
 
 def _open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
@@ -101,13 +103,12 @@ class CollectorFolders:
         return entries.where(F.col("size").isNotNull()).withColumn("file_path", self._named(F.col("file_path")))
 
     def files(self) -> DataFrame:
-        """``file_path``, ``landed_at`` and ``csv_text`` of every file.
+        """``file_path``, ``landed_at`` and ``csv_text`` of every file. The text is null unless it is UTF-8.
 
         A filter on the first two keeps other files from being opened. Spark's scan passes over empty files,
         so the listing supplies those.
         """
-        texts = self._whole_files(self.spark.read.text(self.root, wholetext=True, **_ANY_DEPTH))
-        return texts.unionByName(self.empty_files())
+        return self._read(self._small_file_session().read).unionByName(self.empty_files())
 
     def empty_files(self) -> DataFrame:
         """The rows of ``files`` that have no content."""
@@ -115,27 +116,35 @@ class CollectorFolders:
 
     def arrivals(self, files_per_trigger: int | None = None) -> DataFrame:
         """The files that have content, as a stream with the columns of ``files``."""
-        reader = self.spark.readStream.schema(struct_of(value=STRING))
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         # By default a file is ignored if it was last modified a week before the newest one.
-        reader = reader.option("maxFileAge", "36500d")
-        return self._whole_files(reader.text(self.root, wholetext=True, **_ANY_DEPTH))
+        reader = self._small_file_session().readStream.option("maxFileAge", "36500d")
+        return self._read(reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader)
 
     def lines(self) -> DataFrame:
         """``file_path``, ``line_no`` and ``line_text`` of every line: the shape that the log reports take."""
-        texts = self._whole_files(self.spark.read.text(self.root, wholetext=True, **_ANY_DEPTH))
+        texts = self._read(self._small_file_session().read, decode=F.make_valid_utf8)
         lines = F.split(F.regexp_replace("csv_text", r"\r?\n\z", ""), r"\r?\n")
         numbered = texts.select("file_path", F.posexplode(lines).alias("index", "line_text"))
         return numbered.select("file_path", (F.col("index") + 1).alias("line_no"), "line_text")
 
-    def _whole_files(self, texts: DataFrame) -> DataFrame:
+    def _small_file_session(self) -> SparkSession:
+        """By default Spark would spend a task on looking up each file, and read only 32 files in a task."""
+        settings = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        return with_settings(self.spark, settings)
+
+    def _read(
+        self, reader: DataFrameReader | DataStreamReader, decode: Callable[[Column], Column] = F.try_validate_utf8
+    ) -> DataFrame:
+        files = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True).load(self.root)
         base = unquote(urlsplit(filesystem.uri_of(self.spark, self.root)).path).rstrip("/")
         path = _unescape(F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", ""))
-        return texts.select(
+        return files.select(
             self._named(F.substr(path, F.lit(len(base) + 2))).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("csv_text"),
+            decode(F.col("content").cast("string")).alias("csv_text"),
         )
 
     def _named(self, stored_path: Column) -> Column:

@@ -1,11 +1,14 @@
 """Working folders that every executor can reach and that outlive any one of them."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerflow.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,10 +32,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as read from there.
 
-    This cuts the lineage in a way that survives lost executors, and it gives Spark the table's real
-    size to choose a join strategy by.
+    This cuts the lineage in a way that survives lost executors, and it gives Spark the table's real size to
+    choose a join strategy by. The folder that is made here is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    own_folder = new_folder(spark, purpose)
+    # The write fails if the folder exists, so nothing but what it creates can be marked for removal.
+    rows.write.partitionBy(*partition_by).parquet(own_folder, mode="errorifexists")
+    filesystem.remove_at_exit(spark, own_folder)
+    return spark.read.schema(rows.schema).parquet(own_folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offerflow.operators import crawls, fetches
+from offerflow.operators.joins import join_skewed
 from offerflow.operators.pages import is_failure
 from offerflow.schema import INT, LONG, OFFER_TYPES, STRING, TIMESTAMP, struct_of
-from offerflow.sources.workspace import materialize
+from offerflow.sources.workspace import cached
 from offerflow.streaming import sinks
 
 PAGE_OFFERS = struct_of(crawl_id=LONG, page_no=INT, card_no=INT, **OFFER_TYPES)
@@ -36,7 +37,7 @@ class PageOffers:
         """Commit one micro-batch of parsed pages."""
         pages = sinks.AppendLog(self._spark, f"{self._root}/pages", parsed.schema)
         touched = pages.append(batch_id, parsed).select("crawl_id").distinct()
-        offers = crawls.counting_offers(pages.read().join(touched, "crawl_id", "left_semi"))
+        offers = crawls.counting_offers(join_skewed(pages.read(), touched, ["crawl_id"], "left_semi"))
         self._offers.upsert(batch_id, offers, touched)
 
     def read(self) -> DataFrame:
@@ -59,9 +60,9 @@ class CrawlSessions:
         """Commit one micro-batch of single-response sessions."""
         if self._sessions.holds(batch_id):
             return
-        new = materialize(fetches.merge_sessions(arrived), "sessions")
-        stored = self._sessions.read().join(new, "crawl_id", "left_semi")
-        self._sessions.upsert(batch_id, fetches.merge_sessions(stored.unionByName(new)))
+        with cached(fetches.merge_sessions(arrived)) as new:
+            stored = self._sessions.read().join(new, "crawl_id", "left_semi")
+            self._sessions.upsert(batch_id, fetches.merge_sessions(stored.unionByName(new)))
 
     def read(self) -> DataFrame:
         """The sessions so far, those still open included."""
@@ -85,7 +86,8 @@ class FetchRecovery:
         page = ["crawl_id", "url"]
         touched = self._fetches.append(batch_id, arrived).select(page).distinct()
         failed = self._fetches.read().where(is_failure()).select(page).distinct().join(touched, page, "left_semi")
-        self._outcomes.upsert(batch_id, fetches.recoveries(self._fetches.read().join(failed, page, "left_semi")))
+        history = join_skewed(self._fetches.read(), failed, page, "left_semi")
+        self._outcomes.upsert(batch_id, fetches.recoveries(history))
 
     def read(self) -> DataFrame:
         """One row per failure so far. A failure whose retry has not arrived has null recovery columns."""

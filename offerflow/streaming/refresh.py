@@ -11,7 +11,7 @@ from offerflow.operators.merge import merge_offers
 from offerflow.schema import DATE, STRING, struct_of
 from offerflow.sources.folders import CollectorFolders
 from offerflow.sources.snapshot import SnapshotStore
-from offerflow.sources.workspace import materialize
+from offerflow.sources.workspace import cached
 from offerflow.streaming import sinks
 
 REJECTED_FILES = struct_of(file_path=STRING, batch_date=DATE, verdict=STRING)
@@ -34,14 +34,14 @@ class SnapshotRefresh:
 
     def merge_arrivals(self, files: DataFrame, batch_id: int) -> None:
         """Commit one group of files. Merging the same files again changes nothing, so replays need no guard."""
-        audited = materialize(batch_files.audit(files), "arrivals")
-        self._set_aside().append(batch_id, batch_files.rejected(audited))
-        counting = audited.where((F.col("verdict") == batch_files.OK) & (F.col("record_count") > 0))
-        newest = counting.agg(F.max("batch_date")).first()[0]
-        if newest is not None:
-            before = self.store.current()
-            as_of = max(newest, before.as_of or newest)
-            self.store.replace(before, merge_offers(before.offers, batch_files.records(audited), as_of), as_of)
+        with cached(batch_files.audit(files)) as audited:
+            self._set_aside().append(batch_id, batch_files.rejected(audited).hint("rebalance"))
+            counting = audited.where((F.col("verdict") == batch_files.OK) & (F.col("record_count") > 0))
+            newest = counting.agg(F.max("batch_date")).first()[0]
+            if newest is not None:
+                before = self.store.current()
+                as_of = max(newest, before.as_of or newest)
+                self.store.replace(before, merge_offers(before.offers, batch_files.records(audited), as_of), as_of)
 
     def rejected_files(self) -> DataFrame:
         """The files that were set aside, with their verdicts, and the empty ones that no stream ever sees."""

@@ -97,12 +97,14 @@ def _scraped_offers(rng: Random, offers: list[Record]) -> list[Record]:
 
 
 def _batch_files(rng: Random, offers: list[Record]) -> list[Record]:
-    names = ["Uno_{}.csv"] * 5 + ["_{}.csv", "ñ:+%41_{}", f"U_ {{}}{NBSP}.csv_x", "Uno_{}.csv.tmp", "{}.csv", "U_2024-2-5"]
+    names = ["Uno_{}.csv"] * 5 + ["_{}.csv", "ñ:+%41_{}", f"U_ {{}}{NBSP}.csv_x"]
+    names += ["Uno_{}.csv.tmp", "{}.csv", "U_2024-2-5"]
     folders = ["n{}/", "n{}/sub/", "/n{}//", "../n{}/", "_n{}/", "n={}/", "n[{}]*/"]
     files = []
     for number in range(150):
         batch = rng.choice([-30, 0, 0, 0, 1, 3, 4, 13, 15])
-        rows = [{**rng.choice(offers), "fecha": rng.choice([day(batch), day(batch), None, "", day(-21)])} for _ in range(4)]
+        dates = [day(batch), day(batch), None, "", day(-21)]
+        rows = [{**rng.choice(offers), "fecha": rng.choice(dates)} for _ in range(4)]
         text = csv_text(rows[: rng.randrange(5)], rng.choice(["\n", "\r\n", "\n\n"]))
         variants = [text] * 6 + [None, "", "\n", text.rstrip("\r\n"), text[len(HEADER) :], text.lower(), text + "a,b\n"]
         variants += [text + "," * 11 + '"cut', text + "," * 12, text + "," * 11]
@@ -190,8 +192,14 @@ def page_html(layout: str, cards: list[Record]) -> str:
 def _listing_pages(rng: Random) -> list[Record]:
     suffixes = {
         "list": ["", "pg-2/", "pg-3/#top", "pg-2", "PG-2/", "pg-0/", "pg-29/", "pg-30/", "pg-1234567890/", "#pg-4/"],
-        "grid": ["", "?pagina=2", "?a=1&pagina=x&pagina=3&pagina=4", "?xpagina=2", "?pagina=30", "&pagina=5", "#?pagina=6"],
-        "tile": ["", "?DESDE=41", "?DESDE=40#x", "?a&DESDE=81&b", "?desde=41", "?DESDE=0", "?DESDE=1160", "?DESDE=1161"],
+        "grid": [
+            *["", "?pagina=2", "?a=1&pagina=x&pagina=3&pagina=4"],
+            *["?xpagina=2", "?pagina=30", "&pagina=5", "#?pagina=6"],
+        ],
+        "tile": [
+            *["", "?DESDE=41", "?DESDE=40#x", "?a&DESDE=81&b"],
+            *["?desde=41", "?DESDE=0", "?DESDE=1160", "?DESDE=1161"],
+        ],
     }
     responses = []
     for number in range(500):

@@ -36,7 +36,11 @@ def offers(scraped: Iterable[Record]) -> list[Record]:
     for row in scraped:
         copies[tuple(row[name] for name in OFFER_KEY)].append(row)
     return [
-        {**rows[0], "offer_id": min(row["row_id"] for row in rows), "batch_days": sorted({row["batch_date"] for row in rows})}
+        {
+            **rows[0],
+            "offer_id": min(row["row_id"] for row in rows),
+            "batch_days": sorted({row["batch_date"] for row in rows}),
+        }
         for rows in copies.values()
     ]
 

@@ -13,7 +13,18 @@ from offerflow.models import occupations, volume
 from offerflow.plans import estimates, market, market_sql, monitoring, monitoring_sql
 from offerflow.schema import BOARDS, SCRAPED_OFFERS
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, data_dir, day, duckdb_over, load, offer, records, scraped, table, write_tables
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    day,
+    duckdb_over,
+    load,
+    offer,
+    records,
+    scraped,
+    table,
+    write_tables,
+)
 
 RECENT = date(2024, 3, 18)
 MODES = ("Presencial", "Híbrido", "100% remoto")
@@ -30,7 +41,8 @@ def split(folder, label):
     labels = {row["offer_id"]: label(row) for row in offers_in(folder)}
     early = {row["offer_id"] for row in offers_in(folder) if row["batch_days"][0] < RECENT}
     known = {offer_id for offer_id, value in labels.items() if value is not None}
-    return [labels[n] for n in known & early], {n: labels[n] for n in known - early}, sorted(set(labels) - (known & early))
+    learned = known & early
+    return [labels[n] for n in learned], {n: labels[n] for n in known - early}, sorted(set(labels) - learned)
 
 
 def test_live_offer_estimates(spark, folder):
@@ -67,7 +79,8 @@ def test_pay_estimates_halve_the_error_of_the_median(spark, folder):
     assert all(isfinite(row.estimated_eur) and row.estimated_eur > 0 for row in rows)
     if len(learned) >= 2000:
         found, baseline = dict(rows), median(learned)
-        assert mean(abs(found[n] - pay) for n, pay in held_out.items()) <= mean(abs(baseline - pay) for pay in held_out.values()) / 2
+        error = mean(abs(found[n] - pay) for n, pay in held_out.items())
+        assert error <= mean(abs(baseline - pay) for pay in held_out.values()) / 2
 
 
 def test_work_modes_beat_the_commonest_by_a_tenth(spark, folder):
@@ -97,15 +110,17 @@ def test_suggested_skills_hit_twice_as_often_as_the_commonest(spark, folder):
 def test_repost_chances_rank_reposted_offers_higher(spark, folder):
     seen = {row["offer_id"]: row["batch_days"] for row in offers_in(folder)}
     rows = estimates.repost_likelihood(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == sorted((n, days[0]) for n, days in seen.items() if days[0] >= date(2024, 3, 11))
+    new = [(offer_id, days[0]) for offer_id, days in seen.items() if days[0] >= date(2024, 3, 11)]
+    assert sorted(row[:2] for row in rows) == sorted(new)
     assert all(0 <= row.repost_chance <= 1 for row in rows)
     if sum(days[0] <= date(2024, 2, 25) for days in seen.values()) >= 2000:
         chances = defaultdict(list)
         for offer_id, first_seen, chance in sorted(rows, key=lambda row: row.repost_chance):
             if first_seen < RECENT:
                 chances[any(1 <= (again - first_seen).days <= 14 for again in seen[offer_id])].append(chance)
-        wins = [(bisect_left(chances[False], chance) + bisect_right(chances[False], chance)) / 2 for chance in chances[True]]
-        assert mean(wins) / len(chances[False]) >= 0.58
+        reposted, others = chances[True], chances[False]
+        wins = [(bisect_left(others, chance) + bisect_right(others, chance)) / 2 for chance in reposted]
+        assert mean(wins) / len(others) >= 0.58
 
 
 @pytest.mark.parametrize(
@@ -118,7 +133,8 @@ def test_repost_chances_rank_reposted_offers_higher(spark, folder):
     ids=["pay", "mode", "skills"],
 )
 def test_recent_answers_do_not_reach_the_model(spark, tmp_path, query, column, value):
-    early = [offer(f"cook {n}", day(0), salario="20.000 €", modalidad="Presencial", requisitos="A -B") for n in range(20)]
+    answers = {"salario": "20.000 €", "modalidad": "Presencial", "requisitos": "A -B"}
+    early = [offer(f"cook {n}", day(0), **answers) for n in range(20)]
 
     def run(name, **answer):
         recent = [offer(f"cook of the {n}th", RECENT, **answer) for n in range(60)]
@@ -152,8 +168,10 @@ def test_decorated_and_blank_titles_join_their_occupation(spark):
         (" ", "sql"): ("Ingeniero/a de datos", "likeness"),
         ("Astronauta", None): ("Sin Data", "none"),
     }
-    rows = [offer(title, day(0), requisitos=skills, empresa=str(n)) for n, (title, skills) in enumerate([*cases, *plain * 4])]
-    found = {row.oferta_empleo: row[2:] for row in occupations.occupation_groups(table(spark, SCRAPED_OFFERS, scraped(rows))).collect()}
+    adverts = enumerate([*cases, *plain * 4])
+    rows = scraped(offer(title, day(0), requisitos=skills, empresa=str(n)) for n, (title, skills) in adverts)
+    grouped = occupations.occupation_groups(table(spark, SCRAPED_OFFERS, rows))
+    found = {row.oferta_empleo: (row.occupation, row.basis) for row in grouped.collect()}
     assert {case: found[case[0]] for case in cases} == cases
 
 

@@ -17,7 +17,8 @@ from offerflow.schema import BOARDS, LISTING_PAGES, OFFER_CARDS
 from tests import awkward, brute_force
 from tests.support import assert_matches_sql, day, duckdb_over, instant, records, table
 
-_CANDIDATES = f"FROM ({cleaning_sql.CONFORM_OFFERS}) JOIN (SELECT * EXCLUDE (plataforma) FROM offer_cards) USING (card_id)"
+_RAW_CARDS = "(SELECT * EXCLUDE (plataforma) FROM offer_cards)"
+_CANDIDATES = f"FROM ({cleaning_sql.CONFORM_OFFERS}) JOIN {_RAW_CARDS} USING (card_id)"
 _COUNTING = f"{_CANDIDATES} WHERE fresh AND card_id IN (SELECT card_id FROM ({cleaning_sql.PAGE_CUTOFF}))"
 
 
@@ -77,7 +78,8 @@ def test_tag_soup_is_read_like_the_standard_parser_reads_it(html):
     page, root = Page(html), brute_force.tree(html)
     for tag, step in [(Tag("div"), "div"), (Tag("span", "a"), "span.a"), (Tag("div", exactly="a b"), "div=a b")]:
         found = [(page.raw_text(element), page.stripped_text(element)) for element in page.descendants(page.ROOT, tag)]
-        assert found == [(brute_force.text(node, str), brute_force.text(node)) for node in brute_force.every(root, step)]
+        nodes = brute_force.every(root, step)
+        assert found == [(brute_force.text(node, str), brute_force.text(node)) for node in nodes]
 
 
 @pytest.mark.parametrize("ending", ["", "<b", '<a href="x', "</p", "<!-- never closed", "<script>never closed"])

@@ -40,7 +40,8 @@ def test_strip_removes_unicode_white_space_only_at_the_ends(check):
 
 
 def test_fold_accents(check):
-    check(text.fold_accents, {"Coruña Maçanet ß ø ª €": "Coruna Macanet ß ø ª €", f"e{ACUTE}É": "eE", "": "", None: None})
+    cases = {"Coruña Maçanet ß ø ª €": "Coruna Macanet ß ø ª €", f"e{ACUTE}É": "eE", "": "", None: None}
+    check(text.fold_accents, cases)
 
 
 def test_words_equal_those_after_real_decomposition_for_every_character(check):
@@ -88,17 +89,24 @@ def test_meta_line(check):
         "100% remoto - ayer": (SD, SD, crawled, SD),
         None: (SD, SD, crawled, SD),
     }
-    check(lambda line: fields.meta_line(line, fields.meta_date(line), F.lit(True), F.lit(crawled)), cases)
+
+    def read(line):
+        parts = fields.cut_meta_line(line)
+        return fields.read_meta_line(parts, dates.day_month_year(parts.meta_date), F.lit(True), F.lit(crawled))
+
+    check(read, cases)
 
 
 def test_list_posting_date(check):
     readable = dict.fromkeys(["desde 05/09/2025", "05/09/2025", "5/9/2025"], date(2025, 9, 5))
-    unreadable = dict.fromkeys(["31/02/2025", "05/09/25", " 05/09/2025", "05/09/2025\n", "2025-09-05", "1/1/0000", None])
-    check(fields.list_posting_date, readable | unreadable)
+    faulty = ["31/02/2025", "05/09/25", " 05/09/2025", "05/09/2025\n", "2025-09-05", "1/1/0000", None]
+    unreadable = dict.fromkeys(faulty)
+    check(lambda value: dates.day_month_year(fields.bare_list_date(value)), readable | unreadable)
 
 
 def test_employer_from_logo(check):
-    check(fields.employer_from_logo, {"/img/logo_HORNO_Sur.svg": "Horno sur", "logo_ñu.png": "Ñu.png", "a/": "", None: SD})
+    cases = {"/img/logo_HORNO_Sur.svg": "Horno sur", "logo_ñu.png": "Ñu.png", "a/": "", None: SD}
+    check(fields.employer_from_logo, cases)
 
 
 def test_requirements_text(check):
@@ -106,7 +114,8 @@ def test_requirements_text(check):
 
 
 def test_skill_set(check):
-    check(skill_set, {f"SQL -x-y - -{NBSP}sql -Ágil": ["sql", "x-y", "ágil"], SD: [], "Sin data": ["sin data"], None: []})
+    cases = {f"SQL -x-y - -{NBSP}sql -Ágil": ["sql", "x-y", "ágil"], SD: [], "Sin data": ["sin data"], None: []}
+    check(skill_set, cases)
 
 
 def test_the_business_day_changes_at_local_midnight(check):
@@ -126,7 +135,8 @@ def test_the_date_in_a_batch_file_name(check):
 
 def test_fingerprints_tell_nulls_empties_and_boundaries_apart(spark):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
-    assert spark.createDataFrame(pairs, "x string, y string").select(fingerprint("x", "y")).distinct().count() == len(pairs)
+    rows = spark.createDataFrame(pairs, "x string, y string")
+    assert rows.select(fingerprint("x", "y")).distinct().count() == len(pairs)
 
 
 def test_pay_is_read_exactly_or_not_at_all(spark):

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerflow.analytics import matching
+from offerflow.analytics.similar import similar_offers
 from offerflow.operators.graphs import connected_components, page_rank
 from offerflow.operators.ranking import describe_groups, number_rows
 from offerflow.operators.similarity import similar_pairs
@@ -57,7 +58,7 @@ def expected_clusters(rows):
         block = (employer, tuple(words(row["provincia"]))) if employer else row["offer_id"]
         blocks[block][row["offer_id"]] = frozenset(words(row["oferta_empleo"]))
     for titles in blocks.values():
-        links = [(left, right) for left, right in combinations(titles, 2) if jaccard(titles[left], titles[right]) >= 0.75]
+        links = [(a, b) for a, b in combinations(titles, 2) if jaccard(titles[a], titles[b]) >= 0.75]
         for cluster in brute_force.groups(titles, links):
             yield from [(offer_id, min(cluster), len(cluster)) for offer_id in cluster]
 
@@ -86,8 +87,11 @@ def test_clusters_do_not_depend_on_where_long_titles_begin(spark, short_title_wo
 
 
 def assert_best_matches(result, rows):
-    offers = {row["offer_id"]: (row["empresa"], brute_force.skills(row["requisitos"])) for row in brute_force.offers(rows)}
-    offers = {offer_id: entry for offer_id, entry in offers.items() if len(entry[1]) >= 3}
+    offers = {
+        row["offer_id"]: (row["empresa"], skills)
+        for row in brute_force.offers(rows)
+        if len(skills := brute_force.skills(row["requisitos"])) >= 3
+    }
     suggested = defaultdict(dict)
     for offer_id, similar_id, overlap in result.collect():
         assert similar_id not in suggested[offer_id]
@@ -106,18 +110,19 @@ def test_similar_offers_are_the_best_there_are(spark, folder):
 @pytest.mark.parametrize("short_list", [4, 12])
 def test_similar_offers_with_long_lists_and_a_dominant_employer(spark, short_list):
     rng = Random(2)
-    lists = drifting_sets(300, 2)
+    lists, employers = drifting_sets(300, 2), ["big"] * 8 + ["small", None]
     rows = scraped(
-        offer(f"t{n}", day(0), requisitos=" -".join(rng.choice(lists)), empresa=rng.choice(["big"] * 8 + ["small", None]))
+        offer(f"t{n}", day(0), requisitos=" -".join(rng.choice(lists)), empresa=rng.choice(employers))
         for n in range(1500)
     )
-    assert_best_matches(matching.similar_offers(table(spark, SCRAPED_OFFERS, rows), short_list=short_list), rows)
+    assert_best_matches(similar_offers(table(spark, SCRAPED_OFFERS, rows), short_list=short_list), rows)
 
 
 def test_similar_pairs_in_a_bucket_that_needs_several_tiles(spark):
     sets = dict(enumerate(map(frozenset, combinations("abcdefghijklm", 6))))
     rows = [(node, node % 50, "", sorted(items)) for node, items in sets.items()]
-    found = similar_pairs(spark.createDataFrame(rows, "node long, side long, block string, items array<string>"), Fraction(5, 7))
+    schema = "node long, side long, block string, items array<string>"
+    found = similar_pairs(spark.createDataFrame(rows, schema), Fraction(5, 7))
     expected = [(a, b, 5 / 7) for a, b in combinations(sets, 2) if (a - b) % 50 and len(sets[a] & sets[b]) == 5]
     assert_same_rows(found, expected)
 
@@ -174,8 +179,17 @@ def test_rows_are_numbered_across_slices(spark, many_slices):
 
 def test_quantiles_are_exact_across_slices(spark, many_slices):
     rng = Random(8)
-    values = {None: [rng.random() for _ in range(900)], "ties": [5.0] * 400 + [1.0, 9.0], "one": [2.0], "two": [1.0, 2.0]}
+    values = {
+        None: [rng.random() for _ in range(900)],
+        "ties": [5.0] * 400 + [1.0, 9.0],
+        "one": [2.0],
+        "two": [1.0, 2.0],
+    }
+    quantiles = {"low": 0.0, "middle": 0.37, "top": 1.0}
     rows = [(group, value) for group, own in values.items() for value in [*own, None]] + [("none", None)]
-    described = describe_groups(spark.createDataFrame(rows, "g string, v double"), "g", "v", {"low": 0.0, "mid": 0.37, "top": 1.0})
-    expected = [(g, len(v) + 1, len(v), sum(v) / len(v), *np.quantile(v, [0, 0.37, 1]).tolist()) for g, v in values.items()]
+    described = describe_groups(spark.createDataFrame(rows, "g string, v double"), "g", "v", quantiles)
+    expected = [
+        (group, len(own) + 1, len(own), sum(own) / len(own), *np.quantile(own, [*quantiles.values()]).tolist())
+        for group, own in values.items()
+    ]
     assert_same_rows(described, [*expected, ("none", 1, 0, None, None, None, None)])

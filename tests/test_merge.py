@@ -53,7 +53,8 @@ def inbox_of(spark, tmp_path):
 def test_the_merge_rule(spark):
     base = [offer("renewed", day(-12)), offer("edge", day(-21)), offer("expired", day(-22)), offer("saved", day(-22))]
     delta = [offer(title, day(0)) for title in ("renewed", "saved", "twice", "twice", "renewed ")]
-    delta += [offer("renewed", day(0), plataforma="Dos"), offer("edge", None), offer("undated", None), offer("ahead", day(9))]
+    delta += [offer("renewed", day(0), plataforma="Dos"), offer("ahead", day(9))]
+    delta += [offer("edge", None), offer("undated", None)]
     merged = merge.refresh(table(spark, OFFERS, base), table(spark, OFFERS, delta), day(0))
     today = [(title, day(0)) for title in ("renewed", "renewed", "renewed ", "saved", "twice")]
     assert titles_and_dates(merged) == [("ahead", day(9)), ("edge", day(-21)), *today]
@@ -65,10 +66,11 @@ def test_an_empty_delta_expires_nothing(spark):
 
 def test_merging_day_by_day_equals_one_merge_and_repeating_it_changes_nothing(spark):
     rng = Random(3)
-    days = {
-        day(offset): table(spark, OFFERS, [offer(rng.choice("abcdefgh"), day(offset - rng.randrange(30))) for _ in range(6)])
-        for offset in (0, 1, 15, 30)
-    }
+
+    def batch(offset):
+        return [offer(rng.choice("abcdefgh"), day(offset - rng.randrange(30))) for _ in range(6)]
+
+    days = {day(offset): table(spark, OFFERS, batch(offset)) for offset in (0, 1, 15, 30)}
     base = stepwise = table(spark, OFFERS, BASE)
     for as_of, delta in days.items():
         stepwise = merge.merge_offers(stepwise, delta, as_of)
@@ -79,7 +81,8 @@ def test_merging_day_by_day_equals_one_merge_and_repeating_it_changes_nothing(sp
 
 def test_a_malformed_date_fails_the_cast(spark):
     def cast(*texts):
-        return [row.fecha for row in merge.cast_fecha(spark.createDataFrame([[t] for t in texts], "fecha string")).collect()]
+        rows = spark.createDataFrame([[text] for text in texts], "fecha string")
+        return [row.fecha for row in merge.cast_fecha(rows).collect()]
 
     assert cast("2024-02-05", "", None) == [day(0), None, None]
     with pytest.raises(JOB_FAILURE, match="malformed fecha: 2024-02"):

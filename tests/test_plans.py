@@ -9,7 +9,9 @@ import pytest
 from offerflow import plans
 from tests.support import assert_matches_sql, duckdb_over, write_tables
 
-MODULES = {info.name: importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)}
+MODULES = {
+    info.name: importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)
+}
 QUERIES = {
     name: (function, getattr(MODULES.get(f"{module_name}_sql"), name.upper(), None))
     for module_name, module in MODULES.items()

@@ -1,11 +1,10 @@
-"""CSV round trips, collectors' folders, publishing, validation and working folders."""
+"""CSV batches, collectors' folders, publishing, validation and working folders."""
 
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from offerflow.functions.dates import batch_file_date
 from offerflow.jobs.publish import Delivery, DeliveryLog, publish, publish_changes, update_copy
@@ -17,7 +16,7 @@ from offerflow.sources.folders import CollectorFolders
 from offerflow.sources.snapshot import SnapshotStore
 from offerflow.sources.tables import Tables
 from offerflow.sources.workspace import shared_folder
-from tests.support import HEADER, assert_same_rows, csv_text, day, load, offer, records, scraped, table, write_files
+from tests.support import HEADER, assert_same_rows, csv_text, day, load, offer, scraped, table, write_files
 
 _HOSTILE = [*'a ,"\\\n\r\t#\0🚀', "\r\n", "\\N", "null", chr(0xFEFF), chr(0xFFFF), chr(0x2028)]
 
@@ -37,13 +36,16 @@ def audited(spark, *texts):
     return batch_files.audit(table(spark, BATCH_FILES, files))
 
 
+def read_back(spark, *texts):
+    return batch_files.records(audited(spark, *texts)).drop("file_path", "batch_date")
+
+
 def test_written_batches_come_back_unchanged_and_pass_the_audit(spark, tmp_path):
     rows = scraped({**row, "plataforma": board} for row in hostile_offers(300) for board in ("Uno", "", "a/ñ=%"))
     store = BatchStore(spark, str(tmp_path))
     store.write(table(spark, SCRAPED_OFFERS, rows))
     assert_same_rows(store.read(), rows)
-    files = audited(spark, *[path.read_bytes().decode() for path in tmp_path.rglob("*.csv")])
-    assert_same_rows(batch_files.records(files).drop("file_path"), rows)
+    assert_same_rows(read_back(spark, *[path.read_bytes().decode() for path in tmp_path.rglob("*.csv")]), rows)
 
 
 def test_a_rerun_replaces_only_its_own_batch(spark, tmp_path):
@@ -60,7 +62,7 @@ def test_a_rerun_replaces_only_its_own_batch(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n\r\n"])
 def test_collectors_files_are_read_exactly(spark, line_end):
     rows = hostile_offers(300)
-    assert_same_rows(batch_files.records(audited(spark, csv_text(rows, line_end))).drop("file_path", "batch_date"), rows)
+    assert_same_rows(read_back(spark, csv_text(rows, line_end)), rows)
 
 
 def test_verdicts(spark):
@@ -81,7 +83,7 @@ def test_verdicts(spark):
 
 def test_long_files_and_long_fields_are_read_whole(spark):
     rows = [offer('"\n' * 100_000, day(0)), *[offer("a", day(0))] * 30_000]
-    assert_same_rows(batch_files.records(audited(spark, csv_text(rows))).drop("file_path", "batch_date"), rows)
+    assert_same_rows(read_back(spark, csv_text(rows)), rows)
 
 
 def test_an_archive_is_restored_inside_its_folder_whatever_its_names(spark, awkward_dir, tmp_path):
@@ -93,12 +95,18 @@ def test_an_archive_is_restored_inside_its_folder_whatever_its_names(spark, awkw
 
 
 def test_files_of_other_days_are_not_opened(spark, tmp_path):
-    # Spark would fail on opening the second file, whose name promises a compression that it does not have.
-    write_files(tmp_path, {"a/Uno_2024-02-05.csv": HEADER, "a/Uno_2024-02-06_x.gz": "made up, and not gzip"})
+    write_files(tmp_path, {"a/Uno_2024-02-05.csv": HEADER, "a/Uno_2024-02-06.csv": HEADER})
     files = CollectorFolders(spark, str(tmp_path)).files().where(batch_file_date("file_path") == day(0))
+    # Spark has listed the file by now, and would fail on trying to open it.
+    (tmp_path / "a/Uno_2024-02-06.csv").unlink()
     assert [row.csv_text for row in files.collect()] == [HEADER]
 
 
+def test_a_file_in_another_encoding_is_unreadable(spark, tmp_path):
+    (tmp_path / "Uno_2024-02-05.csv").write_bytes(csv_text([offer("Técnico", day(0))]).encode("latin-1"))
+    assert batch_files.audit(CollectorFolders(spark, str(tmp_path)).files()).first().verdict == "unreadable"
+
+
 def test_folders_as_a_listing_and_as_lines(spark, tmp_path):
     write_files(tmp_path, {"top.log": "one\r\n\nthree\n", "a/b/empty.log": "", "_hidden/x.log": "x", "a/.draft": "x"})
     folders = CollectorFolders(spark, str(tmp_path))
@@ -128,8 +136,9 @@ def test_a_target_that_recovers_is_served_on_a_later_attempt(spark, tmp_path, mo
 
 
 def test_a_change_set_turns_the_old_snapshot_into_the_new_one_however_often_applied(spark, tmp_path):
-    old = [offer("same", day(0)), offer("renewed", day(0), empresa=None), offer("expired", day(0)), offer("back", day(3))]
-    new = [offer("same", day(0)), offer("renewed", day(1), empresa=None), offer("added", day(1)), offer("back", day(2))]
+    old_days = {"same": 0, "renewed": 0, "expired": 0, "back": 3}
+    new_days = {"same": 0, "renewed": 1, "added": 1, "back": 2}
+    old, new = [[offer(title, day(n), empresa=None) for title, n in days.items()] for days in (old_days, new_days)]
     copy = SnapshotStore(spark, str(tmp_path / "copy"))
     copy.replace(copy.current(), table(spark, OFFERS, old), day(0))
     changes = publish_changes(table(spark, OFFERS, old), table(spark, OFFERS, new), str(tmp_path / "changes"), day(1))
