@@ -1,17 +1,17 @@
 """Which skills are in demand, and which are asked for together. Each offer counts once, however often scraped."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import islice
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerflow.functions import computed_once
+from offerflow.functions.identity import FINGERPRINT, fingerprint
 from offerflow.functions.skills import SKILL_SEPARATOR, may_list_skills, skill_set
 from offerflow.operators.graphs import page_rank
+from offerflow.operators.joins import fan_out
 from offerflow.operators.offers import distinct_offers
 from offerflow.sources.workspace import materialize
 
@@ -54,10 +54,6 @@ def _offer_count(lists: DataFrame) -> int:
     return lists.agg(F.sum("offers")).first()[0] or 0
 
 
-def _empty_bundles(lists: DataFrame) -> DataFrame:
-    return lists.select(F.array().cast("array<string>").alias("bundle"), "skills", "offers")
-
-
 def _extend(bundles: DataFrame) -> DataFrame:
     """Grow each ``bundle`` by each of the ``skills`` that follow it in its own offer's list."""
     return bundles.select("*", F.posexplode("skills").alias("index", "skill")).select(
@@ -67,27 +63,49 @@ def _extend(bundles: DataFrame) -> DataFrame:
     )
 
 
+def _single_skills(lists: DataFrame) -> DataFrame:
+    return _extend(lists.withColumn("bundle", F.array().cast("array<string>")))
+
+
 def _count(bundles: DataFrame) -> DataFrame:
     return bundles.groupBy("bundle").agg(F.sum("offers").alias("offers"))
 
 
-def _frequent_bundles(lists: DataFrame, min_offers: int) -> Iterator[DataFrame]:
-    """The frequent bundles of one skill, then of two, and so on.
+def _narrowed(lists: DataFrame, singles: DataFrame) -> DataFrame:
+    """The lists with only the skills of ``singles``. Lists that differed in other skills become one."""
+    tags = lists.select(*fingerprint("skills"), "offers", "skills").withColumn("skill", F.explode("skills"))
+    return (
+        tags.join(singles.select(F.col("bundle")[0].alias("skill")), "skill", "left_semi")
+        .groupBy(*FINGERPRINT, "offers")
+        .agg(F.sort_array(F.collect_list("skill")).alias("skills"))
+        .groupBy("skills")
+        .agg(F.sum("offers").alias("offers"))
+    )
 
-    As in Apriori, only frequent bundles are grown, which keeps long lists from yielding all their subsets.
+
+def _frequent_bundles(lists: DataFrame, min_offers: int, max_size: int) -> list[DataFrame]:
+    """The frequent bundles of one skill, those of two, and so on.
+
+    As in Apriori, only frequent bundles are grown, and only by frequent skills, which keeps long lists from
+    yielding all their subsets.
     """
-    bundles = _empty_bundles(lists)
-    while True:
-        bundles = _extend(bundles)
-        frequent = materialize(_count(bundles).where(F.col("offers") >= min_offers), "bundles")
-        yield frequent
-        bundles = bundles.join(frequent.select("bundle"), "bundle", "left_semi")
+
+    def frequent(bundles: DataFrame) -> DataFrame:
+        return materialize(_count(bundles).where(F.col("offers") >= min_offers), "bundles")
+
+    levels = [frequent(_single_skills(lists))]
+    bundles = _single_skills(materialize(fan_out(_narrowed(lists, levels[0]), "skills"), "skill-lists"))
+    while len(levels) < max_size:
+        grown = _extend(bundles)
+        levels.append(frequent(grown))
+        bundles = grown.join(levels[-1].select("bundle"), "bundle", "left_semi")
+    return levels
 
 
 def skill_pairs(scraped: DataFrame, min_offers: int = 5) -> DataFrame:
     """Pairs of skills that offers ask for together, with the ``lift`` over what chance would give."""
     lists = materialize(_skill_lists(scraped), "skill-lists")
-    singles, pairs = islice(_frequent_bundles(lists, min_offers), 2)
+    singles, pairs = _frequent_bundles(lists, min_offers, 2)
     first, second = F.col("bundle")[0], F.col("bundle")[1]
     pairs = pairs.select(first.alias("skill_a"), second.alias("skill_b"), F.col("offers").alias("both_offers"))
     for side in "ab":
@@ -103,8 +121,8 @@ def skill_bundles(
     """Every set of two to ``max_size`` skills that enough offers, by number and by share, ask for in full."""
     lists = materialize(_skill_lists(scraped), "skill-lists")
     total = _offer_count(lists)
-    levels = islice(_frequent_bundles(lists, max(min_offers, ceil(total * min_support))), 1, max_size)
-    return reduce(DataFrame.unionByName, levels).select(
+    levels = _frequent_bundles(lists, max(min_offers, ceil(total * min_support)), max_size)
+    return reduce(DataFrame.unionByName, levels[1:]).select(
         F.array_join("bundle", SKILL_SEPARATOR).alias("bundle"),
         F.size("bundle").alias("skill_count"),
         "offers",
@@ -114,7 +132,7 @@ def skill_bundles(
 
 def skill_rank(scraped: DataFrame) -> DataFrame:
     """Each skill's PageRank in the network that joins two skills by the number of offers asking for both."""
-    pairs = _count(_extend(_extend(_empty_bundles(_skill_lists(scraped)))))
+    pairs = _count(_extend(_single_skills(fan_out(_skill_lists(scraped), "skills"))))
     bundle = F.col("bundle")
     links = pairs.select(bundle[0].alias("source"), bundle[1].alias("target"), F.col("offers").alias("weight"))
     return page_rank(links).withColumnRenamed("node", "skill")

@@ -37,8 +37,7 @@ def _show_or_save(rows: DataFrame, path: str | None) -> None:
 
 
 def _print_reports(*reports: MergeReport) -> int:
-    for day in reports:
-        print(f"{day.as_of} {day.outcome}: {day.rows_before} rows before, {day.rows_in} in, {day.rows_after} after")
+    print(*reports, sep="\n")
     return int(any(day.outcome == Outcome.REFUSED for day in reports))
 
 
@@ -125,6 +124,11 @@ def _expired(spark: SparkSession, args: Arguments) -> None:
     _show_or_save(expired_files(batches, logs, args.as_of), args.out)
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the data folders that only old versions of the snapshot use. None is deleted."""
+    print(*SnapshotStore(spark, args.snapshot).table.superseded_folders(args.keep), sep="\n")
+
+
 # Each feed's job, the table that it follows and the static tables that it also needs.
 _FEEDS = {
     "page-offers": (PageOffers, "listing_pages", ["boards"]),
@@ -187,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         "--on-time-only": {"action": "store_true", "help": "ignore files modified after the end of their day"},
         "--every": {"help": "keep running at an interval such as '5 minutes', instead of stopping when caught up"},
         "--target": {"type": _named_location, "action": "append", "metavar": "NAME=LOCATION"},
+        "--keep": {"type": int, "default": 7, "help": "how many of the newest versions to spare (default: 7)"},
         "--pause": {"type": float, "default": RETRY_PAUSE_SECONDS, "help": "seconds between attempts"},
     }
     parser = argparse.ArgumentParser(prog="offerflow", description=__doc__)
@@ -211,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     command("sync", _sync, "--snapshot --copy --changes", "--as-of")
     command("validate", _validate, "--data --out")
     command("expired", _expired, "--inbox --logs", "--as-of --out")
+    command("superseded", _superseded, "--snapshot", "--keep")
     command("feed", _feed, "feed --data --state", "--every --out")
     command("query", _query, "query --data", "--out")
     return parser

@@ -1,7 +1,6 @@
 """Merge daily batches into the stored snapshot, at most once a day."""
 
 import logging
-from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, timedelta
 from enum import StrEnum
@@ -38,6 +37,10 @@ class MergeReport:
     rows_in: int
     rows_after: int
 
+    def __str__(self) -> str:
+        counts = f"{self.rows_before} rows before, {self.rows_in} in, {self.rows_after} after"
+        return f"{self.as_of} {self.outcome}: {counts}"
+
 
 @dataclass(frozen=True)
 class InboxReport:
@@ -48,8 +51,9 @@ class InboxReport:
 
 
 def _report(as_of: date, outcome: Outcome, before: Snapshot, after: Snapshot, rows_in: int = 0) -> MergeReport:
-    log.info("%s %s: %d rows before, %d in, %d after", as_of, outcome, before.row_count, rows_in, after.row_count)
-    return MergeReport(as_of, outcome, before.row_count, rows_in, after.row_count)
+    report = MergeReport(as_of, outcome, before.row_count, rows_in, after.row_count)
+    log.log(logging.WARNING if outcome == Outcome.REFUSED else logging.INFO, "%s", report)
+    return report
 
 
 def merge_delta(store: SnapshotStore, delta: DataFrame, as_of: date, rows_in: int | None = None) -> MergeReport:
@@ -58,7 +62,7 @@ def merge_delta(store: SnapshotStore, delta: DataFrame, as_of: date, rows_in: in
     A caller that knows the delta's size passes it as ``rows_in`` and saves the count.
     """
     before = store.current()
-    merged = merge_offers(before.offers, delta, as_of)
+    merged = merge_offers(before.offers, delta, as_of, buckets=before.buckets)
     if before.covers(as_of):
         return _report(as_of, Outcome.ALREADY_DONE, before, before)
     rows_in = delta.count() if rows_in is None else rows_in
@@ -67,6 +71,14 @@ def merge_delta(store: SnapshotStore, delta: DataFrame, as_of: date, rows_in: in
     return _report(as_of, Outcome.MERGED, before, store.replace(before, merged, as_of), rows_in)
 
 
+def _audit_days(inbox: CollectorFolders, first_day: date, last_day: date, on_time_only: bool) -> DataFrame:
+    """The audited files of some days, read once: what is merged is what was audited, whoever writes meanwhile."""
+    files = inbox.files().where(batch_file_date("file_path").between(first_day, last_day))
+    if on_time_only:
+        files = files.where(batch_files.landed_on_time())
+    return materialize(batch_files.audit(files).hint("rebalance", "batch_date"), "inbox", ["batch_date"])
+
+
 def merge_inbox(
     store: SnapshotStore,
     inbox: CollectorFolders,
@@ -77,28 +89,28 @@ def merge_inbox(
 ) -> InboxReport:
     """Merge the collectors' files of each day from ``first_day`` through ``last_day``, committing day by day.
 
-    Unreadable files are skipped whole, and one malformed date refuses its whole day. With ``on_time_only``
-    a day sees just the files that had arrived by its end, as if the merge had run that evening.
+    Unreadable files are skipped whole, and one malformed date refuses its whole day. Such files are also noted
+    in the store's ``skipped_files`` table. With ``on_time_only`` a day sees just the files that had arrived by
+    its end, as if the merge had run that evening.
     """
     last_day = last_day or first_day
     done_through = store.current().as_of
     first_open = max(first_day, done_through + timedelta(days=1)) if done_through else first_day
-    files = inbox.files().where(batch_file_date("file_path").between(first_open, last_day))
-    if on_time_only:
-        files = files.where(batch_files.landed_on_time())
+    audited = _audit_days(inbox, first_open, last_day, on_time_only)
+    records, skipped = batch_files.records(audited), batch_files.rejected(audited)
 
-    # The files are read once, so what is merged is what was judged even if a collector writes meanwhile.
-    audited = materialize(batch_files.audit(files).hint("rebalance", "batch_date"), "inbox", ["batch_date"])
-    records = batch_files.records(audited)
-    tallies: dict[date, dict[str, int | None]] = defaultdict(dict)
-    for day, verdict, record_count in audited.groupBy("batch_date", "verdict").sum("record_count").collect():
-        tallies[day][verdict] = record_count
+    # At most one row per day and verdict.
+    totals = audited.groupBy("batch_date", "verdict").sum("record_count").collect()
+    tallies = {(day, verdict): rows for day, verdict, rows in totals}
+    if any(verdict != batch_files.OK for _, verdict in tallies):
+        skipped.write.parquet(f"{store.root}/skipped_files", mode="append")
+        log.warning("some files were skipped, see %s/skipped_files", store.root)
 
     def merge_day(day: date) -> MergeReport:
-        if batch_files.BAD_DATE in tallies[day]:
+        if (day, batch_files.BAD_DATE) in tallies:
             unchanged = store.current()
             return _report(day, Outcome.REFUSED, unchanged, unchanged)
-        return merge_delta(store, records.where(F.col("batch_date") == day), day, tallies[day].get(batch_files.OK, 0))
+        return merge_delta(store, records.where(F.col("batch_date") == day), day, tallies.get((day, batch_files.OK), 0))
 
     days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
-    return InboxReport([merge_day(day) for day in days], batch_files.rejected(audited))
+    return InboxReport([merge_day(day) for day in days], skipped)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerflow.functions.dates import iso_date, retention_cutoff
-from offerflow.schema import OFFERS, RETENTION_DAYS, require_columns
+from offerflow.schema import OFFER_KEY, OFFERS, RETENTION_DAYS, require_columns
 
 
 def cast_fecha(rows: DataFrame) -> DataFrame:
@@ -34,13 +34,19 @@ def keep_latest(rows: DataFrame, date_column: str = "fecha") -> DataFrame:
     return dated.groupBy(key).agg(F.max(date_column).alias(date_column)).select(rows.columns)
 
 
-def merge_offers(base: DataFrame, delta: DataFrame, as_of: date, days: int = RETENTION_DAYS) -> DataFrame:
+def merge_offers(
+    base: DataFrame, delta: DataFrame, as_of: date, days: int = RETENTION_DAYS, buckets: int | None = None
+) -> DataFrame:
     """The offers of ``base`` and ``delta`` that are live on ``as_of``, each with its newest date.
 
     Expiring first gives the same rows as expiring last, and lets the date filter reach the scans.
-    Copies collapse before the one shuffle, so an offer repeated any number of times cannot skew it.
+    Copies collapse before the shuffle, so an offer repeated any number of times cannot skew it.
+    If ``base`` is stored in ``buckets`` by offer, the delta is brought to those and the base is not moved.
     """
-    return keep_latest(retain_recent(stack(base, delta), as_of, days))
+    base, delta = [retain_recent(stack(table), as_of, days) for table in (base, delta)]
+    if buckets:
+        delta = keep_latest(delta).repartition(buckets, *OFFER_KEY)
+    return keep_latest(base.unionByName(delta))
 
 
 def refresh(base: DataFrame, delta: DataFrame, as_of: date, days: int = RETENTION_DAYS) -> DataFrame:

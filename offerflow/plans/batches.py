@@ -29,7 +29,7 @@ def batch_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound files in the collectors' folders. The other files are reported under ``_skipped``."""
     inbox = restored_inbox(Tables(spark, data_dir).spread("batch_files"))
-    audited = materialize(batch_files.audit(inbox.files()), "inbox")
+    audited = materialize(batch_files.audit(inbox.files()).hint("rebalance"), "inbox")
     batch_files.rejected(audited).write.parquet(f"{inbox.root}/_skipped/files")
     return batch_files.records(audited)
 

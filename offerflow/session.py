@@ -9,6 +9,10 @@ _SETTINGS = {
     # Adaptive execution splits the skewed partitions of joins and writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state grows with the history, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -18,12 +22,3 @@ _SETTINGS = {
 def build_session(name: str = "offerflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master, sizes and ``spark.checkpoint.dir`` come from the deployment."""
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for some SQL settings. The caller's own session stays as it is."""
-    sibling = spark.newSession()
-    inherited = {name: value for name, value in spark.conf.getAll.items() if value != sibling.conf.get(name, None)}
-    for name, value in (inherited | dict(settings)).items():
-        sibling.conf.set(name, value)
-    return sibling

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from offerflow.schema import BINARY, LONG, STRING, TIMESTAMP, struct_of
-from offerflow.session import with_settings
 from offerflow.sources import filesystem
 
 _LISTING = struct_of(file_path=STRING, landed_at=TIMESTAMP, size=LONG)
 _ARROW_LISTING = pa.schema({"file_path": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
 _BINARY_FILES = struct_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
@@ -108,7 +108,7 @@ class CollectorFolders:
         A filter on the first two keeps other files from being opened. Spark's scan passes over empty files,
         so the listing supplies those.
         """
-        return self._read(self._small_file_session().read).unionByName(self.empty_files())
+        return self._read(self.spark.read).unionByName(self.empty_files())
 
     def empty_files(self) -> DataFrame:
         """The rows of ``files`` that have no content."""
@@ -117,27 +117,22 @@ class CollectorFolders:
     def arrivals(self, files_per_trigger: int | None = None) -> DataFrame:
         """The files that have content, as a stream with the columns of ``files``."""
         # By default a file is ignored if it was last modified a week before the newest one.
-        reader = self._small_file_session().readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         return self._read(reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader)
 
     def lines(self) -> DataFrame:
         """``file_path``, ``line_no`` and ``line_text`` of every line: the shape that the log reports take."""
-        texts = self._read(self._small_file_session().read, decode=F.make_valid_utf8)
+        texts = self._read(self.spark.read, decode=F.make_valid_utf8)
         lines = F.split(F.regexp_replace("csv_text", r"\r?\n\z", ""), r"\r?\n")
         numbered = texts.select("file_path", F.posexplode(lines).alias("index", "line_text"))
         return numbered.select("file_path", (F.col("index") + 1).alias("line_no"), "line_text")
 
-    def _small_file_session(self) -> SparkSession:
-        """By default Spark would spend a task on looking up each file, and read only 32 files in a task."""
-        settings = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": "256k",
-        }
-        return with_settings(self.spark, settings)
-
     def _read(
         self, reader: DataFrameReader | DataStreamReader, decode: Callable[[Column], Column] = F.try_validate_utf8
     ) -> DataFrame:
+        # Unless told otherwise, Spark spends a whole task on looking up each folder or arriving file.
+        if self.spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
+            self.spark.conf.set(_LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
         files = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True).load(self.root)
         base = unquote(urlsplit(filesystem.uri_of(self.spark, self.root)).path).rstrip("/")
         path = _unescape(F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", ""))

@@ -5,10 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerflow.schema import OFFERS, require_columns
+from offerflow.schema import OFFER_KEY, OFFERS, require_columns
 from offerflow.sources import filesystem
+from offerflow.sources.bucketed import read_bucketed, write_bucketed
 from offerflow.sources.versioned import Version, VersionedTable
 
+ROWS_PER_BUCKET = 1_000_000
+# With fewer buckets than this, the tasks that are lost cost more than the shuffle that is saved.
+MIN_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -28,40 +33,65 @@ class Snapshot:
         """How many offers were read back before the commit."""
         return self.version.notes.get("rows", 0)
 
+    @property
+    def buckets(self) -> int | None:
+        """Into how many buckets the offers are hashed, if they are."""
+        return self.version.notes.get("buckets")
+
     def covers(self, day: date) -> bool:
         """Whether ``day`` is done: it is not after the last merged day."""
         return self.as_of is not None and day <= self.as_of
 
 
 class SnapshotStore:
-    """Offers and their day are committed in one step, so a day is done exactly when its data is readable."""
+    """Offers and their day are committed in one step, so a day is done exactly when its data is readable.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Once the snapshot is large it is stored in buckets by offer, and a merge then shuffles only its delta.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
         self.spark = spark
         self.root = root
-        self._table = VersionedTable(spark, root, OFFERS)
+        self.table = VersionedTable(spark, root, OFFERS)
+        self._rows_per_bucket = rows_per_bucket
 
     def current(self) -> Snapshot:
         """The newest snapshot. A store that was never written is empty."""
-        return self._open(self._table.latest())
+        return self._open(self.table.latest())
 
     def at(self, number: int) -> Snapshot:
         """The snapshot with a given version number."""
-        return self._open(self._table.version(number))
+        return self._open(self.table.version(number))
 
     def adopt(self, path: str, as_of: date | None = None) -> Snapshot:
         """Continue from a Parquet snapshot kept elsewhere. It is read in place and never changed."""
         require_columns(self.spark.read.parquet(path), OFFERS)
-        return self._commit(self._table.latest(), filesystem.qualified(self.spark, path), as_of)
+        return self._commit(self.table.latest(), filesystem.qualified(self.spark, path), as_of)
 
     def replace(self, parent: Snapshot, offers: DataFrame, as_of: date | None) -> Snapshot:
         """Store ``offers`` as the successor of ``parent``, which stays current until the write is complete."""
-        return self._commit(parent.version, self._table.write_part(require_columns(offers, OFFERS)), as_of)
-
-    def _commit(self, parent: Version, part: str, as_of: date | None) -> Snapshot:
-        offers = self._table.read_parts([part])
+        offers = require_columns(offers, OFFERS)
+        buckets = self._buckets_after(parent)
+        if not buckets:
+            return self._commit(parent.version, self.table.write_part(offers), as_of)
+        part = self.table.new_part()
+        write_bucketed(offers, self.table.locate(part), OFFER_KEY, buckets)
+        return self._commit(parent.version, part, as_of, buckets)
+
+    def _buckets_after(self, parent: Snapshot) -> int | None:
+        """Another number of buckets costs one full shuffle, so it changes only when the size has doubled or halved."""
+        fitting = parent.row_count // self._rows_per_bucket
+        if parent.buckets and parent.buckets / 2 <= fitting <= parent.buckets * 2:
+            return parent.buckets
+        return fitting if fitting >= MIN_BUCKETS else None
+
+    def _commit(self, parent: Version, part: str, as_of: date | None, buckets: int | None = None) -> Snapshot:
+        rows = self.table.read_parts([part]).count()
         day = as_of.isoformat() if as_of else None
-        return Snapshot(self._table.commit(parent, [part], as_of=day, rows=offers.count()), offers)
+        return self._open(self.table.commit(parent, [part], as_of=day, rows=rows, buckets=buckets))
 
     def _open(self, version: Version) -> Snapshot:
-        return Snapshot(version, self._table.read_parts(version.parts))
+        if buckets := version.notes.get("buckets"):
+            path = self.table.locate(version.parts[0])
+            return Snapshot(version, read_bucketed(self.spark, path, OFFERS, OFFER_KEY, buckets))
+        return Snapshot(version, self.table.read_parts(version.parts))

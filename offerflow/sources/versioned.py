@@ -58,14 +58,21 @@ class VersionedTable:
         """The rows of some data folders. A damaged or missing file fails the job that reads it."""
         if not parts:
             return small_table(self.spark, [], self.schema)
-        paths = [f"{self.root}/{part}" if part.startswith(_OWN_PARTS) else part for part in parts]
         reader = self.spark.read.schema(self.schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.parquet(*paths)
+        return reader.parquet(*map(self.locate, parts))
+
+    def new_part(self) -> str:
+        """The name for a new data folder, which stays invisible until a commit lists it."""
+        return f"{_OWN_PARTS}{uuid4().hex}"
+
+    def locate(self, part: str) -> str:
+        """The absolute path of a data folder. The table's own are named relative to it, so that it can be moved."""
+        return filesystem.qualified(self.spark, f"{self.root}/{part}") if part.startswith(_OWN_PARTS) else part
 
     def write_part(self, rows: DataFrame) -> str:
-        """Write a new data folder, which stays invisible until a commit names it."""
-        part = f"{_OWN_PARTS}{uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(f"{self.root}/{part}")
+        """Write a ``new_part`` and return its name."""
+        part = self.new_part()
+        rows.select(*self.schema.names).write.parquet(self.locate(part))
         return part
 
     def commit(self, parent: Version, parts: Sequence[str], **notes: Any) -> Version:
@@ -78,6 +85,13 @@ class VersionedTable:
         """Write ``rows`` and make them the whole table."""
         return self.commit(self.latest(), [self.write_part(rows)], **notes)
 
+    def superseded_folders(self, keep: int) -> list[str]:
+        """The table's own data folders that only versions before the newest ``keep`` use, for housekeeping."""
+        newest_first = [self.version(number).parts for number in range(self.latest().number, 0, -1)]
+        unused = set().union(*newest_first) - set().union(*newest_first[: max(keep, 1)])
+        folders = [self.locate(part) for part in sorted(unused) if part.startswith(_OWN_PARTS)]
+        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
+
     def _marker(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"
 

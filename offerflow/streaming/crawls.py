@@ -5,11 +5,11 @@ crawls or URLs that it touches, from its own rows and what is stored of those, a
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerflow.operators import crawls, fetches
 from offerflow.operators.joins import join_skewed
-from offerflow.operators.pages import is_failure
 from offerflow.schema import INT, LONG, OFFER_TYPES, STRING, TIMESTAMP, struct_of
 from offerflow.sources.workspace import cached
 from offerflow.streaming import sinks
@@ -20,6 +20,17 @@ OUTCOMES = struct_of(response_id=LONG, http_status=INT, recovery_id=LONG, wait_s
 _FETCHES = struct_of(response_id=LONG, crawl_id=LONG, url=STRING, fetched_at=TIMESTAMP, http_status=INT)
 
 
+def _touched_by(arrived: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
+    """The stored rows that share a crawl, and any further ``key`` columns, with an arrived row.
+
+    The range of crawl ids reaches the scan, which then skips the files of crawls that ended long ago.
+    """
+    first, last = arrived.agg(F.min("crawl_id"), F.max("crawl_id")).first()
+    columns = ["crawl_id", *key]
+    in_range = stored.where(F.col("crawl_id").between(first, last))
+    return join_skewed(in_range, arrived.select(columns).distinct(), columns, "left_semi")
+
+
 class PageOffers:
     """The fresh offers of every crawl, under the stop rule, kept current as its pages arrive in any order."""
 
@@ -36,9 +47,9 @@ class PageOffers:
     def take_in(self, parsed: DataFrame, batch_id: int) -> None:
         """Commit one micro-batch of parsed pages."""
         pages = sinks.AppendLog(self._spark, f"{self._root}/pages", parsed.schema)
-        touched = pages.append(batch_id, parsed).select("crawl_id").distinct()
-        offers = crawls.counting_offers(join_skewed(pages.read(), touched, ["crawl_id"], "left_semi"))
-        self._offers.upsert(batch_id, offers, touched)
+        arrived = pages.append(batch_id, parsed)
+        offers = crawls.counting_offers(_touched_by(arrived, pages.read()))
+        self._offers.upsert(batch_id, offers, touched=arrived.select("crawl_id").distinct())
 
     def read(self) -> DataFrame:
         """The offers that count so far, with their positions."""
@@ -61,7 +72,7 @@ class CrawlSessions:
         if self._sessions.holds(batch_id):
             return
         with cached(fetches.merge_sessions(arrived)) as new:
-            stored = self._sessions.read().join(new, "crawl_id", "left_semi")
+            stored = _touched_by(new, self._sessions.read())
             self._sessions.upsert(batch_id, fetches.merge_sessions(stored.unionByName(new)))
 
     def read(self) -> DataFrame:
@@ -83,11 +94,8 @@ class FetchRecovery:
 
     def take_in(self, arrived: DataFrame, batch_id: int) -> None:
         """Commit one micro-batch of responses."""
-        page = ["crawl_id", "url"]
-        touched = self._fetches.append(batch_id, arrived).select(page).distinct()
-        failed = self._fetches.read().where(is_failure()).select(page).distinct().join(touched, page, "left_semi")
-        history = join_skewed(self._fetches.read(), failed, page, "left_semi")
-        self._outcomes.upsert(batch_id, fetches.recoveries(history))
+        stored = self._fetches.append(batch_id, arrived)
+        self._outcomes.upsert(batch_id, fetches.recoveries(_touched_by(stored, self._fetches.read(), "url")))
 
     def read(self) -> DataFrame:
         """One row per failure so far. A failure whose retry has not arrived has null recovery columns."""

@@ -41,7 +41,8 @@ class SnapshotRefresh:
             if newest is not None:
                 before = self.store.current()
                 as_of = max(newest, before.as_of or newest)
-                self.store.replace(before, merge_offers(before.offers, batch_files.records(audited), as_of), as_of)
+                merged = merge_offers(before.offers, batch_files.records(audited), as_of, buckets=before.buckets)
+                self.store.replace(before, merged, as_of)
 
     def rejected_files(self) -> DataFrame:
         """The files that were set aside, with their verdicts, and the empty ones that no stream ever sees."""

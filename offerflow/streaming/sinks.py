@@ -77,7 +77,7 @@ class UpsertTable:
         self._table.commit(version, [*parts, part], batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        """The current rows. A filter or semi-join on the key takes effect before versions are compared."""
+        """The current rows. A filter on the key takes effect before versions are compared."""
         return self._newest(self._table.latest().parts).select(self._columns)
 
     def _newest(self, parts: Sequence[str]) -> DataFrame:
