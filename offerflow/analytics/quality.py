@@ -28,7 +28,7 @@ def late_batch_loss(scraped: DataFrame) -> DataFrame:
 
 def missing_batch_days(scraped: DataFrame, boards: DataFrame) -> DataFrame:
     """Each run of days, between the first and last batch of any board, on which a board delivered nothing."""
-    delivered = scraped.join(boards, "plataforma", "left_semi").select("plataforma", "batch_date").distinct()
+    delivered = scraped.select("plataforma", "batch_date").distinct().join(boards, "plataforma", "left_semi")
     # Every board gets a notional batch on either side of the calendar, which closes the runs at its ends.
     ends = scraped.agg(F.array(F.date_sub(F.min("batch_date"), 1), F.date_add(F.max("batch_date"), 1)))
     notional = boards.withColumn("ends", ends.scalar()).select("plataforma", F.explode("ends").alias("batch_date"))

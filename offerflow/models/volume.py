@@ -13,9 +13,10 @@ _MIN_WEEKS_FOR_TREND = 3
 
 def _daily_volumes(scraped: DataFrame, boards: DataFrame, first_day: date) -> DataFrame:
     """Rows per board and day before ``first_day``, whose own ``week`` is number 0."""
-    past = scraped.where(F.col("batch_date") < first_day).join(boards, "plataforma", "left_semi")
+    past = scraped.where(F.col("batch_date") < first_day)
     week = F.floor(F.datediff("batch_date", F.lit(first_day)) / 7)
-    return past.groupBy("plataforma", week.alias("week"), F.weekday("batch_date").alias("weekday")).count()
+    daily = past.groupBy("plataforma", week.alias("week"), F.weekday("batch_date").alias("weekday")).count()
+    return daily.join(boards, "plataforma", "left_semi")
 
 
 def _fullest_weeks(daily: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The timing of fetches: a crawl's stretches of activity, and the retries of failed fetches."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerflow.functions.dates import time_slot, whole_seconds
@@ -10,6 +10,7 @@ SESSION_GAP_SECONDS = 300
 RECOVERY_SECONDS = 600
 
 _MICROS = 1_000_000
+_PAGE = ["crawl_id", "url"]
 
 
 def as_sessions(responses: DataFrame) -> DataFrame:
@@ -43,35 +44,44 @@ def merge_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     return numbered.groupBy("crawl_id", "session").agg(*totals).drop("session")
 
 
-def recoveries(responses: DataFrame, within_seconds: int = RECOVERY_SECONDS) -> DataFrame:
-    """Each failed response with the first later success for its crawl and URL, if one came ``within_seconds``.
+def _next_successes(responses: DataFrame) -> DataFrame:
+    """For each URL of a crawl and instant at which it failed, the ``next`` success after that.
 
-    This as-of join forms no pairs: the distinct instants of a URL are put in order, one time slot at a time,
-    and each looks ahead to the next success. A slot also sees the first success of the following one.
+    This as-of join forms no pairs, and puts no busy URL through one task. Each second learns the first success
+    of the seconds after it; then each instant looks ahead only within its own second.
     """
-    page = ["crawl_id", "url"]
-    instants = responses.groupBy(*page, "fetched_at").agg(
-        F.min(F.when(~is_failure(), F.col("response_id"))).alias("success_id"), F.bool_or(is_failure()).alias("failed")
+    success = F.when(~is_failure(), F.struct("fetched_at", "response_id"))
+    instants = (
+        responses.groupBy(*_PAGE, "fetched_at")
+        .agg(F.min(success).alias("success"), F.bool_or(is_failure()).alias("failed"))
+        .withColumn("second", F.unix_seconds("fetched_at"))
+    )
+
+    def first_later_success(group: list[str], time: str) -> Column:
+        latest_first = Window.partitionBy(group).orderBy(F.desc_nulls_first(time))
+        return F.min("success").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+
+    # One extra row per second. Its null instant stands for all the time after that second.
+    beyond = (
+        instants.groupBy(*_PAGE, "second")
+        .agg(F.min("success").alias("success"))
+        .withColumn("success", first_later_success(_PAGE, "second"))
     )
-    instants = instants.withColumn("slot", time_slot("fetched_at", within_seconds))
-    openers = (
-        instants.where(F.col("success_id").isNotNull())
-        .groupBy(*page, (F.col("slot") - 1).alias("slot"))
-        .agg(F.min("fetched_at").alias("fetched_at"), F.min_by("success_id", "fetched_at").alias("success_id"))
+    return (
+        instants.unionByName(beyond, allowMissingColumns=True)
+        .withColumn("next", first_later_success([*_PAGE, "second"], "fetched_at"))
+        .where("failed")
+        .select(*_PAGE, "fetched_at", "next")
     )
-    later = Window.partitionBy(*page, "slot").orderBy(F.desc("fetched_at")).rowsBetween(Window.unboundedPreceding, -1)
-    success = F.when(F.col("success_id").isNotNull(), F.struct("success_id", "fetched_at"))
+
+
+def recoveries(responses: DataFrame, within_seconds: int = RECOVERY_SECONDS) -> DataFrame:
+    """Each failed response with the first later success for its crawl and URL, if one came ``within_seconds``."""
     in_time = F.unix_micros("next.fetched_at") - F.unix_micros("fetched_at") <= within_seconds * _MICROS
-    recovered = (
-        instants.unionByName(openers, allowMissingColumns=True)
-        .withColumn("next", F.last(success, ignorenulls=True).over(later))
-        .where(F.col("failed") & in_time)
-        .select(
-            *page,
-            "fetched_at",
-            F.col("next.success_id").alias("recovery_id"),
-            whole_seconds("fetched_at", "next.fetched_at").alias("wait_seconds"),
-        )
+    failures = responses.where(is_failure())
+    return failures.join(_next_successes(responses).where(in_time), [*_PAGE, "fetched_at"], "left").select(
+        "response_id",
+        "http_status",
+        F.col("next.response_id").alias("recovery_id"),
+        whole_seconds("fetched_at", "next.fetched_at").alias("wait_seconds"),
     )
-    outcomes = responses.where(is_failure()).join(recovered, [*page, "fetched_at"], "left")
-    return outcomes.select("response_id", "http_status", "recovery_id", "wait_seconds")

@@ -122,4 +122,6 @@ def require_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     ]
     if faults:
         raise SchemaMismatch(f"missing or mistyped columns: {', '.join(faults)}")
+    if rows.columns == schema.names:
+        return rows
     return rows.select(*[found[name].name for name in schema.names]).toDF(*schema.names)

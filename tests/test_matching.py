@@ -14,7 +14,7 @@ from offerflow.analytics import matching
 from offerflow.analytics.similar import similar_offers
 from offerflow.operators.graphs import connected_components, page_rank
 from offerflow.operators.ranking import describe_groups, number_rows
-from offerflow.operators.similarity import similar_pairs
+from offerflow.operators.similarity import large_partners
 from offerflow.plans import market
 from offerflow.schema import SCRAPED_OFFERS
 from tests import brute_force
@@ -107,10 +107,10 @@ def test_similar_offers_are_the_best_there_are(spark, folder):
     assert_best_matches(market.similar_offers(spark, folder), load(folder, "scraped_offers"))
 
 
-@pytest.mark.parametrize("short_list", [4, 12])
-def test_similar_offers_with_long_lists_and_a_dominant_employer(spark, short_list):
+@pytest.mark.parametrize(("short_list", "list_count", "small_employers"), [(4, 300, 1), (12, 300, 1), (8, 1500, 30)])
+def test_similar_offers_with_long_lists_and_a_dominant_employer(spark, short_list, list_count, small_employers):
     rng = Random(2)
-    lists, employers = drifting_sets(300, 2), ["big"] * 8 + ["small", None]
+    lists, employers = drifting_sets(list_count, 2), ["big"] * 8 + [None, *map(str, range(small_employers))]
     rows = scraped(
         offer(f"t{n}", day(0), requisitos=" -".join(rng.choice(lists)), empresa=rng.choice(employers))
         for n in range(1500)
@@ -118,13 +118,27 @@ def test_similar_offers_with_long_lists_and_a_dominant_employer(spark, short_lis
     assert_best_matches(similar_offers(table(spark, SCRAPED_OFFERS, rows), short_list=short_list), rows)
 
 
-def test_similar_pairs_in_a_bucket_that_needs_several_tiles(spark):
+def test_partners_on_a_shelf_that_needs_several_tiles(spark):
     sets = dict(enumerate(map(frozenset, combinations("abcdefghijklm", 6))))
-    rows = [(node, node % 50, "", sorted(items)) for node, items in sets.items()]
-    schema = "node long, side long, block string, items array<string>"
-    found = similar_pairs(spark.createDataFrame(rows, schema), Fraction(5, 7))
-    expected = [(a, b, 5 / 7) for a, b in combinations(sets, 2) if (a - b) % 50 and len(sets[a] & sets[b]) == 5]
-    assert_same_rows(found, expected)
+    rows = [(node, node % 50, 0.0 if node % 3 else 5 / 7, "", sorted(items)) for node, items in sets.items()]
+    schema = "node long, side long, floor double, block string, items array<string>"
+    found = large_partners(spark.createDataFrame(rows, schema), Fraction(5, 7), max_small=5)
+    wanted = [(a, b) for a, b in permutations(sets, 2) if a % 3 and (a - b) % 50]
+    assert_same_rows(found, [(a, b, 5 / 7) for a, b in wanted if len(sets[a] & sets[b]) == 5])
+
+
+@pytest.mark.parametrize("employers", [1, 1000])
+def test_a_crowd_of_long_near_copies_is_not_compared_pair_by_pair(spark, employers):
+    # Its 400 million pairs would not be done within any test run.
+    count, common = 20_000, [f"w{number}" for number in range(18)]
+    rows = [
+        offer(" ".join([*common, str(n)]), day(0), requisitos=" -".join([*common, str(n)]), empresa=str(n % employers))
+        for n in range(count)
+    ]
+    crowd = table(spark, SCRAPED_OFFERS, scraped(rows))
+    assert_same_rows(matching.vacancy_clusters(crowd).groupBy("cluster_size").count(), [(count // employers, count)])
+    expected = [(0.9, 5 * count)] if employers > 1 else []
+    assert_same_rows(similar_offers(crowd).groupBy("skill_overlap").count(), expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [150, 1_000_000])
