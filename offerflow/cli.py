@@ -13,7 +13,7 @@ from offerflow.jobs.daily import backfill, run_day
 from offerflow.jobs.merge import MergeReport, Outcome, merge_delta, merge_inbox
 from offerflow.jobs.publish import RETRY_PAUSE_SECONDS, DeliveryLog, publish, publish_changes, update_copy
 from offerflow.jobs.scrape import scrape
-from offerflow.jobs.validate import validate
+from offerflow.jobs.validate import Validation
 from offerflow.operators.batch_files import expired_files
 from offerflow.operators.layouts import LAYOUTS
 from offerflow.schema import BUSINESS_TIME_ZONE
@@ -114,8 +114,9 @@ def _sync(spark: SparkSession, args: Arguments) -> None:
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Split the scraped rows into a valid table and a quarantine."""
     tables = Tables(spark, args.data)
-    stored = validate(tables.read("scraped_offers"), tables.lookup("boards"), args.out)
-    stored.quarantine.groupBy("reasons").count().show(truncate=False)
+    validation = Validation(spark, args.validated)
+    validation.run(tables.read("scraped_offers"), tables.lookup("boards"))
+    validation.quarantine().groupBy("reasons").count().show(truncate=False)
 
 
 def _expired(spark: SparkSession, args: Arguments) -> None:
@@ -181,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         "--base": {"help": "a Parquet snapshot to start from"},
         "--copy": {"help": "the folder of the consumer's copy"},
         "--changes": {"help": "the folder of the change sets"},
+        "--validated": {"help": "the folder of the valid table and the quarantine"},
         "--state": {"help": "the folder of the feed's tables and progress"},
         "--out": {"help": "a new folder for the resulting rows; without it the first are shown"},
         "--as-of": {"type": date.fromisoformat, "default": today, "help": "the business day (default: today)"},
@@ -214,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     command("watch", _watch, "--inbox --snapshot", "--every --out")
     command("publish", _publish, "--snapshot --target", "--as-of --pause")
     command("sync", _sync, "--snapshot --copy --changes", "--as-of")
-    command("validate", _validate, "--data --out")
+    command("validate", _validate, "--data --validated")
     command("expired", _expired, "--inbox --logs", "--as-of --out")
     command("superseded", _superseded, "--snapshot", "--keep")
     command("feed", _feed, "feed --data --state", "--every --out")

@@ -1,5 +1,6 @@
 """Strict date reading and the business calendar. Nothing here depends on the clock or the session's zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -15,6 +16,10 @@ _SECONDS_PER_DAY = 86_400
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DAY_MONTH_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
+# Which '_'-separated token of a file's name holds its day, and the extension to remove from that.
+_BATCH_NAME = (2, ".csv")
+_LOG_NAME = (3, ".log")
+
 
 def iso_date(text: ColumnOrName) -> Column:
     """A real date written exactly yyyy-MM-dd, otherwise null."""
@@ -28,18 +33,23 @@ def day_month_year(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DAY_MONTH_YEAR), F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1").try_cast("date"))
 
 
-def _date_in_name(path: ColumnOrName, token: int, extension: str) -> Column:
-    return iso_date(strip(remove(part(F.substring_index(path, "/", -1), "_", token), extension)))
+def _name_token(path: ColumnOrName, number: int, extension: str) -> Column:
+    return strip(remove(part(F.substring_index(path, "/", -1), "_", number), extension))
 
 
 def batch_file_date(path: ColumnOrName) -> Column:
     """The day in a file name like ``<board>_<yyyy-MM-dd>.csv``, otherwise null."""
-    return _date_in_name(path, 2, ".csv")
+    return iso_date(_name_token(path, *_BATCH_NAME))
+
+
+def is_batch_file_of(path: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether the ``batch_file_date`` is one of ``days``. It parses no date, so it is cheap on a long listing."""
+    return _name_token(path, *_BATCH_NAME).isin([day.isoformat() for day in days])
 
 
 def log_file_date(path: ColumnOrName) -> Column:
     """The day in a file name like ``log_<job>_<yyyy-MM-dd>.log``, otherwise null."""
-    return _date_in_name(path, 3, ".log")
+    return iso_date(_name_token(path, *_LOG_NAME))
 
 
 def business_day(instant: ColumnOrName, zone: str = BUSINESS_TIME_ZONE) -> Column:

@@ -30,7 +30,7 @@ def run_day(
 def backfill(
     responses: DataFrame, boards: DataFrame, base: DataFrame, batches: BatchStore, store: SnapshotStore
 ) -> Snapshot:
-    """Rebuild every batch and the snapshot from the whole archive, as after a fix to the extraction.
+    """Rebuild the snapshot, and the batch of every board and day with offers, as after a fix to the extraction.
 
     ``base`` is the snapshot from before the archive begins; what the store holds now is not trusted.
     One merge as of the last day gives the same rows as merging day by day.
@@ -38,4 +38,4 @@ def backfill(
     offers = materialize(fresh_offers(responses, boards).select(*OFFER_COLUMNS), "backfill")
     as_of = offers.agg(F.max("fecha")).first()[0]
     batches.write(offers, day_column="fecha")
-    return store.replace(store.current(), merge_offers(base, offers, as_of) if as_of else base, as_of)
+    return store.replace(merge_offers(base, offers, as_of) if as_of else base, as_of)

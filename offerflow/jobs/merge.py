@@ -8,7 +8,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.functions.dates import batch_file_date
+from offerflow.functions.dates import is_batch_file_of
 from offerflow.operators import batch_files
 from offerflow.operators.merge import merge_offers
 from offerflow.sources.folders import CollectorFolders
@@ -68,12 +68,12 @@ def merge_delta(store: SnapshotStore, delta: DataFrame, as_of: date, rows_in: in
     rows_in = delta.count() if rows_in is None else rows_in
     if not rows_in:
         return _report(as_of, Outcome.NO_DATA, before, before)
-    return _report(as_of, Outcome.MERGED, before, store.replace(before, merged, as_of), rows_in)
+    return _report(as_of, Outcome.MERGED, before, store.replace(merged, as_of, made_from=before), rows_in)
 
 
-def _audit_days(inbox: CollectorFolders, first_day: date, last_day: date, on_time_only: bool) -> DataFrame:
+def _audit_days(inbox: CollectorFolders, days: list[date], on_time_only: bool) -> DataFrame:
     """The audited files of some days, read once: what is merged is what was audited, whoever writes meanwhile."""
-    files = inbox.files().where(batch_file_date("file_path").between(first_day, last_day))
+    files = inbox.files().where(is_batch_file_of("file_path", days))
     if on_time_only:
         files = files.where(batch_files.landed_on_time())
     return materialize(batch_files.audit(files).hint("rebalance", "batch_date"), "inbox", ["batch_date"])
@@ -93,10 +93,9 @@ def merge_inbox(
     in the store's ``skipped_files`` table. With ``on_time_only`` a day sees just the files that had arrived by
     its end, as if the merge had run that evening.
     """
-    last_day = last_day or first_day
-    done_through = store.current().as_of
-    first_open = max(first_day, done_through + timedelta(days=1)) if done_through else first_day
-    audited = _audit_days(inbox, first_open, last_day, on_time_only)
+    days = [first_day + timedelta(days=offset) for offset in range(((last_day or first_day) - first_day).days + 1)]
+    start = store.current()
+    audited = _audit_days(inbox, [day for day in days if not start.covers(day)], on_time_only)
     records, skipped = batch_files.records(audited), batch_files.rejected(audited)
 
     # At most one row per day and verdict.
@@ -112,5 +111,4 @@ def merge_inbox(
             return _report(day, Outcome.REFUSED, unchanged, unchanged)
         return merge_delta(store, records.where(F.col("batch_date") == day), day, tallies.get((day, batch_files.OK), 0))
 
-    days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
     return InboxReport([merge_day(day) for day in days], skipped)

@@ -64,7 +64,7 @@ class DeliveryLog:
 def _deliver(offers: DataFrame, name: str, copy: SnapshotStore, day: date, pause_seconds: float) -> Delivery:
     for attempt in range(1, MAX_ATTEMPTS + 1):
         try:
-            stored = copy.replace(copy.current(), offers, day)
+            stored = copy.replace(offers, day)
             return Delivery(name, True, attempt, stored.row_count, stored.offers.agg(F.max("fecha")).first()[0])
         except (Py4JJavaError, PySparkException, OSError) as error:
             log.warning("delivery to %s failed, attempt %d of %d: %.300s", name, attempt, MAX_ATTEMPTS, error)
@@ -105,4 +105,4 @@ def publish_changes(old: DataFrame, new: DataFrame, location: str, day: date) ->
 def update_copy(copy: SnapshotStore, changes: DataFrame, day: date) -> Snapshot:
     """Bring a consumer's copy up to date with a published change set. Doing so twice does no harm."""
     before = copy.current()
-    return copy.replace(before, apply_changes(before.offers, changes), day)
+    return copy.replace(apply_changes(before.offers, changes), day, made_from=before)

@@ -1,28 +1,15 @@
 """Check scraped rows against what the scrapers should guarantee, and quarantine those that fail."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerflow.functions.text import strip
+from offerflow.schema import SCRAPED_OFFERS, STRING, struct_of
+from offerflow.sources.versioned import VersionedTable
 
-
-@dataclass(frozen=True)
-class Validation:
-    """The stored outcome. ``checked`` is every input row with its ``reasons`` and ``is_valid``."""
-
-    checked: DataFrame
-
-    @property
-    def valid(self) -> DataFrame:
-        """The rows that passed, as they came in."""
-        return self.checked.where("is_valid").drop("is_valid", "reasons")
-
-    @property
-    def quarantine(self) -> DataFrame:
-        """The other rows, with their ``reasons``."""
-        return self.checked.where(~F.col("is_valid")).drop("is_valid")
+_VALID, _QUARANTINE = "valid", "quarantine"
+_STORED = StructType([*SCRAPED_OFFERS, *struct_of(reasons=STRING, status=STRING)])
 
 
 def with_reasons(rows: DataFrame, boards: DataFrame) -> DataFrame:
@@ -39,10 +26,25 @@ def with_reasons(rows: DataFrame, boards: DataFrame) -> DataFrame:
     return rows.join(known, "plataforma", "left").select(*rows.columns, reasons.alias("reasons"))
 
 
-def validate(rows: DataFrame, boards: DataFrame, location: str) -> Validation:
-    """Split ``rows`` in one pass into the tables ``status=valid`` and ``status=quarantine`` at a new ``location``."""
-    is_valid = F.col("reasons") == ""
-    checked = with_reasons(rows, boards).withColumn("status", F.when(is_valid, "valid").otherwise("quarantine"))
-    checked.write.partitionBy("status").parquet(location)
-    stored = rows.sparkSession.read.schema(checked.schema).parquet(location)
-    return Validation(stored.withColumn("is_valid", F.col("status") == "valid").drop("status"))
+class Validation:
+    """A table of valid rows and a quarantine. They are two partitions, written in one pass and committed together."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._table = VersionedTable(spark, root, _STORED, partition_by=("status",))
+
+    def run(self, scraped: DataFrame, boards: DataFrame) -> None:
+        """Sort the scraped rows into the two tables, replacing the outcome of any earlier run."""
+        status = F.when(F.col("reasons") == "", _VALID).otherwise(_QUARANTINE)
+        self._table.replace(with_reasons(scraped, boards).withColumn("status", status))
+
+    def valid(self) -> DataFrame:
+        """The rows that passed, as they came in."""
+        return self._table.read().where(F.col("status") == _VALID).drop("status", "reasons")
+
+    def quarantine(self) -> DataFrame:
+        """The other rows, with their ``reasons``."""
+        return self._table.read().where(F.col("status") == _QUARANTINE).drop("status")
+
+    def verdicts(self) -> DataFrame:
+        """``row_id``, ``is_valid`` and ``reasons`` of the rows in both."""
+        return self._table.read().select("row_id", (F.col("status") == _VALID).alias("is_valid"), "reasons")

@@ -7,7 +7,7 @@ and leave what crosses pieces to Spark's joins. Every pass is written to the sha
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -89,49 +89,61 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return _relabel(rows.withColumn("component", F.col("node")), "component", connected_components(edges))
 
 
+def _settle_block(members: pd.DataFrame, edges: pd.DataFrame, damping: float, steps: int) -> pd.DataFrame:
+    """Iterate a block's scores over the edges inside it, with the ``inflow`` from other blocks held fixed."""
+    index = pd.Index(members["node"])
+    source, target = index.get_indexer(edges["source"]), index.get_indexer(edges["target"])
+    share = edges["weight"].to_numpy(float) / members["strength"].to_numpy()[source]
+    fixed = 1 - damping + damping * members["inflow"].fillna(0.0).to_numpy()
+    score = members["score"].to_numpy()
+    for _ in range(steps):
+        score = fixed + damping * np.bincount(target, score[source] * share, len(index))
+    return members.drop(columns=["inflow", "block"]).assign(score=score, moved=abs(score - members["score"]))
+
+
+def _inflow(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What each ``node`` receives over ``edges`` when every node shares out its score by weight."""
+    outflow = nodes.select(F.col("node").alias("source"), (F.col("score") / F.col("strength")).alias("per_weight"))
+    return (
+        join_skewed(edges, outflow, ["source"])
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.col("per_weight") * F.col("weight")).alias("inflow"))
+    )
+
+
 def page_rank(
     links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """``node``, ``neighbours`` and ``score`` for undirected ``links`` of ``source``, ``target`` and ``weight``.
 
-    Block Jacobi iteration: nodes are hashed into blocks, a join sums what flows between blocks, and each
-    block then converges on its own. That takes no more passes than plain power iteration, and mostly fewer.
-    The scores' summed error is below ``tolerance``.
+    Block Jacobi iteration: nodes are hashed into as many blocks as the edges call for, a join sums what flows
+    between blocks, and each block then converges on its own. The scores add up to 1, and their errors add up
+    to less than ``tolerance``.
     """
     links = materialize(links, "links")
     blocks = max(ceil(2 * links.count() / edges_per_task), 1)
-    inner_steps = ceil(np.log(tolerance * (1 - damping) / 10) / np.log(damping))
+    steps = ceil(log(tolerance * (1 - damping) / 10, damping))
 
     def block_of(node: str) -> Column:
         return F.pmod(F.xxhash64(node), F.lit(blocks))
 
-    def settle(members: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(members["node"])
-        source, target = index.get_indexer(inner["source"]), index.get_indexer(inner["target"])
-        share = inner["weight"].to_numpy(float) / members["strength"].to_numpy()[source]
-        fixed = 1 - damping + damping * members["inflow"].fillna(0.0).to_numpy()
-        score = members["score"].to_numpy()
-        for _ in range(inner_steps):
-            score = fixed + damping * np.bincount(target, score[source] * share, len(index))
-        return members.drop(columns=["inflow", "block"]).assign(score=score, moved=abs(score - members["score"]))
+    def settle(members: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
+        return _settle_block(members, inside, damping, steps)
 
     edges = links.unionByName(links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
-    is_inner = block_of("source") == block_of("target")
-    inner_edges = edges.where(is_inner).withColumn("block", block_of("source")).groupBy("block")
-    # Scores average 1 until the end, which spares the passes from knowing the number of nodes.
+    is_inside = block_of("source") == block_of("target")
+    inside = edges.where(is_inside).withColumn("block", block_of("source")).groupBy("block")
+    # Scores average 1 until the end, which spares the blocks from knowing the number of nodes.
     nodes = edges.groupBy(F.col("source").alias("node")).agg(
         F.count("*").alias("neighbours"), F.sum("weight").alias("strength"), F.lit(1.0).alias("score")
     )
-    settled_schema = nodes.withColumn("moved", F.lit(0.0)).schema
+    schema = nodes.withColumn("moved", F.lit(0.0)).schema
     while True:
-        outflow = nodes.select(F.col("node").alias("source"), (F.col("score") / F.col("strength")).alias("per_weight"))
-        inflow = (
-            join_skewed(edges.where(~is_inner), outflow, ["source"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("per_weight") * F.col("weight")).alias("inflow"))
-        )
-        members = nodes.join(inflow, "node", "left").withColumn("block", block_of("node")).groupBy("block")
-        nodes = materialize(members.cogroup(inner_edges).applyInPandas(settle, settled_schema), "scores")
-        total, moved = nodes.agg(F.sum("score"), F.sum("moved")).first()
+        members = nodes.join(_inflow(edges.where(~is_inside), nodes), "node", "left")
+        by_block = members.withColumn("block", block_of("node")).groupBy("block")
+        nodes = materialize(by_block.cogroup(inside).applyInPandas(settle, schema), "scores")
+        total, mean, moved = nodes.agg(F.sum("score"), F.avg("score"), F.sum("moved")).first()
         if blocks == 1 or moved / (1 - damping) < tolerance * total / 2:
             return nodes.select("node", "neighbours", (F.col("score") / F.lit(total)).alias("score"))
+        # An error in the total is the slowest to die out by itself.
+        nodes = nodes.withColumn("score", F.col("score") / mean)

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerflow.functions.dates import batch_file_date
-from offerflow.jobs.validate import validate
+from offerflow.functions.dates import is_batch_file_of
+from offerflow.jobs.validate import Validation
 from offerflow.operators import batch_files, merge
 from offerflow.plans import period
 from offerflow.schema import OFFER_COLUMNS
@@ -36,7 +36,7 @@ def batch_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_select_by_date(spark: SparkSession, data_dir: str, as_of: date = period.FIRST_DAY) -> DataFrame:
     """One day's delta: the records of all collectors' sound files of that day, stacked with their repeats."""
-    files = Tables(spark, data_dir).read("batch_files").where(batch_file_date("file_path") == as_of)
+    files = Tables(spark, data_dir).read("batch_files").where(is_batch_file_of("file_path", [as_of]))
     return batch_files.records(batch_files.audit(files)).select(*OFFER_COLUMNS)
 
 
@@ -60,8 +60,9 @@ def batch_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the scraped rows into a valid table and a quarantine, and return each row's verdict as stored."""
     tables = Tables(spark, data_dir)
-    stored = validate(tables.read("scraped_offers"), tables.lookup("boards"), new_folder(spark, "validation"))
-    return stored.checked.select("row_id", "is_valid", "reasons")
+    validation = Validation(spark, new_folder(spark, "validation"))
+    validation.run(tables.read("scraped_offers"), tables.lookup("boards"))
+    return validation.verdicts()
 
 
 def expired_files(spark: SparkSession, data_dir: str, as_of: date = period.CLEAN_UP_DAY) -> DataFrame:

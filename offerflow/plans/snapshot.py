@@ -33,7 +33,7 @@ def snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored snapshot with a new version that is written from the old one, and return that."""
     store = store_from_base(Tables(spark, data_dir))
     old = store.current()
-    store.replace(old, old.offers, old.as_of)
+    store.replace(old.offers, old.as_of, made_from=old)
     return store.current().offers
 
 

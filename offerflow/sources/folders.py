@@ -4,6 +4,7 @@ import posixpath
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
@@ -15,9 +16,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from offerflow.schema import BINARY, LONG, STRING, TIMESTAMP, struct_of
 from offerflow.sources import filesystem
+from offerflow.sources.tables import ANY_FILE_AGE, small_table
 
 _LISTING = struct_of(file_path=STRING, landed_at=TIMESTAMP, size=LONG)
-_ARROW_LISTING = pa.schema({"file_path": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
 _BINARY_FILES = struct_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -40,6 +41,34 @@ def _unescape(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def _open_folders(entries: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace the folders of a listing, which are the entries without a size, with what they hold."""
+    system, base = _open_in_task(uri)
+    for batch in entries:
+        yield batch.filter(batch["size"].is_valid())
+        for folder in batch.filter(batch["size"].is_null())["file_path"].to_pylist():
+            found = [
+                {"file_path": posixpath.relpath(entry.path, base), "landed_at": entry.mtime, "size": entry.size}
+                for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
+            ]
+            yield pa.RecordBatch.from_pylist([row for row in found if not _is_hidden(row["file_path"])], batch.schema)
+
+
+def _unpack(files: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """Write each file under a hidden name and then rename it, so that a retried task does no harm."""
+    system, base = _open_in_task(uri)
+    for batch in files:
+        for file in batch.to_pylist():
+            path = f"{base}/{_escape(file['file_path'])}"
+            folder = posixpath.dirname(path)
+            draft = f"{folder}/.{uuid4().hex}"
+            system.create_dir(folder)
+            with system.open_output_stream(draft, compression=None) as stream:
+                stream.write((file["csv_text"] or "").encode())
+            system.move(draft, path)
+        yield batch.select(["file_path"])
+
+
 @dataclass(frozen=True)
 class CollectorFolders:
     """The files under ``root``. ``file_path`` is relative to it and ``landed_at`` is the modification time.
@@ -53,54 +82,26 @@ class CollectorFolders:
 
     @classmethod
     def restore(cls, files: DataFrame, root: str) -> "CollectorFolders":
-        """Unpack an archive table of ``file_path`` and ``csv_text`` into folders, to replay its deliveries.
-
-        Tasks write each file under a hidden name and then rename it, so a retried task does no harm.
-        """
+        """Unpack an archive table of ``file_path`` and ``csv_text`` into a new folder, to replay its deliveries."""
         spark = files.sparkSession
-        uri = filesystem.uri_of(spark, root)
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = _open_in_task(uri)
-            for batch in batches:
-                for file in batch.to_pylist():
-                    path = f"{base}/{_escape(file['file_path'])}"
-                    folder = posixpath.dirname(path)
-                    draft = f"{folder}/.{uuid4().hex}"
-                    system.create_dir(folder)
-                    with system.open_output_stream(draft, compression=None) as stream:
-                        stream.write((file["csv_text"] or "").encode())
-                    system.move(draft, path)
-                yield batch.select(["file_path"])
-
-        unpacked = files.select("file_path", "csv_text").mapInArrow(unpack, struct_of(file_path=STRING))
-        filesystem.create_text(spark, f"{root}/_RESTORED", f"{unpacked.count()} files\n")
+        if filesystem.exists(spark, root):
+            raise FileExistsError(root)
+        unpack = partial(_unpack, uri=filesystem.uri_of(spark, root))
+        written = files.select("file_path", "csv_text").mapInArrow(unpack, struct_of(file_path=STRING)).count()
+        filesystem.create_text(spark, f"{root}/_RESTORED", f"{written} files\n")
         return cls(spark, root, escaped=True)
 
     def listing(self) -> DataFrame:
-        """``file_path``, ``landed_at`` and ``size`` of every file. Tasks list the subfolders; no file is opened."""
-        uri = filesystem.uri_of(self.spark, self.root)
-        tasks = self.spark.sparkContext.defaultParallelism
-
-        def describe(entries: list[fs.FileInfo], base: str) -> pa.RecordBatch:
-            rows = [
-                {"file_path": posixpath.relpath(entry.path, base), "landed_at": entry.mtime, "size": entry.size}
-                for entry in entries
-            ]
-            return pa.RecordBatch.from_pylist([row for row in rows if not _is_hidden(row["file_path"])], _ARROW_LISTING)
-
-        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = _open_in_task(uri)
-            for batch in batches:
-                yield batch.cast(_ARROW_LISTING)
-                for folder in batch.filter(batch["size"].is_null())["file_path"].to_pylist():
-                    yield describe(system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=True)), base)
-
-        system, base = _open_in_task(uri)
-        top_level = pa.table(describe(system.get_file_info(fs.FileSelector(base)), base))
-        entries = self.spark.createDataFrame(top_level, _LISTING).repartition(tasks).mapInArrow(descend, _LISTING)
-        # Only folders have no size.
-        return entries.where(F.col("size").isNotNull()).withColumn("file_path", self._named(F.col("file_path")))
+        """``file_path``, ``landed_at`` and ``size`` of every file. Tasks share out the subfolders and open no file."""
+        open_folders = partial(_open_folders, uri=filesystem.uri_of(self.spark, self.root))
+        return (
+            small_table(self.spark, [("", None, None)], _LISTING)
+            .mapInArrow(partial(open_folders, recursive=False), _LISTING)
+            .repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+            .mapInArrow(partial(open_folders, recursive=True), _LISTING)
+            .where(F.col("size").isNotNull())
+            .withColumn("file_path", self._named(F.col("file_path")))
+        )
 
     def files(self) -> DataFrame:
         """``file_path``, ``landed_at`` and ``csv_text`` of every file. The text is null unless it is UTF-8.
@@ -116,8 +117,7 @@ class CollectorFolders:
 
     def arrivals(self, files_per_trigger: int | None = None) -> DataFrame:
         """The files that have content, as a stream with the columns of ``files``."""
-        # By default a file is ignored if it was last modified a week before the newest one.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.options(**ANY_FILE_AGE)
         return self._read(reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader)
 
     def lines(self) -> DataFrame:

@@ -15,6 +15,10 @@ ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 32
 
 
+class CorruptSnapshot(OSError):
+    """The stored files are not the ones that were committed."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One committed state of the store."""
@@ -68,30 +72,38 @@ class SnapshotStore:
         require_columns(self.spark.read.parquet(path), OFFERS)
         return self._commit(self.table.latest(), filesystem.qualified(self.spark, path), as_of)
 
-    def replace(self, parent: Snapshot, offers: DataFrame, as_of: date | None) -> Snapshot:
-        """Store ``offers`` as the successor of ``parent``, which stays current until the write is complete."""
+    def replace(self, offers: DataFrame, as_of: date | None, made_from: Snapshot | None = None) -> Snapshot:
+        """Store ``offers`` as the next version. The present one stays current until the write is complete.
+
+        If the offers were ``made_from`` a snapshot, the commit fails should another writer have replaced that.
+        """
         offers = require_columns(offers, OFFERS)
+        parent = made_from.version if made_from else self.table.latest()
         buckets = self._buckets_after(parent)
         if not buckets:
-            return self._commit(parent.version, self.table.write_part(offers), as_of)
+            return self._commit(parent, self.table.write_part(offers), as_of)
         part = self.table.new_part()
         write_bucketed(offers, self.table.locate(part), OFFER_KEY, buckets)
-        return self._commit(parent.version, part, as_of, buckets)
+        return self._commit(parent, part, as_of, buckets)
 
-    def _buckets_after(self, parent: Snapshot) -> int | None:
+    def _buckets_after(self, parent: Version) -> int | None:
         """Another number of buckets costs one full shuffle, so it changes only when the size has doubled or halved."""
-        fitting = parent.row_count // self._rows_per_bucket
-        if parent.buckets and parent.buckets / 2 <= fitting <= parent.buckets * 2:
-            return parent.buckets
+        present, fitting = parent.notes.get("buckets"), parent.notes.get("rows", 0) // self._rows_per_bucket
+        if present and present / 2 <= fitting <= present * 2:
+            return present
         return fitting if fitting >= MIN_BUCKETS else None
 
     def _commit(self, parent: Version, part: str, as_of: date | None, buckets: int | None = None) -> Snapshot:
-        rows = self.table.read_parts([part]).count()
-        day = as_of.isoformat() if as_of else None
-        return self._open(self.table.commit(parent, [part], as_of=day, rows=rows, buckets=buckets))
+        stored = self.table.read_parts([part])
+        notes = {"rows": stored.count(), "files": len(stored.inputFiles()), "buckets": buckets}
+        return self._open(self.table.commit(parent, [part], as_of=as_of and as_of.isoformat(), **notes))
 
     def _open(self, version: Version) -> Snapshot:
         if buckets := version.notes.get("buckets"):
-            path = self.table.locate(version.parts[0])
-            return Snapshot(version, read_bucketed(self.spark, path, OFFERS, OFFER_KEY, buckets))
-        return Snapshot(version, self.table.read_parts(version.parts))
+            offers = read_bucketed(self.spark, self.table.locate(version.parts[0]), OFFERS, OFFER_KEY, buckets)
+        else:
+            offers = self.table.read_parts(version.parts)
+        # A damaged file fails the scan by itself, but a lost one would only make the snapshot smaller.
+        if len(offers.inputFiles()) != version.notes.get("files", 0):
+            raise CorruptSnapshot(f"version {version.number} of {self.root} no longer has the files it was saved with")
+        return Snapshot(version, offers)

@@ -25,7 +25,12 @@ TABLE_SCHEMAS = {
 
 MAX_BROADCAST_BYTES = 1 << 20
 
-# Spark does not split a scan into pieces smaller than this.
+# A stream that has fallen behind catches up, and commits its progress, in steps of this size.
+BATCH_BYTES = 256 << 30
+# By default a stream ignores a file that was last modified a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+# By default Spark does not split a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
@@ -54,13 +59,9 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(cores) if small else rows
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files at ``path``, a folder or a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
     # The file source refuses the plain path of a single file but follows a glob to it.
     parent, _, name = filesystem.qualified(spark, path).rpartition("/")
     return reader.parquet(f"{parent}/{{{name}}}")

@@ -40,6 +40,7 @@ class VersionedTable:
     spark: SparkSession
     root: str
     schema: StructType
+    partition_by: Sequence[str] = ()
 
     def latest(self) -> Version:
         """The newest committed version."""
@@ -72,7 +73,7 @@ class VersionedTable:
     def write_part(self, rows: DataFrame) -> str:
         """Write a ``new_part`` and return its name."""
         part = self.new_part()
-        rows.select(*self.schema.names).write.parquet(self.locate(part))
+        rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(self.locate(part))
         return part
 
     def commit(self, parent: Version, parts: Sequence[str], **notes: Any) -> Version:

@@ -42,7 +42,7 @@ class SnapshotRefresh:
                 before = self.store.current()
                 as_of = max(newest, before.as_of or newest)
                 merged = merge_offers(before.offers, batch_files.records(audited), as_of, buckets=before.buckets)
-                self.store.replace(before, merged, as_of)
+                self.store.replace(merged, as_of, made_from=before)
 
     def rejected_files(self) -> DataFrame:
         """The files that were set aside, with their verdicts, and the empty ones that no stream ever sees."""

@@ -52,7 +52,7 @@ def test_a_refused_day_fails_the_command_and_the_stream_takes_its_sound_files(sp
     [
         "query monitoring.crawl_health --data DATA --out TMP/out",
         "feed new-offers --data DATA --state TMP/state --out TMP/out",
-        "validate --data DATA --out TMP/out",
+        "validate --data DATA --validated TMP/out",
         "backfill --data DATA --batches TMP/batches --snapshot TMP/out --base DATA/base_snapshot.parquet",
     ],
 )

@@ -15,7 +15,7 @@ from offerflow.operators import merge
 from offerflow.schema import CSV_HEADER, OFFERS, SchemaMismatch
 from offerflow.sources.batches import BatchStore
 from offerflow.sources.folders import CollectorFolders
-from offerflow.sources.snapshot import SnapshotStore
+from offerflow.sources.snapshot import CorruptSnapshot, SnapshotStore
 from offerflow.sources.tables import Tables
 from tests.support import (
     assert_same_rows,
@@ -116,6 +116,15 @@ def test_a_corrupt_snapshot_fails_the_run(spark, store, tmp_path):
     assert store.current().as_of is None
 
 
+def test_a_snapshot_that_lost_a_file_fails_the_run_until_it_is_rebuilt(spark, store, tmp_path):
+    offers = table(spark, OFFERS, BASE)
+    store.replace(offers.repartition(2), None)
+    next((tmp_path / "snapshot").rglob("*.parquet")).unlink()
+    with pytest.raises(CorruptSnapshot):
+        merge_delta(store, offers, day(0))
+    assert_same_rows(store.replace(offers, None).offers, BASE)
+
+
 def test_a_failed_write_leaves_the_earlier_snapshot_and_the_day_open(spark, store):
     delta = table(spark, OFFERS, [offer("new", day(1))])
     with pytest.raises(JOB_FAILURE):
@@ -130,7 +139,7 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, store):
     stale = store.current()
     merge_delta(store, table(spark, OFFERS, BASE), day(0))
     with pytest.raises(FileExistsError):
-        store.replace(stale, stale.offers, day(1))
+        store.replace(stale.offers, day(1), made_from=stale)
 
 
 def test_a_day_is_merged_once_and_earlier_days_never(spark, store):

@@ -1,8 +1,9 @@
-"""Every ready-made query against its SQL, and what holds for all of them."""
+"""Every ready-made query against its SQL, and every one on empty tables."""
 
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,17 +21,38 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name, (_, sql) in QUERIES.items() if sql])
-def test_query_agrees_with_its_sql(spark, folder, name):
+def check(spark, folder, name):
     query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, folder), duckdb_over(folder), sql)
+    if sql:
+        assert_matches_sql(query(spark, folder), duckdb_over(folder), sql)
+    else:
+        assert query(spark, folder).collect() == []
+
+
+def run_selected(request, spark, folder):
+    """Start the checks of the tests that use the calling fixture. One tiny query at a time would idle most cores."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in users)
+        yield {name: pool.submit(check, spark, folder, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_full_tables(request, spark, folder):
+    yield from run_selected(request, spark, folder)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    yield from run_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.mark.parametrize("name", [name for name, (_, sql) in QUERIES.items() if sql])
+def test_query_agrees_with_its_sql(on_full_tables, name):
+    on_full_tables[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, tmp_path, name):
-    query, sql = QUERIES[name]
-    empty = write_tables(tmp_path)
-    if sql:
-        assert_matches_sql(query(spark, empty), duckdb_over(empty), sql)
-    else:
-        assert query(spark, empty).collect() == []
+def test_query_copes_with_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from offerflow.functions.dates import batch_file_date
+from offerflow.functions.dates import is_batch_file_of
 from offerflow.jobs.publish import Delivery, DeliveryLog, publish, publish_changes, update_copy
-from offerflow.jobs.validate import validate
+from offerflow.jobs.validate import Validation
 from offerflow.operators import batch_files
 from offerflow.schema import BATCH_FILES, OFFER_KEY, OFFERS, SCRAPED_OFFERS
 from offerflow.sources.batches import BatchStore
@@ -96,7 +96,7 @@ def test_an_archive_is_restored_inside_its_folder_whatever_its_names(spark, awkw
 
 def test_files_of_other_days_are_not_opened(spark, tmp_path):
     write_files(tmp_path, {"a/Uno_2024-02-05.csv": HEADER, "a/Uno_2024-02-06.csv": HEADER})
-    files = CollectorFolders(spark, str(tmp_path)).files().where(batch_file_date("file_path") == day(0))
+    files = CollectorFolders(spark, str(tmp_path)).files().where(is_batch_file_of("file_path", [day(0)]))
     # Spark has listed the file by now, and would fail on trying to open it.
     (tmp_path / "a/Uno_2024-02-06.csv").unlink()
     assert [row.csv_text for row in files.collect()] == [HEADER]
@@ -140,7 +140,7 @@ def test_a_change_set_turns_the_old_snapshot_into_the_new_one_however_often_appl
     new_days = {"same": 0, "renewed": 1, "added": 1, "back": 2}
     old, new = [[offer(title, day(n), empresa=None) for title, n in days.items()] for days in (old_days, new_days)]
     copy = SnapshotStore(spark, str(tmp_path / "copy"))
-    copy.replace(copy.current(), table(spark, OFFERS, old), day(0))
+    copy.replace(table(spark, OFFERS, old), day(0))
     changes = publish_changes(table(spark, OFFERS, old), table(spark, OFFERS, new), str(tmp_path / "changes"), day(1))
     assert changes.count() == 4
     for _ in range(2):
@@ -150,9 +150,11 @@ def test_a_change_set_turns_the_old_snapshot_into_the_new_one_however_often_appl
 def test_validation_stores_valid_rows_unchanged_and_the_others_with_reasons(spark, awkward_dir, tmp_path):
     good, bad = scraped([offer("fine", day(0), empresa=None), offer(" ", None, plataforma="uno")])
     boards = Tables(spark, awkward_dir).lookup("boards")
-    stored = validate(table(spark, SCRAPED_OFFERS, [good, bad]), boards, str(tmp_path / "checked"))
-    assert_same_rows(stored.valid, [good])
-    assert_same_rows(stored.quarantine, [{**bad, "reasons": "no_date,no_title,unknown_board"}])
+    validation = Validation(spark, str(tmp_path))
+    for rows in ([bad, bad], [good, bad]):
+        validation.run(table(spark, SCRAPED_OFFERS, rows), boards)
+    assert_same_rows(validation.valid(), [good])
+    assert_same_rows(validation.quarantine(), [{**bad, "reasons": "no_date,no_title,unknown_board"}])
 
 
 def session_like(master, settings):
