@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerflow.functions import computed_once
+from offerflow.functions.columns import computed_once
 from offerflow.functions.dates import iso_date
 
 # The collectors' log format, 'yyyy-MM-dd HH:mm:ss - LEVEL - [job] - message', and the messages that carry figures.

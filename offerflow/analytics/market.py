@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.functions import computed_once
+from offerflow.functions.columns import computed_once
 from offerflow.functions.text import is_missing, strip, word_form, words
 from offerflow.operators.offers import distinct_offers
 from offerflow.operators.ranking import top_per_group

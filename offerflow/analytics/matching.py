@@ -5,12 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.functions import commonest
+from offerflow.functions.columns import commonest
 from offerflow.functions.identity import FINGERPRINT, fingerprint
 from offerflow.functions.text import employer_form, is_missing, word_form, words
 from offerflow.operators.graphs import with_component
-from offerflow.operators.joins import join_skewed
 from offerflow.operators.offers import distinct_offers
+from offerflow.operators.shuffles import join_skewed
 from offerflow.operators.similarity import one_edit_links, spanning_links
 from offerflow.sources.workspace import materialize
 

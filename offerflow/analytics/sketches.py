@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.functions import computed_once
+from offerflow.functions.columns import computed_once
 from offerflow.functions.dates import each_day, retention_cutoff
 from offerflow.functions.identity import fingerprint
 from offerflow.functions.text import is_missing, word_form

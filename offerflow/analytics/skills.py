@@ -7,20 +7,14 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerflow.functions import computed_once
 from offerflow.functions.identity import FINGERPRINT, fingerprint
-from offerflow.functions.skills import SKILL_SEPARATOR, may_list_skills, skill_set
+from offerflow.functions.skills import SKILL_SEPARATOR, may_list_skills
 from offerflow.operators.graphs import page_rank
-from offerflow.operators.joins import fan_out
-from offerflow.operators.offers import distinct_offers
+from offerflow.operators.offers import distinct_offers, with_skills
+from offerflow.operators.shuffles import fan_out
 from offerflow.sources.workspace import materialize
 
 
-def with_skills(offers: DataFrame, at_least: int = 1) -> DataFrame:
-    """Add ``skills``, keeping the offers that list at least so many."""
-    return offers.withColumn("skills", computed_once(skill_set())).where(F.size("skills") >= at_least)
-
-
 def weekly_demand(scraped: DataFrame) -> DataFrame:
     """Per week, from Monday, and skill: its offers, their share of those with skills, and the week before's count."""
     dated = scraped.where(F.col("fecha").isNotNull() & may_list_skills())

@@ -1,25 +1 @@
 """Column expressions. All of them run in the JVM, except ``text.fold_accents``."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-type ColumnOrName = Column | str
-
-
-def as_column(column: ColumnOrName) -> Column:
-    """Accept a column name wherever a column is expected, as Spark's own functions do."""
-    return F.col(column) if isinstance(column, str) else column
-
-
-def computed_once(value: Column) -> Column:
-    """``value``, selected so that later filters on it do not compute it again. One per ``select``.
-
-    Spark pushes a filter below a projection by copying the projected expression into every place where
-    the filter mentions it. It does not push through a generator, here one that yields a single row.
-    """
-    return F.explode(F.array(value))
-
-
-def commonest(value: str, count: str) -> Column:
-    """Aggregate counted rows to the ``value`` with the greatest ``count``; of several, the least."""
-    return F.min(F.struct(-F.col(count), value))[value]

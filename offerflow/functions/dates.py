@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerflow.functions import ColumnOrName, as_column
+from offerflow.functions.columns import ColumnOrName, as_column
 from offerflow.functions.text import part, remove, strip
 from offerflow.schema import BUSINESS_TIME_ZONE, RETENTION_DAYS
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerflow.functions import ColumnOrName
+from offerflow.functions.columns import ColumnOrName
 
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 

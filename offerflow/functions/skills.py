@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerflow.functions import ColumnOrName, as_column
+from offerflow.functions.columns import ColumnOrName, as_column
 from offerflow.functions.text import or_no_data, strip
 from offerflow.schema import NO_DATA
 

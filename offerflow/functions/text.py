@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerflow.functions import ColumnOrName, as_column
+from offerflow.functions.columns import ColumnOrName, as_column
 from offerflow.schema import NO_DATA, NO_DATA_LIST_MODE, STRING
 
 # The characters with the Unicode White_Space property.

@@ -7,12 +7,12 @@ title. So an offer's occupation is the phrase in its title that is most often a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.functions import commonest
+from offerflow.functions.columns import commonest
 from offerflow.functions.identity import FINGERPRINT, fingerprint
 from offerflow.functions.skills import skill_set
 from offerflow.functions.text import phrases, strip, word_form
-from offerflow.operators.joins import fan_out, join_skewed, never_broadcast
 from offerflow.operators.offers import distinct_offers
+from offerflow.operators.shuffles import fan_out, join_skewed, never_broadcast
 from offerflow.schema import NO_DATA
 from offerflow.sources.workspace import materialize
 

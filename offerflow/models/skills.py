@@ -13,9 +13,9 @@ from pyspark.sql.types import ArrayType
 from offerflow.functions.identity import FINGERPRINT, fingerprint
 from offerflow.functions.skills import skill_set
 from offerflow.functions.text import phrases, words
-from offerflow.operators.joins import join_skewed, never_broadcast
 from offerflow.operators.offers import distinct_offers
 from offerflow.operators.ranking import top_per_group
+from offerflow.operators.shuffles import join_skewed, never_broadcast
 from offerflow.schema import DOUBLE, STRING, struct_of
 from offerflow.sources.workspace import materialize
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.functions import computed_once
+from offerflow.functions.columns import computed_once
 from offerflow.functions.dates import batch_file_date, days_late, iso_date, log_file_date
 from offerflow.operators.merge import cast_fecha
 from offerflow.schema import CSV_HEADER, LOG_RETENTION_DAYS, OFFER_COLUMNS, RETENTION_DAYS

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.functions import computed_once, fields
+from offerflow.functions import fields
+from offerflow.functions.columns import computed_once
 from offerflow.functions.dates import day_month_year
 from offerflow.functions.skills import requirements_text
 from offerflow.functions.text import or_no_data

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.operators.joins import join_skewed
+from offerflow.operators.shuffles import join_skewed
 from offerflow.sources.workspace import materialize
 
 EDGES_PER_TASK = 1_000_000

@@ -26,6 +26,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def _attribute(attributes: str, name: str) -> str | None:
@@ -63,7 +65,7 @@ class Page:
     ROOT = 0
 
     def __init__(self, html: str) -> None:
-        pieces = [None, None, *_MARKUP.split(html)]
+        pieces = [None, None, *_MARKUP.split(_OVERLONG_NUMBER.sub(r"&#\1", html))]
         self._names = [name and name.lower() for name in pieces[0::3]]
         self._attributes = pieces[1::3]
         self._text_after = pieces[2::3]

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerflow.functions.columns import computed_once
 from offerflow.functions.identity import fingerprint
+from offerflow.functions.skills import skill_set
 from offerflow.schema import OFFER_KEY
 
 
@@ -21,6 +23,11 @@ def distinct_offers(rows: DataFrame, *columns: str) -> DataFrame:
     return offers.select("offer_id", "first_seen", "newest_fecha", *columns)
 
 
+def with_skills(offers: DataFrame, at_least: int = 1) -> DataFrame:
+    """Add ``skills``, keeping the offers that list at least so many."""
+    return offers.withColumn("skills", computed_once(skill_set())).where(F.size("skills") >= at_least)
+
+
 def posting_dates() -> Column:
     """Aggregate an offer's distinct dates into ``dates``, in order. However many copies, the calendar bounds it."""
     return F.sort_array(F.collect_set("fecha")).alias("dates")

@@ -78,7 +78,8 @@ def _parse(pages: DataFrame, card: StructType, read_card: Callable[[Layout, Page
             yield batch.drop_columns("html").append_column("cards", pa.array(cards, cards_type))
 
     kept = [field for field in pages.schema if field.name != "html"]
-    return pages.mapInArrow(read_batches, StructType([*kept, StructField("cards", ArrayType(card))]))
+    decodable = pages.withColumn("html", F.make_valid_utf8("html"))
+    return decodable.mapInArrow(read_batches, StructType([*kept, StructField("cards", ArrayType(card))]))
 
 
 def parse_fields(pages: DataFrame) -> DataFrame:

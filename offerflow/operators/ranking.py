@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerflow.functions import ColumnOrName
+from offerflow.functions.columns import ColumnOrName
 from offerflow.sources.workspace import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.functions import computed_once
+from offerflow.functions.columns import computed_once
 from offerflow.functions.text import remove
 
 # How boards word a pay period, and how many such periods are paid in a year.

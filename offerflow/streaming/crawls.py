@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerflow.operators import crawls, fetches
-from offerflow.operators.joins import join_skewed
+from offerflow.operators.shuffles import join_skewed
 from offerflow.schema import INT, LONG, OFFER_TYPES, STRING, TIMESTAMP, struct_of
 from offerflow.sources.workspace import cached
 from offerflow.streaming import sinks

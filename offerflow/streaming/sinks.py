@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from offerflow.schema import BOOLEAN, LONG, struct_of
-from offerflow.sources.versioned import Version, VersionedTable
+from offerflow.sources.versioned import VersionedTable
 
-# A micro-batch writes only its own changes. After this many, they are folded into one folder.
-MAX_PARTS = 32
+# A micro-batch writes only its own changes. Whenever this many folders hold equally many batches, they are
+# folded into one. So folders stay few, and a row is rewritten only a few times in its life.
+FOLDERS_PER_FOLD = 16
 
 
 def start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
@@ -23,66 +24,71 @@ def start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQu
     return writer.option("checkpointLocation", f"{root}/progress").trigger(**trigger).start()
 
 
-def _holds(version: Version, batch_id: int) -> bool:
-    return version.notes.get("batch_id", -1) >= batch_id
+class _BatchTable:
+    """A versioned table that grows by one data folder per micro-batch."""
 
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, per_fold: int = FOLDERS_PER_FOLD) -> None:
+        self._table = VersionedTable(spark, root, schema)
+        self._per_fold = per_fold
 
-class AppendLog:
-    """A table that takes the rows of each micro-batch exactly once."""
+    def holds(self, batch_id: int) -> bool:
+        """Whether the batch was committed before, so that this is a replay."""
+        return self._table.latest().notes.get("batch_id", -1) >= batch_id
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, max_parts: int = MAX_PARTS) -> None:
-        self._table = VersionedTable(spark, root, schema)
-        self._max_parts = max_parts
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
+        return self._table.read_parts(parts)
+
+    def _add(self, batch_id: int, rows: DataFrame) -> None:
+        version = self._table.latest()
+        parts, batches = list(version.parts), list(version.notes.get("batches", []))
+        newest = slice(-self._per_fold, None)
+        while batches and batches[newest] == batches[-1:] * self._per_fold:
+            parts[newest] = [self._table.write_part(self._combined(parts[newest]))]
+            batches[newest] = [sum(batches[newest])]
+        self._table.commit(version, [*parts, self._table.write_part(rows)], batch_id=batch_id, batches=[*batches, 1])
+
+
+class AppendLog(_BatchTable):
+    """A table that takes the rows of each micro-batch exactly once."""
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the batch unless it is a replay, and return its rows as stored."""
-        version = self._table.latest()
-        if not _holds(version, batch_id):
-            parts = version.parts
-            if len(parts) >= self._max_parts:
-                parts = [self._table.write_part(self._table.read_parts(parts))]
-            version = self._table.commit(version, [*parts, self._table.write_part(rows)], batch_id=batch_id)
-        return self._table.read_parts(version.parts[-1:])
+        if not self.holds(batch_id):
+            self._add(batch_id, rows)
+        return self._table.read_parts(self._table.latest().parts[-1:])
 
     def read(self) -> DataFrame:
         """All rows so far."""
         return self._table.read()
 
 
-class UpsertTable:
-    """A table in which a micro-batch replaces all rows of the keys that it touches."""
+class UpsertTable(_BatchTable):
+    """A table in which a micro-batch replaces all rows of the keys that it touches.
+
+    A replay stores the same rows again and does no harm, unless they were worked out from the stored ones.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], max_parts: int = MAX_PARTS
+        self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], per_fold: int = FOLDERS_PER_FOLD
     ) -> None:
-        self._table = VersionedTable(spark, root, StructType([*schema, *struct_of(version=LONG, is_row=BOOLEAN)]))
+        super().__init__(spark, root, StructType([*schema, *struct_of(version=LONG, is_row=BOOLEAN)]), per_fold)
         self._columns = schema.names
         self._key = list(key)
-        self._max_parts = max_parts
-
-    def holds(self, batch_id: int) -> bool:
-        """Whether the batch was committed before. Only updates that build on stored rows need to ask."""
-        return _holds(self._table.latest(), batch_id)
 
     def upsert(self, batch_id: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Make ``rows`` the rows of their keys. Keys that are ``touched`` but have no rows are emptied."""
-        version = self._table.latest()
-        parts = version.parts
-        if len(parts) >= self._max_parts:
-            parts = [self._table.write_part(self._newest(parts))]
         changes = rows.withColumn("is_row", F.lit(True))
         if touched is not None:
             changes = changes.unionByName(touched.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
-        part = self._table.write_part(changes.withColumn("version", F.lit(version.number + 1).cast(LONG)))
-        self._table.commit(version, [*parts, part], batch_id=batch_id)
+        self._add(batch_id, changes.withColumn("version", F.lit(self._table.latest().number + 1).cast(LONG)))
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the key takes effect before versions are compared."""
-        return self._newest(self._table.latest().parts).select(self._columns)
+        return self._combined(self._table.latest().parts).where("is_row").select(self._columns)
 
-    def _newest(self, parts: Sequence[str]) -> DataFrame:
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
         rows = self._table.read_parts(parts)
-        if len(parts) > 1:
-            age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("version")))
-            rows = rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
-        return rows.where("is_row")
+        if len(parts) <= 1:
+            return rows
+        age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("version")))
+        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")

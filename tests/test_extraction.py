@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from offerflow.operators.crawls import fresh_offers
 from offerflow.operators.markup import Page, Tag
+from offerflow.operators.pages import parse_fields
 from offerflow.plans import cleaning_sql, extraction, extraction_sql, snapshot, streams
 from offerflow.plans.snapshot_sql import merged
 from offerflow.schema import BOARDS, LISTING_PAGES, OFFER_CARDS
@@ -66,6 +68,7 @@ def test_daily_run_sees_only_the_responses_of_its_day(spark, folder):
     assert_matches_sql(snapshot.daily_run(spark, folder), connection, merged(_COUNTING, "DATE '2024-02-05'"))
 
 
+# Pieces of broken markup, made up for the test.
 _FRAGMENTS = [
     *["<div>", "</div>", "<DIV class='a b'>", "<span class=a>", "</span >", "<p>", "</p>", "<span/>", "</font>"],
     *["<br>", "</br>", '<img alt="a > b" src=x>', "<!-- <div> -->", "<script>'</div>'</script>", "<style>p{}</style>"],
@@ -88,6 +91,13 @@ def test_a_page_that_was_cut_off_keeps_what_came_before(ending):
     assert page.stripped_text(page.first(page.ROOT, Tag("div"), Tag("p"))) == "kept"
 
 
+def test_a_poisoned_page_does_not_fail_the_job(spark):
+    # Made up for the test: character numbers of absurd length, and a byte that is not UTF-8.
+    html = awkward.page_html("list", [{"title": f"&#{'9' * 5000};&#{'0' * 5000}65;ñ"}]).encode("latin-1")
+    page = spark.range(1).select(F.lit("list").alias("layout"), F.lit(html).cast("string").alias("html"))
+    assert parse_fields(page).first().cards[0].title == "\N{REPLACEMENT CHARACTER}A\N{REPLACEMENT CHARACTER}"
+
+
 def test_a_path_does_not_backtrack():
     page = Page("<p>no link</p><p><a>link</a></p>")
     assert page.first(page.ROOT, Tag("p"), Tag("a")) is None

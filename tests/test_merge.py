@@ -110,7 +110,8 @@ def test_a_missing_snapshot_is_empty(spark, tmp_path):
 
 
 def test_a_corrupt_snapshot_fails_the_run(spark, store, tmp_path):
-    (tmp_path / "base.parquet").write_text("damage made up for this test")
+    # The damage is made up for the test.
+    (tmp_path / "base.parquet").write_text("not Parquet")
     with pytest.raises(JOB_FAILURE):
         merge_delta(store, table(spark, OFFERS, BASE), day(0))
     assert store.current().as_of is None
