@@ -31,7 +31,8 @@ def missing_batch_days(scraped: DataFrame, boards: DataFrame) -> DataFrame:
     delivered = scraped.select("plataforma", "batch_date").distinct().join(boards, "plataforma", "left_semi")
     # Every board gets a notional batch on either side of the calendar, which closes the runs at its ends.
     ends = scraped.agg(F.array(F.date_sub(F.min("batch_date"), 1), F.date_add(F.max("batch_date"), 1)))
-    notional = boards.withColumn("ends", ends.scalar()).select("plataforma", F.explode("ends").alias("batch_date"))
+    each_end = F.explode_outer("ends").alias("batch_date")
+    notional = boards.withColumn("ends", ends.scalar()).select("plataforma", each_end)
     following = F.lead("batch_date").over(Window.partitionBy("plataforma").orderBy("batch_date"))
     runs = delivered.unionByName(notional).select(
         "plataforma",

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from offerflow.functions.columns import ColumnOrName, as_column
 from offerflow.schema import NO_DATA, NO_DATA_LIST_MODE, STRING
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
-    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
-
 
 def _plain_letters() -> dict[str, str]:
     """Every character that decomposes to an ASCII letter, with that letter in lower case."""
@@ -28,7 +23,7 @@ _PLAIN_LETTERS = _plain_letters()
 
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends; ``trim`` would remove only the ASCII space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)\A\s*+(.*\S)?", 1)
 
 
 def remove(text: ColumnOrName, *pieces: str) -> Column:

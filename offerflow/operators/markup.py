@@ -10,7 +10,10 @@ from functools import cache
 from html import unescape
 from typing import NamedTuple
 
-from offerflow.functions.text import WHITE_SPACE
+# The characters with the Unicode White_Space property.
+_WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
 
 # The HTML elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -126,7 +129,7 @@ class Page:
 
     def stripped_text(self, element: int | None) -> str | None:
         """The text nodes, each stripped, joined with nothing between."""
-        return None if element is None else "".join([node.strip(WHITE_SPACE) for node in self._text_nodes(element)])
+        return None if element is None else "".join([node.strip(_WHITE_SPACE) for node in self._text_nodes(element)])
 
     def _next(self, tag: Tag, start: int, end: int) -> int | None:
         try:

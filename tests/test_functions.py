@@ -14,7 +14,7 @@ from offerflow.functions.skills import requirements_text, skill_set
 from offerflow.operators.salary import with_pay
 from offerflow.schema import CARD_TYPES, STRING, TIMESTAMP, struct_of
 from tests import brute_force
-from tests.awkward import ACUTE, NBSP, WIDE_SPACE
+from tests.awkward import ACUTE, NBSP
 from tests.support import records, table
 
 SD = "Sin Data"
@@ -35,8 +35,10 @@ def check(spark):
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(check):
-    zero_width = "\N{ZERO WIDTH SPACE}"
-    check(text.strip, {f"{NBSP}\t a  b\n{WIDE_SPACE}": "a  b", " ": "", None: None, zero_width: zero_width})
+    # Python also counts four separator controls as space, which Unicode does not.
+    spaces = "".join(char for char in map(chr, range(0x10000)) if char.isspace() and not "\x1c" <= char <= "\x1f")
+    unchanged = ["\N{ZERO WIDTH SPACE}", "\x1f", "a🚀" * 50_000, "a" + " " * 100_000 + "b", "", None]
+    check(text.strip, {f"{spaces}a \n b{spaces}": "a \n b", spaces: "", **{value: value for value in unchanged}})
 
 
 def test_fold_accents(check):
