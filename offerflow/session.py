@@ -12,6 +12,8 @@ _SETTINGS = {
     # Text costs much work per byte, so even one day's data should be split over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # Streams and iterations run the same plans again and again, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the history, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
