@@ -9,6 +9,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerflow.analytics.logs import merge_continuity, run_summaries
 from offerflow.jobs.daily import backfill, run_day
 from offerflow.jobs.merge import MergeReport, Outcome, merge_delta, merge_inbox
 from offerflow.jobs.publish import RETRY_PAUSE_SECONDS, DeliveryLog, publish, publish_changes, update_copy
@@ -125,6 +126,14 @@ def _expired(spark: SparkSession, args: Arguments) -> None:
     _show_or_save(expired_files(batches, logs, args.as_of), args.out)
 
 
+_LOG_REPORTS = {"runs": run_summaries, "continuity": merge_continuity}
+
+
+def _logs(spark: SparkSession, args: Arguments) -> None:
+    """Report on the collectors' log files: each run, or whether each merge continued from the last."""
+    _show_or_save(_LOG_REPORTS[args.report](CollectorFolders(spark, args.logs).lines()), args.out)
+
+
 def _superseded(spark: SparkSession, args: Arguments) -> None:
     """List the data folders that only old versions of the snapshot use. None is deleted."""
     print(*SnapshotStore(spark, args.snapshot).table.superseded_folders(args.keep), sep="\n")
@@ -173,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     today = datetime.now(ZoneInfo(BUSINESS_TIME_ZONE)).date()
     options = {
         "feed": {"choices": list(_FEEDS)},
+        "report": {"choices": list(_LOG_REPORTS)},
         "query": {"type": _ready_made_query, "help": "a function in offerflow.plans, such as market.skill_pairs"},
         "--data": {"help": "the folder of the input tables"},
         "--inbox": {"help": "the folder above the collectors' folders of CSV files"},
@@ -218,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     command("sync", _sync, "--snapshot --copy --changes", "--as-of")
     command("validate", _validate, "--data --validated")
     command("expired", _expired, "--inbox --logs", "--as-of --out")
+    command("logs", _logs, "report --logs", "--out")
     command("superseded", _superseded, "--snapshot", "--keep")
     command("feed", _feed, "feed --data --state", "--every --out")
     command("query", _query, "query --data", "--out")

@@ -17,25 +17,41 @@ from offerflow.schema import NO_DATA
 from offerflow.sources.workspace import materialize
 
 _LONGEST_NAME_WORDS = 6
+_CLAIM_LOST_PER_WORD = 3
 # A skill or word votes for an occupation only if this many per cent of its placed offers have that one.
 _MIN_VOTE_PERCENT = 50
 
 
-def _by_title(offers: DataFrame, min_offers: int) -> DataFrame:
-    """The ``occupation`` of each title ``form`` that holds a known phrase, under its commonest spelling."""
-    names = (
-        offers.where(F.col("form") != "")
-        .groupBy(F.col("form").alias("phrase"), strip("oferta_empleo").alias("spelling"))
+def _possible_names(offers: DataFrame) -> DataFrame:
+    """Each short title as a ``phrase``, with its commonest spelling and its ``claim`` to name an ``occupation``."""
+    word_count = F.size(F.split("phrase", " "))
+    return (
+        offers.withColumnRenamed("form", "phrase")
+        .where((F.col("phrase") != "") & (word_count <= _LONGEST_NAME_WORDS))
+        .groupBy("phrase", strip("oferta_empleo").alias("spelling"))
         .count()
         .groupBy("phrase")
-        .agg(F.sum("count").alias("offers"), commonest("spelling", "count").alias("occupation"))
-        .where(F.col("offers") >= min_offers)
+        .agg(
+            commonest("spelling", "count").alias("occupation"),
+            # Each further word must earn its place, or a rare occupation would split by seniority on mere chance.
+            (F.sum("count") / F.pow(_CLAIM_LOST_PER_WORD, word_count)).alias("claim"),
+        )
     )
-    forms = fan_out(offers.select(*FINGERPRINT, "form").distinct(), *FINGERPRINT)
+
+
+def _by_title(offers: DataFrame, min_offers: int) -> DataFrame:
+    """The ``occupation`` of each title's fingerprint, where at least ``min_offers`` end up under that name."""
+    titles = fan_out(offers.groupBy(*FINGERPRINT, "form").count(), *FINGERPRINT)
     each_phrase = F.explode(phrases("words", _LONGEST_NAME_WORDS))
-    held = forms.withColumn("words", F.split("form", " ")).select(*FINGERPRINT, each_phrase.alias("phrase"))
-    named = join_skewed(never_broadcast(held), names, ["phrase"])
-    return named.groupBy(*FINGERPRINT).agg(commonest("occupation", "offers").alias("occupation"))
+    held = titles.withColumn("words", F.split("form", " ")).select(*FINGERPRINT, "count", each_phrase.alias("phrase"))
+    named = (
+        join_skewed(never_broadcast(held), _possible_names(offers), ["phrase"])
+        .groupBy(*FINGERPRINT, "count")
+        .agg(commonest("occupation", "claim").alias("occupation"))
+    )
+    named = materialize(named, "named-titles")
+    common = named.groupBy("occupation").agg(F.sum("count").alias("offers")).where(F.col("offers") >= min_offers)
+    return join_skewed(named.drop("count"), common, ["occupation"], "left_semi")
 
 
 def _by_likeness(offers: DataFrame) -> DataFrame:
@@ -64,7 +80,7 @@ def _by_likeness(offers: DataFrame) -> DataFrame:
 def occupation_groups(scraped: DataFrame, min_offers: int = 3) -> DataFrame:
     """Each offer's ``occupation``, and its ``basis``: the 'title', 'likeness' to placed offers, or 'none'.
 
-    A phrase names an occupation only if ``min_offers`` have it as their whole title.
+    A name that would stand for fewer than ``min_offers`` is not worth a filter, and is not used.
     """
     offers = distinct_offers(scraped, "oferta_empleo", "requisitos").select(
         "offer_id", "oferta_empleo", "requisitos", word_form("oferta_empleo").alias("form")

@@ -47,6 +47,17 @@ def test_a_refused_day_fails_the_command_and_the_stream_takes_its_sound_files(sp
     assert {row.file_path for row in expired} == {*files, "a/log_Uno_2024-02-11.log"}
 
 
+def test_a_break_between_two_logged_merges_is_reported(spark, run, tmp_path):
+    def log(before, after):
+        return f"... - [Fusion] - base leída: {before} filas\r\n... - [Fusion] - base guardada: {after} filas\r\n"
+
+    counts = {0: (1, 2), 1: (2, 3), 5: (9, 9)}
+    write_files(tmp_path / "logs", {f"a/log_Fusion_{day(offset)}.log": log(*pair) for offset, pair in counts.items()})
+    assert run("logs continuity --logs TMP/logs --out TMP/out") == 0
+    report = spark.read.parquet(str(tmp_path / "out")).select("run_date", "continuous")
+    assert_same_rows(report, [(day(0), None), (day(1), True), (day(5), False)])
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -175,6 +175,12 @@ def test_decorated_and_blank_titles_join_their_occupation(spark):
     assert {case: found[case[0]] for case in cases} == cases
 
 
+def test_a_decoration_that_is_commoner_by_chance_does_not_split_an_occupation(spark):
+    titles = ["Abogado/a"] * 3 + ["Abogado/a júnior"] * 5
+    rows = table(spark, SCRAPED_OFFERS, scraped(offer(title, day(0), empresa=str(n)) for n, title in enumerate(titles)))
+    assert {row.occupation for row in occupations.occupation_groups(rows).collect()} == {"Abogado/a"}
+
+
 def test_occupations_are_few_and_cover_every_offer(spark, folder):
     rows = estimates.occupation_groups(spark, folder).collect()
     assert sorted(row.offer_id for row in rows) == sorted(row["offer_id"] for row in offers_in(folder))
