@@ -33,6 +33,17 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def least_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For each number below ``nodes``, the least that the edges from ``left`` to ``right`` connect it to."""
+    parent = np.arange(nodes)
+    while (left != right).any():
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        left, right = parent[left], parent[right]
+    return parent
+
+
 def _local_roots(batches: Iterator[pa.RecordBatch], size: int, seed: int) -> Iterator[pa.RecordBatch]:
     """For each node of each chunk of edges, the node of least random rank that the chunk connects it to."""
     for chunk in _chunks(batches, size):
@@ -40,13 +51,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch], size: int, seed: int) -> Ite
         # A one-to-one scramble, so ranks never tie and every task agrees on them.
         scrambled = pd.util.hash_array(pd.util.hash_array(ends) + np.uint64(seed)).view(np.int64)
         ranks, first_seen, codes = np.unique(scrambled, return_index=True, return_inverse=True)
-        left, right = np.split(codes, 2)
-        parent = np.arange(len(ranks))
-        while (left != right).any():
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            left, right = parent[left], parent[right]
+        parent = least_connected(*np.split(codes, 2), len(ranks))
         nodes = ends[first_seen]
         yield pa.record_batch({"node": nodes, "root": nodes[parent], "rank": ranks[parent]})
 
