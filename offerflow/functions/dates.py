@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ _DAY_MONTH_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 # Which '_'-separated token of a file's name holds its day, and the extension to remove from that.
 _BATCH_NAME = (2, ".csv")
 _LOG_NAME = (3, ".log")
+# A file of a batch that this library scraped. Group 1 is the batch's folder and group 2 its day.
+SCRAPED_FILE = r"^((?:.*/)?batch_date=([0-9-]{10})/board=[0-9A-Za-z-]+)/part-[0-9]+-[0-9a-f-]{36}\.c[0-9]+\.csv$"
 
 
 def iso_date(text: ColumnOrName) -> Column:
@@ -37,14 +41,25 @@ def _name_token(path: ColumnOrName, number: int, extension: str) -> Column:
     return strip(remove(part(F.substring_index(path, "/", -1), "_", number), extension))
 
 
+def _batch_day_text(path: ColumnOrName) -> Column:
+    is_scraped = as_column(path).contains("batch_date=") & as_column(path).rlike(SCRAPED_FILE)
+    return F.when(is_scraped, F.regexp_extract(path, SCRAPED_FILE, 2)).otherwise(_name_token(path, *_BATCH_NAME))
+
+
 def batch_file_date(path: ColumnOrName) -> Column:
-    """The day in a file name like ``<board>_<yyyy-MM-dd>.csv``, otherwise null."""
-    return iso_date(_name_token(path, *_BATCH_NAME))
+    """The day in a file name like ``<board>_<yyyy-MM-dd>.csv`` or in a scraped batch's path, otherwise null."""
+    return iso_date(_batch_day_text(path))
 
 
 def is_batch_file_of(path: ColumnOrName, days: Iterable[date]) -> Column:
     """Whether the ``batch_file_date`` is one of ``days``. It parses no date, so it is cheap on a long listing."""
-    return _name_token(path, *_BATCH_NAME).isin([day.isoformat() for day in days])
+    return _batch_day_text(path).isin([day.isoformat() for day in days])
+
+
+def may_be_batch_file_of(path: ColumnOrName, day: date) -> Column:
+    """A looser ``is_batch_file_of`` that a Parquet scan can apply. The extension may stand in the middle of the day."""
+    resumed = [f"{_BATCH_NAME[1]}{char}" for char in sorted(set(day.isoformat()))]
+    return reduce(or_, map(as_column(path).contains, [day.isoformat(), *resumed]))
 
 
 def log_file_date(path: ColumnOrName) -> Column:

@@ -1,16 +1,19 @@
 """The whole way from archived pages to the snapshot, for one day or for the entire archive."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.jobs.merge import MergeReport, merge_delta
-from offerflow.jobs.scrape import scrape
+from offerflow.jobs.merge import MergeReport, merge_inbox
+from offerflow.jobs.publish import RETRY_PAUSE_SECONDS, DeliveryLog, publish
+from offerflow.jobs.scrape import scrape, write_batches
 from offerflow.operators.crawls import fresh_offers
 from offerflow.operators.merge import merge_offers
 from offerflow.schema import OFFER_COLUMNS
 from offerflow.sources.batches import BatchStore
+from offerflow.sources.folders import CollectorFolders
 from offerflow.sources.snapshot import Snapshot, SnapshotStore
 from offerflow.sources.workspace import materialize
 
@@ -18,24 +21,40 @@ from offerflow.sources.workspace import materialize
 def run_day(
     responses: DataFrame, boards: DataFrame, batches: BatchStore, store: SnapshotStore, as_of: date
 ) -> MergeReport:
-    """Extract one day's offers from all boards, write their batches and merge those into the snapshot.
+    """Extract one day's offers from all boards, write their batches and merge the day into the snapshot.
 
-    Until the merge is committed, a restart rewrites the day's batches in place. Afterwards it does nothing.
+    Collectors may keep their files in the same folder; those are merged too, and a damaged batch of either kind is
+    skipped and reported. Until the merge is committed, a restart replaces the day's scraped batches. Afterwards it
+    does nothing.
     """
     if not store.current().covers(as_of):
         scrape(responses, boards, batches, day=as_of)
-    return merge_delta(store, batches.read(as_of), as_of)
+    return merge_inbox(store, CollectorFolders(batches.spark, batches.root), as_of).days[0]
+
+
+def run_night(
+    responses: DataFrame,
+    boards: DataFrame,
+    batches: BatchStore,
+    store: SnapshotStore,
+    targets: Mapping[str, str],
+    as_of: date,
+    pause_seconds: float = RETRY_PAUSE_SECONDS,
+) -> tuple[MergeReport, DataFrame]:
+    """``run_day``, and then deliver the snapshot, changed or not. Returns the reports of the merge and the delivery."""
+    report = run_day(responses, boards, batches, store, as_of)
+    return report, publish(store.current().offers, targets, as_of, DeliveryLog.of(store), pause_seconds)
 
 
 def backfill(
     responses: DataFrame, boards: DataFrame, base: DataFrame, batches: BatchStore, store: SnapshotStore
 ) -> Snapshot:
-    """Rebuild the snapshot, and the batch of every board and day with offers, as after a fix to the extraction.
+    """Rebuild the snapshot, and the batches of every archived day, as after a fix to the extraction.
 
     ``base`` is the snapshot from before the archive begins; what the store holds now is not trusted.
     One merge as of the last day gives the same rows as merging day by day.
     """
     offers = materialize(fresh_offers(responses, boards).select(*OFFER_COLUMNS), "backfill")
     as_of = offers.agg(F.max("fecha")).first()[0]
-    batches.write(offers, day_column="fecha")
+    write_batches(offers, responses, boards, batches)
     return store.replace(merge_offers(base, offers, as_of) if as_of else base, as_of)

@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from offerflow.functions.dates import is_batch_file_of
+from offerflow.functions.dates import SCRAPED_FILE, is_batch_file_of
 from offerflow.operators import batch_files
 from offerflow.operators.merge import merge_offers
 from offerflow.sources.folders import CollectorFolders
 from offerflow.sources.snapshot import Snapshot, SnapshotStore
+from offerflow.sources.staging import Staging
 from offerflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -71,12 +72,50 @@ def merge_delta(store: SnapshotStore, delta: DataFrame, as_of: date, rows_in: in
     return _report(as_of, Outcome.MERGED, before, store.replace(merged, as_of, made_from=before), rows_in)
 
 
-def _audit_days(inbox: CollectorFolders, days: list[date], on_time_only: bool) -> DataFrame:
-    """The audited files of some days, read once: what is merged is what was audited, whoever writes meanwhile."""
-    files = inbox.files().where(is_batch_file_of("file_path", days))
-    if on_time_only:
-        files = files.where(batch_files.landed_on_time())
-    return materialize(batch_files.audit(files).hint("rebalance", "batch_date"), "inbox", ["batch_date"])
+@dataclass(frozen=True)
+class _Audit:
+    """The audited files of some days, the verdicts that each day has, and its number of records to merge."""
+
+    files: DataFrame
+    verdicts: set[tuple[date, str]]
+    rows: dict[date, int]
+
+
+def _audit_days(inbox: CollectorFolders, days: list[date], on_time_only: bool) -> _Audit:
+    """Read the files of some days once, so that what is merged is what was audited, whoever writes meanwhile."""
+    chosen = is_batch_file_of("file_path", days)
+    audited = batch_files.audit(inbox.files(chosen & batch_files.landed_on_time() if on_time_only else chosen))
+
+    # There are at most a few figures per day and board.
+    is_ok, scraped_batch = F.col("verdict") == batch_files.OK, F.regexp_extract("file_path", SCRAPED_FILE, 1)
+    figures = {
+        "verdicts": F.collect_set(F.concat_ws(" ", "batch_date", "verdict")),
+        "damaged": F.collect_set(F.when(~is_ok, scraped_batch)),
+        **{str(day): F.sum(F.when(is_ok & (F.col("batch_date") == day), F.col("record_count"))) for day in days},
+    }
+    observation = Observation()
+    observed = audited.observe(observation, *[figure.alias(name) for name, figure in figures.items()])
+    files, seen = materialize(observed, "inbox", ["batch_date"] if len(days) > 1 else []), observation.get
+    verdicts = {(date.fromisoformat(day), verdict) for day, verdict in map(str.split, seen["verdicts"])}
+    rows = {day: seen[str(day)] for day in days}
+
+    if damaged := [folder for folder in seen["damaged"] if folder]:
+        # A scraped batch may be several files, and is skipped whole.
+        in_damaged_batch = is_ok & scraped_batch.isin(damaged)
+        files = files.withColumn("verdict", F.when(in_damaged_batch, batch_files.UNREADABLE).otherwise(files.verdict))
+        rows = dict(files.where(is_ok).groupBy("batch_date").sum("record_count").collect())
+    return _Audit(files, verdicts, rows)
+
+
+def _report_skipped(store: SnapshotStore, audit: _Audit, days: list[date]) -> DataFrame:
+    """Replace what the store's ``skipped_files`` table says about these days."""
+    skipped, staging = batch_files.rejected(audit.files), Staging(store.spark, store.root, "skipped_files")
+    if any(verdict != batch_files.OK for _, verdict in audit.verdicts):
+        skipped.write.partitionBy("batch_date").parquet(f"{staging.folder}/skipped_files")
+        log.warning("some files were skipped, see %s/skipped_files", store.root)
+    for day in days:
+        staging.swap(f"skipped_files/batch_date={day}")
+    return skipped
 
 
 def merge_inbox(
@@ -87,28 +126,22 @@ def merge_inbox(
     *,
     on_time_only: bool = False,
 ) -> InboxReport:
-    """Merge the collectors' files of each day from ``first_day`` through ``last_day``, committing day by day.
+    """Merge the batches of each day from ``first_day`` through ``last_day``, committing day by day.
 
-    Unreadable files are skipped whole, and one malformed date refuses its whole day. Such files are also noted
-    in the store's ``skipped_files`` table. With ``on_time_only`` a day sees just the files that had arrived by
-    its end, as if the merge had run that evening.
+    Batches count whether a collector or ``scrape`` wrote them. Unreadable ones are skipped whole, and one malformed
+    date refuses its whole day. Such files are also noted in the store's ``skipped_files`` table, once each. With
+    ``on_time_only`` a day sees just the files that had arrived by its end, as if the merge had run that evening.
     """
     days = [first_day + timedelta(days=offset) for offset in range(((last_day or first_day) - first_day).days + 1)]
     start = store.current()
-    audited = _audit_days(inbox, [day for day in days if not start.covers(day)], on_time_only)
-    records, skipped = batch_files.records(audited), batch_files.rejected(audited)
-
-    # At most one row per day and verdict.
-    totals = audited.groupBy("batch_date", "verdict").sum("record_count").collect()
-    tallies = {(day, verdict): rows for day, verdict, rows in totals}
-    if any(verdict != batch_files.OK for _, verdict in tallies):
-        skipped.write.parquet(f"{store.root}/skipped_files", mode="append")
-        log.warning("some files were skipped, see %s/skipped_files", store.root)
+    open_days = [day for day in days if not start.covers(day)]
+    audit = _audit_days(inbox, open_days, on_time_only)
+    skipped, records = _report_skipped(store, audit, open_days), batch_files.records(audit.files)
 
     def merge_day(day: date) -> MergeReport:
-        if (day, batch_files.BAD_DATE) in tallies:
+        if (day, batch_files.BAD_DATE) in audit.verdicts:
             unchanged = store.current()
             return _report(day, Outcome.REFUSED, unchanged, unchanged)
-        return merge_delta(store, records.where(F.col("batch_date") == day), day, tallies.get((day, batch_files.OK), 0))
+        return merge_delta(store, records.where(F.col("batch_date") == day), day, audit.rows.get(day) or 0)
 
     return InboxReport([merge_day(day) for day in days], skipped)

@@ -14,9 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow.operators.changes import apply_changes, diff_snapshots
-from offerflow.schema import BOOLEAN, DATE, INT, KEY_TYPES, LONG, OFFERS, STRING, require_columns, struct_of
+from offerflow.schema import (
+    BOOLEAN,
+    DATE,
+    INT,
+    KEY_TYPES,
+    LONG,
+    OFFERS,
+    STRING,
+    SchemaMismatch,
+    require_columns,
+    struct_of,
+)
 from offerflow.sources import filesystem
 from offerflow.sources.snapshot import Snapshot, SnapshotStore
+from offerflow.sources.staging import Staging
 from offerflow.sources.tables import small_table
 from offerflow.sources.versioned import VersionedTable
 
@@ -46,6 +58,11 @@ class DeliveryLog:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def of(cls, store: SnapshotStore) -> "DeliveryLog":
+        """The log that is kept beside a snapshot."""
+        return cls(store.spark, f"{store.root}/deliveries")
+
     def record(self, target: str, day: date) -> None:
         """Note a success."""
         path = f"{self._folder(target)}/{day}.done"
@@ -61,12 +78,26 @@ class DeliveryLog:
         return f"{self.root}/target={quote(target, safe='')}"
 
 
-def _deliver(offers: DataFrame, name: str, copy: SnapshotStore, day: date, pause_seconds: float) -> Delivery:
+def _replace_copy(offers: DataFrame, location: str, day: date) -> tuple[int, date | None]:
+    """Write a copy beside ``location``, read back its size and newest date, and only then put it in place."""
+    spark = offers.sparkSession
+    if filesystem.exists(spark, location) and not filesystem.holds_at_most(spark, location, 0):
+        # Whatever lies there is about to be moved aside, so it had better be an earlier copy.
+        require_columns(spark.read.parquet(location), OFFERS)
+    parent, _, name = filesystem.qualified(spark, location).rpartition("/")
+    staging = Staging(spark, parent, str(day))
+    offers.write.parquet(f"{staging.folder}/{name}")
+    copy = spark.read.schema(OFFERS).parquet(f"{staging.folder}/{name}")
+    row_count, newest = copy.agg(F.count("*"), F.max("fecha")).first()
+    staging.swap(name)
+    return row_count, newest
+
+
+def _deliver(offers: DataFrame, name: str, location: str, day: date, pause_seconds: float) -> Delivery:
     for attempt in range(1, MAX_ATTEMPTS + 1):
         try:
-            stored = copy.replace(offers, day)
-            return Delivery(name, True, attempt, stored.row_count, stored.offers.agg(F.max("fecha")).first()[0])
-        except (Py4JJavaError, PySparkException, OSError) as error:
+            return Delivery(name, True, attempt, *_replace_copy(offers, location, day))
+        except (Py4JJavaError, PySparkException, OSError, SchemaMismatch) as error:
             log.warning("delivery to %s failed, attempt %d of %d: %.300s", name, attempt, MAX_ATTEMPTS, error)
             if attempt < MAX_ATTEMPTS:
                 time.sleep(pause_seconds)
@@ -82,14 +113,14 @@ def publish(
 ) -> DataFrame:
     """Write a full copy of ``offers`` to each named location in turn, and return one ``Delivery`` row for each.
 
-    A target is a ``SnapshotStore``: its earlier copy stays readable until the new one replaces it.
-    A target that keeps failing is given up without holding back the ones after it.
+    A location is a folder of plain Parquet. The earlier copy stays there until the new one is complete, and then
+    two renames swap them. A target that keeps failing is given up without holding back the ones after it.
     """
     spark = offers.sparkSession
     offers = require_columns(offers, OFFERS)
     deliveries = []
     for name, location in targets.items():
-        delivery = _deliver(offers, name, SnapshotStore(spark, location), day, pause_seconds)
+        delivery = _deliver(offers, name, location, day, pause_seconds)
         if delivery.ok:
             delivery_log.record(name, day)
         deliveries.append(delivery)

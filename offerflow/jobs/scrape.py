@@ -1,6 +1,7 @@
 """Turn archived listing pages into daily CSV batches."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,20 @@ from offerflow.operators.crawls import fresh_offers
 from offerflow.sources.batches import BatchStore
 
 
+def write_batches(
+    offers: DataFrame, responses: DataFrame, boards: DataFrame, batches: BatchStore, day: date | None = None
+) -> None:
+    """Make ``offers`` all that the batches hold of the ``boards``, on ``day`` or on each day that has ``responses``."""
+    # One row per board, and one per day.
+    stored_days = [stored for stored in batches.days() if day in (None, stored)]
+    if stored_days and day is None:
+        crawled = responses.where(F.col("crawl_date").isin(stored_days)).select("crawl_date").distinct()
+        stored_days = [row["crawl_date"] for row in crawled.collect()]
+    names = [row["plataforma"] for row in boards.select("plataforma").collect()] if stored_days else []
+    # A fresh offer is dated on its crawl day.
+    batches.write(offers, day_column="fecha", also_replacing=product(stored_days, names))
+
+
 def scrape(
     responses: DataFrame,
     boards: DataFrame,
@@ -18,9 +33,10 @@ def scrape(
     board: str | None = None,
     day: date | None = None,
 ) -> None:
-    """Write one batch per board and crawl day that has fresh offers, replacing only those batches.
+    """Write one batch per board and crawl day that has fresh offers.
 
-    ``layout``, ``board`` and ``day`` narrow the job, and do so before any page is parsed.
+    ``layout``, ``board`` and ``day`` narrow the job, and do so before any page is parsed. It replaces the earlier
+    batches of its boards and days, also where it now finds no offer, and no others.
     """
     if layout is not None:
         boards = boards.where(F.col("layout") == layout)
@@ -28,5 +44,4 @@ def scrape(
         boards = boards.where(F.col("plataforma") == board)
     if day is not None:
         responses = responses.where(F.col("crawl_date") == day)
-    # A fresh offer is dated on its crawl day.
-    batches.write(fresh_offers(responses, boards), day_column="fecha")
+    write_batches(fresh_offers(responses, boards), responses, boards, batches, day)

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerflow.functions.dates import is_batch_file_of
+from offerflow.functions.dates import is_batch_file_of, may_be_batch_file_of
 from offerflow.jobs.validate import Validation
 from offerflow.operators import batch_files, merge
 from offerflow.plans import period
 from offerflow.schema import OFFER_COLUMNS
 from offerflow.sources.batches import BatchStore
 from offerflow.sources.folders import CollectorFolders
+from offerflow.sources.staging import WORK_FOLDER
 from offerflow.sources.tables import Tables
 from offerflow.sources.workspace import materialize, new_folder
 
@@ -27,16 +28,17 @@ def batch_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all sound files in the collectors' folders. The other files are reported under ``_skipped``."""
+    """The records of all sound files in the collectors' folders. The others are reported in their work folder."""
     inbox = restored_inbox(Tables(spark, data_dir).spread("batch_files"))
-    audited = materialize(batch_files.audit(inbox.files()).hint("rebalance"), "inbox")
-    batch_files.rejected(audited).write.parquet(f"{inbox.root}/_skipped/files")
+    audited = materialize(batch_files.audit(inbox.files()), "inbox")
+    batch_files.rejected(audited).write.parquet(f"{inbox.root}/{WORK_FOLDER}/skipped_files")
     return batch_files.records(audited)
 
 
 def batch_select_by_date(spark: SparkSession, data_dir: str, as_of: date = period.FIRST_DAY) -> DataFrame:
     """One day's delta: the records of all collectors' sound files of that day, stacked with their repeats."""
-    files = Tables(spark, data_dir).read("batch_files").where(is_batch_file_of("file_path", [as_of]))
+    of_the_day = may_be_batch_file_of("file_path", as_of) & is_batch_file_of("file_path", [as_of])
+    files = Tables(spark, data_dir).read("batch_files").where(of_the_day)
     return batch_files.records(batch_files.audit(files)).select(*OFFER_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerflow.jobs.daily import backfill, run_day
 from offerflow.jobs.merge import merge_delta, merge_inbox
 from offerflow.jobs.publish import publish_changes, update_copy
-from offerflow.operators import batch_files, merge, ranking
+from offerflow.operators import merge, ranking
 from offerflow.plans import period
 from offerflow.plans.batches import restored_inbox
 from offerflow.sources.batches import BatchStore
@@ -102,9 +102,7 @@ def refresh_incremental(
     """Replay the daily merges of a range of days on the files that came in time, and return the last snapshot."""
     tables = Tables(spark, data_dir)
     store = store_from_base(tables)
-    # Unpacked files are all new, so the archive's own arrival times have to decide which were late.
-    inbox = restored_inbox(tables.spread("batch_files").where(batch_files.landed_on_time()))
-    merge_inbox(store, inbox, first_day, last_day)
+    merge_inbox(store, restored_inbox(tables.spread("batch_files")), first_day, last_day, on_time_only=True)
     return store.current().offers
 
 

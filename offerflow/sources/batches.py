@@ -1,18 +1,21 @@
 """The CSV batches that this library writes: one folder per day and board."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerflow.functions.columns import ColumnOrName
 from offerflow.schema import CSV_HEADER, DATE, OFFER_COLUMNS, OFFER_TYPES, STRING, struct_of
 from offerflow.sources import filesystem
+from offerflow.sources.staging import Staging
 from offerflow.sources.tables import small_table
 
-# A file whose fields may hold line breaks cannot be split, so large batches are cut into several.
-MAX_RECORDS_PER_FILE = 500_000
+# A file is audited and read whole by one task, so large batches are cut into several.
+MAX_RECORDS_PER_FILE = 50_000
 
 # One changed character makes another offer, so everything that would tidy a value is switched off.
 _DIALECT = {
@@ -26,40 +29,76 @@ _DIALECT = {
 }
 
 _STORED = struct_of(**OFFER_TYPES, batch_date=DATE, board=STRING)
+_BATCH_NAMES = struct_of(day=DATE, board=STRING)
+
+
+def board_folder(board: ColumnOrName) -> Column:
+    """A short name for any board that every file system accepts: its readable start, and a hash of all of it."""
+    readable = F.regexp_replace(F.left(board, F.lit(40)), "[^0-9A-Za-z]", "-")
+    return F.concat_ws("-", readable, F.hex(F.xxhash64(board)))
 
 
 @dataclass(frozen=True)
 class BatchStore:
-    """Batches under ``<root>/batch_date=<day>/board=<board>/``, each file headed and with all twelve columns."""
+    """Batches under ``<root>/batch_date=<day>/board=<board>/``, each file headed and with all twelve columns.
+
+    The folder may hold the collectors' files too. ``CollectorFolders`` lists and reads both kinds.
+    """
 
     spark: SparkSession
     root: str
 
-    def write(self, offers: DataFrame, day_column: str = "batch_date") -> None:
-        """Write one batch per board and day in ``offers``, replacing earlier batches of just those."""
+    def write(
+        self, offers: DataFrame, day_column: str = "batch_date", also_replacing: Iterable[tuple[date, str]] = ()
+    ) -> None:
+        """Write one batch per board and day in ``offers``, replacing earlier batches of just those.
+
+        The days and boards in ``also_replacing`` lose their earlier batch even if they get no new one.
+        """
         rows = offers.select(
             *[F.col(name.lower()).alias(name) for name in CSV_HEADER],
             F.col(day_column).alias("batch_date"),
-            F.url_encode("plataforma").alias("board"),
+            board_folder("plataforma").alias("board"),
         )
+        staging = Staging(self.spark, self.root, "batches")
         # Unlike a repartition, a rebalance spreads an outsized batch over many tasks.
-        (
-            rows.hint("rebalance", "batch_date", "board")
-            .write.partitionBy("batch_date", "board")
-            .options(**_DIALECT, partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-            .csv(self.root, mode="overwrite")
-        )
+        writer = rows.hint("rebalance", "batch_date", "board").write.partitionBy("batch_date", "board")
+        writer.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(staging.folder)
+
+        replaced = set(self.folders_of(also_replacing))
+        for day in filesystem.names_in(self.spark, staging.folder, "batch_date=*"):
+            if filesystem.exists(self.spark, f"{self.root}/{day}"):
+                boards = filesystem.names_in(self.spark, f"{staging.folder}/{day}", "board=*")
+                replaced |= {f"{day}/{board}" for board in boards}
+            else:
+                replaced = {folder for folder in replaced if not folder.startswith(day)} | {day}
+        for folder in sorted(replaced):
+            staging.swap(folder)
+
+    def folders_of(self, batches: Iterable[tuple[date, str]]) -> list[str]:
+        """Where the batches of some days and boards lie, relative to the root."""
+        wanted = list(batches)
+        folder = F.format_string("batch_date=%s/board=%s", F.col("day").cast(STRING), board_folder("board"))
+        named = small_table(self.spark, wanted, _BATCH_NAMES).select(folder).collect() if wanted else []
+        return [name for (name,) in named]
+
+    def days(self) -> list[date]:
+        """The days for which batches were written."""
+        folders = filesystem.names_in(self.spark, self.root, "batch_date=????-??-??")
+        return sorted(date.fromisoformat(folder.partition("=")[2]) for folder in folders)
 
     def read(self, day: date | None = None, board: str | None = None) -> DataFrame:
-        """``batch_date`` and the offer columns of all batches, or of one day or board without opening others."""
-        path = f"{self.root}/batch_date={day}" if day else self.root
-        if filesystem.exists(self.spark, path):
+        """``batch_date`` and the offer columns of all batches, or of one day or board without opening others.
+
+        A damaged file fails the read. A merge, which must get past one, reads through ``CollectorFolders``.
+        """
+        days = filesystem.names_in(self.spark, self.root, f"batch_date={day or '*'}")
+        if paths := [f"{self.root}/{name}" for name in days]:
             # A bare empty field is always null. A null word that no text equals keeps "" an empty string.
             options = {"multiLine": True, "nullValue": uuid4().hex, "mode": "FAILFAST", "basePath": self.root}
-            rows = self.spark.read.schema(_STORED).options(**_DIALECT, **options).csv(path)
+            rows = self.spark.read.schema(_STORED).options(**_DIALECT, **options).csv(paths)
         else:
             rows = small_table(self.spark, [], _STORED)
         if board is not None:
-            # An empty partition value is read back as null.
-            rows = rows.where(F.coalesce("board", F.lit("")) == F.url_encode(F.lit(board)))
+            rows = rows.where(F.col("board") == board_folder(F.lit(board)))
         return rows.select("batch_date", *OFFER_COLUMNS)

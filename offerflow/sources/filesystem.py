@@ -3,7 +3,7 @@
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -45,6 +45,26 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob, which must be known to match few. A missing folder has none."""
+    system, location = _locate(spark, folder)
+    matches = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    entries = system.listStatus(location, matches) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """How many files a scan reads, without fetching their paths."""
+    return len(rows._jdf.inputFiles())
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder. Nothing is ever replaced."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

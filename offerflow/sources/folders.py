@@ -1,146 +1,164 @@
-"""Folders of small text files, one subfolder per collector, seen as tables with a row per file or line."""
+"""Folders of small text files, one subfolder per collector, seen as tables with a row per file or line.
+
+Spark's file sources index a whole tree in one process, and pass over empty files and names that begin with '_' or
+'.'. So tasks list the folders here, and other tasks open just the files that are wanted.
+"""
 
 import posixpath
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote, unquote, urlsplit
+from itertools import batched, chain, pairwise
+from urllib.parse import unquote
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from offerflow.functions.dates import SCRAPED_FILE
 from offerflow.schema import BINARY, LONG, STRING, TIMESTAMP, struct_of
 from offerflow.sources import filesystem
-from offerflow.sources.tables import ANY_FILE_AGE, small_table
+from offerflow.sources.staging import WORK_FOLDER
+from offerflow.sources.tables import ANY_FILE_AGE
+
+_ENTRIES = struct_of(file_path=STRING, micros=LONG, size=LONG, stored_path=STRING)
+_LISTING = struct_of(file_path=STRING, landed_at=TIMESTAMP, size=LONG, stored_path=STRING)
+_CONTENTS = struct_of(file_path=STRING, landed_at=TIMESTAMP, content=BINARY)
+
+# Every listing task reads the top folder to find its share, so there should not be too many.
+_MAX_LISTING_TASKS = 256
+_BYTES_AT_ONCE = 16 << 20
 
-_LISTING = struct_of(file_path=STRING, landed_at=TIMESTAMP, size=LONG)
-_BINARY_FILES = struct_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A restored file is stored as its escaped path, this mark, and its arrival time, which few stores let one set.
+_ARRIVAL_MARK = "%@"
+# Names are cut into pieces that no file system finds too long. This mark continues one in a subfolder.
+_CONTINUATION, _NAME_CHARS = "%/", 56
 
 
 def _open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    system, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return system, base.rstrip("/")
 
 
-def _is_hidden(path: str) -> bool:
-    """Spark's file sources skip names that begin with '_' or '.', which lets writers keep drafts there."""
-    return any(name.startswith(("_", ".")) for name in path.split("/"))
+def _stored_path(path: str, micros: int) -> str:
+    """Percent-encode only what could not be stored, would lead out of the folder or would pass for the work folder."""
+    unsafe = rf"[%\0]|\.(?=/|\Z)|\A/|/(?=/|\Z)|\.(?={WORK_FOLDER[1:]})"
+    escaped = re.sub(unsafe, lambda found: f"%{ord(found[0]):02X}", path)
+    return re.sub(f"[^/]{{{_NAME_CHARS}}}(?=[^/])", rf"\g<0>{_CONTINUATION}", escaped) + f"{_ARRIVAL_MARK}{micros}"
 
 
-def _escape(path: str) -> str:
-    """Percent-encode whatever would hide a file, confuse a file system or lead out of the folder."""
-    return re.sub(r"^[/_.]|(?<=/)[_.]|/(?=/|$)|_$", lambda found: f"%{ord(found[0]):02X}", quote(path, safe="/ ()"))
+def _entry(stored_path: str, file: fs.FileInfo) -> tuple[str, int, int, str]:
+    escaped, mark, micros = stored_path.rpartition(_ARRIVAL_MARK)
+    if mark and re.fullmatch("-?[0-9]{1,18}", micros):
+        return unquote(escaped.replace(_CONTINUATION, "")), int(micros), file.size, stored_path
+    return stored_path, file.mtime_ns // 1000, file.size, stored_path
 
 
-def _unescape(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def _is_own_work(path: str) -> bool:
+    """Whether this library left the file: in its work folder, or as Hadoop's checksum of a scraped file."""
+    is_checksum = path.endswith(".crc") and re.match(SCRAPED_FILE, path.removesuffix(".crc").replace("/.part", "/part"))
+    return bool(is_checksum) or f"/{WORK_FOLDER}/" in f"/{path}"
+
+
+def _list_share(shares: Iterator[pa.RecordBatch], uri: str, tasks: int) -> Iterator[pa.RecordBatch]:
+    system, base = _open_in_task(uri)
+    own = {share for batch in shares for share in batch["id"].to_pylist()}
+    top = system.get_file_info(fs.FileSelector(base))
+    top = [entry for entry in top if zlib.crc32(entry.path.encode()) % tasks in own and entry.base_name != WORK_FOLDER]
+    below = (system.get_file_info(fs.FileSelector(entry.path, recursive=True)) for entry in top if not entry.is_file)
+    files = ((file.path[len(base) + 1 :], file) for file in chain(top, chain.from_iterable(below)) if file.is_file)
+    for entries in batched((_entry(path, file) for path, file in files if not _is_own_work(path)), 10_000):
+        yield pa.record_batch(list(map(list, zip(*entries))), _ENTRIES.names)
 
 
-def _open_folders(entries: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace the folders of a listing, which are the entries without a size, with what they hold."""
+def _open_files(listing: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     system, base = _open_in_task(uri)
-    for batch in entries:
-        yield batch.filter(batch["size"].is_valid())
-        for folder in batch.filter(batch["size"].is_null())["file_path"].to_pylist():
-            found = [
-                {"file_path": posixpath.relpath(entry.path, base), "landed_at": entry.mtime, "size": entry.size}
-                for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-            ]
-            yield pa.RecordBatch.from_pylist([row for row in found if not _is_hidden(row["file_path"])], batch.schema)
+
+    def content(stored_path: str) -> bytes | None:
+        try:
+            with system.open_input_file(f"{base}/{stored_path}") as file:
+                return file.read()
+        except FileNotFoundError:
+            return None
+
+    for batch in listing:
+        cuts = np.flatnonzero(np.diff(np.cumsum(batch["size"]) // _BYTES_AT_ONCE)) + 1
+        for files in (batch[start:stop] for start, stop in pairwise([0, *cuts, len(batch)])):
+            contents = pa.array(map(content, files["stored_path"].to_pylist()), pa.binary())
+            yield files.select(["file_path", "landed_at"]).append_column("content", contents)
 
 
 def _unpack(files: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    """Write each file under a hidden name and then rename it, so that a retried task does no harm."""
+    """Write each file as a draft and then rename it, so that a retried task does no harm."""
     system, base = _open_in_task(uri)
+    drafts = f"{base}/{WORK_FOLDER}/{uuid4().hex}"
+    system.create_dir(drafts)
     for batch in files:
         for file in batch.to_pylist():
-            path = f"{base}/{_escape(file['file_path'])}"
-            folder = posixpath.dirname(path)
-            draft = f"{folder}/.{uuid4().hex}"
-            system.create_dir(folder)
-            with system.open_output_stream(draft, compression=None) as stream:
+            path = f"{base}/{_stored_path(file['file_path'], file['micros'])}"
+            system.create_dir(posixpath.dirname(path))
+            with system.open_output_stream(f"{drafts}/draft", compression=None) as stream:
                 stream.write((file["csv_text"] or "").encode())
-            system.move(draft, path)
+            system.move(f"{drafts}/draft", path)
         yield batch.select(["file_path"])
 
 
 @dataclass(frozen=True)
 class CollectorFolders:
-    """The files under ``root``. ``file_path`` is relative to it and ``landed_at`` is the modification time.
-
-    ``escaped`` says that the names on storage are percent-encoded, as ``restore`` leaves them.
-    """
+    """All files under ``root``. ``file_path`` is relative to it and ``landed_at`` is the modification time."""
 
     spark: SparkSession
     root: str
-    escaped: bool = False
 
     @classmethod
     def restore(cls, files: DataFrame, root: str) -> "CollectorFolders":
-        """Unpack an archive table of ``file_path`` and ``csv_text`` into a new folder, to replay its deliveries."""
+        """Unpack a table of ``file_path``, ``landed_at`` and ``csv_text`` into a new folder, to replay it."""
         spark = files.sparkSession
         if filesystem.exists(spark, root):
             raise FileExistsError(root)
+        archive = files.select("file_path", F.unix_micros("landed_at").alias("micros"), "csv_text")
         unpack = partial(_unpack, uri=filesystem.uri_of(spark, root))
-        written = files.select("file_path", "csv_text").mapInArrow(unpack, struct_of(file_path=STRING)).count()
-        filesystem.create_text(spark, f"{root}/_RESTORED", f"{written} files\n")
-        return cls(spark, root, escaped=True)
+        archive.mapInArrow(unpack, struct_of(file_path=STRING)).write.format("noop").mode("append").save()
+        filesystem.create_text(spark, f"{root}/{WORK_FOLDER}/restored", "")
+        return cls(spark, root)
 
     def listing(self) -> DataFrame:
-        """``file_path``, ``landed_at`` and ``size`` of every file. Tasks share out the subfolders and open no file."""
-        open_folders = partial(_open_folders, uri=filesystem.uri_of(self.spark, self.root))
-        return (
-            small_table(self.spark, [("", None, None)], _LISTING)
-            .mapInArrow(partial(open_folders, recursive=False), _LISTING)
-            .repartition(self.spark.sparkContext.defaultParallelism, "file_path")
-            .mapInArrow(partial(open_folders, recursive=True), _LISTING)
-            .where(F.col("size").isNotNull())
-            .withColumn("file_path", self._named(F.col("file_path")))
-        )
-
-    def files(self) -> DataFrame:
-        """``file_path``, ``landed_at`` and ``csv_text`` of every file. The text is null unless it is UTF-8.
-
-        A filter on the first two keeps other files from being opened. Spark's scan passes over empty files,
-        so the listing supplies those.
-        """
-        return self._read(self.spark.read).unionByName(self.empty_files())
+        """``file_path``, ``landed_at``, ``size`` and ``stored_path`` of every file. No file is opened."""
+        tasks = min(self.spark.sparkContext.defaultParallelism, _MAX_LISTING_TASKS)
+        list_share = partial(_list_share, uri=filesystem.uri_of(self.spark, self.root), tasks=tasks)
+        entries = self.spark.range(tasks, numPartitions=tasks).mapInArrow(list_share, _ENTRIES)
+        return entries.select("file_path", F.timestamp_micros("micros").alias("landed_at"), "size", "stored_path")
+
+    def files(self, wanted: Column | None = None) -> DataFrame:
+        """``file_path``, ``landed_at`` and ``csv_text`` of every file, or of the ``wanted`` rows of the listing.
 
-    def empty_files(self) -> DataFrame:
-        """The rows of ``files`` that have no content."""
-        return self.listing().where(F.col("size") == 0).select("file_path", "landed_at", F.lit("").alias("csv_text"))
+        The text is null if it is not UTF-8, or if the file has gone since it was listed.
+        """
+        return self._texts(self.listing() if wanted is None else self.listing().where(wanted))
 
-    def arrivals(self, files_per_trigger: int | None = None) -> DataFrame:
-        """The files that have content, as a stream with the columns of ``files``."""
-        reader = self.spark.readStream.options(**ANY_FILE_AGE)
-        return self._read(reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader)
+    def arrivals(self, journal: str, files_per_trigger: int) -> DataFrame:
+        """Add the new and the changed files to a ``journal`` folder, and return that as a stream of ``files``."""
+        new = self.listing()
+        if filesystem.exists(self.spark, journal):
+            new = new.join(self.spark.read.schema(_LISTING).parquet(journal), _LISTING.names, "left_anti")
+        new.hint("rebalance").write.option("maxRecordsPerFile", files_per_trigger).parquet(journal, mode="append")
+        reader = self.spark.readStream.schema(_LISTING).options(maxFilesPerTrigger=1, **ANY_FILE_AGE)
+        return self._texts(reader.parquet(journal))
 
     def lines(self) -> DataFrame:
         """``file_path``, ``line_no`` and ``line_text`` of every line: the shape that the log reports take."""
-        texts = self._read(self.spark.read, decode=F.make_valid_utf8)
+        texts = self._texts(self.listing().where(F.col("size") > 0), decode=F.make_valid_utf8)
         lines = F.split(F.regexp_replace("csv_text", r"\r?\n\z", ""), r"\r?\n")
         numbered = texts.select("file_path", F.posexplode(lines).alias("index", "line_text"))
         return numbered.select("file_path", (F.col("index") + 1).alias("line_no"), "line_text")
 
-    def _read(
-        self, reader: DataFrameReader | DataStreamReader, decode: Callable[[Column], Column] = F.try_validate_utf8
-    ) -> DataFrame:
-        # Unless told otherwise, Spark spends a whole task on looking up each folder or arriving file.
-        if self.spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
-            self.spark.conf.set(_LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
-        files = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True).load(self.root)
-        base = unquote(urlsplit(filesystem.uri_of(self.spark, self.root)).path).rstrip("/")
-        path = _unescape(F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", ""))
-        return files.select(
-            self._named(F.substr(path, F.lit(len(base) + 2))).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            decode(F.col("content").cast("string")).alias("csv_text"),
-        )
-
-    def _named(self, stored_path: Column) -> Column:
-        return _unescape(stored_path) if self.escaped else stored_path
+    def _texts(self, listing: DataFrame, decode: Callable[[Column], Column] = F.try_validate_utf8) -> DataFrame:
+        # Only names are shuffled, so that the files of a large collector are not all left to the task that listed it.
+        shared_out = listing.repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
+        contents = shared_out.mapInArrow(partial(_open_files, uri=filesystem.uri_of(self.spark, self.root)), _CONTENTS)
+        return contents.select("file_path", "landed_at", decode(F.col("content").cast(STRING)).alias("csv_text"))

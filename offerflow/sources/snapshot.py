@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from offerflow.schema import OFFER_KEY, OFFERS, require_columns
 from offerflow.sources import filesystem
@@ -34,7 +35,7 @@ class Snapshot:
 
     @property
     def row_count(self) -> int:
-        """How many offers were read back before the commit."""
+        """How many offers were committed."""
         return self.version.notes.get("rows", 0)
 
     @property
@@ -69,8 +70,8 @@ class SnapshotStore:
 
     def adopt(self, path: str, as_of: date | None = None) -> Snapshot:
         """Continue from a Parquet snapshot kept elsewhere. It is read in place and never changed."""
-        require_columns(self.spark.read.parquet(path), OFFERS)
-        return self._commit(self.table.latest(), filesystem.qualified(self.spark, path), as_of)
+        rows = require_columns(self.spark.read.parquet(path), OFFERS).count()
+        return self._commit(self.table.latest(), filesystem.qualified(self.spark, path), as_of, rows)
 
     def replace(self, offers: DataFrame, as_of: date | None, made_from: Snapshot | None = None) -> Snapshot:
         """Store ``offers`` as the next version. The present one stays current until the write is complete.
@@ -81,10 +82,12 @@ class SnapshotStore:
         parent = made_from.version if made_from else self.table.latest()
         buckets = self._buckets_after(parent)
         if not buckets:
-            return self._commit(parent, self.table.write_part(offers), as_of)
+            written = Observation()
+            part = self.table.write_part(offers.observe(written, F.count("*").alias("rows")))
+            return self._commit(parent, part, as_of, written.get["rows"])
         part = self.table.new_part()
         write_bucketed(offers, self.table.locate(part), OFFER_KEY, buckets)
-        return self._commit(parent, part, as_of, buckets)
+        return self._commit(parent, part, as_of, self.table.read_parts([part]).count(), buckets)
 
     def _buckets_after(self, parent: Version) -> int | None:
         """Another number of buckets costs one full shuffle, so it changes only when the size has doubled or halved."""
@@ -93,10 +96,9 @@ class SnapshotStore:
             return present
         return fitting if fitting >= MIN_BUCKETS else None
 
-    def _commit(self, parent: Version, part: str, as_of: date | None, buckets: int | None = None) -> Snapshot:
-        stored = self.table.read_parts([part])
-        notes = {"rows": stored.count(), "files": len(stored.inputFiles()), "buckets": buckets}
-        return self._open(self.table.commit(parent, [part], as_of=as_of and as_of.isoformat(), **notes))
+    def _commit(self, parent: Version, part: str, day: date | None, rows: int, buckets: int | None = None) -> Snapshot:
+        notes = {"rows": rows, "files": filesystem.input_file_count(self.table.read_parts([part])), "buckets": buckets}
+        return self._open(self.table.commit(parent, [part], as_of=day and day.isoformat(), **notes))
 
     def _open(self, version: Version) -> Snapshot:
         if buckets := version.notes.get("buckets"):
@@ -104,6 +106,6 @@ class SnapshotStore:
         else:
             offers = self.table.read_parts(version.parts)
         # A damaged file fails the scan by itself, but a lost one would only make the snapshot smaller.
-        if len(offers.inputFiles()) != version.notes.get("files", 0):
+        if filesystem.input_file_count(offers) != version.notes.get("files", 0):
             raise CorruptSnapshot(f"version {version.number} of {self.root} no longer has the files it was saved with")
         return Snapshot(version, offers)

@@ -11,10 +11,13 @@ from offerflow.functions.dates import days_late, time_slot
 from offerflow.functions.identity import FINGERPRINT, fingerprint
 from offerflow.operators.offers import posting_dates, successive_dates
 from offerflow.schema import DATE, KEY_TYPES, LONG, OFFER_KEY, RETENTION_DAYS, STRING, TIMESTAMP, struct_of
+from offerflow.sources.bucketed import read_bucketed, write_bucketed
+from offerflow.sources.versioned import VersionedTable
 from offerflow.streaming import sinks
 
 ARRIVAL_COUNTS = struct_of(plataforma=STRING, hour_start=TIMESTAMP, row_count=LONG, late_rows=LONG, oldest_batch=DATE)
 ANNOUNCEMENTS = struct_of(**KEY_TYPES, row_id=LONG)
+_FINGERPRINTS = struct_of(**dict.fromkeys(FINGERPRINT, LONG))
 _SPELL_ENDS = struct_of(**KEY_TYPES, last_posted=DATE, last_batch=DATE)
 
 _HOUR_SECONDS = 3600
@@ -62,12 +65,13 @@ class NewOffers:
     def start(self, scraped: DataFrame, known: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start announcing the offers that are not among the ``known`` ones; see ``sinks.start``.
 
-        The state is a fingerprint per offer. Streaming deduplication combines nothing before its shuffle,
-        so copies are thinned out beforehand, lest one much repeated offer flood a task.
+        ``known`` is read only when the feed first starts. The state is a fingerprint per offer. Streaming
+        deduplication combines nothing before its shuffle, so copies are thinned out beforehand, lest one much
+        repeated offer flood a task.
         """
         thinned = scraped.select(ANNOUNCEMENTS.names).mapInArrow(_one_row_per_offer, ANNOUNCEMENTS)
         unseen = thinned.select("*", *fingerprint(*OFFER_KEY)).dropDuplicates(list(FINGERPRINT))
-        new = unseen.join(known.select(fingerprint(*OFFER_KEY)), list(FINGERPRINT), "left_anti")
+        new = unseen.join(self._fingerprints(known), list(FINGERPRINT), "left_anti")
         writer = new.select(ANNOUNCEMENTS.names).writeStream.format("parquet").option("path", f"{self._root}/feed")
         return sinks.start(writer, self._root, every)
 
@@ -75,6 +79,18 @@ class NewOffers:
         """All announcements so far, each with the ``row_id`` that caused it."""
         return self._spark.read.schema(ANNOUNCEMENTS).parquet(f"{self._root}/feed")
 
+    def _fingerprints(self, known: DataFrame) -> DataFrame:
+        """The known offers, hashed once and stored in the buckets of the state, so that no micro-batch moves them."""
+        hashed = known.select(fingerprint(*OFFER_KEY))
+        table = VersionedTable(self._spark, f"{self._root}/known", _FINGERPRINTS)
+        version = table.latest()
+        if not version.number:
+            part, buckets = table.new_part(), int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            write_bucketed(hashed, table.locate(part), FINGERPRINT, buckets)
+            version = table.commit(version, [part], buckets=buckets)
+        folder = table.locate(version.parts[0])
+        return read_bucketed(self._spark, folder, _FINGERPRINTS, FINGERPRINT, version.notes["buckets"])
+
 
 class OfferExpiry:
     """The offers that lapsed because nobody reposted them in time, by the clock of the newest batch seen.

@@ -16,6 +16,9 @@ from offerflow.streaming import sinks
 
 REJECTED_FILES = struct_of(file_path=STRING, batch_date=DATE, verdict=STRING)
 
+# A stream that has fallen behind catches up, and commits its progress, in steps of this many files.
+FILES_PER_TRIGGER = 100_000
+
 
 @dataclass(frozen=True)
 class SnapshotRefresh:
@@ -27,10 +30,14 @@ class SnapshotRefresh:
     store: SnapshotStore
     inbox: CollectorFolders
 
-    def start(self, every: str | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
-        """Start merging; see ``sinks.start``."""
-        writer = self.inbox.arrivals(files_per_trigger).writeStream.foreachBatch(self.merge_arrivals)
-        return sinks.start(writer, self.store.root, every)
+    def start(self, every: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
+        """Merge what has arrived, in steps of ``files_per_trigger``, and stop; or do so at an interval."""
+        if every:
+            clock = self.store.spark.readStream.format("rate").option("numPartitions", 1).load().writeStream
+            catching_up = clock.foreachBatch(lambda *_: self.start(None, files_per_trigger).awaitTermination())
+            return sinks.start(catching_up, f"{self.store.root}/clock", every)
+        arrivals = self.inbox.arrivals(f"{self.store.root}/arrivals", files_per_trigger)
+        return sinks.start(arrivals.writeStream.foreachBatch(self.merge_arrivals), self.store.root, None)
 
     def merge_arrivals(self, files: DataFrame, batch_id: int) -> None:
         """Commit one group of files. Merging the same files again changes nothing, so replays need no guard."""
@@ -45,9 +52,8 @@ class SnapshotRefresh:
                 self.store.replace(merged, as_of, made_from=before)
 
     def rejected_files(self) -> DataFrame:
-        """The files that were set aside, with their verdicts, and the empty ones that no stream ever sees."""
-        empty = batch_files.audit(self.inbox.empty_files()).select(REJECTED_FILES.names)
-        return self._set_aside().read().unionByName(empty)
+        """The files that were set aside, with their verdicts."""
+        return self._set_aside().read()
 
     def _set_aside(self) -> sinks.AppendLog:
         return sinks.AppendLog(self.store.spark, f"{self.store.root}/rejected", REJECTED_FILES)

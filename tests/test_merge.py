@@ -188,6 +188,46 @@ def test_a_range_resumes_after_the_last_committed_day(store, inbox_of):
     assert titles_and_dates(store.current().offers) == [("monday", day(0)), ("thursday", day(3)), ("young", day(-1))]
 
 
+def test_names_that_begin_with_a_mark_are_merged_like_any_other(store, inbox_of):
+    names = ["a/Uno_2024-02-05.csv", "_b/Uno_2024-02-05.csv", "a/_2024-02-05.csv", ".c/.Uno_2024-02-05.csv"]
+    report = merge_inbox(store, inbox_of({name: csv_text([offer(name, day(0))]) for name in names}), day(0))
+    assert report.days == [MergeReport(day(0), Outcome.MERGED, 2, 4, 6)] and report.skipped_files.isEmpty()
+
+
+def test_repeating_a_refused_day_reports_each_file_once_until_it_is_mended(spark, store, inbox_of):
+    def reported():
+        return sorted(row.file_path for row in spark.read.parquet(f"{store.root}/skipped_files").collect())
+
+    inbox, on_monday = inbox_of(FILES), ["b/Dos_2024-02-05.csv", "b/Uno_2024-02-05.csv"]
+    for _ in range(3):
+        merge_inbox(store, inbox, day(0), day(2))
+    assert reported() == [*on_monday, "b/Uno_2024-02-07.csv"]
+    merge_inbox(store, inbox_of({"b/Uno_2024-02-07.csv": csv_text([])}), day(2))
+    assert reported() == on_monday
+
+
+def test_a_damaged_scraped_batch_is_skipped_whole_beside_sound_ones(spark, store, inbox_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("offerflow.sources.batches.MAX_RECORDS_PER_FILE", 1)
+    inbox = inbox_of({"a/Uno_2024-02-05.csv": csv_text([offer("collected", day(0))])})
+    rows = [offer("lost", day(0)), offer("lost too", day(0)), offer("scraped", day(0), plataforma="Dos")]
+    BatchStore(spark, inbox.root).write(table(spark, OFFERS, rows), day_column="fecha")
+    with next(tmp_path.glob("inbox/batch_date=*/board=Uno*/*.csv")).open("a") as file:
+        file.write("damage made up for the test\n")
+
+    report = merge_inbox(store, inbox, day(0))
+    assert report.days == [MergeReport(day(0), Outcome.MERGED, 2, 2, 4)]
+    assert [row["verdict"] for row in records(report.skipped_files)] == ["unreadable"] * 2
+    assert [title for title, _ in titles_and_dates(store.current().offers)] == ["collected", "old", "scraped", "young"]
+
+
+def test_a_scrape_that_finds_nothing_leaves_nothing_of_its_own_to_merge(spark, awkward_dir, store, tmp_path):
+    tables, batches = Tables(spark, awkward_dir), BatchStore(spark, str(tmp_path / "batches"))
+    others = [offer("other day", day(2)), offer("other board", day(1), plataforma="Unlisted")]
+    batches.write(table(spark, OFFERS, [offer("bogus", day(1)), *others]), day_column="fecha")
+    assert run_day(tables.read("listing_pages"), tables.lookup("boards"), batches, store, day(1)).rows_in == 1
+    assert_same_rows(batches.read().drop("batch_date"), others)
+
+
 def test_files_that_landed_after_their_day_can_be_left_out(store, inbox_of):
     seconds = {"punctual": 28_799, "late": 28_800}
     inbox = inbox_of({f"{name}/Uno_2024-02-05.csv": csv_text([offer(name, day(0))]) for name in seconds})
@@ -214,10 +254,13 @@ def test_a_daily_run_that_stopped_after_some_batches_is_finished_without_doublin
 def test_a_backfill_drops_what_a_faulty_run_stored_and_can_be_repeated(spark, awkward_dir, store, tmp_path):
     tables = Tables(spark, awkward_dir)
     batches = BatchStore(spark, str(tmp_path / "batches"))
-    inputs = tables.read("listing_pages"), tables.lookup("boards"), store.current().offers, batches, store
+    pages = tables.read("listing_pages")
+    fruitless = pages.limit(1).withColumns({"crawl_id": F.lit(-1).cast("long"), "crawl_date": F.lit(day(9))})
+    pages = pages.union(fruitless.withColumn("html", F.lit("")))
+    inputs = pages, tables.lookup("boards"), store.current().offers, batches, store
     rebuilt, batch_rows = records(backfill(*inputs).offers), records(batches.read())
 
-    garbled = table(spark, OFFERS, [offer("garbled", day(0))])
+    garbled = table(spark, OFFERS, [offer("garbled", day(0)), offer("garbled", day(9))])
     batches.write(garbled, day_column="fecha")
     merge_delta(store, garbled, day(1))
     assert_same_rows(backfill(*inputs).offers, rebuilt)

@@ -13,7 +13,7 @@ from offerflow.plans import batches, cleaning, market, monitoring
 from offerflow.schema import BOARDS, OFFER_KEY, OFFERS
 from offerflow.sources.snapshot import SnapshotStore
 from offerflow.sources.tables import Tables, read_lookup
-from tests.support import assert_same_rows, data_dir, day, offer, table, write_parquet
+from tests.support import assert_same_rows, csv_text, data_dir, day, offer, table, write_parquet, write_tables
 
 
 @pytest.fixture
@@ -47,6 +47,14 @@ def test_a_merge_is_one_shuffle_with_the_expiry_in_both_scans(tables, plan_of):
     assert plan_of(merged, "formatted").count("GreaterThanOrEqual(fecha,2024-01-28)") == 2
 
 
+def test_choosing_a_day_reaches_the_scan_and_loses_no_file(spark, plan_of, tmp_path):
+    names = ["a/Uno_2024-02-05.csv", "a/Uno_2024-0.csv2-05", "2024-02-05/Uno_2024-02-06.csv"]
+    files = [{"file_path": name, "csv_text": csv_text([offer(name, day(0))])} for name in names]
+    chosen = batches.batch_select_by_date(spark, write_tables(tmp_path, batch_files=files))
+    assert re.search(r"PushedFilters: .*StringContains\(file_path,2024-02-05\)", plan_of(chosen, "formatted"))
+    assert_same_rows(chosen, [offer(name, day(0)) for name in names[:2]])
+
+
 def test_a_large_snapshot_is_bucketed_and_then_never_shuffled(spark, tmp_path, plan_of):
     store = SnapshotStore(spark, str(tmp_path / "it's a store"), rows_per_bucket=10)
     base = [offer(str(number), day(-1), empresa=None) for number in range(400)]

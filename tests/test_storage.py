@@ -4,19 +4,23 @@ from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from offerflow.functions.dates import is_batch_file_of
 from offerflow.jobs.publish import Delivery, DeliveryLog, publish, publish_changes, update_copy
 from offerflow.jobs.validate import Validation
 from offerflow.operators import batch_files
 from offerflow.schema import BATCH_FILES, OFFER_KEY, OFFERS, SCRAPED_OFFERS
+from offerflow.sources import filesystem, folders
 from offerflow.sources.batches import BatchStore
 from offerflow.sources.folders import CollectorFolders
 from offerflow.sources.snapshot import SnapshotStore
+from offerflow.sources.staging import WORK_FOLDER
 from offerflow.sources.tables import Tables
 from offerflow.sources.workspace import shared_folder
-from tests.support import HEADER, assert_same_rows, csv_text, day, load, offer, scraped, table, write_files
+from tests.support import HEADER, assert_same_rows, csv_text, day, instant, load, offer, scraped, table, write_files
 
 _HOSTILE = [*'a ,"\\\n\r\t#\0🚀', "\r\n", "\\N", "null", chr(0xFEFF), chr(0xFFFF), chr(0x2028)]
 
@@ -41,7 +45,8 @@ def read_back(spark, *texts):
 
 
 def test_written_batches_come_back_unchanged_and_pass_the_audit(spark, tmp_path):
-    rows = scraped({**row, "plataforma": board} for row in hostile_offers(300) for board in ("Uno", "", "a/ñ=%"))
+    boards = ("Uno", "uno", "", "a/ñ=%", "ñ" * 26, "ñ" * 300)
+    rows = scraped({**row, "plataforma": board} for row in hostile_offers(300) for board in boards)
     store = BatchStore(spark, str(tmp_path))
     store.write(table(spark, SCRAPED_OFFERS, rows))
     assert_same_rows(store.read(), rows)
@@ -89,16 +94,28 @@ def test_long_files_and_long_fields_are_read_whole(spark):
 def test_an_archive_is_restored_inside_its_folder_whatever_its_names(spark, awkward_dir, tmp_path):
     archive = Tables(spark, awkward_dir).read("batch_files")
     inbox = CollectorFolders.restore(archive, str(tmp_path / "in box+"))
-    expected = [(row["file_path"], row["csv_text"] or "") for row in load(awkward_dir, "batch_files")]
-    assert_same_rows(inbox.files().drop("landed_at"), expected)
+    expected = [{**row, "csv_text": row["csv_text"] or ""} for row in load(awkward_dir, "batch_files")]
+    assert_same_rows(inbox.files(), expected)
     assert [path.name for path in tmp_path.iterdir()] == ["in box+"]
 
 
-def test_files_of_other_days_are_not_opened(spark, tmp_path):
-    write_files(tmp_path, {"a/Uno_2024-02-05.csv": HEADER, "a/Uno_2024-02-06.csv": HEADER})
-    files = CollectorFolders(spark, str(tmp_path)).files().where(is_batch_file_of("file_path", [day(0)]))
-    # Spark has listed the file by now, and would fail on trying to open it.
-    (tmp_path / "a/Uno_2024-02-06.csv").unlink()
+def test_long_and_reserved_names_are_restored(spark, tmp_path):
+    names = [f"a/{'ñ' * 45}_2024-02-05.csv", f"{'🚀' * 200}/{'%' * 200}", f"{'x' * 56}..", "a", "a%@1", "b%/c\0"]
+    files = [{"file_path": name, "landed_at": instant(1.5), "csv_text": name} for name in [*names, f"{WORK_FOLDER}/x"]]
+    assert_same_rows(CollectorFolders.restore(table(spark, BATCH_FILES, files), str(tmp_path / "in")).files(), files)
+
+
+def test_only_tasks_list_the_folders_and_files_of_other_days_are_not_opened(spark, tmp_path, monkeypatch):
+    def open_one_day(listing, uri, open_files=folders._open_files):
+        listing = list(listing)
+        assert all("02-05" in path for batch in listing for path in batch["file_path"].to_pylist())
+        return open_files(listing, uri)
+
+    monkeypatch.setattr(folders, "_open_files", open_one_day)
+    files = CollectorFolders(spark, str(tmp_path / "inbox")).files(is_batch_file_of("file_path", [day(0)]))
+    assert files.inputFiles() == []
+    # The folder comes into being only after the plan was made.
+    write_files(tmp_path / "inbox", {"a/Uno_2024-02-05.csv": HEADER, "a/Uno_2024-02-06.csv": HEADER})
     assert [row.csv_text for row in files.collect()] == [HEADER]
 
 
@@ -108,10 +125,12 @@ def test_a_file_in_another_encoding_is_unreadable(spark, tmp_path):
 
 
 def test_folders_as_a_listing_and_as_lines(spark, tmp_path):
-    write_files(tmp_path, {"top.log": "one\r\n\nthree\n", "a/b/empty.log": "", "_hidden/x.log": "x", "a/.draft": "x"})
-    folders = CollectorFolders(spark, str(tmp_path))
-    assert_same_rows(folders.listing().drop("landed_at"), [("top.log", 12), ("a/b/empty.log", 0)])
-    assert_same_rows(folders.lines(), [("top.log", 1, "one"), ("top.log", 2, ""), ("top.log", 3, "three")])
+    files = {"top.log": "one\r\n\nthree\n", "a/b/empty.log": "", "_a/.x": "x"}
+    write_files(tmp_path, {**files, f"{WORK_FOLDER}/draft": "x", f"a/{WORK_FOLDER}/draft": "x"})
+    logs = CollectorFolders(spark, str(tmp_path))
+    assert_same_rows(logs.listing().select("file_path", "size"), [(name, len(text)) for name, text in files.items()])
+    lines = [("top.log", 1, "one"), ("top.log", 2, ""), ("top.log", 3, "three"), ("_a/.x", 1, "x")]
+    assert_same_rows(logs.lines(), lines)
 
 
 def test_a_broken_target_blocks_no_other_and_publishing_again_replaces(spark, tmp_path):
@@ -122,10 +141,33 @@ def test_a_broken_target_blocks_no_other_and_publishing_again_replaces(spark, tm
     publish(table(spark, OFFERS, [offer("earlier", day(5))]), targets, day(0), log, pause_seconds=0)
     outcome = publish(table(spark, OFFERS, rows), targets, day(1), log, pause_seconds=0)
     assert_same_rows(outcome, [Delivery("broken", False, 4), Delivery("good", True, 1, 2, day(0))])
-    assert_same_rows(SnapshotStore(spark, targets["good"]).current().offers, rows)
+    assert_same_rows(spark.read.parquet(targets["good"]), rows)
+    assert pq.read_table(targets["good"]).num_rows == 2
     assert (log.last_success("good"), log.last_success("broken")) == (day(1), None)
 
 
+def test_a_failed_delivery_leaves_the_earlier_copy(spark, tmp_path, monkeypatch):
+    def refuse_staged(spark, path, new_path, move=filesystem.move):
+        if "/staged/" in path:
+            raise OSError("made up for the test")
+        move(spark, path, new_path)
+
+    earlier, log = [offer("earlier", day(0))], DeliveryLog(spark, str(tmp_path / "log"))
+    targets, later = {"api": str(tmp_path / "api")}, table(spark, OFFERS, [offer("later", day(1))])
+    publish(table(spark, OFFERS, earlier), targets, day(0), log)
+    monkeypatch.setattr(filesystem, "move", refuse_staged)
+    for offers in (later.repartition(2).withColumn("empresa", F.raise_error("stop").cast("string")), later):
+        assert_same_rows(publish(offers, targets, day(1), log, pause_seconds=0), [Delivery("api", False, 4)])
+        assert_same_rows(spark.read.parquet(targets["api"]), earlier)
+
+
+def test_a_folder_of_other_files_is_not_taken_for_a_copy(spark, tmp_path):
+    write_files(tmp_path, {"home/notes.txt": "mine"})
+    log, offers = DeliveryLog(spark, str(tmp_path / "log")), table(spark, OFFERS, [])
+    assert not publish(offers, {"home": str(tmp_path / "home")}, day(0), log, pause_seconds=0).first().ok
+    assert (tmp_path / "home/notes.txt").read_text() == "mine"
+
+
 def test_a_target_that_recovers_is_served_on_a_later_attempt(spark, tmp_path, monkeypatch):
     obstacle = tmp_path / "flaky"
     obstacle.touch()
