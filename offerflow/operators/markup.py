@@ -5,6 +5,7 @@ Stray end tags are ignored, and comments, scripts and styles have no content.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
@@ -79,18 +80,19 @@ class Page:
     def _find_ends(self) -> list[int]:
         """For each position, where what starts there ends."""
         ends = list(range(1, len(self._names) + 1))
-        open_elements, end_tags = [self.ROOT], [""]
+        open_elements, end_tags, awaited = [self.ROOT], [""], defaultdict(int)
         for position, name in enumerate(self._names):
             if name == end_tags[-1]:
-                end_tags.pop()
+                awaited[end_tags.pop()] -= 1
                 ends[open_elements.pop()] = position
             elif name and name[0] != "/":
                 if name not in _VOID:
                     open_elements.append(position)
                     end_tags.append("/" + name)
-            elif name in end_tags:
-                ends[open_elements.pop()] = position
-                while end_tags.pop() != name:
+                    awaited[end_tags[-1]] += 1
+            elif still_open := awaited[name]:
+                while awaited[name] == still_open:
+                    awaited[end_tags.pop()] -= 1
                     ends[open_elements.pop()] = position
         for element in open_elements:
             ends[element] = len(ends)

@@ -1,6 +1,7 @@
 """From pages to batches and the snapshot, against the standard library's HTML parser followed by SQL."""
 
 from functools import cache
+from time import process_time
 
 import duckdb
 import pyarrow as pa
@@ -130,3 +131,12 @@ def test_only_a_stale_last_card_stops_a_crawl(spark):
 
 def test_a_crawl_ends_at_the_page_limit(spark):
     assert crawl(spark, [["05/02/2024"]] * 35) == [(page, 1) for page in range(1, 30)]
+
+
+def test_stray_end_tags_after_unclosed_elements_take_linear_time():
+    def seconds(tags):
+        started = process_time()
+        Page("<b>" * tags + "</i>" * tags)
+        return process_time() - started
+
+    assert min(seconds(40_000) for _ in range(3)) < 30 * min(seconds(5_000) for _ in range(3))
