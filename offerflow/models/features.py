@@ -15,11 +15,12 @@ from offerflow.schema import DOUBLE, STRING, struct_of
 from offerflow.sources.tables import small_table
 from offerflow.sources.workspace import materialize
 
-# Tokens are hashed into about as many features as there are examples, within these bounds. The upper
-# one bounds the coefficients that Spark broadcasts.
-_MIN_FEATURES, _MAX_FEATURES = 1 << 15, 1 << 20
+# Tokens are hashed into this many features at every size. It bounds the coefficients that Spark broadcasts.
+FEATURES = 1 << 16
+# A fit runs until its loss stops falling, and fails if that takes more steps than this.
+MAX_ITERATIONS = 10_000
+
 _MIN_EXAMPLES_PER_TASK = 25_000
-_ITERATIONS = 25
 
 _EXAMPLES = struct_of(tokens=ArrayType(STRING), label=DOUBLE)
 
@@ -36,7 +37,11 @@ def _hashed(rows: DataFrame, feature_count: int) -> DataFrame:
 
 
 def fit(
-    examples: DataFrame, learner: LinearRegression | LogisticRegression, prior_labels: Sequence[float], path: str
+    examples: DataFrame,
+    learner: LinearRegression | LogisticRegression,
+    prior_labels: Sequence[float],
+    path: str,
+    feature_count: int = FEATURES,
 ) -> None:
     """Fit ``learner``, with a ridge penalty, to rows of ``tokens`` and ``label``. Save the model at a new ``path``.
 
@@ -45,12 +50,14 @@ def fit(
     """
     priors = small_table(examples.sparkSession, [([], float(label)) for label in prior_labels], _EXAMPLES)
     rows = examples.select("tokens", F.col("label").cast(DOUBLE)).unionByName(priors)
-    count = rows.count()
-    feature_count = min(max(1 << count.bit_length(), _MIN_FEATURES), _MAX_FEATURES)
     hashed = materialize(_hashed(rows, feature_count).drop("tokens"), "examples")
+    count = hashed.count()
     # Without standardisation the penalty pulls hardest on rare tokens, about which least is known.
-    learner = learner.copy().setParams(regParam=1 / count, standardization=False, maxIter=_ITERATIONS)
-    learner.fit(hashed.coalesce(ceil(count / _MIN_EXAMPLES_PER_TASK))).save(path)
+    learner = learner.copy().setParams(regParam=1 / count, standardization=False, maxIter=MAX_ITERATIONS)
+    model = learner.fit(hashed.coalesce(ceil(count / _MIN_EXAMPLES_PER_TASK)))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the fit did not converge in {MAX_ITERATIONS} steps")
+    model.save(path)
 
 
 def predict(rows: DataFrame, model: LinearRegressionModel | LogisticRegressionModel) -> DataFrame:

@@ -16,22 +16,23 @@ from offerflow.operators.shuffles import fan_out, join_skewed, never_broadcast
 from offerflow.schema import NO_DATA
 from offerflow.sources.workspace import materialize
 
-_LONGEST_NAME_WORDS = 6
+# Titles are indexed by phrases of up to this many words. The number divides the work and never changes a result.
+_PHRASE_WORDS = 6
 _CLAIM_LOST_PER_WORD = 3
 # A skill or word votes for an occupation only if this many per cent of its placed offers have that one.
 _MIN_VOTE_PERCENT = 50
 
 
-def _possible_names(offers: DataFrame) -> DataFrame:
-    """Each short title as a ``phrase``, with its commonest spelling and its ``claim`` to name an ``occupation``."""
-    word_count = F.size(F.split("phrase", " "))
+def _titles(offers: DataFrame) -> DataFrame:
+    """Each title ``form`` with its ``count``, its commonest spelling, and its ``claim`` to name an ``occupation``."""
+    word_count = F.size(F.split("form", " "))
     return (
-        offers.withColumnRenamed("form", "phrase")
-        .where((F.col("phrase") != "") & (word_count <= _LONGEST_NAME_WORDS))
-        .groupBy("phrase", strip("oferta_empleo").alias("spelling"))
+        offers.where(F.col("form") != "")
+        .groupBy(*FINGERPRINT, "form", strip("oferta_empleo").alias("spelling"))
         .count()
-        .groupBy("phrase")
+        .groupBy(*FINGERPRINT, "form")
         .agg(
+            F.sum("count").alias("count"),
             commonest("spelling", "count").alias("occupation"),
             # Each further word must earn its place, or a rare occupation would split by seniority on mere chance.
             (F.sum("count") / F.pow(_CLAIM_LOST_PER_WORD, word_count)).alias("claim"),
@@ -39,13 +40,27 @@ def _possible_names(offers: DataFrame) -> DataFrame:
     )
 
 
+def _contained_names(titles: DataFrame) -> DataFrame:
+    """Each title with every title, of any length, that it contains, as a ``name``.
+
+    A name is looked for only in the titles that have its rarest short phrase.
+    """
+    each_phrase = F.explode(phrases("words", _PHRASE_WORDS)).alias("phrase")
+    held = fan_out(titles, *FINGERPRINT).withColumn("words", F.split("form", " ")).select(*FINGERPRINT, each_phrase)
+    held = materialize(held.select(*FINGERPRINT, F.xxhash64("phrase").alias("phrase")), "phrases")
+    counted = join_skewed(held, held.groupBy("phrase").count(), ["phrase"])
+    rarest = counted.groupBy(*FINGERPRINT).agg(F.min_by("phrase", "count").alias("phrase"))
+    name = F.struct("form", "occupation", "claim").alias("name")
+    names = rarest.join(titles, list(FINGERPRINT)).select("phrase", name)
+    pairs = never_broadcast(held.join(names, "phrase")).join(titles, list(FINGERPRINT))
+    return pairs.where(F.contains(*[F.format_string(" %s ", form) for form in ("form", "name.form")]))
+
+
 def _by_title(offers: DataFrame, min_offers: int) -> DataFrame:
     """The ``occupation`` of each title's fingerprint, where at least ``min_offers`` end up under that name."""
-    titles = fan_out(offers.groupBy(*FINGERPRINT, "form").count(), *FINGERPRINT)
-    each_phrase = F.explode(phrases("words", _LONGEST_NAME_WORDS))
-    held = titles.withColumn("words", F.split("form", " ")).select(*FINGERPRINT, "count", each_phrase.alias("phrase"))
     named = (
-        join_skewed(never_broadcast(held), _possible_names(offers), ["phrase"])
+        _contained_names(materialize(_titles(offers), "titles"))
+        .select(*FINGERPRINT, "count", "name.occupation", "name.claim")
         .groupBy(*FINGERPRINT, "count")
         .agg(commonest("occupation", "claim").alias("occupation"))
     )

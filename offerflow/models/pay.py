@@ -1,10 +1,14 @@
-"""Estimating the annual pay of offers that do not state it: ridge regression on the logarithm of pay."""
+"""Estimating the annual pay of offers that do not state it: ridge regression on the logarithm of pay.
 
+Huber's loss keeps a zero or a wild typing slip from bending the fit, so every amount is learned as it stands.
+"""
+
+import sys
 from datetime import date
-from math import log
+from math import log1p
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerflow.models import features
@@ -14,13 +18,9 @@ from offerflow.sources.workspace import materialize
 
 _CATEGORIES = ("plataforma", "provincia", "modalidad", "tipo_contrato", "tipo_jornada")
 
-# Amounts are held within these bounds, so that a zero or a wild typing slip cannot bend the fit.
-_LOWEST_EUR, _HIGHEST_EUR = 1_000.0, 1_000_000.0
-_PRIOR_EUR = (20_000.0, 40_000.0)
-
-
-def _bounded(amount: Column) -> Column:
-    return F.least(F.greatest(amount, F.lit(_LOWEST_EUR)), F.lit(_HIGHEST_EUR))
+# What the model is given to learn if no offer at all states its pay.
+_FALLBACK_EUR = (20_000.0, 40_000.0)
+_ONE_CENT = 0.01
 
 
 def describe(scraped: DataFrame) -> DataFrame:
@@ -31,14 +31,16 @@ def describe(scraped: DataFrame) -> DataFrame:
 
 def train(offers: DataFrame, path: str) -> None:
     """Learn from the described offers that state pay, and save the model."""
-    examples = offers.where(F.col("annual_eur").isNotNull()).withColumn("label", F.log(_bounded(F.col("annual_eur"))))
-    features.fit(examples, LinearRegression(solver="l-bfgs"), [log(amount) for amount in _PRIOR_EUR], path)
+    examples = offers.where(F.col("annual_eur").isNotNull()).withColumn("label", F.log1p("annual_eur"))
+    fallback = [log1p(amount) for amount in _FALLBACK_EUR] if examples.isEmpty() else []
+    features.fit(examples, LinearRegression(loss="huber"), fallback, path)
 
 
 def score(offers: DataFrame, path: str) -> DataFrame:
     """``estimated_eur`` for each described offer, from the saved model."""
     predicted = features.predict(offers, LinearRegressionModel.load(path))
-    return predicted.select("offer_id", _bounded(F.exp("prediction")).alias("estimated_eur"))
+    positive_and_finite = F.least(F.greatest(F.expm1("prediction"), F.lit(_ONE_CENT)), F.lit(sys.float_info.max))
+    return predicted.select("offer_id", positive_and_finite.alias("estimated_eur"))
 
 
 def estimate_pay(scraped: DataFrame, learn_before: date, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ _DOUBT = 10
 
 
 def _cues() -> Column:
-    return F.explode(F.array_append(phrases("words", 2), _ANY_TITLE)).alias("cue")
+    return phrases("words", 2)
 
 
 def describe(scraped: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def train(offers: DataFrame, path: str) -> None:
     """Learn from the described offers that list skills, and save the model as a Parquet table."""
     counts = (
         offers.where(F.size("skills") > 0)
-        .select("skills", _cues())
+        .select("skills", F.explode(F.array_append(_cues(), _ANY_TITLE)).alias("cue"))
         .select("cue", F.posexplode("skills").alias("index", "skill"))
         .groupBy("cue", "skill")
         # Every offer has exactly one first skill, so summing those over a cue counts its offers.
@@ -70,13 +70,17 @@ def score(offers: DataFrame, path: str) -> DataFrame:
     model = offers.sparkSession.read.schema(MODEL).parquet(path)
     # Each distinct title is looked up once, and goes by its fingerprint where it has a row for each cue.
     titled = offers.select("offer_id", "words", *fingerprint("words"))
+    rule = F.struct("hit_rate", "cue", "skills")
     chosen = (
-        never_broadcast(titled.drop("offer_id").distinct().select(*FINGERPRINT, _cues()))
+        never_broadcast(titled.drop("offer_id").distinct().select(*FINGERPRINT, F.explode(_cues()).alias("cue")))
         .join(model, "cue")
         .groupBy(*FINGERPRINT)
-        .agg(F.max_by("skills", F.struct("hit_rate", "cue")).alias("skills"))
+        .agg(F.max(rule).alias("rule"))
     )
-    rows = join_skewed(titled, chosen, FINGERPRINT).select("offer_id", F.posexplode("skills").alias("index", "skill"))
+    # The cue of every title would be one hot key in the join, so its single rule is compared afterwards.
+    best = F.greatest("rule", model.where(F.col("cue") == _ANY_TITLE).select(rule).scalar())
+    ruled = join_skewed(titled, chosen, FINGERPRINT, "left").select("offer_id", best["skills"].alias("skills"))
+    rows = ruled.select("offer_id", F.posexplode("skills").alias("index", "skill"))
     return rows.select("offer_id", (F.col("index") + 1).alias("place"), "skill")
 
 

@@ -9,7 +9,7 @@ from statistics import mean, median
 
 import pytest
 
-from offerflow.models import occupations, volume
+from offerflow.models import occupations, pay, volume
 from offerflow.plans import estimates, market, market_sql, monitoring, monitoring_sql
 from offerflow.schema import BOARDS, SCRAPED_OFFERS
 from tests import awkward, brute_force
@@ -181,6 +181,24 @@ def test_a_decoration_that_is_commoner_by_chance_does_not_split_an_occupation(sp
     assert {row.occupation for row in occupations.occupation_groups(rows).collect()} == {"Abogado/a"}
 
 
+def test_a_title_of_any_length_can_name_an_occupation(spark):
+    name = "Técnico superior en prevención de riesgos laborales"
+    titles = [name] * 5 + [f"Urgente: {name} (H/M)", name.replace("laborales", "químicos")]
+    rows = table(spark, SCRAPED_OFFERS, scraped(offer(title, day(0), empresa=str(n)) for n, title in enumerate(titles)))
+    grouped = occupations.occupation_groups(rows).orderBy("offer_id")
+    assert [(row.occupation, row.basis) for row in grouped.collect()] == [(name, "title")] * 6 + [(name, "likeness")]
+
+
+def test_pay_is_learned_as_stated_and_wild_amounts_do_not_bend_it(spark, tmp_path):
+    usual = {"intern": 400, "clerk": 20_000, "chief": 3_000_000}
+    stated = [(title, amount * (95 + n % 11) // 100) for title, amount in usual.items() for n in range(100)]
+    stated += [("clerk", 0), ("clerk", 0), ("clerk", 0), ("intern", 999_999_999_999)]
+    early = [offer(title, day(0), salario=f"{amount} €", localidad=str(n)) for n, (title, amount) in enumerate(stated)]
+    rows = table(spark, SCRAPED_OFFERS, scraped([*(offer(title, RECENT) for title in usual), *early]))
+    estimated = pay.estimate_pay(rows, RECENT, str(tmp_path / "model")).orderBy("offer_id")
+    assert [row.estimated_eur for row in estimated.collect()] == pytest.approx(list(usual.values()), rel=0.05)
+
+
 def test_occupations_are_few_and_cover_every_offer(spark, folder):
     rows = estimates.occupation_groups(spark, folder).collect()
     assert sorted(row.offer_id for row in rows) == sorted(row["offer_id"] for row in offers_in(folder))
