@@ -1,22 +1,17 @@
-"""Connected components and PageRank.
-
-Both cut the graph into pieces of bounded size, settle what can be settled inside each piece with NumPy,
-and leave what crosses pieces to Spark's joins. Every pass is written to the shared folder.
-"""
+"""Connected components and PageRank. Every pass of either is written to the shared folder."""
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
-from math import ceil, log
+from math import ceil, inf
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from offerflow.operators.shuffles import join_skewed
-from offerflow.sources.workspace import materialize
+from offerflow.sources.workspace import cached, materialize
 
 EDGES_PER_TASK = 1_000_000
 
@@ -94,61 +89,63 @@ def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return _relabel(rows.withColumn("component", F.col("node")), "component", connected_components(edges))
 
 
-def _settle_block(members: pd.DataFrame, edges: pd.DataFrame, damping: float, steps: int) -> pd.DataFrame:
-    """Iterate a block's scores over the edges inside it, with the ``inflow`` from other blocks held fixed."""
-    index = pd.Index(members["node"])
-    source, target = index.get_indexer(edges["source"]), index.get_indexer(edges["target"])
-    share = edges["weight"].to_numpy(float) / members["strength"].to_numpy()[source]
-    fixed = 1 - damping + damping * members["inflow"].fillna(0.0).to_numpy()
-    score = members["score"].to_numpy()
-    for _ in range(steps):
-        score = fixed + damping * np.bincount(target, score[source] * share, len(index))
-    return members.drop(columns=["inflow", "block"]).assign(score=score, moved=abs(score - members["score"]))
-
-
-def _inflow(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """What each ``node`` receives over ``edges`` when every node shares out its score by weight."""
-    outflow = nodes.select(F.col("node").alias("source"), (F.col("score") / F.col("strength")).alias("per_weight"))
-    return (
-        join_skewed(edges, outflow, ["source"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("per_weight") * F.col("weight")).alias("inflow"))
+def _with_product(nodes: DataFrame, edges: DataFrame, partitions: int, damping: float) -> DataFrame:
+    """Add ``product``: each node's ``residual``, less the damped shares that its neighbours pass on of theirs."""
+    shares = nodes.select(
+        F.col("node").alias("source"),
+        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+        (F.col("residual") / F.col("strength")).alias("per_weight"),
     )
+    flows = edges.join(shares.repartition(partitions, "source", "slice").hint("shuffle_hash"), ["source", "slice"])
+    inflows = flows.select(F.col("target").alias("node"), (F.col("per_weight") * F.col("weight")).alias("inflow"))
+    # A node's own row joins its inflows in the same aggregation.
+    own_values = [F.max(name).alias(name) for name in nodes.columns if name not in ("node", "product")]
+    product = (F.max("residual") - damping * F.sum("inflow")).alias("product")
+    return nodes.unionByName(inflows, allowMissingColumns=True).groupBy("node").agg(*own_values, product)
 
 
 def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_task: int = EDGES_PER_TASK
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-11,
+    edges_per_task: int = EDGES_PER_TASK,
+    max_rounds: int = 200,
 ) -> DataFrame:
     """``node``, ``neighbours`` and ``score`` for undirected ``links`` of ``source``, ``target`` and ``weight``.
 
-    Block Jacobi iteration: nodes are hashed into as many blocks as the edges call for, a join sums what flows
-    between blocks, and each block then converges on its own. The scores add up to 1, and their errors add up
-    to less than ``tolerance``.
+    The equations of an undirected graph are symmetric, so conjugate gradients solve them in a fraction of the rounds
+    of power iteration. In the form of Chronopoulos and Gear (1989) a round is one join and one sum. The edges are
+    partitioned once, a hub's in several slices, and only the nodes' values move. The errors of the scores add up to
+    less than ``tolerance``; if ``max_rounds`` do not get there, an ``ArithmeticError`` is raised.
     """
     links = materialize(links, "links")
-    blocks = max(ceil(2 * links.count() / edges_per_task), 1)
-    steps = ceil(log(tolerance * (1 - damping) / 10, damping))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    def settle(members: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        return _settle_block(members, inside, damping, steps)
-
     edges = links.unionByName(links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
-    is_inside = block_of("source") == block_of("target")
-    inside = edges.where(is_inside).withColumn("block", block_of("source")).groupBy("block")
-    # Scores average 1 until the end, which spares the blocks from knowing the number of nodes.
     nodes = edges.groupBy(F.col("source").alias("node")).agg(
-        F.count("*").alias("neighbours"), F.sum("weight").alias("strength"), F.lit(1.0).alias("score")
+        F.count("*").alias("neighbours"),
+        F.sum("weight").alias("strength"),
+        F.ceil(F.count("*") / edges_per_task).alias("slices"),
+    )
+    nodes = materialize(nodes, "nodes")
+    node_count, edge_count = nodes.agg(F.count("*"), F.sum("neighbours")).first()
+    partitions = max(ceil((edge_count or 0) / edges_per_task), links.sparkSession.sparkContext.defaultParallelism)
+    sliced = edges.join(nodes.select(F.col("node").alias("source"), "slices"), "source").select(
+        "source", F.pmod(F.xxhash64("target"), F.col("slices")).alias("slice"), "target", "weight"
     )
-    schema = nodes.withColumn("moved", F.lit(0.0)).schema
-    while True:
-        members = nodes.join(_inflow(edges.where(~is_inside), nodes), "node", "left")
-        by_block = members.withColumn("block", block_of("node")).groupBy("block")
-        nodes = materialize(by_block.cogroup(inside).applyInPandas(settle, schema), "scores")
-        total, mean, moved = nodes.agg(F.sum("score"), F.avg("score"), F.sum("moved")).first()
-        if blocks == 1 or moved / (1 - damping) < tolerance * total / 2:
-            return nodes.select("node", "neighbours", (F.col("score") / F.lit(total)).alias("score"))
-        # An error in the total is the slowest to die out by itself.
-        nodes = nodes.withColumn("score", F.col("score") / mean)
+
+    residual, product = F.col("residual"), F.col("product")
+    sums = {"error": F.abs(residual), "norm": residual * residual / F.col("strength")}
+    sums["curvature"] = product * residual / F.col("strength")
+    start = {"score": 0.0, "direction": 0.0, "effect": 0.0, "residual": (1 - damping) / max(node_count, 1)}
+    nodes, norm, step = nodes.withColumns({name: F.lit(value) for name, value in start.items()}), inf, 1.0
+    with cached(sliced.repartition(partitions, "source", "slice")) as placed:
+        for _ in range(max_rounds):
+            totals, advanced = Observation(), _with_product(nodes, placed, partitions, damping)
+            nodes = materialize(advanced.observe(totals, *[F.sum(sums[name]).alias(name) for name in sums]), "scores")
+            if (totals.get["error"] or 0) < tolerance * (1 - damping):
+                return nodes.select("node", "neighbours", "score")
+            memory, norm = totals.get["norm"] / norm, totals.get["norm"]
+            step = norm / (totals.get["curvature"] - memory * norm / step)
+            direction, effect = residual + memory * F.col("direction"), product + memory * F.col("effect")
+            moved = {"score": F.col("score") + step * direction, "residual": residual - step * effect}
+            nodes = nodes.withColumns({"direction": direction, "effect": effect, **moved})
+    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {max_rounds} rounds")
