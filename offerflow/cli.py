@@ -9,9 +9,10 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerflow.analytics.catalogue import store_catalogue
 from offerflow.analytics.logs import merge_continuity, run_summaries
-from offerflow.jobs.daily import backfill, run_day
-from offerflow.jobs.merge import MergeReport, Outcome, merge_delta, merge_inbox
+from offerflow.jobs.daily import backfill, run_day, run_night
+from offerflow.jobs.merge import MergeReport, Outcome, merge_inbox
 from offerflow.jobs.publish import RETRY_PAUSE_SECONDS, DeliveryLog, publish, publish_changes, update_copy
 from offerflow.jobs.scrape import scrape
 from offerflow.jobs.validate import Validation
@@ -42,6 +43,11 @@ def _print_reports(*reports: MergeReport) -> int:
     return int(any(day.outcome == Outcome.REFUSED for day in reports))
 
 
+def _print_deliveries(deliveries: DataFrame, args: Arguments) -> int:
+    deliveries.show(len(args.target))
+    return int(not deliveries.where("NOT ok").isEmpty())
+
+
 def _archive(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, args.data)
     return tables.spread("listing_pages"), tables.lookup("boards")
@@ -59,9 +65,10 @@ def _scrape(spark: SparkSession, args: Arguments) -> None:
 
 
 def _merge_batches(spark: SparkSession, args: Arguments) -> int:
-    """Merge one day of the batches that scrape wrote into the snapshot."""
-    delta = BatchStore(spark, args.batches).read(args.as_of)
-    return _print_reports(merge_delta(SnapshotStore(spark, args.snapshot), delta, args.as_of))
+    """Merge one day of the batches that scrape wrote into the snapshot, skipping damaged ones."""
+    report = merge_inbox(SnapshotStore(spark, args.snapshot), CollectorFolders(spark, args.batches), args.as_of)
+    _show_or_save(report.skipped_files, args.out)
+    return _print_reports(*report.days)
 
 
 def _merge_inbox(spark: SparkSession, args: Arguments) -> int:
@@ -78,6 +85,13 @@ def _daily_run(spark: SparkSession, args: Arguments) -> int:
     return _print_reports(run_day(*_archive(spark, args), batches, store, args.as_of))
 
 
+def _nightly(spark: SparkSession, args: Arguments) -> int:
+    """Scrape one day, merge its batches with the collectors' files beside them, and deliver the snapshot."""
+    batches, store = BatchStore(spark, args.batches), SnapshotStore(spark, args.snapshot)
+    merged, deliveries = run_night(*_archive(spark, args), batches, store, dict(args.target), args.as_of, args.pause)
+    return max(_print_reports(merged), _print_deliveries(deliveries, args))
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild all batches and the snapshot from the whole page archive."""
     batches, store = BatchStore(spark, args.batches), SnapshotStore(spark, args.snapshot)
@@ -93,14 +107,13 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, args: Arguments) -> int:
-    """Deliver the whole snapshot to each target."""
-    snapshot = SnapshotStore(spark, args.snapshot).current()
+    """Deliver the whole snapshot to each target, as plain Parquet."""
+    store = SnapshotStore(spark, args.snapshot)
+    snapshot = store.current()
     if not snapshot.version.number:
         raise SystemExit(f"no snapshot at {args.snapshot}")
-    log = DeliveryLog(spark, f"{args.snapshot}/deliveries")
-    deliveries = publish(snapshot.offers, dict(args.target), args.as_of, log, args.pause)
-    deliveries.show(len(args.target))
-    return int(not deliveries.where("NOT ok").isEmpty())
+    deliveries = publish(snapshot.offers, dict(args.target), args.as_of, DeliveryLog.of(store), args.pause)
+    return _print_deliveries(deliveries, args)
 
 
 def _sync(spark: SparkSession, args: Arguments) -> None:
@@ -120,6 +133,13 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     validation.quarantine().groupBy("reasons").count().show(truncate=False)
 
 
+def _catalogue(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the table with one clean record for each live vacancy."""
+    tables = Tables(spark, args.data)
+    stored = store_catalogue(tables.read("scraped_offers"), tables.lookup("provinces"), args.as_of, args.catalogue)
+    print(f"{stored.count()} live vacancies")
+
+
 def _expired(spark: SparkSession, args: Arguments) -> None:
     """List the batch and log files that have outlived their retention. None is deleted."""
     batches, logs = [CollectorFolders(spark, root).listing() for root in (args.inbox, args.logs)]
@@ -193,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
         "--copy": {"help": "the folder of the consumer's copy"},
         "--changes": {"help": "the folder of the change sets"},
         "--validated": {"help": "the folder of the valid table and the quarantine"},
+        "--catalogue": {"help": "the folder that holds the catalogue as vacancies.parquet"},
         "--state": {"help": "the folder of the feed's tables and progress"},
         "--out": {"help": "a new folder for the resulting rows; without it the first are shown"},
         "--as-of": {"type": date.fromisoformat, "default": today, "help": "the business day (default: today)"},
@@ -219,14 +240,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command("adopt", _adopt, "--snapshot --base", "--day")
     command("scrape", _scrape, "--data --batches", "--layout --board --day")
-    command("merge-batches", _merge_batches, "--batches --snapshot", "--as-of")
+    command("merge-batches", _merge_batches, "--batches --snapshot", "--as-of --out")
     command("merge-inbox", _merge_inbox, "--inbox --snapshot", "--as-of --through --on-time-only --out")
     command("daily-run", _daily_run, "--data --batches --snapshot", "--as-of")
+    command("nightly", _nightly, "--data --batches --snapshot --target", "--as-of --pause")
     command("backfill", _backfill, "--data --batches --snapshot --base")
     command("watch", _watch, "--inbox --snapshot", "--every --out")
     command("publish", _publish, "--snapshot --target", "--as-of --pause")
     command("sync", _sync, "--snapshot --copy --changes", "--as-of")
     command("validate", _validate, "--data --validated")
+    command("catalogue", _catalogue, "--data --catalogue", "--as-of")
     command("expired", _expired, "--inbox --logs", "--as-of --out")
     command("logs", _logs, "report --logs", "--out")
     command("superseded", _superseded, "--snapshot", "--keep")

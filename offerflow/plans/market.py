@@ -1,13 +1,16 @@
 """Queries on the job market: employers, pay, skills and offers that belong together."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerflow.analytics import history, market, matching, salaries, similar, sketches, skills
+from offerflow.analytics import catalogue, history, market, matching, salaries, similar, sketches, skills
 from offerflow.operators.salary import with_pay
+from offerflow.plans import period
 from offerflow.sources.tables import Tables
+from offerflow.sources.workspace import new_folder
 
 SAVED_SEARCHES = ("ingeniero datos", "TÉCNICO inglés", "cocina")
 
@@ -101,6 +104,12 @@ def vacancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.vacancy_clusters(_scraped(spark, data_dir))
 
 
+def vacancy_catalogue(spark: SparkSession, data_dir: str, as_of: date = period.LAST_DAY) -> DataFrame:
+    """One clean record for each live vacancy, fused from all its boards and reposts, as stored."""
+    provinces = Tables(spark, data_dir).lookup("provinces")
+    return catalogue.store_catalogue(_scraped(spark, data_dir), provinces, as_of, new_folder(spark, "catalogue"))
+
+
 def similar_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offer, up to five offers of other employers that ask for similar skills."""
     return similar.similar_offers(_scraped(spark, data_dir))

@@ -19,7 +19,7 @@ def stored(spark, tmp_path):
     return lambda name: SnapshotStore(spark, str(tmp_path / name)).current().offers
 
 
-def test_from_pages_to_published_copies(spark, awkward_dir, run, stored, capsys):
+def test_from_pages_to_published_copies(spark, awkward_dir, run, stored, capsys, tmp_path):
     for name in ("whole", "stepwise"):
         assert run(f"adopt --snapshot TMP/{name} --base DATA/base_snapshot.parquet") == 0
     assert run("daily-run --data DATA --batches TMP/b1 --snapshot TMP/whole --as-of 2024-02-05") == 0
@@ -31,12 +31,30 @@ def test_from_pages_to_published_copies(spark, awkward_dir, run, stored, capsys)
     assert run("sync --snapshot TMP/whole --copy TMP/synced --changes TMP/changes") == 0
 
     expected = records(snapshot.daily_run(spark, awkward_dir))
-    for name in ("whole", "stepwise", "published", "synced"):
+    for name in ("whole", "stepwise", "synced"):
         assert_same_rows(stored(name), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "published")), expected)
+
+    (tmp_path / "logs").mkdir()
+    assert run("expired --inbox TMP/b1 --logs TMP/logs --as-of 2024-02-26 --out TMP/expired") == 0
+    written = [[str(path.relative_to(tmp_path / "b1"))] for path in (tmp_path / "b1").glob("batch_date=*/*/*.csv")]
+    assert written
+    assert_same_rows(spark.read.parquet(str(tmp_path / "expired")).select("file_path"), written)
+
+
+def test_repeating_a_night_doubles_nothing(spark, awkward_dir, run, tmp_path):
+    collected = offer("collected", day(0))
+    write_files(tmp_path / "tree", {"a/Uno_2024-02-05.csv": csv_text([collected]), "a/Dos_2024-02-05.csv": ""})
+    assert run("adopt --snapshot TMP/db --base DATA/base_snapshot.parquet") == 0
+    for _ in range(2):
+        assert not run("nightly --data DATA --batches TMP/tree --snapshot TMP/db --target a=TMP/a --as-of 2024-02-05")
+    expected = [collected, *records(snapshot.daily_run(spark, awkward_dir))]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "a")), expected)
+    assert spark.read.parquet(str(tmp_path / "db/skipped_files")).count() == 1
 
 
 def test_a_refused_day_fails_the_command_and_the_stream_takes_its_sound_files(spark, run, stored, tmp_path):
-    files = {"a/Uno_2024-02-05.csv": [offer("sound", day(0))], "b/Uno_2024-02-05.csv": [offer("misdated", "today")]}
+    files = {"_a/_2024-02-05.csv": [offer("sound", day(0))], "b/Uno_2024-02-05.csv": [offer("misdated", "today")]}
     write_files(tmp_path / "inbox", {name: csv_text(rows) for name, rows in files.items()})
     write_files(tmp_path / "logs", {"a/log_Uno_2024-02-11.log": "", "a/log_Uno_2024-02-12.log": ""})
     assert run("merge-inbox --inbox TMP/inbox --snapshot TMP/store --as-of 2024-02-05") == 1
@@ -63,6 +81,7 @@ def test_a_break_between_two_logged_merges_is_reported(spark, run, tmp_path):
     [
         "query monitoring.crawl_health --data DATA --out TMP/out",
         "feed new-offers --data DATA --state TMP/state --out TMP/out",
+        "catalogue --data DATA --catalogue TMP/out --as-of 2024-02-05",
         "validate --data DATA --validated TMP/out",
         "backfill --data DATA --batches TMP/batches --snapshot TMP/out --base DATA/base_snapshot.parquet",
     ],

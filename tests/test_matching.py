@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerflow.analytics import matching
+from offerflow.analytics.catalogue import store_catalogue
 from offerflow.analytics.similar import similar_offers
 from offerflow.operators.graphs import connected_components, page_rank
 from offerflow.operators.ranking import describe_groups, number_rows
-from offerflow.operators.similarity import large_partners
+from offerflow.operators.similarity import candidate_pairs, large_partners
 from offerflow.plans import market
 from offerflow.schema import SCRAPED_OFFERS
+from offerflow.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force import is_missing, jaccard, words
 from tests.support import assert_same_rows, day, load, offer, records, scraped, table
@@ -127,6 +129,36 @@ def test_partners_on_a_shelf_that_needs_several_tiles(spark):
     assert_same_rows(found, [(a, b, 5 / 7) for a, b in wanted if len(sets[a] & sets[b]) == 5])
 
 
+@pytest.mark.parametrize(("size", "threshold", "max_small"), [(14, Fraction(1, 2), 12), (17, Fraction(3, 4), 15)])
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_unrelated_long_sets_have_fewer_candidates_than_there_are_sets(spark, size, threshold, max_small, count):
+    rng, vocabulary = Random(9), [f"w{number}" for number in range(300)]
+    rows = [(node, node, 0.0, "", sorted(rng.sample(vocabulary, size))) for node in range(count)]
+    sets = spark.createDataFrame(rows, "node long, side long, floor double, block string, items array<string>")
+    assert candidate_pairs(sets, threshold, max_small).count() < count
+
+
+def test_the_catalogue_fuses_the_newest_values_of_live_rows(spark, awkward_dir, tmp_path):
+    def advert(title, offset, **others):
+        return offer(title, None if offset is None else day(offset), **{"empresa": "Acme", **others})
+
+    rows = scraped(
+        [
+            advert("cook", -22, modalidad="Presencial", requisitos="Expired"),
+            advert("Cook", -21, tipo_contrato="Temporal", salario="1.000 € mes", requisitos="B -a"),
+            advert("COOK", -3, tipo_jornada="Parcial", empresa="ACME", requisitos="C -A"),
+            advert("cook!", -3, tipo_jornada="Completa", tipo_contrato=""),
+            advert("cook?", None, modalidad="Híbrido"),
+            advert("lapsed", -22),
+        ]
+    )
+    provinces = Tables(spark, awkward_dir).lookup("provinces")
+    for given in (rows[:2], rows):
+        stored = store_catalogue(table(spark, SCRAPED_OFFERS, given), provinces, day(0), str(tmp_path))
+    fused = (1, "cook!", "Acme", None, None, "Temporal", "Completa", 12_000.0, ["a", "b", "c"], day(-3))
+    assert_same_rows(stored, [fused])
+
+
 @pytest.mark.parametrize("employers", [1, 1000])
 def test_a_crowd_of_long_near_copies_is_not_compared_pair_by_pair(spark, employers):
     # Its 400 million pairs would not be done within any test run.
@@ -170,12 +202,14 @@ def test_skill_rank_solves_its_equations(spark, folder):
     assert_same_rows(market.skill_rank(spark, folder), solved_page_rank(weights))
 
 
-def test_page_rank_over_several_blocks_is_within_its_tolerance(spark):
+def test_page_rank_with_sliced_hubs_is_within_its_tolerance_or_fails(spark):
     rng = Random(6)
     weights = {pair: rng.randint(1, 9) for pair in rng.sample(list(combinations("abcdefghijklmnop", 2)), 60)}
     links = spark.createDataFrame([(*pair, weight) for pair, weight in weights.items()], ["source", "target", "weight"])
-    scores = {row.node: row.score for row in page_rank(links, tolerance=1e-3, edges_per_task=50).collect()}
-    assert sum(abs(scores[node] - score) for node, _, score in solved_page_rank(weights)) < 1e-3
+    scores = {row.node: row.score for row in page_rank(links, edges_per_task=6).collect()}
+    assert sum(abs(scores[node] - score) for node, _, score in solved_page_rank(weights)) < 1e-11
+    with pytest.raises(ArithmeticError, match="in 2 rounds"):
+        page_rank(links, max_rounds=2)
 
 
 @pytest.fixture
