@@ -1,4 +1,4 @@
-"""Adding results to a table without disturbing its own columns."""
+"""Adding results to a table without disturbing its own columns, whatever they are called."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,26 +6,22 @@ from pyspark.sql import functions as F
 from offerflow.functions.columns import computed_once
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``rows`` has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
+def packed_row() -> Column:
+    """All columns as one struct ``row``, in which they pass through joins and windows clear of any other name."""
+    return F.struct("*").alias("row")
+
+
+def unpack(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns of ``packed_row``, with ``results`` added or put in place of those of the same names."""
+    row = F.col("row")
+    for name, result in results.items():
+        row = row.withField(name, result)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns. It is computed once, however they are filtered later."""
-    name = unused_name(rows, "record")
+    # Longer than any name that is taken.
+    name = "record_" + "_" * max(map(len, rows.columns))
     staged = rows.withColumn(name, computed_once(record))
     return staged.withColumns({field: F.col(name)[field] for field in staged.schema[name].dataType.names}).drop(name)
-
-
-def attach(rows: DataFrame, facts: DataFrame, **keys: Column) -> DataFrame:
-    """Add the other columns of the ``facts`` whose key columns equal the given expressions; nulls if there is none."""
-    names = {key: unused_name(rows, f"matched_{key}") for key in keys}
-    packed = unused_name(rows, "facts")
-    values = [column for column in facts.columns if column not in keys]
-    right = facts.select(*[F.col(key).alias(name) for key, name in names.items()], F.struct(*values).alias(packed))
-    joined = rows.join(right, [keys[key] == F.col(name) for key, name in names.items()], "left")
-    return joined.withColumns({value: F.col(packed)[value] for value in values}).drop(packed, *names.values())

@@ -11,8 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from offerflow.llm.arrays import as_strings
-from offerflow.llm.columns import attach, unused_name, with_fields
+from offerflow.llm.columns import packed_row, unpack, with_fields
 from offerflow.llm.documents import document_key
+from offerflow.operators.shuffles import join_skewed
 
 _EDIT = "text string, removed_chars long, removed array<struct<start: long, end: long>>"
 
@@ -57,8 +58,8 @@ def excise(docs: DataFrame, marks: DataFrame, unit: re.Pattern, min_chars: int =
     def edit_all(texts: pa.Array, lists: pa.Array) -> pa.Array:
         return pa.array(list(map(edit, as_strings(texts), lists)), edit_type)
 
-    listed, original = unused_name(docs, "marks"), unused_name(docs, "original")
-    by_document = marks.groupBy("document").agg(F.collect_list(F.struct("start", "end")).alias(listed))
-    marked = attach(docs, by_document, document=document_key()).withColumn(original, F.col("text").cast("string"))
-    edited = with_fields(marked, F.arrow_udf(edit_all, _EDIT)(F.when(F.isnotnull(listed), F.col(original)), listed))
-    return edited.withColumn("text", F.coalesce("text", original)).drop(listed, original)
+    by_document = marks.groupBy("document").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
+    marked = join_skewed(docs.select(document_key().alias("document"), packed_row()), by_document, ["document"], "left")
+    original = F.col("row.text").cast("string")
+    edited = with_fields(marked, F.arrow_udf(edit_all, _EDIT)(F.when(F.isnotnull("marks"), original), "marks"))
+    return unpack(edited, text=F.coalesce("text", original), removed_chars=edited.removed_chars, removed=edited.removed)
