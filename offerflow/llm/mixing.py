@@ -8,9 +8,9 @@ blocks, and shuffles their documents by itself. The result is that of a global s
 of no global order.
 """
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import partial
 from math import ceil, gcd
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerflow.functions.columns import ColumnOrName, as_column
+from offerflow.llm.columns import packed_row, unpack
 from offerflow.operators.ranking import top_per_group
 from offerflow.sources.tables import small_table
 from offerflow.sources.workspace import materialize
@@ -30,6 +31,7 @@ _TICKET_BITS = 60
 _DIGIT_BITS = 10
 # So many documents around the end of a partial epoch are tried one by one, to meet the target with whole documents.
 _CLOSING_DOCUMENTS = 128
+_CLOSING_ATTEMPTS = 8
 # NumPy draws from no larger urn.
 _MAX_BLOCKS = 10**9 - 1
 
@@ -104,48 +106,77 @@ def _with_source_facts(rows: DataFrame, facts: Sequence[tuple], columns: str) ->
     return rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
 
-def _partial_epochs(tickets: DataFrame, wanted: Mapping[str | None, int]) -> dict[str | None, tuple[int, list[int]]]:
-    """For each source, a cut and some later tickets: with all below the cut, they come nearest to the wanted size.
+@dataclass
+class _PartialEpoch:
+    """The tickets below ``cut`` but for the ``skipped``, with their sizes. The target is still ``missing`` so much."""
 
-    The cut is found digit by digit, from the sizes summed by the next digit, so no source is ever sorted.
+    missing: int
+    cut: int = 0
+    skipped: dict[int, int] = field(default_factory=dict)
+
+    def offer(self, ticket: int, size: int) -> bool:
+        """Take the next ticket if it fits, and say whether it did."""
+        self.cut, fits = ticket + 1, size <= self.missing
+        if fits:
+            self.missing -= size
+        else:
+            self.skipped[ticket] = size
+        return fits
+
+    def round_off(self) -> None:
+        """Take the smallest skipped ticket after all, if that comes nearer."""
+        for size, ticket in sorted((size, ticket) for ticket, size in self.skipped.items())[:1]:
+            if size < 2 * self.missing:
+                self.missing -= self.skipped.pop(ticket)
+
+
+def _beyond_cuts(tickets: DataFrame, epochs: Mapping[str | None, _PartialEpoch]) -> DataFrame:
+    facts = [(source, epoch.cut, epoch.missing) for source, epoch in epochs.items()]
+    return _with_source_facts(tickets, facts, "cut long, missing long").where("ticket >= cut AND size > 0")
+
+
+def _advance_cuts(tickets: DataFrame, epochs: Mapping[str | None, _PartialEpoch]) -> None:
+    """Move each cut up to a few tickets before the first that no longer fits.
+
+    The place is found digit by digit, from the sizes summed by the next digit, so no source is ever sorted.
     """
-    searching, found = [(source, 0, size) for source, size in wanted.items()], []
     for shift in range(_TICKET_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
-        if not searching:
+        if not epochs:
             break
-        before = F.sum("size").over(Window.partitionBy("source").orderBy("cut")) - F.col("size")
-        crossings = (
-            _with_source_facts(tickets, searching, "cut long, missing long")
-            .where(F.shiftright(F.col("ticket") - F.col("cut"), shift + _DIGIT_BITS) == 0)
-            .groupBy("source", "missing", F.shiftleft(F.shiftright("ticket", shift), shift).alias("cut"))
-            .agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
+        before = F.sum("size").over(Window.partitionBy("source").orderBy("start")) - F.col("size")
+        reached = (
+            _beyond_cuts(tickets, epochs)
+            .where(F.shiftright(F.col("ticket").bitwiseXOR(F.col("cut")), shift + _DIGIT_BITS) == 0)
+            .groupBy("source", "missing", F.shiftright("ticket", shift))
+            .agg(F.min("ticket").alias("start"), F.sum("size").alias("size"), F.count("*").alias("documents"))
             .withColumn("missing", F.col("missing") - before)
-            .where((F.col("missing") >= 0) & (F.col("missing") < F.col("size")))
+            .where(F.col("missing") >= 0)
+            .groupBy("source")
+            .agg(F.max(F.struct("start", "missing", "documents")))
             .collect()
         )
-        searching = []
-        for row in crossings:
-            is_close = shift == 0 or 2 * row["documents"] <= _CLOSING_DOCUMENTS
-            (found if is_close else searching).append((row["source"], row["cut"], row["missing"]))
-
-    later = _with_source_facts(tickets, found, "cut long, missing long").where(F.col("ticket") >= F.col("cut"))
-    by_ticket = later.groupBy("source", "ticket").agg(F.sum("size").alias("size")).where(F.col("size") > 0)
-    offered = defaultdict(list)
-    for source, ticket, size, _ in top_per_group(by_ticket, ["source"], ["ticket"], _CLOSING_DOCUMENTS).collect():
-        offered[source].append((ticket, size))
-    return {source: (cut, _closing_tickets(sorted(offered[source]), missing)) for source, cut, missing in found}
-
-
-def _closing_tickets(offered: Sequence[tuple[int, int]], missing: int) -> list[int]:
-    """Take each offered ticket whose size still fits, and then the smallest of the others if that comes nearer."""
-    taken, passed = [], []
-    for ticket, size in offered:
-        if size <= missing:
-            taken.append(ticket)
-            missing -= size
-        else:
-            passed.append((size, ticket))
-    return taken + [ticket for size, ticket in sorted(passed)[:1] if size < 2 * missing]
+        for source, digit in reached:
+            epochs[source].cut, epochs[source].missing = digit["start"], digit["missing"]
+        epochs = {source: epochs[source] for source, digit in reached if 2 * digit["documents"] > _CLOSING_DOCUMENTS}
+
+
+def _partial_epochs(tickets: DataFrame, wanted: Mapping[str | None, int]) -> dict[str | None, _PartialEpoch]:
+    """For each source, the start of its order that comes nearest to the wanted size in whole documents."""
+    epochs = {source: _PartialEpoch(size) for source, size in wanted.items()}
+    unfinished = {source: epoch for source, epoch in epochs.items() if epoch.missing}
+    for _ in range(_CLOSING_ATTEMPTS):
+        if not unfinished:
+            break
+        _advance_cuts(tickets, unfinished)
+        later = _beyond_cuts(tickets, unfinished).groupBy("source", "ticket").sum("size")
+        offered = top_per_group(later, ["source"], ["ticket"], _CLOSING_DOCUMENTS).collect()
+        offered.sort(key=lambda row: row["place"])
+        fitted = Counter(source for source, ticket, size, _ in offered if epochs[source].offer(ticket, size))
+        # Where most still fitted, an outsized document had stopped the search early.
+        unfinished = {source: epochs[source] for source, count in fitted.items() if 2 * count > _CLOSING_DOCUMENTS}
+    for epoch in epochs.values():
+        epoch.round_off()
+    return epochs
 
 
 def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,16 +234,16 @@ def mix_sources(
     spark = sources.docs.sparkSession
     wanted = {source: round(targets.get(source, 0)) for source, size in sources.sizes.items() if size}
     passes = {source: divmod(target, sources.sizes[source]) for source, target in wanted.items() if target}
-    partial_epochs = _partial_epochs(sources.tickets, {source: rest for source, (_, rest) in passes.items() if rest})
+    partial_epochs = _partial_epochs(sources.tickets, {source: rest for source, (_, rest) in passes.items()})
 
     block_size = sum(wanted.values()) / (shards * blocks_per_shard)
     facts, blocks, quotas = [], [], []
     for number, (source, (epochs, _)) in enumerate(passes.items()):
-        cut, closing = partial_epochs.get(source, (0, []))
+        last = partial_epochs[source]
         blocks.append(min(ceil(sources.sizes[source] / block_size), sources.counts[source]))
         span = ceil(Fraction(1 << _TICKET_BITS, blocks[-1]))
-        quotas.append(epochs * blocks[-1] + max([cut - 1, *closing]) // span + 1)
-        facts.append((source, number, span, epochs, cut, closing))
+        quotas.append(epochs * blocks[-1] + (last.cut - 1) // span + 1)
+        facts.append((source, number, span, epochs, last.cut, list(last.skipped)))
     if sum(quotas) > _MAX_BLOCKS:
         raise ValueError(f"a mix has at most {_MAX_BLOCKS} blocks; lower blocks_per_shard")
 
@@ -220,12 +251,11 @@ def mix_sources(
     leaves = spark.range(shards if sum(quotas) else 0)
     draws = materialize(leaves.mapInArrow(draw, "number int, block int, epoch int, shard int"), "draws")
 
-    ticketed = sources.docs.select(
-        F.struct("*").alias("row"), F.col("source").cast("string"), _ticket(sources.key, sources.seed).alias("ticket")
-    )
-    in_partial_epoch = (F.col("ticket") < F.col("cut")) | F.array_contains("closing", F.col("ticket"))
+    ticket = _ticket(sources.key, sources.seed).alias("ticket")
+    ticketed = sources.docs.select(packed_row(), F.col("source").cast("string"), ticket)
+    in_partial_epoch = (F.col("ticket") < F.col("cut")) & ~F.array_contains("skipped", F.col("ticket"))
     shuffled = (
-        _with_source_facts(ticketed, facts, "number int, span long, epochs long, cut long, closing array<long>")
+        _with_source_facts(ticketed, facts, "number int, span long, epochs long, cut long, skipped array<long>")
         .select("row", "number", "ticket", "span", (F.col("epochs") + in_partial_epoch.cast("int")).alias("copies"))
         .where(F.col("copies") > 0)
         .withColumn("block", F.expr("ticket div span").cast("int"))
@@ -235,10 +265,7 @@ def mix_sources(
         .repartition("shard")
         .sortWithinPartitions("shard", "shuffle_key")
     )
-    row = F.col("row")
-    for name in ("epoch", "shard", "shuffle_key"):
-        row = row.withField(name, F.col(name))
-    return shuffled.select(row.alias("row")).select("row.*")
+    return unpack(shuffled, epoch=shuffled.epoch, shard=shuffled.shard, shuffle_key=shuffled.shuffle_key)
 
 
 def audit_mix(sources: Sources, targets: Mapping[str | None, float], mixed: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ready-made queries of ``(spark, data_dir)``: each applies one operator to a whole table of a corpus."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from itertools import cycle
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from offerflow.llm.top_k import top_inner_products
 from offerflow.llm.vectors import quantise
 from offerflow.sources.workspace import materialize
 
-MIX_SHARDS = 256
+# A shard of a mix holds some 100 MB of text at most, and even a small mix can feed this many readers.
+WORDS_PER_SHARD = 16_000_000
+MIN_SHARDS = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +33,11 @@ def rotating_weights(sources: Iterable[str | None]) -> dict[str | None, int]:
     return dict(zip(sources, cycle([5, 2, 1])))
 
 
+def shards_for(targets: Mapping[str | None, float]) -> int:
+    """The number of shards for a mix of so many words."""
+    return max(ceil(sum(targets.values()) / WORDS_PER_SHARD), MIN_SHARDS)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occurred before, with the spans that they took up."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -70,7 +78,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "sizes")
     sources = mixing.measure_sources(sized, "size")
     targets = mixing.target_sizes(sources.sizes, rotating_weights(sources.sizes))
-    return mixing.audit_mix(sources, targets, mixing.mix_sources(sources, targets, MIX_SHARDS))
+    return mixing.audit_mix(sources, targets, mixing.mix_sources(sources, targets, shards_for(targets)))
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:

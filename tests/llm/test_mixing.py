@@ -63,6 +63,12 @@ def test_a_mix_meets_its_targets_and_is_reproducible(spark):
     assert_same_rows(mix_sources(measure_sources(docs.repartition(5), "words"), targets, shards=6), mixed)
 
 
+def test_outsized_documents_do_not_keep_a_source_from_its_target(spark):
+    docs = rows_of(spark, COLUMNS, [(n, "a", 10**6 if n % 500 == 0 else 10) for n in range(2000)])
+    mixed = mix_sources(measure_sources(docs, "words"), {"a": 19_000}, shards=2)
+    assert mixed.agg(F.sum("words")).first()[0] == 19_000
+
+
 def test_odd_rows_and_other_columns(spark):
     long_text = prose("long", 50_000)
     rows = [(1, "a", "x\x0by z\xa0z"), (1, "a", "x\x0by z\xa0z"), (None, "a", long_text), (2, "b", None), (3, "b", "")]
