@@ -11,7 +11,7 @@ from offerflow.llm import mixing, sentence_pieces
 from offerflow.llm.language_id import UNDETERMINED, identify_languages, learn_profiles
 from offerflow.llm.line_dedup import remove_common_blocks
 from offerflow.llm.minhash import drop_near_duplicates
-from offerflow.llm.queries import MIX_SHARDS, read_table, rotating_weights
+from offerflow.llm.queries import read_table, rotating_weights, shards_for
 from offerflow.sources.workspace import materialize
 
 # The cosine of unrelated profiles scatters around 0 by a quarter of this.
@@ -69,7 +69,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     used = ("doc_id", "text", "source")
     sources = mixing.measure_sources(_packed(docs, *used), mixing.word_count("text"), key=["doc_id", "text"])
     targets = mixing.target_sizes(sources.sizes, rotating_weights(sources.sizes))
-    return _unpacked(mixing.mix_sources(sources, targets, MIX_SHARDS), docs, *used)
+    return _unpacked(mixing.mix_sources(sources, targets, shards_for(targets)), docs, *used)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
