@@ -109,14 +109,14 @@ def page_rank(
     damping: float = 0.85,
     tolerance: float = 1e-11,
     edges_per_task: int = EDGES_PER_TASK,
-    max_rounds: int = 200,
+    max_steps: int = 200,
 ) -> DataFrame:
     """``node``, ``neighbours`` and ``score`` for undirected ``links`` of ``source``, ``target`` and ``weight``.
 
-    The equations of an undirected graph are symmetric, so conjugate gradients solve them in a fraction of the rounds
-    of power iteration. In the form of Chronopoulos and Gear (1989) a round is one join and one sum. The edges are
+    The equations of an undirected graph are symmetric, so conjugate gradients solve them in a fraction of the steps
+    of power iteration. In the form of Chronopoulos and Gear (1989) a step is one join and one sum. The edges are
     partitioned once, a hub's in several slices, and only the nodes' values move. The errors of the scores add up to
-    less than ``tolerance``; if ``max_rounds`` do not get there, an ``ArithmeticError`` is raised.
+    less than ``tolerance``; if ``max_steps`` do not get there, an ``ArithmeticError`` is raised.
     """
     links = materialize(links, "links")
     edges = links.unionByName(links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
@@ -138,7 +138,7 @@ def page_rank(
     start = {"score": 0.0, "direction": 0.0, "effect": 0.0, "residual": (1 - damping) / max(node_count, 1)}
     nodes, norm, step = nodes.withColumns({name: F.lit(value) for name, value in start.items()}), inf, 1.0
     with cached(sliced.repartition(partitions, "source", "slice")) as placed:
-        for _ in range(max_rounds):
+        for _ in range(max_steps):
             totals, advanced = Observation(), _with_product(nodes, placed, partitions, damping)
             nodes = materialize(advanced.observe(totals, *[F.sum(sums[name]).alias(name) for name in sums]), "scores")
             if (totals.get["error"] or 0) < tolerance * (1 - damping):
@@ -148,4 +148,4 @@ def page_rank(
             direction, effect = residual + memory * F.col("direction"), product + memory * F.col("effect")
             moved = {"score": F.col("score") + step * direction, "residual": residual - step * effect}
             nodes = nodes.withColumns({"direction": direction, "effect": effect, **moved})
-    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {max_rounds} rounds")
+    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")

@@ -24,6 +24,8 @@ HEADER = ",".join(CSV_HEADER)
 
 def data_dir(scale: str) -> str:
     """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

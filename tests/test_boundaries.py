@@ -81,7 +81,7 @@ def test_exactly_half_the_earlier_share_raises_no_alert(run):
 
 
 def test_a_revision_is_a_change_of_the_days_highest_amount(run):
-    stated = [(0, "12.000 €"), (1, "1.000 € al mes"), (2, "9.000 €"), (2, "12.000,01 €"), (2, "12000,01 €"), (3, "?")]
+    stated = [(0, "12.000 €"), (1, "1.000 € mes"), (2, "9.000 €"), (2, "12.000,01 €"), (2, "12000,01 €"), (3, "?")]
     rows = scraped(offer("a", day(offset), salario=text) for offset, text in stated)
     assert_same_rows(run(market.salary_revisions, scraped_offers=rows), [(4, day(2), 12_000.01, day(1), 12_000.0)])
 

@@ -208,8 +208,8 @@ def test_page_rank_with_sliced_hubs_is_within_its_tolerance_or_fails(spark):
     links = spark.createDataFrame([(*pair, weight) for pair, weight in weights.items()], ["source", "target", "weight"])
     scores = {row.node: row.score for row in page_rank(links, edges_per_task=6).collect()}
     assert sum(abs(scores[node] - score) for node, _, score in solved_page_rank(weights)) < 1e-11
-    with pytest.raises(ArithmeticError, match="in 2 rounds"):
-        page_rank(links, max_rounds=2)
+    with pytest.raises(ArithmeticError, match="in 2 steps"):
+        page_rank(links, max_steps=2)
 
 
 @pytest.fixture
