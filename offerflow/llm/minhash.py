@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from offerflow.llm.arrays import as_bytes, as_lists, as_matrix, offsets_of
 from offerflow.llm.classes import LINKS, collapse_copies, linked_classes, spanning_links
+from offerflow.llm.columns import packed_row
 from offerflow.llm.documents import document_key
 from offerflow.llm.tiles import Tile, against_leader, compare_open
 from offerflow.operators.ranking import top_per_group
@@ -232,7 +233,9 @@ def _classify(docs: DataFrame, minhash: MinHash) -> DataFrame:
     nodes = collapse_copies(sketches, "buckets", "signature")
     plausible = _plausible_members(_candidate_groups(nodes), minhash)
     wanted = materialize(plausible.join(nodes.select("node", "first.document"), "node"), "candidates")
-    texts = docs.select(document_key().alias("document"), F.col("text").cast("string")).join(wanted, "document")
+    # The candidates grow with the corpus, so they are never broadcast. Hashing them spares a sort of the texts.
+    keyed = docs.select(document_key().alias("document"), F.col("text").cast("string"))
+    texts = keyed.join(wanted.hint("shuffle_hash"), "document")
     members = materialize(texts.select(F.explode("groups").alias("group"), "node", "text"), "texts")
     classes = linked_classes(nodes, _confirmed_links(members, minhash))
     by_digest = nodes.select("node", "digest", "first").join(classes, "node", "left")
@@ -256,6 +259,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """Exactly one row of each class of ``near_duplicate_classes``, with all its columns: one with the least id."""
     classes = _classify(docs, minhash)
     surplus = materialize(classes.where(F.col("owner") != F.col("first_of_class")).select("owner.document"), "surplus")
-    keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    keyed = docs.select(document_key().alias("document"), packed_row())
+    # One shuffle of the texts serves both steps. An anti join would be moved ahead of the first, and need its own.
     once_each = top_per_group(keyed, ["document"], [F.lit(True)], 1)
     return once_each.join(surplus, "document", "left").where(surplus["document"].isNull()).select("row.*")
