@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the
 last return just the columns of ``docs``, and an empty table passes through every one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from offerflow.llm.language_id import UNDETERMINED, identify_languages, learn_pr
 from offerflow.llm.line_dedup import remove_common_blocks
 from offerflow.llm.minhash import drop_near_duplicates
 from offerflow.llm.queries import read_table, rotating_weights, shards_for
+from offerflow.session import build_session
 from offerflow.sources.workspace import materialize
 
 # The cosine of unrelated profiles scatters around 0 by a quarter of this.
@@ -92,3 +95,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.out)
