@@ -4,6 +4,9 @@ A late response can change what was already stored for its crawl. So each micro-
 crawls or URLs that it touches, from its own rows and what is stored of those, and replaces only their results.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,11 +26,14 @@ _FETCHES = struct_of(response_id=LONG, crawl_id=LONG, url=STRING, fetched_at=TIM
 def _touched_by(arrived: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
     """The stored rows that share a crawl, and any further ``key`` columns, with an arrived row.
 
-    The range of crawl ids reaches the scan, which then skips the files of crawls that ended long ago.
+    A few ranges of crawl ids reach the scan, which then skips the files of crawls that ended long ago. Ids are
+    grouped by the order of magnitude of their distance from the newest, so a late response gets its own range.
     """
-    first, last = arrived.agg(F.min("crawl_id"), F.max("crawl_id")).first()
+    crawl, newest = F.col("crawl_id"), arrived.agg(F.max("crawl_id")).first()[0]
+    age = F.floor(F.log1p(F.lit(newest).cast("double") - crawl))
+    ranges = arrived.groupBy(age).agg(F.min(crawl), F.max(crawl)).collect()
     columns = ["crawl_id", *key]
-    in_range = stored.where(F.col("crawl_id").between(first, last))
+    in_range = stored.where(reduce(or_, (crawl.between(first, last) for _, first, last in ranges), F.lit(False)))
     return join_skewed(in_range, arrived.select(columns).distinct(), columns, "left_semi")
 
 
