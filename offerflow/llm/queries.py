@@ -84,7 +84,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in eight shards that are clustered by source, language and length."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang", "n_chars")
-    sharded = shard_by_curve(docs, ["source", "lang", "n_chars"], shards=8)
+    sharded = shard_by_curve(docs, ["source", "lang", "n_chars"], shards=8, weight=F.octet_length("text"))
     content = F.coalesce("text", F.lit("")).cast("binary")
     return sharded.select(
         "doc_id",

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerflow.functions.columns import ColumnOrName, as_column
-from offerflow.operators.ranking import number_rows
+from offerflow.llm.columns import packed_row, unpack
 from offerflow.sources.workspace import materialize
 
 MAX_DIMENSIONS = 5
 MAX_BITS = 10
 
+# The curve of a table has at most 2 ** 20 cells, which bounds what is broadcast about them.
+_CURVE_BITS = 20
 # The curve's orientation within a cube, one of dimensions * 2**dimensions, fits in this many bits.
 _STATE_BITS = 8
 
@@ -116,44 +118,70 @@ def _cell(value: Column, starts: list) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
+def _with_slice(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the ``slice`` of the curve that each row falls in. Its ``lot`` spreads a heavy cell over several."""
+    within_cell = F.least(F.floor(F.col("cell_weight") * F.col("lot")), F.col("cell_weight") - 1)
+    placed = rows.join(F.broadcast(cells), "curve_index").withColumn("reached", F.col("weight_before") + within_cell)
+    return placed.select(*rows.columns, F.expr("reached div slice_weight").cast("int").alias("slice"))
+
+
+def _numbered(indexed: DataFrame) -> tuple[DataFrame, int]:
+    """Add how many rows come ``before`` each, by ``curve_index`` and ``lot``; and count them all.
+
+    Spark's range partitions hold equally many rows, so the long texts, which lie together on the curve, would
+    swamp a few tasks. These slices hold equal weights, and where each starts is known before any text moves.
+    """
+    slices = int(indexed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = materialize(indexed.drop("row"), "curve")
+    # The two tables that are ordered in one task and broadcast have a row per cell of the curve, and per slice.
+    cells = keys.groupBy("curve_index").agg(F.sum("weight").alias("cell_weight"))
+    weights = {
+        "weight_before": F.sum("cell_weight").over(Window.orderBy("curve_index")) - F.col("cell_weight"),
+        "slice_weight": F.ceil(F.sum("cell_weight").over(Window.partitionBy()) / slices),
+    }
+    cells = materialize(cells.withColumns(weights), "cells")
+    start = F.sum("count").over(Window.orderBy("slice")) - F.col("count")
+    starts = _with_slice(keys, cells).groupBy("slice").count().select("slice", start.alias("start"))
+
+    along_curve = Window.partitionBy("slice").orderBy("curve_index", "lot")
+    sliced = _with_slice(indexed, cells).repartitionById(slices, "slice")
+    numbered = sliced.withColumn("place", F.row_number().over(along_curve)).join(F.broadcast(starts), "slice")
+    return numbered.withColumn("before", F.col("start") + F.col("place") - 1), keys.count()
+
+
 def shard_by_curve(
     rows: DataFrame,
     dimensions: Sequence[ColumnOrName],
     shards: int,
-    tie_breakers: Sequence[ColumnOrName] = ("doc_id",),
-    bits: int = 8,
+    key: Sequence[ColumnOrName] = ("doc_id",),
+    weight: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add each row's ``curve_index``, its ``shard`` from 0, and its ``slot`` in that shard, gapless from 0.
 
     Shards are consecutive runs of the curve whose row counts are at most one apart; with fewer rows than shards,
-    the last stay empty. ``dimensions`` may be of any ordered type, and null sorts first. Rows in one cell go by
-    ``tie_breakers``, so a cell may hold any share of the table. Rows that tie there too, such as repeated ones,
-    get neighbouring slots in either order. The rows are shuffled once, and no shard passes through one task.
+    the last stay empty. ``dimensions`` may be of any ordered type, and null sorts first. Rows in one cell go by a
+    hash of ``key``, so a cell may hold any share of the table. Rows that tie there too, such as repeated ones, get
+    neighbouring slots in either order. ``weight``, roughly a row's size, balances the tasks and not the shards.
+
+    ``rows`` must be the same each time it is read. It is shuffled once, and no shard passes through one task.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    columns = [as_column(dimension) for dimension in dimensions]
-    names = [f"cell_{axis}" for axis in range(len(columns))]
-    curve_index = hilbert_index([F.col(name) for name in names], bits)
-    cells = map(_cell, columns, _cell_starts(rows, columns, bits))
+    if shards < 1 or not 1 <= len(dimensions) <= MAX_DIMENSIONS:
+        raise ValueError(f"there must be at least one shard, and 1 to {MAX_DIMENSIONS} dimensions")
+    columns, bits = [as_column(dimension) for dimension in dimensions], min(_CURVE_BITS // len(dimensions), MAX_BITS)
+    cells = {f"cell_{axis}": cell for axis, cell in enumerate(map(_cell, columns, _cell_starts(rows, columns, bits)))}
     indexed = rows.select(
-        F.struct("*").alias("row"),
-        F.struct(*tie_breakers).alias("tie"),
-        *[cell.alias(name) for cell, name in zip(cells, names)],
-    ).select("row", "tie", curve_index.alias("curve_index"))
-    ordered = number_rows(indexed, [F.col("curve_index"), F.col("tie")], "place")
+        packed_row(),
+        (F.shiftrightunsigned(F.xxhash64(*key), 11) / 2**53).alias("lot"),
+        F.greatest(as_column(F.lit(1) if weight is None else weight).cast("long"), F.lit(1)).alias("weight"),
+        *[cell.alias(name) for name, cell in cells.items()],
+    ).select("row", "lot", "weight", hilbert_index(list(map(F.col, cells)), bits).alias("curve_index"))
+    numbered, count = _numbered(indexed)
 
     # The first shards take one row more than the others.
-    size, longer = divmod(ordered.count(), shards)
-    before = F.col("place") - 1
+    (size, longer), before = divmod(count, shards), F.col("before")
     shard = F.greatest(F.floor(before / (size + 1)), F.floor((before - longer) / max(size, 1)))
-    placed = (
-        F.col("row")
-        .withField("curve_index", F.col("curve_index"))
-        .withField("shard", shard.cast("int"))
-        .withField("slot", before - shard * size - F.least(shard, F.lit(longer)))
-    )
-    return ordered.select(placed.alias("row")).select("row.*")
+    slot = before - shard * size - F.least(shard, F.lit(longer))
+    return unpack(numbered, curve_index=F.col("curve_index"), shard=shard.cast("int"), slot=slot)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
