@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow.llm import mixing, sentence_pieces
+from offerflow.llm.chat import format_chats
 from offerflow.llm.embedding_dedup import near_duplicate_vectors
 from offerflow.llm.language_id import identify_languages, learn_profiles
 from offerflow.llm.line_dedup import remove_common_blocks
@@ -103,3 +104,8 @@ def sentence_piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = sentence_pieces.encode(docs, sentence_pieces.PieceModel.load(), verify=True)
     return encoded.select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
+
+
+def chat_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as formatted text, token ids and a loss mask."""
+    return format_chats(read_table(spark, data_dir, "conversations"), sentence_pieces.PieceModel.load())

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 
 from offerflow.llm import queries, queries_sql
+from offerflow.llm.__main__ import main
 from offerflow.llm.sentence_pieces import PieceModel
 from tests.support import assert_matches_sql, data_dir, load, records
 
@@ -68,3 +69,9 @@ def test_later_copies_are_emptied_and_most_text_stays(spark, docs, query):
     copies = [row for row, doc in pairs if first[doc["text"]] != row["doc_id"] and len(doc["text"].split()) >= 50]
     assert len(copies) > 50 and sum(row["text"] == "" for row in copies) >= 0.95 * len(copies)
     assert sum(len(row["text"]) for row, _ in pairs) > 0.8 * sum(len(doc["text"]) for doc in docs.values())
+
+
+def test_the_command_saves_a_result(spark, tmp_path):
+    main(["chat_sequences", "--data", data_dir("sf0.001"), "--out", str(tmp_path / "chats.parquet")], spark)
+    conversations = {row["conv_id"] for row in load(data_dir("sf0.001"), "conversations")}
+    assert sorted(row["conv_id"] for row in load(str(tmp_path), "chats")) == sorted(conversations)
