@@ -22,7 +22,7 @@ MAX_ITERATIONS = 10_000
 
 _MIN_EXAMPLES_PER_TASK = 25_000
 
-_EXAMPLES = struct_of(tokens=ArrayType(STRING), label=DOUBLE)
+_EXAMPLES = struct_of(tokens=ArrayType(STRING), label=DOUBLE, weight=DOUBLE)
 
 
 def tokens(*categories: str) -> Column:
@@ -40,26 +40,27 @@ def fit(
     examples: DataFrame,
     learner: LinearRegression | LogisticRegression,
     prior_labels: Sequence[float],
-    path: str,
+    weight: Column | None = None,
     feature_count: int = FEATURES,
-) -> None:
-    """Fit ``learner``, with a ridge penalty, to rows of ``tokens`` and ``label``. Save the model at a new ``path``.
+) -> LinearRegressionModel | LogisticRegressionModel:
+    """Fit ``learner``, with a ridge penalty, to rows of ``tokens`` and ``label`` that count by their ``weight``.
 
     One example without tokens is added for each of ``prior_labels``. That keeps every outcome possible, and
     makes the model well defined however little there is to learn from.
     """
-    priors = small_table(examples.sparkSession, [([], float(label)) for label in prior_labels], _EXAMPLES)
-    rows = examples.select("tokens", F.col("label").cast(DOUBLE)).unionByName(priors)
+    priors = small_table(examples.sparkSession, [([], float(label), 1.0) for label in prior_labels], _EXAMPLES)
+    weight = F.lit(1.0) if weight is None else weight
+    rows = examples.select("tokens", F.col("label").cast(DOUBLE), weight.alias("weight")).unionByName(priors)
     hashed = materialize(_hashed(rows, feature_count).drop("tokens"), "examples")
     count = hashed.count()
     # Without standardisation the penalty pulls hardest on rare tokens, about which least is known.
     learner = learner.copy().setParams(regParam=1 / count, standardization=False, maxIter=MAX_ITERATIONS)
-    model = learner.fit(hashed.coalesce(ceil(count / _MIN_EXAMPLES_PER_TASK)))
+    model = learner.setWeightCol("weight").fit(hashed.coalesce(ceil(count / _MIN_EXAMPLES_PER_TASK)))
     if model.summary.totalIterations >= MAX_ITERATIONS:
         raise ArithmeticError(f"the fit did not converge in {MAX_ITERATIONS} steps")
-    model.save(path)
+    return model
 
 
 def predict(rows: DataFrame, model: LinearRegressionModel | LogisticRegressionModel) -> DataFrame:
-    """Add the predictions of a model that ``fit`` saved to rows that have ``tokens``."""
+    """Add the predictions of a model from ``fit`` to rows that have ``tokens``."""
     return model.transform(_hashed(rows, model.numFeatures))

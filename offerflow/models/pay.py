@@ -1,6 +1,7 @@
 """Estimating the annual pay of offers that do not state it: ridge regression on the logarithm of pay.
 
-Huber's loss keeps a zero or a wild typing slip from bending the fit, so every amount is learned as it stands.
+Every amount is learned as it stands. So that a zero or a wild typing slip cannot bend the model, it is fitted a
+second time with Huber's weights, which fall for the amounts that the first fit missed by far.
 """
 
 import sys
@@ -20,6 +21,8 @@ _CATEGORIES = ("plataforma", "provincia", "modalidad", "tipo_contrato", "tipo_jo
 
 # What the model is given to learn if no offer at all states its pay.
 _FALLBACK_EUR = (20_000.0, 40_000.0)
+# Weights fall from this many times the median miss on, which for normal errors is 1.35 standard deviations.
+_WILD_MISS = 2
 _ONE_CENT = 0.01
 
 
@@ -33,7 +36,11 @@ def train(offers: DataFrame, path: str) -> None:
     """Learn from the described offers that state pay, and save the model."""
     examples = offers.where(F.col("annual_eur").isNotNull()).withColumn("label", F.log1p("annual_eur"))
     fallback = [log1p(amount) for amount in _FALLBACK_EUR] if examples.isEmpty() else []
-    features.fit(examples, LinearRegression(loss="huber"), fallback, path)
+    learner, miss = LinearRegression(solver="l-bfgs"), F.abs(F.col("label") - F.col("prediction"))
+    first_try = features.predict(examples, features.fit(examples, learner, fallback))
+    (usual_miss,) = first_try.agg(F.approx_percentile(miss, 0.5)).first()
+    huber_weight = F.least(F.try_divide(F.lit(_WILD_MISS * usual_miss), miss), F.lit(1.0)) if usual_miss else None
+    features.fit(first_try, learner, fallback, huber_weight).save(path)
 
 
 def score(offers: DataFrame, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ def train(scraped: DataFrame, known_through: date, path: str) -> None:
     reposted = F.coalesce(F.datediff(seen_again, first_seen) <= HORIZON_DAYS, F.lit(False))
     settled = offers.where(first_seen <= known_through - timedelta(days=HORIZON_DAYS))
     examples = materialize(settled.select(features.tokens("plataforma"), reposted.alias("label")), "repost-offers")
-    features.fit(examples, LogisticRegression(), (0, 1), path)
+    features.fit(examples, LogisticRegression(), (0, 1)).save(path)
 
 
 def score(scraped: DataFrame, new_since: date, path: str) -> DataFrame:

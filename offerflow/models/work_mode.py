@@ -28,7 +28,7 @@ def describe(scraped: DataFrame) -> DataFrame:
 def train(offers: DataFrame, path: str) -> None:
     """Learn from the described offers that state a mode, and save the model."""
     labelled = offers.where(F.col("label").isNotNull())
-    features.fit(labelled, LogisticRegression(family="multinomial"), range(len(WORK_MODES)), path)
+    features.fit(labelled, LogisticRegression(family="multinomial"), range(len(WORK_MODES))).save(path)
 
 
 def score(offers: DataFrame, path: str) -> DataFrame:
