@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerflow.analytics.catalogue import store_catalogue
 from offerflow.analytics.logs import merge_continuity, run_summaries
+from offerflow.jobs.archive import BatchArchive
 from offerflow.jobs.daily import backfill, run_day, run_night
 from offerflow.jobs.merge import MergeReport, Outcome, merge_inbox
 from offerflow.jobs.publish import RETRY_PAUSE_SECONDS, DeliveryLog, publish, publish_changes, update_copy
@@ -146,6 +147,12 @@ def _expired(spark: SparkSession, args: Arguments) -> None:
     _show_or_save(expired_files(batches, logs, args.as_of), args.out)
 
 
+def _archive_batches(spark: SparkSession, args: Arguments) -> None:
+    """Archive the records of the expired batches, quarantine the damaged ones, and take both out of their folder."""
+    tree, boards = CollectorFolders(spark, args.batches), Tables(spark, args.data).lookup("boards")
+    BatchArchive(spark, args.archive).clear(tree, boards, args.as_of).groupBy("origin", "outcome").count().show()
+
+
 _LOG_REPORTS = {"runs": run_summaries, "continuity": merge_continuity}
 
 
@@ -213,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         "--copy": {"help": "the folder of the consumer's copy"},
         "--changes": {"help": "the folder of the change sets"},
         "--validated": {"help": "the folder of the valid table and the quarantine"},
+        "--archive": {"help": "the folder of the archive of expired batches"},
         "--catalogue": {"help": "the folder that holds the catalogue as vacancies.parquet"},
         "--state": {"help": "the folder of the feed's tables and progress"},
         "--out": {"help": "a new folder for the resulting rows; without it the first are shown"},
@@ -251,6 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, "--data --validated")
     command("catalogue", _catalogue, "--data --catalogue", "--as-of")
     command("expired", _expired, "--inbox --logs", "--as-of --out")
+    command("archive", _archive_batches, "--data --batches --archive", "--as-of")
     command("logs", _logs, "report --logs", "--out")
     command("superseded", _superseded, "--snapshot", "--keep")
     command("feed", _feed, "feed --data --state", "--every --out")

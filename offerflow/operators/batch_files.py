@@ -5,6 +5,7 @@ inside its last quoted field. So the format is stated as regular expressions, wh
 Their repetitions are possessive, so matching takes linear time and constant stack on any file.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from offerflow.schema import CSV_HEADER, LOG_RETENTION_DAYS, OFFER_COLUMNS, RETE
 
 OK, STRAY, UNREADABLE, BAD_DATE = "ok", "stray", "unreadable", "bad_date"
 AUDIT_COLUMNS = ("file_path", "batch_date", "verdict", "record_count")
+_ORIGIN = ("file_path", "batch_date")
 
 _BREAK = r"(?:\r?\n)"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -70,22 +72,22 @@ def rejected(audited: DataFrame) -> DataFrame:
     return audited.where(F.col("verdict") != OK).select(*AUDIT_COLUMNS)
 
 
-def text_records(audited: DataFrame) -> DataFrame:
-    """``file_path``, ``batch_date`` and the twelve fields, all as text, of every record in the 'ok' files."""
+def text_records(audited: DataFrame, origin: Sequence[str] = _ORIGIN) -> DataFrame:
+    """The file's ``origin`` columns and the twelve fields, all as text, of every record in the 'ok' files."""
     each_record = F.explode(F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD), 1))
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     values = [_unquote(F.col("fields")[index]).alias(name) for index, name in enumerate(OFFER_COLUMNS)]
     return (
         audited.where(F.col("verdict") == OK)
-        .select("file_path", "batch_date", each_record.alias("record"))
-        .select("file_path", "batch_date", computed_once(fields).alias("fields"))
-        .select("file_path", "batch_date", *values)
+        .select(*origin, each_record.alias("record"))
+        .select(*origin, computed_once(fields).alias("fields"))
+        .select(*origin, *values)
     )
 
 
-def records(audited: DataFrame) -> DataFrame:
+def records(audited: DataFrame, origin: Sequence[str] = _ORIGIN) -> DataFrame:
     """``text_records`` with the types of the offer schema."""
-    return cast_fecha(text_records(audited))
+    return cast_fecha(text_records(audited, origin))
 
 
 def expired_files(batches: DataFrame, logs: DataFrame, as_of: date) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerflow.functions.dates import is_batch_file_of, may_be_batch_file_of
+from offerflow.jobs.archive import BatchArchive
+from offerflow.jobs.scrape import scrape
 from offerflow.jobs.validate import Validation
 from offerflow.operators import batch_files, merge
 from offerflow.plans import period
@@ -71,3 +73,11 @@ def expired_files(spark: SparkSession, data_dir: str, as_of: date = period.CLEAN
     """The batch and log files that have outlived their retention. None is deleted."""
     tables = Tables(spark, data_dir)
     return batch_files.expired_files(tables.read("batch_files"), tables.read("run_logs"), as_of)
+
+
+def batch_archive(spark: SparkSession, data_dir: str, as_of: date = period.ARCHIVE_DAY) -> DataFrame:
+    """Clear a folder of all collected and scraped batches of those that have expired, and say what became of each."""
+    tables = Tables(spark, data_dir)
+    tree, boards = restored_inbox(tables.spread("batch_files")), tables.lookup("boards")
+    scrape(tables.spread("listing_pages"), boards, BatchStore(spark, tree.root))
+    return BatchArchive(spark, new_folder(spark, "archive")).clear(tree, boards, as_of)

@@ -6,9 +6,10 @@ from datetime import date
 FIRST_DAY = date(2024, 2, 5)
 LAST_DAY = date(2024, 3, 31)
 
-# The end of the two weeks for which pages and batch files are archived, and the clean-up after them.
+# The end of the two weeks for which pages and batch files are archived, and the clean-ups after them.
 CATCH_UP_DAY = date(2024, 2, 18)
 CLEAN_UP_DAY = date(2024, 2, 26)
+ARCHIVE_DAY = date(2024, 3, 6)
 
 # Models learn only from what was known before these days, so that later offers can test them.
 REPOST_TEST_DAY = date(2024, 3, 11)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerflow.functions.dates import SCRAPED_FILE
 from offerflow.schema import BINARY, LONG, STRING, TIMESTAMP, struct_of
@@ -28,7 +29,6 @@ from offerflow.sources.tables import ANY_FILE_AGE
 
 _ENTRIES = struct_of(file_path=STRING, micros=LONG, size=LONG, stored_path=STRING)
 _LISTING = struct_of(file_path=STRING, landed_at=TIMESTAMP, size=LONG, stored_path=STRING)
-_CONTENTS = struct_of(file_path=STRING, landed_at=TIMESTAMP, content=BINARY)
 
 # Every listing task reads the top folder to find its share, so there should not be too many.
 _MAX_LISTING_TASKS = 256
@@ -90,7 +90,18 @@ def _open_files(listing: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
         cuts = np.flatnonzero(np.diff(np.cumsum(batch["size"]) // _BYTES_AT_ONCE)) + 1
         for files in (batch[start:stop] for start, stop in pairwise([0, *cuts, len(batch)])):
             contents = pa.array(map(content, files["stored_path"].to_pylist()), pa.binary())
-            yield files.select(["file_path", "landed_at"]).append_column("content", contents)
+            yield files.append_column("content", contents)
+
+
+def _move_files(listing: Iterator[pa.RecordBatch], uri: str, folder: str) -> Iterator[pa.RecordBatch]:
+    """A file that is gone was moved by an earlier attempt of the task."""
+    system, base = _open_in_task(uri)
+    for batch in listing:
+        for path in batch["stored_path"].to_pylist():
+            if system.get_file_info(f"{base}/{path}").is_file:
+                system.create_dir(posixpath.dirname(f"{base}/{folder}/{path}"))
+                system.move(f"{base}/{path}", f"{base}/{folder}/{path}")
+        yield batch
 
 
 def _unpack(files: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
@@ -157,8 +168,20 @@ class CollectorFolders:
         numbered = texts.select("file_path", F.posexplode(lines).alias("index", "line_text"))
         return numbered.select("file_path", (F.col("index") + 1).alias("line_no"), "line_text")
 
-    def _texts(self, listing: DataFrame, decode: Callable[[Column], Column] = F.try_validate_utf8) -> DataFrame:
+    def contents(self, listing: DataFrame) -> DataFrame:
+        """Add the ``content`` of the files in some rows of the listing, as bytes."""
         # Only names are shuffled, so that the files of a large collector are not all left to the task that listed it.
         shared_out = listing.repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
-        contents = shared_out.mapInArrow(partial(_open_files, uri=filesystem.uri_of(self.spark, self.root)), _CONTENTS)
-        return contents.select("file_path", "landed_at", decode(F.col("content").cast(STRING)).alias("csv_text"))
+        open_files = partial(_open_files, uri=filesystem.uri_of(self.spark, self.root))
+        return shared_out.mapInArrow(open_files, StructType([*listing.schema, *struct_of(content=BINARY)]))
+
+    def withdraw(self, listing: DataFrame, label: str) -> None:
+        """Take the files in some rows of the listing out of the tree. They are moved to its work folder."""
+        folder = f"{WORK_FOLDER}/{label}/{uuid4().hex}"
+        paths, uri = listing.select("stored_path"), filesystem.uri_of(self.spark, self.root)
+        moved = paths.mapInArrow(partial(_move_files, uri=uri, folder=folder), paths.schema)
+        moved.write.format("noop").mode("append").save()
+
+    def _texts(self, listing: DataFrame, decode: Callable[[Column], Column] = F.try_validate_utf8) -> DataFrame:
+        text = decode(F.col("content").cast(STRING))
+        return self.contents(listing).select("file_path", "landed_at", text.alias("csv_text"))
