@@ -108,10 +108,15 @@ def _with_source_facts(rows: DataFrame, facts: Sequence[tuple], columns: str) ->
 
 @dataclass
 class _PartialEpoch:
-    """The tickets below ``cut`` but for the ``skipped``, with their sizes. The target is still ``missing`` so much."""
+    """The tickets below ``cut`` but for the ``skipped``, with their sizes. The target is still ``missing`` so much.
+
+    The source's tickets lie about ``spacing`` apart, and those from ``limit`` on are of no interest just now.
+    """
 
     missing: int
+    spacing: int
     cut: int = 0
+    limit: int = 0
     skipped: dict[int, int] = field(default_factory=dict)
 
     def offer(self, ticket: int, size: int) -> bool:
@@ -131,8 +136,9 @@ class _PartialEpoch:
 
 
 def _beyond_cuts(tickets: DataFrame, epochs: Mapping[str | None, _PartialEpoch]) -> DataFrame:
-    facts = [(source, epoch.cut, epoch.missing) for source, epoch in epochs.items()]
-    return _with_source_facts(tickets, facts, "cut long, missing long").where("ticket >= cut AND size > 0")
+    facts = [(source, epoch.cut, epoch.limit, epoch.missing) for source, epoch in epochs.items()]
+    ranges = _with_source_facts(tickets, facts, "cut long, limit long, missing long")
+    return ranges.where((F.col("ticket") >= F.col("cut")) & (F.col("ticket") < F.col("limit")) & (F.col("size") > 0))
 
 
 def _advance_cuts(tickets: DataFrame, epochs: Mapping[str | None, _PartialEpoch]) -> None:
@@ -140,13 +146,14 @@ def _advance_cuts(tickets: DataFrame, epochs: Mapping[str | None, _PartialEpoch]
 
     The place is found digit by digit, from the sizes summed by the next digit, so no source is ever sorted.
     """
+    for epoch in epochs.values():
+        epoch.limit = 1 << _TICKET_BITS
     for shift in range(_TICKET_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
         if not epochs:
             break
         before = F.sum("size").over(Window.partitionBy("source").orderBy("start")) - F.col("size")
         reached = (
             _beyond_cuts(tickets, epochs)
-            .where(F.shiftright(F.col("ticket").bitwiseXOR(F.col("cut")), shift + _DIGIT_BITS) == 0)
             .groupBy("source", "missing", F.shiftright("ticket", shift))
             .agg(F.min("ticket").alias("start"), F.sum("size").alias("size"), F.count("*").alias("documents"))
             .withColumn("missing", F.col("missing") - before)
@@ -155,19 +162,23 @@ def _advance_cuts(tickets: DataFrame, epochs: Mapping[str | None, _PartialEpoch]
             .agg(F.max(F.struct("start", "missing", "documents")))
             .collect()
         )
-        for source, digit in reached:
-            epochs[source].cut, epochs[source].missing = digit["start"], digit["missing"]
+        for source, (start, missing, _) in reached:
+            epoch = epochs[source]
+            epoch.cut, epoch.limit, epoch.missing = start, ((start >> shift) + 1) << shift, missing
         epochs = {source: epochs[source] for source, digit in reached if 2 * digit["documents"] > _CLOSING_DOCUMENTS}
 
 
-def _partial_epochs(tickets: DataFrame, wanted: Mapping[str | None, int]) -> dict[str | None, _PartialEpoch]:
+def _partial_epochs(sources: Sources, wanted: Mapping[str | None, int]) -> dict[str | None, _PartialEpoch]:
     """For each source, the start of its order that comes nearest to the wanted size in whole documents."""
-    epochs = {source: _PartialEpoch(size) for source, size in wanted.items()}
+    tickets, everything = sources.tickets, 1 << _TICKET_BITS
+    epochs = {source: _PartialEpoch(size, everything // sources.counts[source]) for source, size in wanted.items()}
     unfinished = {source: epoch for source, epoch in epochs.items() if epoch.missing}
     for _ in range(_CLOSING_ATTEMPTS):
         if not unfinished:
             break
         _advance_cuts(tickets, unfinished)
+        for epoch in unfinished.values():
+            epoch.limit = min(epoch.limit + 2 * _CLOSING_DOCUMENTS * epoch.spacing, everything)
         later = _beyond_cuts(tickets, unfinished).groupBy("source", "ticket").sum("size")
         offered = top_per_group(later, ["source"], ["ticket"], _CLOSING_DOCUMENTS).collect()
         offered.sort(key=lambda row: row["place"])
@@ -234,7 +245,7 @@ def mix_sources(
     spark = sources.docs.sparkSession
     wanted = {source: round(targets.get(source, 0)) for source, size in sources.sizes.items() if size}
     passes = {source: divmod(target, sources.sizes[source]) for source, target in wanted.items() if target}
-    partial_epochs = _partial_epochs(sources.tickets, {source: rest for source, (_, rest) in passes.items()})
+    partial_epochs = _partial_epochs(sources, {source: rest for source, (_, rest) in passes.items()})
 
     block_size = sum(wanted.values()) / (shards * blocks_per_shard)
     facts, blocks, quotas = [], [], []
