@@ -8,8 +8,8 @@ A window cannot hold all the links of a large crowd. They all lie within its com
 counted there afterwards, exactly, and without being listed.
 """
 
-from functools import partial
-from math import acos, ceil, cos, log, log1p, log2, pi
+from collections.abc import Callable
+from math import acos, ceil, cos, log, log1p, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,9 @@ from offerflow.operators.ranking import number_rows
 from offerflow.operators.shuffles import fan_out, join_skewed
 from offerflow.sources.workspace import materialize
 
+_CODE_WORDS = 4
+# Codes of linked vectors differ in this many standard deviations more bits than expected with a chance below 1e-8.
+_DEVIATIONS = 6
 _WINDOWS_PER_SEGMENT = 8
 _VECTORS_PER_BLOCK = 1024
 # More than the rounding error of a cosine.
@@ -44,40 +47,63 @@ def passes_needed(vectors: int, window: int, threshold: float, miss_rate: float)
     return ceil(log(miss_rate) / log1p(-found_in_one))
 
 
-def _sorted_passes(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Each ``node`` once per pass, with its ``place`` when the sorted passes are laid end to end."""
+def _hashed(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each ``node`` with one of its ``keys`` per pass, and further bits of the same kind as its ``code``."""
+    words = _CODE_WORDS + passes
 
-    def keys_of(vectors: pa.Array) -> pa.Array:
+    def sides(vectors: pa.Array) -> pa.Array:
         matrix = unit_rows(as_matrix(vectors))
         # Rows are drawn in order, so a component meets the same coefficients however wide its batch is padded.
-        planes = (np.random.default_rng([seed, turn]).standard_normal((matrix.shape[1], 64)) for turn in range(passes))
-        keys = np.hstack([np.packbits(matrix @ normals > 0, axis=1) for normals in planes]).view(">i8")
-        return as_lists(keys.astype(np.int64).ravel(), np.arange(len(keys) + 1) * passes)
+        planes = (np.random.default_rng([seed, word]).standard_normal((matrix.shape[1], 64)) for word in range(words))
+        bits = np.hstack([np.packbits(matrix @ normals > 0, axis=1) for normals in planes]).view(">i8")
+        return as_lists(bits.astype(np.int64).ravel(), np.arange(len(bits) + 1) * words)
+
+    hashed = nodes.select("node", "scope", F.arrow_udf(sides, "array<long>")("vector").alias("bits"))
+    code, keys = F.slice("bits", 1, _CODE_WORDS), F.slice("bits", _CODE_WORDS + 1, passes)
+    return materialize(hashed.select("node", "scope", code.alias("code"), keys.alias("keys")), "keys")
 
-    keyed = nodes.select("node", "scope", F.arrow_udf(keys_of, "array<long>")("vector").alias("keys"))
-    entries = materialize(keyed, "keys").select("node", "scope", F.posexplode("keys").alias("turn", "key"))
-    order = [F.col(name) for name in ("turn", "scope", "key", "node")]
-    return number_rows(entries, order, "place").select("node", "place")
 
+def _by_segment(entries: DataFrame, window: int, scan: Callable[[pa.Table], pa.Table], result: str) -> DataFrame:
+    """Run ``scan`` on stretches of entries in the order of their ``place``. They overlap, so no window is cut short."""
+    length = window * _WINDOWS_PER_SEGMENT
+    segments = F.sequence(F.floor((F.col("place") - window) / length), F.floor(F.col("place") / length))
+    grouped = fan_out(entries.withColumn("segment", F.explode(segments)), "segment").groupBy("segment")
+    return grouped.applyInArrow(lambda segment: scan(segment.sort_by("place")), result).distinct()
 
-def _link_neighbours(segment: pa.Table, window: int, threshold: float) -> pa.Table:
-    segment = segment.sort_by("place")
-    units, scopes = unit_rows(as_matrix(segment["vector"])), segment["scope"].to_numpy()
-    found = []
-    for start in range(0, len(units), window):
+
+def _window_pairs(segment: pa.Table, matrix: np.ndarray, window: int, least: float) -> np.ndarray:
+    """The row numbers, left and right, of the neighbours in one scope whose inner product reaches ``least``."""
+    scopes, found = segment["scope"].to_numpy(), []
+    for start in range(0, len(matrix), window):
         own, ahead = slice(start, start + window), slice(start, start + 2 * window)
-        is_link = (units[own] @ units[ahead].T >= threshold) & (scopes[own, None] == scopes[ahead])
-        found.append(np.argwhere(np.tril(np.triu(is_link, 1), window)) + start)
-    return spanning_links(segment["node"], *np.vstack(found).T)
+        found.append(np.argwhere(matrix[own] @ matrix[ahead].T >= least) + start)
+    left, right = pairs = np.vstack(found).T
+    return pairs[:, (left < right) & (right <= left + window) & (scopes[left] == scopes[right])]
 
 
-def _window_links(nodes: DataFrame, places: DataFrame, window: int, threshold: float) -> DataFrame:
-    """``LINKS`` that connect what the windows verify. Segments overlap by a window, so none is cut short."""
-    length = window * _WINDOWS_PER_SEGMENT
-    segments = F.sequence(F.floor((F.col("place") - window) / length), F.floor(F.col("place") / length))
-    placed = places.join(nodes.select("node", "scope", "vector"), "node").withColumn("segment", F.explode(segments))
-    link = partial(_link_neighbours, window=window, threshold=threshold)
-    return fan_out(placed, "segment").groupBy("segment").applyInArrow(lambda rows: link(rows), LINKS).distinct()
+def _window_links(nodes: DataFrame, hashed: DataFrame, window: int, threshold: float) -> DataFrame:
+    """``LINKS`` that connect what the windows of all passes verify.
+
+    The windows are scanned on the codes first. A vector itself travels only for a pass in which it may have a link.
+    """
+    bits, differing = 64 * _CODE_WORDS, acos(threshold) / pi
+    most_differing = bits * differing + _DEVIATIONS * (sqrt(bits * differing * (1 - differing)) + 1)
+
+    def with_near_code(segment: pa.Table) -> pa.Table:
+        signs = 1 - 2 * np.unpackbits(as_matrix(segment["code"]).view(np.uint8), axis=1).astype(np.float32)
+        near = _window_pairs(segment, signs, window, bits - 2 * most_differing)
+        return segment.select(["node", "place"]).take(np.flatnonzero(np.bincount(near.ravel())))
+
+    def verified(segment: pa.Table) -> pa.Table:
+        units = unit_rows(as_matrix(segment["vector"]))
+        return spanning_links(segment["node"], *_window_pairs(segment, units, window, threshold))
+
+    # The sorted passes are laid end to end.
+    entries = hashed.select("node", "scope", F.posexplode("keys").alias("turn", "key"))
+    order = [F.col(name) for name in ("turn", "scope", "key", "node")]
+    places = number_rows(entries, order, "place").select("node", "place")
+    promising = _by_segment(places.join(hashed.drop("keys"), "node"), window, with_near_code, "node long, place long")
+    return _by_segment(promising.join(nodes.select("node", "scope", "vector"), "node"), window, verified, LINKS)
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -114,8 +140,7 @@ def near_duplicate_vectors(
 
     Rows are linked if the cosine of their ``embedding``, in double precision, is at least ``threshold``.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the least id that links lead to, its own
-    included, and the row with that id is kept. No link is false; ``miss_rate`` sets the number of passes, and each
-    pass shuffles the distinct vectors once.
+    included, and the row with that id is kept. No link is false, and ``miss_rate`` sets the number of passes.
 
     Only vectors of equal length and with an equal value of ``within`` are compared. A row is linked with nothing
     if that value is null, or its vector is null, empty, zero, or has a component that is null or not finite.
@@ -133,8 +158,8 @@ def near_duplicate_vectors(
     )
     nodes = collapse_copies(rows, "scope", "vector")
     (largest,) = nodes.groupBy("scope").count().agg(F.max("count")).first()
-    places = _sorted_passes(nodes, passes_needed(largest or 0, window, threshold, miss_rate), seed)
-    classes = linked_classes(nodes, _window_links(nodes, places, window, threshold))
+    hashed = _hashed(nodes, passes_needed(largest or 0, window, threshold, miss_rate), seed)
+    classes = linked_classes(nodes, _window_links(nodes, hashed, window, threshold))
     members = materialize(classes.join(nodes.select("node", "copies", "vector"), "node"), "members")
 
     linked = members.select("node", "first_of_class").join(_count_links(members, threshold), "node", "left")
