@@ -3,20 +3,21 @@
 One more coordinate puts all vectors on a sphere, where the greatest inner product is the least distance. There,
 queries and data are assigned to their nearest pivot. From a few figures per cell, the triangle inequality bounds
 how far the answers of a cell's queries can lie, and so which data each group of neighbouring cells needs. Only
-that is sent to the group, which is solved in blocks of bounded size.
+that is sent to the group, which is solved in blocks of bounded size, where the same bounds apply cell by cell.
 
 Clustered data are pruned well. Where the bounds exclude nothing, as for evenly scattered vectors of many
 dimensions, each block of queries meets all the data.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, inf, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from offerflow.llm.arrays import as_matrix
 from offerflow.llm.columns import with_fields
@@ -29,7 +30,9 @@ from offerflow.sources.workspace import materialize
 # The table that routes data to groups has at most the square of this many rows, and is broadcast.
 MAX_PIVOTS = 1024
 
-_QUERIES_AT_ONCE = 256
+_PLACED = ["id", "cell", "distance"]
+_BLOCKS_PER_CORE = 4
+_QUERIES_AT_ONCE, _DATA_AT_ONCE = 128, 4096
 # More than the rounding errors of the distances that a bound adds up.
 _SLACK = 1e-5
 
@@ -104,23 +107,42 @@ def _inner_products(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
     return (queries.astype(object) @ data.T.astype(object)).clip(-(2**63), 2**63 - 1).astype(np.int64)
 
 
-def _best_in_block(queries: pa.Table, data: pa.Table, width: int, wanted: int) -> pa.Table:
-    data, wanted = data.sort_by("id"), min(wanted, len(data))
-    matrix, found = as_matrix(data["vector"], width), [np.empty((3, 0), np.int64)]
-    for batch in queries.to_batches(_QUERIES_AT_ONCE) if wanted and len(queries) else ():
-        scores = _inner_products(as_matrix(batch["vector"], width), matrix)
-        last = np.partition(scores, -wanted)[:, -wanted, None]
-        is_above, is_tied = scores > last, scores == last
-        places_left = wanted - is_above.sum(axis=1, keepdims=True)
-        row, column = np.nonzero(is_above | (is_tied & (is_tied.cumsum(axis=1) <= places_left)))
-        found.append([batch["id"].to_numpy()[row], data["id"].to_numpy()[column], scores[row, column]])
+def _is_among_best(scores: np.ndarray, wanted: int) -> np.ndarray:
+    """Which are the ``wanted`` greatest scores of each row; of equal ones, the leftmost."""
+    wanted = min(wanted, scores.shape[1])
+    last = np.partition(scores, -wanted)[:, -wanted, None]
+    is_above, is_tied = scores > last, scores == last
+    return is_above | (is_tied & (is_tied.cumsum(axis=1) <= wanted - is_above.sum(axis=1, keepdims=True)))
+
+
+def _best_in_block(queries: pa.Table, data: pa.Table, least: np.ndarray, width: int, wanted: int) -> pa.Table:
+    data, found = data.sort_by("id"), [np.empty((3, 0), np.int64)]
+    matrix, (ids, cells, distances) = as_matrix(data["vector"], width), map(np.asarray, data.select(_PLACED).columns)
+    for strip in queries.sort_by("cell").to_batches(_QUERIES_AT_ONCE) if len(queries) else ():
+        useful = np.flatnonzero(distances >= least[strip["cell"].unique()].min(axis=0)[cells])
+        vectors, (best_ids, best) = as_matrix(strip["vector"], width), np.empty((2, len(strip), 0), np.int64)
+        for start in range(0, len(useful), _DATA_AT_ONCE):
+            part = useful[start : start + _DATA_AT_ONCE]
+            scores = np.hstack([best, _inner_products(vectors, matrix[part])])
+            candidates = np.hstack([best_ids, np.tile(ids[part], (len(strip), 1))])
+            is_kept = _is_among_best(scores, wanted)
+            best_ids, best = candidates[is_kept].reshape(len(strip), -1), scores[is_kept].reshape(len(strip), -1)
+        found.append([np.repeat(strip["id"], best.shape[1]), best_ids.ravel(), best.ravel()])
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
-def route(
-    queries: DataFrame, data: DataFrame, wanted: int, pivots: int, block_rows: int
-) -> tuple[DataFrame, DataFrame, int]:
-    """Queries and data, both ``id`` and ``vector``, each copied to the blocks that need it; and the vectors' width."""
+@dataclass(frozen=True)
+class Routes:
+    """Queries and data, each row copied to the blocks that need it; the ``_least_distances``; the vectors' width."""
+
+    queries: DataFrame
+    data: DataFrame
+    least: np.ndarray
+    width: int
+
+
+def route(queries: DataFrame, data: DataFrame, wanted: int, pivots: int, block_components: int) -> Routes:
+    """Bring queries together with the data that may be among their ``wanted`` best. Both have ``id`` and ``vector``."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     width, largest_square = data.agg(F.max(F.size("vector")), F.max(square)).first()
     width, radius = width or 1, sqrt(largest_square or 1)
@@ -128,55 +150,64 @@ def route(
     points = _on_sphere(sample, width, radius) if len(sample) else np.zeros((1, width + 1))
     query_cells, data_cells = _assign(queries, points, None), _assign(data, points, radius)
 
-    between = _distances(points, points)
+    between, block_rows = _distances(points, points), max(block_components // width, 1)
     least = _least_distances(query_cells, data_cells, between, wanted)
+    groups = _neighbouring_groups(between, query_cells.counts, block_rows)
     query_routes, data_routes = [], []
-    for group, cells in enumerate(_neighbouring_groups(between, query_cells.counts, block_rows)):
+    for group, cells in enumerate(groups):
         beyond = least[cells].min(axis=0)
         needed = np.flatnonzero(beyond <= data_cells.radii).tolist()
-        sizes = query_cells.counts[cells].sum(), data_cells.counts[needed].sum()
-        blocks = [max(ceil(size / block_rows), 1) for size in sizes]
-        query_routes += [(cell, group, 0.0, *blocks) for cell in cells]
-        data_routes += [(cell, group, beyond[cell], *blocks[::-1]) for cell in needed]
+        cores = ceil(data.sparkSession.sparkContext.defaultParallelism / len(groups))
+        query_blocks = ceil(query_cells.counts[cells].sum() / block_rows)
+        data_blocks = max(ceil(data_cells.counts[needed].sum() / block_rows), _BLOCKS_PER_CORE * cores)
+        query_routes += [(cell, group, 0.0, query_blocks, data_blocks) for cell in cells]
+        data_routes += [(cell, group, beyond[cell], data_blocks, query_blocks) for cell in needed]
 
     def routed(cells: Cells, routes: list[tuple], own_block: str, other_block: str) -> DataFrame:
         columns = StructType.fromDDL("cell long, group int, beyond double, own_blocks long, other_blocks long")
         joined = cells.rows.join(F.broadcast(small_table(data.sparkSession, routes, columns)), "cell")
         own = F.pmod(F.hash("id"), F.col("own_blocks")).alias(own_block)
         others = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)).alias(other_block)
-        return joined.where(F.col("distance") >= F.col("beyond")).select("group", own, others, "id", "vector")
+        return joined.where(F.col("distance") >= F.col("beyond")).select("group", own, others, *_PLACED, "vector")
 
     to_queries = routed(query_cells, query_routes, "query_block", "data_block")
-    return to_queries, routed(data_cells, data_routes, "data_block", "query_block"), width
+    return Routes(to_queries, routed(data_cells, data_routes, "data_block", "query_block"), least, width)
 
 
 def top_inner_products(
-    queries: DataFrame, data: DataFrame, k: int, skip_own_id: bool = True, pivots: int = 256, block_rows: int = 4096
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    skip_own_id: bool = True,
+    pivots: int = 256,
+    block_components: int = 1 << 22,
 ) -> DataFrame:
     """For each query, the ``k`` rows of ``data`` with the greatest inner product, or all if there are fewer.
 
     Both tables have a ``vec_id`` and an ``embedding`` of whole numbers; see ``vectors.quantise``. The result has
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, and ties go to the smaller id. ``pivots`` of the data are
-    picked by hash; they and ``block_rows`` decide the cost and never the result.
+    picked by hash, and a task holds about ``block_components`` numbers of either side. Neither changes the result.
 
     A row takes no part if its id or vector is null or a component is. Of rows with one id, the least vector counts,
-    once. Shorter vectors are padded with zeros, and a score beyond the range of a long is cut to that range.
+    once. Shorter vectors are padded with zeros, and a score beyond the range of a long is cut to that range. If
+    either table is empty, so is the result.
     """
-    if k < 1 or block_rows < 1 or not 1 <= pivots <= MAX_PIVOTS:
-        raise ValueError(f"k and block_rows must be positive, and pivots from 1 to {MAX_PIVOTS}")
+    if k < 1 or not 1 <= pivots <= MAX_PIVOTS:
+        raise ValueError(f"k must be positive, and pivots from 1 to {MAX_PIVOTS}")
 
     def usable(rows: DataFrame) -> DataFrame:
-        if rows.schema["embedding"].dataType.elementType.typeName() not in ("byte", "short", "integer", "long"):
+        if not isinstance(rows.schema["embedding"].dataType.elementType, IntegralType):
             raise TypeError("embeddings must be quantised to whole numbers")
         vector = F.col("embedding").cast("array<long>").alias("vector")
         named = rows.select(F.col("vec_id").cast("long").alias("id"), vector)
         return named.where(F.col("id").isNotNull() & is_finite("vector"))
 
     wanted, block = k + skip_own_id, ["group", "query_block", "data_block"]
-    *sides, width = route(usable(queries), usable(data), wanted, pivots, block_rows)
-    query_blocks, data_blocks = (fan_out(side, *block).groupBy(*block) for side in sides)
+    routes = route(usable(queries), usable(data), wanted, pivots, block_components)
+    query_blocks, data_blocks = (fan_out(side, *block).groupBy(*block) for side in (routes.queries, routes.data))
+    solve = partial(_best_in_block, least=routes.least, width=routes.width, wanted=wanted)
     best = query_blocks.cogroup(data_blocks).applyInArrow(
-        lambda left, right: _best_in_block(left, right, width, wanted), "query_id long, vec_id long, score long"
+        lambda left, right: solve(left, right), "query_id long, vec_id long, score long"
     )
     allowed = (F.col("query_id") != F.col("vec_id")) | F.lit(not skip_own_id)
     ranked = top_per_group(best.where(allowed), ["query_id"], [F.desc("score"), "vec_id"], k)

@@ -6,6 +6,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from offerflow.llm import top_k
 from offerflow.llm.top_k import route, top_inner_products
 from offerflow.llm.vectors import quantise
 from tests.llm.corpus import rows_of, with_clashing_columns
@@ -36,17 +37,19 @@ def of_all_lengths(random):
 
 
 @pytest.mark.parametrize("vectors", [clustered, tied, of_all_lengths])
-def test_the_result_is_exact(spark, vectors):
+def test_the_result_is_exact(spark, vectors, monkeypatch):
+    for name, value in {"_BLOCKS_PER_CORE": 1, "_QUERIES_AT_ONCE": 4, "_DATA_AT_ONCE": 4}.items():
+        monkeypatch.setattr(top_k, name, value)
     random = np.random.default_rng(5)
     rows = list(zip(random.permutation(600).tolist(), vectors(random).astype(int).tolist()))
     queries, data = rows_of(spark, COLUMNS, rows[::3]), rows_of(spark, COLUMNS, rows)
-    assert_same_rows(top_inner_products(queries, data, 5, pivots=90, block_rows=20), brute_force(rows[::3], rows, 5))
+    found = top_inner_products(queries, data, 5, pivots=90, block_components=150)
+    assert_same_rows(found, brute_force(rows[::3], rows, 5))
 
 
 def test_clustered_data_goes_only_to_the_groups_near_it(spark):
     rows = rows_of(spark, "id long, vector array<long>", enumerate(clustered(np.random.default_rng(6)).astype(int)))
-    _, data, _ = route(rows, rows, wanted=6, pivots=60, block_rows=50)
-    sent = data.select("group", "id").distinct()
+    sent = route(rows, rows, wanted=6, pivots=60, block_components=400).data.select("group", "id").distinct()
     assert sent.count() < 0.3 * 600 * sent.select("group").distinct().count()
 
 
@@ -54,7 +57,7 @@ def test_odd_rows(spark):
     usable = [(1, [3, 4]), (2, [0, 0]), (3, []), (4, [1]), (5, [-1, 2, 7]), (6, [2**30 + 1, 1]), (7, [2**62, 0])]
     others = [(None, [9, 9]), (8, None), (9, [1, None]), (1, [3, 4]), (4, [2])]
     table = with_clashing_columns(rows_of(spark, COLUMNS, usable + others), "id", "vector", "cell", "score")
-    assert_same_rows(top_inner_products(table, table, 10, block_rows=2), brute_force(usable, usable, 10))
+    assert_same_rows(top_inner_products(table, table, 10, block_components=6), brute_force(usable, usable, 10))
 
 
 def test_empty_sides_give_nothing(spark):
