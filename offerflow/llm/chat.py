@@ -122,17 +122,19 @@ class _Writer:
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add the ``part`` of each turn. Only the turns of overlong conversations are numbered, in sorted slices."""
+    """Add each turn's ``part`` and the number of ``parts``. Only overlong conversations are numbered, in slices."""
     counts = turns.groupBy("conversation").count()
     overlong = materialize(counts.where(F.col("count") > max_turns).select("conversation"), "conversations")
-    whole = turns.join(overlong, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    whole = turns.join(overlong, "conversation", "left_anti").withColumns({"part": F.lit(0), "parts": F.lit(1)})
     if overlong.isEmpty():
         return whole
     order = [F.col("conversation"), F.col("turn")]
     numbered = number_rows(turns.join(overlong, "conversation", "left_semi"), order, "place")
-    firsts = numbered.groupBy("conversation").agg(F.min("place").alias("first"))
-    part = F.floor((F.col("place") - F.col("first")) / max_turns)
-    return whole.union(join_skewed(numbered, firsts, ["conversation"]).select("conversation", "turn", part))
+    extents = numbered.groupBy("conversation").agg(
+        F.min("place").alias("first"), F.ceil(F.count("*") / max_turns).cast("int").alias("parts")
+    )
+    part = F.floor((F.col("place") - F.col("first")) / max_turns).cast("int")
+    return whole.union(join_skewed(numbered, extents, ["conversation"]).select("conversation", "turn", part, "parts"))
 
 
 def format_chats(
@@ -140,12 +142,13 @@ def format_chats(
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training sequences.
 
-    A sequence has its ``conv_id`` and ``part``, the formatted ``text``, its ``token_ids`` and a ``loss_mask`` of
-    the same length. A conversation of over ``max_turns`` turns continues in further parts, counted from 0, so that
-    no task holds more. Texts are never cut or normalised, so the model must have byte pieces.
+    A sequence has its ``conv_id``, the formatted ``text``, its ``token_ids`` and a ``loss_mask`` of the same length.
+    A conversation of over ``max_turns`` turns is cut into several ``parts``, each numbered as ``part`` from 0, so
+    that no task holds more. Texts are never cut or normalised, so the model must have byte pieces.
 
     Turns go by number, null last, and equal numbers by role and text; repeated rows all count. A null role or text
-    is empty, and the rows with a null ``conv_id`` make one conversation. Other columns are ignored.
+    is empty, and the rows with a null ``conv_id`` make one conversation. Other columns are ignored, and an empty
+    table gives no sequence.
     """
     if not model.byte_ids:
         raise ValueError("the model has no byte pieces, so it cannot encode every text")
@@ -160,22 +163,23 @@ def format_chats(
     turn = F.struct(F.isnull("turn").alias("is_last"), F.col("turn").cast("long").alias("number"), role, text)
     # Wrapped in a struct, a null id joins like any other.
     keyed = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
-    parts = _in_parts(keyed, max_turns).repartition("conversation", "part")
-    sequences = parts.groupBy("conversation", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    parts = _in_parts(keyed, max_turns).groupBy("conversation.conv_id", "part", "parts")
+    sequences = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     assembled = F.arrow_udf(assemble, "text string, token_ids array<int>, loss_mask array<boolean>")("turns")
-    return with_fields(sequences.select("conversation.conv_id", "part", "turns"), assembled).drop("turns")
+    return with_fields(sequences, assembled).drop("turns")
 
 
 class _Reader:
     def __init__(self, model: PieceModel, template: ChatTemplate) -> None:
         self._decode, self._unescape = Decoder(model).decode_verbatim, Escaping(template).unescape
         self._marker_of = {number: text for text, number in template.reserved_ids(model).items()}
+        self._is_marker = np.isin(np.arange(len(model.surfaces) + len(self._marker_of)), list(self._marker_of))
         self._role_after = {before: role for role, (before, _) in template.markers.items()}
         self._before_text = template.other_role[1]
 
     def _stretches(self, ids: np.ndarray) -> list[tuple[str, str]]:
         """Each marker of a sequence, and the text between it and the next."""
-        places = np.flatnonzero(np.isin(ids, list(self._marker_of)))
+        places = np.flatnonzero(self._is_marker[ids])
         texts = self._decode(np.delete(ids, places), np.append(places, len(ids)) - np.arange(len(places) + 1))
         return list(zip(map(self._marker_of.get, ids[places].tolist()), texts))
 
@@ -185,7 +189,7 @@ class _Reader:
                 yield self._role_after.get(marker, self._unescape(name)), self._unescape(text)
 
     def _learned_text(self, ids: np.ndarray, mask: np.ndarray) -> str:
-        places = np.flatnonzero(mask & ~np.isin(ids, list(self._marker_of)))
+        places = np.flatnonzero(mask & ~self._is_marker[ids])
         runs = np.append(np.flatnonzero(np.diff(places, prepend=-2) > 1), len(places))
         return "".join(map(self._unescape, self._decode(ids[places], runs)))
 
@@ -210,8 +214,8 @@ def digest_chats(sequences: DataFrame, model: PieceModel, template: ChatTemplate
 
     ``n_turns`` and ``turns_sha256`` cover the turns read back, each as role, line feed, text, line feed.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. ``formatted_chars`` and ``n_tokens``
-    include the markers. SHA-256 cannot be computed in pieces, so a conversation's parts stream through one task,
-    which holds one of them at a time.
+    include the markers. SHA-256 cannot be computed in pieces, so the parts of an overlong conversation stream
+    through one task, which holds one of them at a time. Other conversations are not shuffled.
     """
     schema = StructType([sequences.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -223,5 +227,6 @@ def digest_chats(sequences: DataFrame, model: PieceModel, template: ChatTemplate
         for rows in batched(({"conv_id": key, **reader.digest(own)} for key, own in conversations), 1024):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    needed = sequences.select("conv_id", "part", "token_ids", "loss_mask")
-    return needed.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+    needed = sequences.select("conv_id", "part", "parts", "token_ids", "loss_mask")
+    overlong = needed.where(F.col("parts") > 1).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return needed.where(F.col("parts") == 1).mapInArrow(digest, schema).union(overlong.mapInArrow(digest, schema))
