@@ -10,6 +10,7 @@ There a piece gains nothing after a neighbour that it may follow, and minus infi
 the ids are those of the SentencePiece library. Texts are never shuffled.
 """
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -35,8 +36,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _WORD_MARK = "▁"
 # How far below the rarest piece a unigram model scores a character that it doesn't know.
 _UNKNOWN_PENALTY = 10
-_BYTES_AT_ONCE = 8 << 20
-_IDS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 4 << 20
+_IDS_AT_ONCE = 1 << 17
+_MAX_GAINS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -100,9 +102,11 @@ class _Memo(dict):
 
 
 class Encoder:
-    """Encodes batches of texts in one task. Its tables fill as they are used, and grow only with the model."""
+    """Encodes batches of texts in one task. Its tables fill as they are used, up to a bound."""
 
     def __init__(self, model: PieceModel) -> None:
+        # The tables of the worker's previous task refer to each other, and would otherwise linger beside these.
+        gc.collect()
         self._model = model
         self._normalizer = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
         self._scores = {text: score for text, (_, score) in model.pieces.items()}
@@ -149,6 +153,9 @@ class Encoder:
 
     def _walk_trie(self, words: list[str]) -> pa.ListArray:
         """The ids of each of some distinct, sorted words, last word first."""
+        if sum(map(len, self._gains.values())) > _MAX_GAINS:
+            for gains in self._gains.values():
+                gains.clear()
         size = max(map(len, words), default=0) + 1
         # By depth on the path to the current node: its moves, its best score, and the piece that this ends with.
         moves, forward, last = [self._states[""][0]] * size, [0.0] * size, [""] * size
@@ -221,6 +228,10 @@ class Decoder:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids, less the space that the model puts first. Null stays null."""
+        runs = bounded_runs(list_lengths(lists), _IDS_AT_ONCE)
+        return pa.chunked_array([self._decode_run(lists[run]) for run in runs], pa.string()).combine_chunks()
+
+    def _decode_run(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(self._model.unknown_id).to_numpy()
         texts = self.decode_verbatim(ids, offsets_of(list_lengths(lists)))
         added = " " if self._model.adds_space else ""
@@ -256,8 +267,6 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def decode_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(model)
-        for batch in batches:
-            yield from (decoder.decode(batch[run]) for run in bounded_runs(list_lengths(batch), _IDS_AT_ONCE))
+        yield from map(Decoder(model).decode, batches)
 
     return rows.withColumn("text", F.arrow_udf(decode_lists, "string")(F.col("token_ids").cast("array<long>")))
