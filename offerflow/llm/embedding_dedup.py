@@ -144,7 +144,8 @@ def near_duplicate_vectors(
 
     Only vectors of equal length and with an equal value of ``within`` are compared. A row is linked with nothing
     if that value is null, or its vector is null, empty, zero, or has a component that is null or not finite.
-    Repeated rows are linked like any copies, and a null id names a class only if the class has no other.
+    Repeated rows are linked like any copies, and a null id names a class only if the class has no other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1 and window > 0):
         raise ValueError("threshold and miss_rate must lie between 0 and 1, and the window must be positive")

@@ -149,7 +149,9 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Add ``lang_pred``, the language nearest to the whole ``text``, and their cosine as ``score``, from 0 to 1.
 
     Each row is judged alone, by its text. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if no language was learned. Of equally near languages, the first by name is taken.
+    every text if no language was learned. Of equally near languages, the first by name is taken. A long text is
+    counted window by window to its end. Other columns pass through unless a result has their name, and an empty
+    table stays empty.
     """
     names, prototypes = np.array([*profiles.languages, UNDETERMINED], object), _unit(profiles.prototypes)
 

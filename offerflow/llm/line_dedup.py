@@ -116,7 +116,8 @@ def remove_common_blocks(docs: DataFrame, rare_occurrences: int = 100, min_block
 
     Documents rank by ``doc_id``, null last, and different texts under one id by a hash of the text. Rows equal in
     id and text are one document and get the same result. Every row is returned; a null or empty text is unchanged,
-    and a full copy becomes empty. Spans count the code points of the original text.
+    and a full copy becomes empty. Spans count the code points of the original text. Texts of any length are read
+    whole, other columns pass through unless a result has their name, and an empty table stays empty.
     """
     hashes = F.arrow_udf(_line_hashes, "array<long>")(F.col("text").cast("string"))
     hashed = docs.select(document_key().alias("document"), hashes.alias("lines"))

@@ -248,7 +248,8 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
     ``component_id`` is the least id that links lead to, its own included, and the document with that id is kept.
     A text that is null or has no word is linked with nothing. Rows are classed by their text alone, so repeated
-    rows get equal results, and a null id names a class only if the class has no other.
+    rows get equal results, and a null id names a class only if the class has no other. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     classes = _classify(docs, minhash)
     named = classes.select("owner.doc_id", "n_shingles", F.col("first_of_class.doc_id").alias("component_id"))

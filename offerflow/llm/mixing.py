@@ -4,8 +4,8 @@ A hash gives every document a ticket, which puts its source in a random order, a
 source's blocks. A target is some whole passes over the source, its epochs, and the start of one more; that is an
 exact quota of blocks. The quotas are split between the two halves of the shards as a draw without replacement
 would split them, and so on down to single shards. Each shard so gets its own range of every source's permuted
-blocks, and shuffles their documents by itself. The result is that of a global shuffle of the blocks, for the price
-of no global order.
+blocks, and shuffles their documents by itself. The shards come out as after a global shuffle of the blocks,
+although no global order is ever made.
 """
 
 from collections import Counter
@@ -239,6 +239,7 @@ def mix_sources(
     oftener than another of its source. Every shard gets the same number of blocks, give or take one, and comes in
     one partition, ordered by ``shuffle_key``: choose ``shards`` by the size that a task should write. Which
     documents are drawn depends only on the keys, sizes and seed. Sources of size 0, and empty tables, give no rows.
+    The documents' columns come out unchanged, null or of any size, unless a result has their name.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -244,6 +244,7 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     Each row is encoded alone. Strings like ``</s>`` in a text are ordinary text. With ``verify`` the task also
     decodes the ids, and ``round_trip`` tells whether that gave the text back. It doesn't where the model
     normalises something away or lacks a character, nor for the word mark U+2581, which comes back as a space.
+    Other columns pass through unless a result has their name, and an empty table stays empty.
     """
     fields = "token_ids array<int>, round_trip boolean" if verify else "token_ids array<int>"
 

@@ -164,6 +164,7 @@ def shard_by_curve(
     neighbouring slots in either order. ``weight``, roughly a row's size, balances the tasks and not the shards.
 
     ``rows`` must be the same each time it is read. It is shuffled once, and no shard passes through one task.
+    Its columns come out unchanged, null or of any size, unless a result has their name. An empty table stays empty.
     """
     if shards < 1 or not 1 <= len(dimensions) <= MAX_DIMENSIONS:
         raise ValueError(f"there must be at least one shard, and 1 to {MAX_DIMENSIONS} dimensions")

@@ -107,7 +107,8 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFra
     Occurrences rank by ``doc_id``, null last, and then by place, so a document also loses what it repeats of
     itself. Different texts under one id rank by a hash of the text. Rows equal in id and text are one document and
     get the same result. Every row is returned; a text that is null, empty or without repeats is unchanged. Spans
-    hold the ``start`` and ``end`` of what was cut, in code points of the original text.
+    hold the ``start`` and ``end`` of what was cut, in code points of the original text. Texts of any length are
+    read whole, other columns pass through unless a result has their name, and an empty table stays empty.
     """
     texts = docs.select(document_key().alias("key"), F.col("text").cast("string")).select("key.*", "text")
     occurrences = texts.mapInArrow(partial(_occurrences, units=units), _OCCURRENCES)

@@ -190,7 +190,7 @@ def top_inner_products(
 
     A row takes no part if its id or vector is null or a component is. Of rows with one id, the least vector counts,
     once. Shorter vectors are padded with zeros, and a score beyond the range of a long is cut to that range. If
-    either table is empty, so is the result.
+    either table is empty, so is the result. Other columns are ignored.
     """
     if k < 1 or not 1 <= pivots <= MAX_PIVOTS:
         raise ValueError(f"k must be positive, and pivots from 1 to {MAX_PIVOTS}")
