@@ -1,7 +1,8 @@
 """From raw documents to token ids: language, repeated lines, near duplicates, source mix and tokenizer.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it kept. All but the
-last return just the columns of ``docs``, and an empty table passes through every one.
+last return just the columns of ``docs``, whatever further ones it has. Texts of any length are read whole, and
+an empty table passes through every stage.
 """
 
 import argparse
