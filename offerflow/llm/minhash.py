@@ -13,21 +13,20 @@ No bucket is cut short. The one approximation is the chance that a similar pair
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import lru_cache, reduce
 from math import ceil, log, log1p, sqrt
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerflow.llm.arrays import as_bytes, as_lists, as_matrix, offsets_of
+from offerflow.llm.arrays import as_bytes, as_lists, as_matrix, list_lengths
 from offerflow.llm.classes import LINKS, collapse_copies, linked_classes, spanning_links
-from offerflow.llm.columns import packed_row
+from offerflow.llm.columns import packed_row, with_fields
 from offerflow.llm.documents import document_key
-from offerflow.llm.tiles import Tile, against_leader, compare_open
+from offerflow.llm.tiles import Tile, against_leader, compare_open, with_leader
 from offerflow.operators.ranking import top_per_group
 from offerflow.operators.shuffles import join_skewed, never_broadcast
 from offerflow.sources.workspace import materialize
@@ -37,8 +36,8 @@ _SHINGLES_AT_ONCE = 512
 # An estimate this many standard deviations below the truth has a chance of about 1e-8.
 _DEVIATIONS = 6
 _SIGNATURES_PER_BLOCK = 512
-_TEXTS_PER_BLOCK = 256
-_BYTES_PER_BLOCK = 4 << 20
+_SETS_PER_BLOCK = 512
+_SHINGLES_PER_BLOCK = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -198,31 +197,41 @@ def _plausible_members(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     return with_leaders.distinct().groupBy("node").agg(F.collect_list("group").alias("groups"))
 
 
+def _differences(texts: pa.Array, leaders: pa.Array, minhash: MinHash) -> pa.StructArray:
+    """The ``size`` of each text's set, its symmetric ``difference`` from its leader's, and whether they are linked."""
+    # A group's members mostly come one after another, so their leader is shingled once.
+    shingles = lru_cache(maxsize=2)(minhash.shingles)
+    sizes, differences = np.zeros((len(texts), 2), np.int64), []
+    for both_sizes, pair in zip(sizes, zip(as_bytes(texts), as_bytes(leaders))):
+        own, of_leader = map(shingles, pair)
+        both_sizes[:] = len(own), len(of_leader)
+        differences.append(np.setxor1d(own, of_leader, assume_unique=True).view(np.int64))
+    lists, together = pa.array(differences, pa.list_(pa.int64())), sizes.sum(axis=1)
+    is_linked = minhash.is_link((together - list_lengths(lists)) // 2, together)
+    return pa.record_batch({"size": sizes[:, 0], "difference": lists, "settled": is_linked}).to_struct_array()
+
+
 def _confirmed_links(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """``LINKS`` that connect the members of each group just as their full shingle sets do."""
+    """``LINKS`` that connect the members of each group just as their full shingle sets do.
 
-    def are_linked(texts: pa.Array, leaders: pa.Array) -> pa.Array:
-        def linked(text: bytes, leader: bytes) -> bool:
-            both = np.concatenate([minhash.shingles(text), minhash.shingles(leader)])
-            return minhash.is_link(len(both) - len(pd.unique(both)), len(both))
+    Two sets differ in exactly the shingles in which their differences from a third set differ. So once a member has
+    met its leader, that small difference stands for its whole text.
+    """
 
-        pairs = zip(as_bytes(texts), as_bytes(leaders))
-        return pa.array([text == leader or linked(text, leader) for text, leader in pairs], pa.bool_())
+    def compare(texts: pa.Array, leaders: pa.Array) -> pa.Array:
+        return _differences(texts, leaders, minhash)
 
     def link_tile(tile: Tile) -> pa.Table:
-        sets = [minhash.shingles(text) for text in as_bytes(tile.rows["text"])]
-        sizes = np.array([len(shingles) for shingles in sets])
-        (codes, distinct), bounds = pd.factorize(np.concatenate(sets)), offsets_of(sizes)
-        shared = np.zeros((len(tile.left), len(tile.right)), np.int64)
-        for counts, row in zip(shared, tile.left):
-            is_held = np.zeros(len(distinct), np.int32)
-            is_held[codes[bounds[row] : bounds[row + 1]]] = 1
-            counts[:] = np.add.reduceat(is_held.take(codes), bounds[:-1], dtype=np.int32)[tile.right]
-        linked = minhash.is_link(shared, sizes[tile.left, None] + sizes[tile.right])
-        return spanning_links(tile.rows["node"], *tile.pairs(linked))
-
-    members = against_leader(members, "text", F.arrow_udf(are_linked, "boolean"))
-    load = F.greatest(F.lit(1 / _TEXTS_PER_BLOCK), F.octet_length("text") / _BYTES_PER_BLOCK)
+        together, differences = (
+            counts[tile.left, None] + counts[tile.right]
+            for counts in (tile.rows["size"].to_numpy(), list_lengths(tile.rows["difference"]))
+        )
+        shared = (together - differences) // 2 + tile.overlaps("difference")
+        return spanning_links(tile.rows["node"], *tile.pairs(minhash.is_link(shared, together)))
+
+    compared = F.arrow_udf(compare, "size long, difference array<long>, settled boolean")("text", "leader")
+    members = materialize(with_fields(with_leader(members, "text"), compared).drop("text", "leader"), "differences")
+    load = F.greatest(F.lit(1 / _SETS_PER_BLOCK), F.size("difference") / _SHINGLES_PER_BLOCK)
     to_leader = members.where(F.col("settled") & (F.col("node") != F.col("group"))).select("node", "group")
     return compare_open(members, load, link_tile, LINKS).union(to_leader)
 

@@ -10,13 +10,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerflow.llm.arrays import list_lengths
 from offerflow.operators.shuffles import fan_out, join_skewed
 from offerflow.sources.workspace import materialize
 
+_ITEMS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -31,11 +36,31 @@ class Tile:
         left, right = np.nonzero(passes & (self.left[:, None] < self.right))
         return self.left[left], self.right[right]
 
+    def overlaps(self, sets: str) -> np.ndarray:
+        """A left-by-right matrix of the number of items that two different rows share, in a column of ``sets``."""
+        codes, _ = pd.factorize(pc.list_flatten(self.rows[sets]).to_numpy())
+        owners = np.repeat(np.arange(len(self.rows)), list_lengths(self.rows[sets]))
+        # An item that only one row holds adds to no pair, so it gets no column.
+        is_shared = np.bincount(codes)[codes] > 1
+        owners, (columns, distinct) = owners[is_shared], pd.factorize(codes[is_shared])
+        counts = np.zeros((len(self.left), len(self.right)), np.int64)
+        for start in range(0, len(distinct), _ITEMS_AT_ONCE):
+            held = np.zeros((len(self.rows), min(len(distinct) - start, _ITEMS_AT_ONCE)), np.float32)
+            in_strip = (columns >= start) & (columns < start + _ITEMS_AT_ONCE)
+            held[owners[in_strip], columns[in_strip] - start] = 1
+            counts += (held[self.left] @ held[self.right].T).astype(np.int64)
+        return counts
+
+
+def with_leader(members: DataFrame, value: str) -> DataFrame:
+    """Add ``leader``, the ``value`` of each member's leader."""
+    leaders = members.where(F.col("node") == F.col("group")).groupBy("group").agg(F.any_value(value).alias("leader"))
+    return join_skewed(members, leaders, ["group"])
+
 
 def against_leader(members: DataFrame, value: str, settles: Callable[[Column, Column], Column]) -> DataFrame:
     """Add ``settled``, the outcome of a test of each member's ``value`` and its leader's."""
-    leaders = members.where(F.col("node") == F.col("group")).groupBy("group").agg(F.any_value(value).alias("leader"))
-    tested = join_skewed(members, leaders, ["group"]).withColumn("settled", settles(F.col(value), F.col("leader")))
+    tested = with_leader(members, value).withColumn("settled", settles(F.col(value), F.col("leader")))
     return materialize(tested.drop("leader"), "members")
 
 

@@ -32,7 +32,7 @@ def edited(text, edits, draw):
 
 def test_crowds_chains_and_near_misses_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(module, "_SIGNATURES_PER_BLOCK", 40)
-    monkeypatch.setattr(module, "_TEXTS_PER_BLOCK", 25)
+    monkeypatch.setattr(module, "_SETS_PER_BLOCK", 25)
     draw = random.Random(1)
     texts = [edited(prose("crowd", 120), draw.randint(0, 5), draw) for _ in range(300)]
     texts += [f"{prose('shared', 70)} {prose(own, 25)}" for own in range(60)]

@@ -1,12 +1,14 @@
 """Tiles hold every pair that involves an open member exactly once, and stay small."""
 
+import random
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from offerflow.llm.tiles import compare_open
+from offerflow.llm.tiles import Tile, compare_open
 from tests.llm.corpus import rows_of
 from tests.support import records
 
@@ -23,3 +25,12 @@ def test_open_members_meet_everyone_once_and_settled_ones_never_each_other(spark
     expected = [(a, b) for a, b in combinations(range(200), 2) if a % 8 == 0 or b % 8 == 0]
     assert sorted(tuple(sorted((row["a"], row["b"]))) for row in found) == expected
     assert max(row["held"] for row in found) < 40
+
+
+@pytest.mark.parametrize("items", [0, 30, 10_000])
+def test_overlaps_are_the_sizes_of_the_intersections(items):
+    draw = random.Random(items)
+    sets = [[], *(draw.sample(range(items), draw.randint(0, items)) for _ in range(11))]
+    lists = pa.chunked_array([sets[:4], sets[4:]], pa.list_(pa.int64()))
+    tile = Tile(pa.table({"items": lists}), np.arange(5), np.arange(5, 12))
+    assert tile.overlaps("items").tolist() == [[len({*left} & {*right}) for right in sets[5:]] for left in sets[:5]]
