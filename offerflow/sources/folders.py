@@ -17,7 +17,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ from offerflow.schema import BINARY, LONG, STRING, TIMESTAMP, struct_of
 from offerflow.sources import filesystem
 from offerflow.sources.staging import WORK_FOLDER
 from offerflow.sources.tables import ANY_FILE_AGE
+from offerflow.sources.workspace import cached
 
 _ENTRIES = struct_of(file_path=STRING, micros=LONG, size=LONG, stored_path=STRING)
 _LISTING = struct_of(file_path=STRING, landed_at=TIMESTAMP, size=LONG, stored_path=STRING)
@@ -33,6 +34,7 @@ _LISTING = struct_of(file_path=STRING, landed_at=TIMESTAMP, size=LONG, stored_pa
 # Every listing task reads the top folder to find its share, so there should not be too many.
 _MAX_LISTING_TASKS = 256
 _BYTES_AT_ONCE = 16 << 20
+_NAMES_PER_TASK = 1_000_000
 
 # A restored file is stored as its escaped path, this mark, and its arrival time, which few stores let one set.
 _ARRIVAL_MARK = "%@"
@@ -152,14 +154,24 @@ class CollectorFolders:
         """
         return self._texts(self.listing() if wanted is None else self.listing().where(wanted))
 
-    def arrivals(self, journal: str, files_per_trigger: int) -> DataFrame:
-        """Add the new and the changed files to a ``journal`` folder, and return that as a stream of ``files``."""
+    def arrivals(self, journal: str, files_per_trigger: int, bytes_per_trigger: int) -> DataFrame:
+        """Add the new and the changed files to a ``journal`` folder, and return that as a stream of ``files``.
+
+        Each file of the journal is one micro-batch. It names at most ``files_per_trigger`` files, which hold less
+        than ``bytes_per_trigger`` without the last of them.
+        """
         new = self.listing()
         if filesystem.exists(self.spark, journal):
-            new = new.join(self.spark.read.schema(_LISTING).parquet(journal), _LISTING.names, "left_anti")
-        new.hint("rebalance").write.option("maxRecordsPerFile", files_per_trigger).parquet(journal, mode="append")
+            known = self.spark.read.schema(_LISTING).parquet(journal, recursiveFileLookup=True)
+            new = new.join(known, _LISTING.names, "left_anti")
+        with cached(new) as listed:
+            share = F.pmod(F.xxhash64("stored_path"), listed.count() // _NAMES_PER_TASK + 1)
+            in_turn = Window.partitionBy(share).orderBy("landed_at", "stored_path")
+            step = F.floor((F.sum("size").over(in_turn) - F.col("size")) / bytes_per_trigger)
+            writer = listed.withColumn("step", step).write.option("maxRecordsPerFile", files_per_trigger)
+            writer.parquet(journal, mode="append", partitionBy="step")
         reader = self.spark.readStream.schema(_LISTING).options(maxFilesPerTrigger=1, **ANY_FILE_AGE)
-        return self._texts(reader.parquet(journal))
+        return self._texts(reader.parquet(journal, recursiveFileLookup=True))
 
     def lines(self) -> DataFrame:
         """``file_path``, ``line_no`` and ``line_text`` of every line: the shape that the log reports take."""

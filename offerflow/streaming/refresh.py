@@ -11,6 +11,7 @@ from offerflow.operators.merge import merge_offers
 from offerflow.schema import DATE, STRING, struct_of
 from offerflow.sources.folders import CollectorFolders
 from offerflow.sources.snapshot import SnapshotStore
+from offerflow.sources.tables import BATCH_BYTES
 from offerflow.sources.workspace import cached
 from offerflow.streaming import sinks
 
@@ -30,13 +31,16 @@ class SnapshotRefresh:
     store: SnapshotStore
     inbox: CollectorFolders
 
-    def start(self, every: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
-        """Merge what has arrived, in steps of ``files_per_trigger``, and stop; or do so at an interval."""
+    def start(
+        self, every: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER, bytes_per_trigger: int = BATCH_BYTES
+    ) -> StreamingQuery:
+        """Merge what has arrived, in steps of so many files and bytes, and stop; or do so at an interval."""
+        bounds = files_per_trigger, bytes_per_trigger
         if every:
             clock = self.store.spark.readStream.format("rate").option("numPartitions", 1).load().writeStream
-            catching_up = clock.foreachBatch(lambda *_: self.start(None, files_per_trigger).awaitTermination())
+            catching_up = clock.foreachBatch(lambda *_: self.start(None, *bounds).awaitTermination())
             return sinks.start(catching_up, f"{self.store.root}/clock", every)
-        arrivals = self.inbox.arrivals(f"{self.store.root}/arrivals", files_per_trigger)
+        arrivals = self.inbox.arrivals(f"{self.store.root}/arrivals", *bounds)
         return sinks.start(arrivals.writeStream.foreachBatch(self.merge_arrivals), self.store.root, None)
 
     def merge_arrivals(self, files: DataFrame, batch_id: int) -> None:
