@@ -26,7 +26,7 @@ from offerflow.llm.arrays import as_bytes, as_lists, as_matrix, list_lengths
 from offerflow.llm.classes import LINKS, collapse_copies, linked_classes, spanning_links
 from offerflow.llm.columns import packed_row, with_fields
 from offerflow.llm.documents import document_key
-from offerflow.llm.tiles import Tile, against_leader, compare_open, with_leader
+from offerflow.llm.tiles import Tile, against_leader, compare_open, even_load, with_leader
 from offerflow.operators.ranking import top_per_group
 from offerflow.operators.shuffles import join_skewed, never_broadcast
 from offerflow.sources.workspace import materialize
@@ -192,7 +192,8 @@ def _plausible_members(candidates: DataFrame, minhash: MinHash) -> DataFrame:
         candidates, "signature", lambda own, leader: minhash.is_plausible(differing_minima(own, leader, minhash))
     )
     near_leader = members.where(F.col("settled") & (F.col("node") != F.col("group"))).select("group", "node")
-    near_others = compare_open(members, F.lit(1 / _SIGNATURES_PER_BLOCK), with_partner, "group long, node long")
+    load = even_load(members, _SIGNATURES_PER_BLOCK)
+    near_others = compare_open(members, load, with_partner, "group long, node long")
     with_leaders = near_leader.union(near_others).withColumn("node", F.explode(F.array("node", "group")))
     return with_leaders.distinct().groupBy("node").agg(F.collect_list("group").alias("groups"))
 
@@ -231,7 +232,7 @@ def _confirmed_links(members: DataFrame, minhash: MinHash) -> DataFrame:
 
     compared = F.arrow_udf(compare, "size long, difference array<long>, settled boolean")("text", "leader")
     members = materialize(with_fields(with_leader(members, "text"), compared).drop("text", "leader"), "differences")
-    load = F.greatest(F.lit(1 / _SETS_PER_BLOCK), F.size("difference") / _SHINGLES_PER_BLOCK)
+    load = F.greatest(even_load(members, _SETS_PER_BLOCK), F.size("difference") / _SHINGLES_PER_BLOCK)
     to_leader = members.where(F.col("settled") & (F.col("node") != F.col("group"))).select("node", "group")
     return compare_open(members, load, link_tile, LINKS).union(to_leader)
 

@@ -21,6 +21,8 @@ from offerflow.operators.shuffles import fan_out, join_skewed
 from offerflow.sources.workspace import materialize
 
 _ITEMS_AT_ONCE = 4096
+# Setting up a tile of smaller blocks takes longer than comparing them.
+_LEAST_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,15 @@ def against_leader(members: DataFrame, value: str, settles: Callable[[Column, Co
     return materialize(tested.drop("leader"), "members")
 
 
+def even_load(members: DataFrame, most_per_block: int) -> Column:
+    """The ``load`` of a member if a block holds at most so many, and no more than one task's share of all members.
+
+    Where there are many tasks for few members, full blocks would leave the work of a large group to a few of them.
+    """
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.lit(1 / min(max(members.count() / tasks, _LEAST_PER_BLOCK), most_per_block))
+
+
 def compare_open(members: DataFrame, load: Column, compare: Callable[[Tile], pa.Table], result: str) -> DataFrame:
     """Run ``compare`` on tiles that hold each pair of a group once, except where both members are ``settled``.
 

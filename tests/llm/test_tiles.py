@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from offerflow.llm.tiles import Tile, compare_open
+from offerflow.llm.tiles import Tile, compare_open, even_load
 from tests.llm.corpus import rows_of
 from tests.support import records
 
@@ -34,3 +34,9 @@ def test_overlaps_are_the_sizes_of_the_intersections(items):
     lists = pa.chunked_array([sets[:4], sets[4:]], pa.list_(pa.int64()))
     tile = Tile(pa.table({"items": lists}), np.arange(5), np.arange(5, 12))
     assert tile.overlaps("items").tolist() == [[len({*left} & {*right}) for right in sets[5:]] for left in sets[:5]]
+
+
+@pytest.mark.parametrize(("per_task", "per_block"), [(0, 64), (100, 100), (10_000, 512)])
+def test_a_block_is_one_tasks_share_within_bounds(spark, per_task, per_block):
+    members = spark.range(per_task * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert spark.range(1).select(even_load(members, 512)).first()[0] == 1 / per_block
