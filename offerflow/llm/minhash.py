@@ -231,7 +231,9 @@ def _confirmed_links(members: DataFrame, minhash: MinHash) -> DataFrame:
         return spanning_links(tile.rows["node"], *tile.pairs(minhash.is_link(shared, together)))
 
     compared = F.arrow_udf(compare, "size long, difference array<long>, settled boolean")("text", "leader")
-    members = materialize(with_fields(with_leader(members, "text"), compared).drop("text", "leader"), "differences")
+    # A repeated row was fetched once per repeat, and all its repeats would fall into one block.
+    once_each = with_fields(with_leader(members, "text"), compared).drop("text", "leader").distinct()
+    members = materialize(once_each, "differences")
     load = F.greatest(even_load(members, _SETS_PER_BLOCK), F.size("difference") / _SHINGLES_PER_BLOCK)
     to_leader = members.where(F.col("settled") & (F.col("node") != F.col("group"))).select("node", "group")
     return compare_open(members, load, link_tile, LINKS).union(to_leader)

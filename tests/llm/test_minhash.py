@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerflow.llm import minhash as module
 from offerflow.llm.minhash import MinHash, differing_minima, drop_near_duplicates, near_duplicate_classes, sketch
+from offerflow.llm.tiles import compare_open
 from tests.llm.corpus import documents, keeps_clashing_columns, least_reachable, prose, with_clashing_columns
 from tests.support import assert_same_rows, records
 
@@ -80,6 +81,20 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert {(row["doc_id"], row["text"]) for row in kept} == {rows[0], *rows[4:]}
 
 
+def test_a_much_repeated_row_enters_the_tiles_once(spark, monkeypatch):
+    copies = []
+
+    def counting(members, *arguments):
+        copies.append(members.groupBy("group", "node").count().agg(F.max("count")).first()[0])
+        return compare_open(members, *arguments)
+
+    monkeypatch.setattr(module, "compare_open", counting)
+    texts = {doc_id: f"{prose('shared', 100)} {prose(doc_id, 15)}" for doc_id in range(4)}
+    classes = near_duplicate_classes(documents(spark, [*texts.items()] * 300))
+    assert_same_rows(classes, brute_force(texts, 5) * 300)
+    assert copies == [1, 1]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
