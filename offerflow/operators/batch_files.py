@@ -72,13 +72,13 @@ def rejected(audited: DataFrame) -> DataFrame:
     return audited.where(F.col("verdict") != OK).select(*AUDIT_COLUMNS)
 
 
-def text_records(audited: DataFrame, origin: Sequence[str] = _ORIGIN) -> DataFrame:
-    """The file's ``origin`` columns and the twelve fields, all as text, of every record in the 'ok' files."""
+def text_records(audited: DataFrame, origin: Sequence[str] = _ORIGIN, verdicts: Sequence[str] = (OK,)) -> DataFrame:
+    """The file's ``origin`` columns and the twelve fields, as text, of each record in files with these ``verdicts``."""
     each_record = F.explode(F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD), 1))
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     values = [_unquote(F.col("fields")[index]).alias(name) for index, name in enumerate(OFFER_COLUMNS)]
     return (
-        audited.where(F.col("verdict") == OK)
+        audited.where(F.col("verdict").isin(*verdicts))
         .select(*origin, each_record.alias("record"))
         .select(*origin, computed_once(fields).alias("fields"))
         .select(*origin, *values)

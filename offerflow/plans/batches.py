@@ -37,16 +37,23 @@ def batch_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_files.records(audited)
 
 
+def _audited_day(tables: Tables, day: date) -> DataFrame:
+    of_the_day = may_be_batch_file_of("file_path", day) & is_batch_file_of("file_path", [day])
+    return batch_files.audit(tables.read("batch_files").where(of_the_day))
+
+
 def batch_select_by_date(spark: SparkSession, data_dir: str, as_of: date = period.FIRST_DAY) -> DataFrame:
     """One day's delta: the records of all collectors' sound files of that day, stacked with their repeats."""
-    of_the_day = may_be_batch_file_of("file_path", as_of) & is_batch_file_of("file_path", [as_of])
-    files = Tables(spark, data_dir).read("batch_files").where(of_the_day)
-    return batch_files.records(batch_files.audit(files)).select(*OFFER_COLUMNS)
+    return batch_files.records(_audited_day(Tables(spark, data_dir), as_of)).select(*OFFER_COLUMNS)
+
 
+def cast_fecha(spark: SparkSession, data_dir: str, as_of: date = period.FIRST_DAY) -> DataFrame:
+    """Each ``Fecha`` text in a day's readable files, the date that it becomes and its number of records.
 
-def cast_fecha(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ``Fecha`` text in the sound batch files, the date that it becomes and its number of records."""
-    records = batch_files.text_records(batch_files.audit(Tables(spark, data_dir).read("batch_files")))
+    A malformed text, which would refuse that day's merge, fails the query with an error that quotes it.
+    """
+    files = _audited_day(Tables(spark, data_dir), as_of)
+    records = batch_files.text_records(files, verdicts=[batch_files.OK, batch_files.BAD_DATE])
     texts = records.groupBy("fecha").agg(F.count("*").alias("record_count"))
     return merge.cast_fecha(texts.select(F.col("fecha").alias("fecha_text"), "fecha", "record_count"))
 

@@ -41,7 +41,7 @@ BATCH_SELECT_BY_DATE = f"SELECT fecha, {KEY} FROM ({BATCH_CSV_SCAN}) WHERE batch
 
 CAST_FECHA = f"""
 SELECT record[1] AS fecha_text, try_cast(record[1] AS DATE) AS fecha, count(*) AS record_count
-FROM ({_RECORDS}) GROUP BY ALL
+FROM ({_RECORDS}) WHERE batch_date = DATE '2024-02-05' GROUP BY ALL
 """
 
 BATCH_CSV_SINK = f"SELECT batch_date, fecha, {KEY} FROM scraped_offers"
