@@ -1,8 +1,9 @@
 """Removing the blocks of lines that a document has in common with earlier ones, by pairwise alignment.
 
-A rare line in two documents shows that they overlap. Each document is paired with the earliest holder of each of
-its rare lines, which makes fewer pairs than there are lines. The stretch in which a pair overlaps is aligned by
-patience diff, and the aligned blocks are deleted from the later document.
+A rare line in two documents shows that they overlap. All the rare lines that such a pair shares are aligned by
+patience diff, and the aligned blocks are deleted from the later document. Each document is first paired with the
+earliest holder of each of its rare lines, which settles most of them. A line that is still unaligned then brings
+in all its other earlier holders, so the result is that of aligning every pair that shares a rare line.
 
 A frequent line, such as a licence notice, says nothing about which documents belong together. It needs no
 alignment: it is common to each of its holders and the earliest one, and is marked as such directly.
@@ -10,12 +11,12 @@ alignment: it is common to each of its holders and the earliest one, and is mark
 
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerflow.llm.arrays import as_strings
@@ -47,11 +48,27 @@ def _single_lines(lines: Sequence[int], region: range) -> dict[int, int]:
     return {lines[place]: place for place in region if counts[lines[place]] == 1}
 
 
+def _places_by_line(lines: Iterable[int], places: Iterable[int]) -> dict[int, list[int]]:
+    found = defaultdict(list)
+    for line, place in zip(lines, places):
+        found[line].append(place)
+    return found
+
+
+def _paired_in_turn(earlier: Sequence[int], left: range, later: Sequence[int], right: range) -> list[tuple[int, int]]:
+    """The places of the n-th occurrence of each line on both sides of a region, in the order of the later side."""
+    on_left = _places_by_line(earlier[left.start : left.stop], left)
+    on_right = _places_by_line(later[right.start : right.stop], right)
+    pairs = (pair for line, places in on_right.items() for pair in zip(on_left.get(line, ()), places))
+    return sorted(pairs, key=lambda pair: pair[1])
+
+
 def patience_diff(earlier: Sequence[int], later: Sequence[int]) -> list[tuple[int, int]]:
     """The places of the lines that two sequences have in common, ascending in both.
 
     Equal lines at the ends of a region match. So does the longest ordered chain of the lines that each side of
-    the region has just once, and the gaps in that chain are aligned in the same way.
+    the region has just once, and the gaps in that chain are aligned in the same way. Where a region shares only
+    repeated lines, the chain is made of those.
     """
     matches, regions = [], [(range(len(earlier)), range(len(later)))]
     while regions:
@@ -62,6 +79,7 @@ def patience_diff(earlier: Sequence[int], later: Sequence[int]) -> list[tuple[in
                 left, right = left[rest], right[rest]
         on_left, on_right = _single_lines(earlier, left), _single_lines(later, right)
         anchors = _longest_ascending([(on_left[line], place) for line, place in on_right.items() if line in on_left])
+        anchors = anchors or _longest_ascending(_paired_in_turn(earlier, left, later, right))
         if anchors:
             matches += anchors
             gaps = zip([(left.start - 1, right.start - 1), *anchors], [*anchors, (left.stop, right.stop)])
@@ -75,35 +93,78 @@ def _line_hashes(texts: pa.Array) -> pa.Array:
     return pa.array(hashes, pa.list_(pa.int64()))
 
 
-def _aligned_places(earlier: pa.Array, later: pa.Array) -> pa.Array:
-    diffs = (patience_diff(left.as_py(), right.as_py()) for left, right in zip(earlier, later))
-    return pa.array([[place for _, place in matches] for matches in diffs], pa.list_(pa.int32()))
+def _aligned_places(earlier: dict[int, list[int]], later: dict[int, list[int]]) -> list[int]:
+    """The places in the later document that align, from each document's places by line."""
+    shared = earlier.keys() & later.keys()
+    left, right = (sorted((place, line) for line in shared for place in side[line]) for side in (earlier, later))
+    return [right[at][0] for _, at in patience_diff([line for _, line in left], [line for _, line in right])]
 
 
-def _aligned_lines(sequences: DataFrame, rare: DataFrame) -> DataFrame:
-    """The ``document`` and ``place`` of each line that aligns with a document to which a rare line points."""
+def _align_guests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align each document that ``is_guest`` with the last one before it that is not."""
+    for batch in batches:
+        found = []
+        for row in batch.to_struct_array():
+            key = (row["rank"].as_py(), row["tag"].as_py())
+            document = (key, _places_by_line(row["lines"].as_py(), row["places"].as_py()))
+            if not row["is_guest"].as_py():
+                host = document
+                continue
+            (_, earlier), (later_key, later) = (host, document) if host[0] < key else (document, host)
+            found.append((*later_key, _aligned_places(earlier, later)))
+        fields = [("rank", pa.int64()), ("tag", pa.int64()), ("places", pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(fields)))
 
-    def stretch(start: str, length: Column) -> Column:
-        return F.slice("lines", F.col(start) + 1, length)
 
-    # Only the overlap travels, so a long document that is pieced together from many costs no more than its length.
-    # Its last line may be a repeat, whose place in the earlier document is not known; hence the longer stretch there.
-    pairs = rare.groupBy("document", F.col("first.document").alias("partner")).agg(
-        F.min("place").alias("start"),
-        (F.max("place") - F.min("place") + 1).alias("length"),
-        F.min("first.place").alias("partner_start"),
-        (F.max("first.place") - F.min("first.place")).alias("partner_reach"),
+def _aligned_lines(sequences: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``document`` and ``place`` of each line that aligns with an earlier ``partner`` of that document.
+
+    The shorter of a pair travels to the longer, its host, which is sent and indexed once. So a long document that
+    overlaps with many does not cost its length for each of them.
+    """
+
+    def sized(name: str) -> DataFrame:
+        size = F.struct(F.size("lines").alias("lines"), "document").alias(f"sized_{name}")
+        return never_broadcast(sequences.select(F.col("document").alias(name), size))
+
+    sides = ("sized_document", "sized_partner")
+    visits = (
+        pairs.join(sized("document"), "document")
+        .join(sized("partner"), "partner")
+        .select(F.greatest(*sides)["document"].alias("host"), F.least(*sides)["document"].alias("guest"))
+        .select("host", F.explode(F.array("host", "guest")).alias("document"))
+        .distinct()
+    )
+    aligned = (
+        never_broadcast(visits)
+        .join(sequences, "document")
+        .select("host", (F.col("document") != F.col("host")).alias("is_guest"), "document.*", "lines", "places")
+        .repartition("host")
+        .sortWithinPartitions("host", "is_guest")
+        .mapInArrow(_align_guests, "rank long, tag long, places array<int>")
     )
-    overlaps = (
-        pairs.join(sequences, "document")
-        .withColumn("later", stretch("start", F.col("length")))
-        .drop("lines")
-        .join(sequences.withColumnRenamed("document", "partner"), "partner")
-        .withColumn("earlier", stretch("partner_start", F.col("partner_reach") + F.col("length")))
+    return aligned.select(F.struct("rank", "tag").alias("document"), F.explode("places").alias("place"))
+
+
+def _common_rare_lines(rare: DataFrame) -> DataFrame:
+    """The ``document`` and ``place`` of each of the ``rare`` lines that aligns with any of its earlier holders."""
+    ordered = rare.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("own"))
+    sequences = ordered.select("document", F.col("own.line").alias("lines"), F.col("own.place").alias("places"))
+    sequences = materialize(sequences, "lines")
+
+    seen_before = rare.where(F.col("document") != F.col("first"))
+    earliest = seen_before.select("document", F.col("first").alias("partner")).distinct()
+    aligned = materialize(_aligned_lines(sequences, earliest), "lines")
+
+    unaligned = never_broadcast(seen_before).join(aligned, ["document", "place"], "left_anti")
+    further = (
+        never_broadcast(unaligned.select("document", "line").distinct())
+        .join(seen_before.select("line", F.col("document").alias("partner")), "line")
+        .where(F.col("partner") < F.col("document"))
+        .select("document", "partner")
+        .distinct()
     )
-    aligned = F.explode_outer(F.arrow_udf(_aligned_places, "array<int>")("earlier", "later")).alias("offset")
-    places = overlaps.select("document", "start", aligned).where(F.col("offset").isNotNull())
-    return places.select("document", (F.col("start") + F.col("offset")).alias("place"))
+    return aligned.union(_aligned_lines(sequences, further))
 
 
 def remove_common_blocks(docs: DataFrame, rare_occurrences: int = 100, min_block_chars: int = 20) -> DataFrame:
@@ -111,8 +172,8 @@ def remove_common_blocks(docs: DataFrame, rare_occurrences: int = 100, min_block
 
     Lines are compared by a 64-bit hash, without their outer white space; blank lines neither match nor break a
     block. A line is rare if the corpus holds it at most ``rare_occurrences`` times. A block of fewer than
-    ``min_block_chars`` characters is taken for chance and stays, as do rare lines that come in another order, and
-    what a document repeats only of itself. Every line survives in its earliest holder.
+    ``min_block_chars`` characters is taken for chance and stays, as do rare lines that align with none of their
+    earlier holders, and what a document repeats only of itself. Every line survives in its earliest holder.
 
     Documents rank by ``doc_id``, null last, and different texts under one id by a hash of the text. Rows equal in
     id and text are one document and get the same result. Every row is returned; a null or empty text is unchanged,
@@ -126,14 +187,13 @@ def remove_common_blocks(docs: DataFrame, rare_occurrences: int = 100, min_block
     lines = never_broadcast(sequences.select("document", F.posexplode("lines").alias("place", "line")))
     repeated = (
         lines.groupBy("line")
-        .agg(F.count("*").alias("occurrences"), F.min(F.struct("document", "place")).alias("first"))
+        .agg(F.count("*").alias("occurrences"), F.min("document").alias("first"))
         .where(F.col("occurrences") > 1)
     )
-    seen_before = join_skewed(lines, repeated, ["line"]).where(F.col("document") != F.col("first.document"))
-    seen_before = materialize(seen_before.drop("line"), "lines")
+    held = materialize(join_skewed(lines, repeated, ["line"]), "lines")
 
     is_rare = F.col("occurrences") <= rare_occurrences
-    frequent = seen_before.where(~is_rare).select("document", "place")
-    common = _aligned_lines(sequences, seen_before.where(is_rare)).union(frequent)
+    frequent = held.where(~is_rare & (F.col("document") != F.col("first"))).select("document", "place")
+    common = _common_rare_lines(held.where(is_rare)).union(frequent)
     marks = common.select("document", F.col("place").alias("start"), (F.col("place") + 1).alias("end"))
     return excise(docs, marks, _LINE, min_block_chars)

@@ -1,7 +1,7 @@
 """Aligned blocks of lines are deleted from the later document."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -39,11 +39,35 @@ def test_distinct_lines_align_as_a_longest_common_subsequence(earlier, later):
 
 def test_blocks_go_from_later_documents_and_moved_lines_stay(spark):
     given_texts = {1: "abcdef", 2: "xbcdy", 3: "efzxy", 4: "fabc", 5: "abcdef", 6: "qq", 7: "qq"}
-    expected = {1: "abcdef", 2: "xy", 3: "z", 4: "f", 5: "", 6: "qq", 7: ""}
+    expected = {1: "abcdef", 2: "xy", 3: "z", 4: "", 5: "", 6: "qq", 7: ""}
+    # The f of 4 is out of order against 1, but aligns with 3. The j of 9 has no such second holder.
+    given_texts, expected = given_texts | {8: "ghij", 9: "jghi"}, expected | {8: "ghij", 9: "j"}
     texts = {doc_id: text_of(letters) for doc_id, letters in given_texts.items()}
     assert cleaned(spark, texts) == {doc_id: text_of(letters) for doc_id, letters in expected.items()}
 
 
+def test_copies_become_empty_whoever_held_their_lines_first(spark):
+    given_texts = {1: "pXq", 2: "XabX", 3: "XabX", 4: "AB", 5: "xBA", 6: "xBA"}
+    result = cleaned(spark, {doc_id: text_of(letters) for doc_id, letters in given_texts.items()})
+    assert [result[doc_id] for doc_id in (1, 3, 4, 6)] == [text_of("pXq"), "", text_of("AB"), ""]
+
+
+def test_a_region_that_shares_only_repeated_lines_is_aligned():
+    assert patience_diff([1, 7, 7, 2], [3, 7, 7, 4]) == [(1, 1), (2, 2)]
+
+
+def test_the_result_is_that_of_aligning_every_pair(spark):
+    draw = random.Random(5)
+    lines = {doc_id: draw.choices(range(150), k=draw.randint(1, 25)) for doc_id in range(40)}
+    gone = set()
+    for earlier, later in combinations(lines, 2):
+        places = [place for place, line in enumerate(lines[later]) if line in lines[earlier]]
+        shared = [line for line in lines[earlier] if line in lines[later]]
+        gone |= {(later, places[at]) for _, at in patience_diff(shared, [lines[later][place] for place in places])}
+    kept = {n: [line for place, line in enumerate(own) if (n, place) not in gone] for n, own in lines.items()}
+    assert cleaned(spark, {n: text_of(own) for n, own in lines.items()}) == {n: text_of(own) for n, own in kept.items()}
+
+
 def test_short_lines_go_only_as_part_of_a_block(spark):
     a, b = text_of("a"), text_of("b")
     texts = {1: f"{a}\n}}\n{b}", 2: "mine\n}\nmine too", 3: f"😀\n\n  {a}\r\n\n}}\n{b}\n    indented"}
