@@ -18,15 +18,25 @@ from offerflow.operators.shuffles import join_skewed
 _EDIT = "text string, removed_chars long, removed array<struct<start: long, end: long>>"
 
 
+def _covered(marks: pa.StructArray, units: int) -> np.ndarray:
+    """For each unit, and for the place after the last, whether a mark covers it."""
+    opened, closed = (np.bincount(marks.field(edge), minlength=units + 1) for edge in ("start", "end"))
+    return np.cumsum(opened - closed) > 0
+
+
+def _runs(is_marked: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(is_marked, prepend=False)).reshape(-1, 2)
+
+
 def _removed_spans(text: str, marks: pa.StructArray, unit: re.Pattern, min_chars: int) -> Iterator[tuple[int, int]]:
     """The runs of marked units, each with the white space on the side where that has fewer line breaks."""
     units = np.fromiter((match.span() for match in unit.finditer(text)), (np.int64, 2))
-    opened, closed = (np.bincount(marks.field(edge), minlength=len(units) + 1) for edge in ("start", "end"))
-    is_marked = np.cumsum(opened - closed) > 0
-    for first, stop in np.flatnonzero(np.diff(is_marked, prepend=False)).reshape(-1, 2):
+    goes = _covered(marks.filter(marks.field("is_certain")), len(units))
+    for first, stop in _runs(_covered(marks, len(units))):
+        if units[stop - 1, 1] - units[first, 0] >= min_chars or stop - first == len(units):
+            goes[first:stop] = True
+    for first, stop in _runs(goes):
         start, end = int(units[first, 0]), int(units[stop - 1, 1])
-        if end - start < min_chars:
-            continue
         before = int(units[first - 1, 1]) if first else 0
         after = int(units[stop, 0]) if stop < len(units) else len(text)
         if first == 0:
@@ -41,9 +51,9 @@ def excise(docs: DataFrame, marks: DataFrame, unit: re.Pattern, min_chars: int =
     """Take the marked units out of each ``text``, and add ``removed_chars`` and the ``removed`` spans.
 
     A mark names a ``document`` by its key, and a ``start`` and an ``end`` that count the matches of ``unit`` from 0.
-    Marks that touch or overlap make one run, which goes if it has at least ``min_chars`` characters. Spans count
-    the code points of the original text from 0, and no end is included. The texts are shuffled at most once, and
-    only those with marks pass through Python.
+    Marks that touch or overlap make one run, which goes if it has at least ``min_chars`` characters or is the whole
+    text. A mark that ``is_certain`` goes in any case. Spans count the code points of the original text from 0, and
+    no end is included. The texts are shuffled at most once, and only those with marks pass through Python.
     """
     edit_type = to_arrow_type(StructType.fromDDL(_EDIT))
 
@@ -58,7 +68,7 @@ def excise(docs: DataFrame, marks: DataFrame, unit: re.Pattern, min_chars: int =
     def edit_all(texts: pa.Array, lists: pa.Array) -> pa.Array:
         return pa.array(list(map(edit, as_strings(texts), lists)), edit_type)
 
-    by_document = marks.groupBy("document").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
+    by_document = marks.groupBy("document").agg(F.collect_list(F.struct("start", "end", "is_certain")).alias("marks"))
     marked = join_skewed(docs.select(document_key().alias("document"), packed_row()), by_document, ["document"], "left")
     original = F.col("row.text").cast("string")
     edited = with_fields(marked, F.arrow_udf(edit_all, _EDIT)(F.when(F.isnotnull("marks"), original), "marks"))

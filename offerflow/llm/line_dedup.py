@@ -171,9 +171,10 @@ def remove_common_blocks(docs: DataFrame, rare_occurrences: int = 100, min_block
     """Delete from ``text`` the blocks that earlier documents have, and add ``removed_chars`` and the ``removed`` spans.
 
     Lines are compared by a 64-bit hash, without their outer white space; blank lines neither match nor break a
-    block. A line is rare if the corpus holds it at most ``rare_occurrences`` times. A block of fewer than
-    ``min_block_chars`` characters is taken for chance and stays, as do rare lines that align with none of their
-    earlier holders, and what a document repeats only of itself. Every line survives in its earliest holder.
+    block. A line is rare if the corpus holds it at most ``rare_occurrences`` times; a frequent one goes however
+    short it is. Rare lines in a block of fewer than ``min_block_chars`` characters are taken for chance and stay,
+    unless the block is the whole document. Rare lines that align with none of their earlier holders stay too, as
+    does what a document repeats only of itself. Every line survives in its earliest holder.
 
     Documents rank by ``doc_id``, null last, and different texts under one id by a hash of the text. Rows equal in
     id and text are one document and get the same result. Every row is returned; a null or empty text is unchanged,
@@ -194,6 +195,7 @@ def remove_common_blocks(docs: DataFrame, rare_occurrences: int = 100, min_block
 
     is_rare = F.col("occurrences") <= rare_occurrences
     frequent = held.where(~is_rare & (F.col("document") != F.col("first"))).select("document", "place")
-    common = _common_rare_lines(held.where(is_rare)).union(frequent)
-    marks = common.select("document", F.col("place").alias("start"), (F.col("place") + 1).alias("end"))
+    aligned = _common_rare_lines(held.where(is_rare))
+    common = aligned.withColumn("is_certain", F.lit(False)).union(frequent.withColumn("is_certain", F.lit(True)))
+    marks = common.select("document", F.col("place").alias("start"), (F.col("place") + 1).alias("end"), "is_certain")
     return excise(docs, marks, _LINE, min_block_chars)

@@ -121,4 +121,5 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFra
     rank, tag, end = (F.first(name).over(so_far) for name in ("rank", "tag", "end"))
     follows_first = (F.col("rank") != rank) | (F.col("tag") != tag) | (F.col("start") >= end)
     repeats = scattered.withColumn("is_repeat", F.col("is_repeat") | follows_first).where("is_repeat")
-    return excise(docs, repeats.select(F.struct("rank", "tag").alias("document"), "start", "end"), _WORD)
+    marks = repeats.select(F.struct("rank", "tag").alias("document"), "start", "end", F.lit(True).alias("is_certain"))
+    return excise(docs, marks, _WORD)

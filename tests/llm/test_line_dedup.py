@@ -76,6 +76,14 @@ def test_short_lines_go_only_as_part_of_a_block(spark):
     assert rows[3]["removed"] == [{"start": 3, "end": len(texts[3]) - len("    indented")}]
 
 
+def test_frequent_lines_and_whole_copies_go_however_short(spark):
+    texts = {doc_id: f"top {doc_id}\nShare\nend {doc_id}" for doc_id in range(1, 5)}
+    texts |= {5: "tiny", 6: "tiny", 7: "mine\ntiny\nShare\nmine too"}
+    expected = {doc_id: f"top {doc_id}\nend {doc_id}" for doc_id in range(2, 5)}
+    expected |= {1: texts[1], 5: "tiny", 6: "", 7: "mine\ntiny\nmine too"}
+    assert cleaned(spark, texts, rare_occurrences=3) == expected
+
+
 def test_ordered_lines_survive_just_once_however_frequent(spark):
     draw = random.Random(3)
     lines = {doc_id: sorted({0, *draw.sample(range(400), 6)}) for doc_id in draw.sample(range(999), 200)}
