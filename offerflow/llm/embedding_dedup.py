@@ -4,6 +4,9 @@ In each pass a vector's key is the side on which it lies of each of 64 random hy
 share a long prefix of that key, so they lie close when the keys are sorted. Every vector is compared with a window
 of those after it, and the pairs verified in any pass are united into components.
 
+Where vectors share a direction, more of them share a prefix than a window holds. Such a run is compared in full,
+so the chance of missing a pair does not depend on how the other vectors lie.
+
 A window cannot hold all the links of a large crowd. They all lie within its component, though, so links are
 counted there afterwards, exactly, and without being listed.
 """
@@ -23,8 +26,9 @@ from offerflow.llm.classes import LINKS, collapse_copies, linked_classes, spanni
 from offerflow.llm.documents import rank_of
 from offerflow.llm.tiles import Tile, against_leader, compare_open
 from offerflow.llm.vectors import is_finite, unit_rows
+from offerflow.operators.graphs import connected_components
 from offerflow.operators.ranking import number_rows
-from offerflow.operators.shuffles import fan_out, join_skewed
+from offerflow.operators.shuffles import fan_out, join_skewed, never_broadcast
 from offerflow.sources.workspace import materialize
 
 _CODE_WORDS = 4
@@ -47,6 +51,11 @@ def passes_needed(vectors: int, window: int, threshold: float, miss_rate: float)
     return ceil(log(miss_rate) / log1p(-found_in_one))
 
 
+def _prefix_bits(vectors: int, window: int) -> int:
+    """So many leading bits that at most half a window of scattered vectors shares them."""
+    return ceil(log2(2 * vectors / window))
+
+
 def _hashed(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
     """Each ``node`` with one of its ``keys`` per pass, and further bits of the same kind as its ``code``."""
     words = _CODE_WORDS + passes
@@ -106,6 +115,46 @@ def _window_links(nodes: DataFrame, hashed: DataFrame, window: int, threshold: f
     return _by_segment(promising.join(nodes.select("node", "scope", "vector"), "node"), window, verified, LINKS)
 
 
+def _with_long_runs(
+    links: DataFrame, nodes: DataFrame, hashed: DataFrame, bits: int, window: int, threshold: float
+) -> DataFrame:
+    """``LINKS`` that connect what ``links`` do, and the linked pairs in runs of one prefix that outgrow the window."""
+
+    def link_tile(tile: Tile) -> pa.Table:
+        units = unit_rows(as_matrix(tile.rows["vector"]))
+        return spanning_links(tile.rows["node"], *tile.pairs(units[tile.left] @ units[tile.right].T >= threshold))
+
+    keys = hashed.select("node", "scope", F.posexplode("keys").alias("turn", "key"))
+    entries = keys.select("node", F.xxhash64("turn", "scope", F.shiftrightunsigned("key", 64 - bits)).alias("group"))
+    long_runs = materialize(entries.groupBy("group").count().where(F.col("count") > window).select("group"), "runs")
+    if long_runs.isEmpty():
+        return links
+
+    # The members of a run's largest known component need not meet each other, which spares a crowd its square.
+    known = materialize(connected_components(links), "components")
+    members = join_skewed(never_broadcast(entries), long_runs, ["group"]).join(known, "node", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")), "members")
+    sizes = members.groupBy("group", "component").count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    members = (
+        join_skewed(members, largest, ["group"])
+        .select("group", "node", (F.col("component") == F.col("largest")).alias("settled"))
+        .join(nodes.select("node", "vector"), "node")
+    )
+    found = compare_open(members, F.lit(1 / _VECTORS_PER_BLOCK), link_tile, LINKS)
+    return found.union(known.where(F.col("node") != F.col("component")).select("node", "component")).distinct()
+
+
+def _find_links(nodes: DataFrame, window: int, threshold: float, miss_rate: float, seed: int) -> DataFrame:
+    """``LINKS`` that connect a linked pair, but for a chance of about ``miss_rate`` at most."""
+    (largest,) = nodes.groupBy("scope").count().agg(F.max("count")).first()
+    if (largest or 0) <= window:
+        return _window_links(nodes, _hashed(nodes, 1, seed), window, threshold)
+    bits = _prefix_bits(largest, window)
+    hashed = _hashed(nodes, passes_needed(window << (bits - 1), window, threshold, miss_rate), seed)
+    return _with_long_runs(_window_links(nodes, hashed, window, threshold), nodes, hashed, bits, window, threshold)
+
+
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """For each ``node``, the ``links`` to the rows behind the other nodes of its group."""
     # Two vectors within half the threshold's angle of the leader are linked, whatever else they are.
@@ -158,9 +207,7 @@ def near_duplicate_vectors(
         F.col("embedding").alias("vector"),
     )
     nodes = collapse_copies(rows, "scope", "vector")
-    (largest,) = nodes.groupBy("scope").count().agg(F.max("count")).first()
-    hashed = _hashed(nodes, passes_needed(largest or 0, window, threshold, miss_rate), seed)
-    classes = linked_classes(nodes, _window_links(nodes, hashed, window, threshold))
+    classes = linked_classes(nodes, _find_links(nodes, window, threshold, miss_rate, seed))
     members = materialize(classes.join(nodes.select("node", "copies", "vector"), "node"), "members")
 
     linked = members.select("node", "first_of_class").join(_count_links(members, threshold), "node", "left")

@@ -39,6 +39,20 @@ def test_pairs_chains_and_crowds_far_larger_than_the_window(spark, monkeypatch):
     )
 
 
+def test_pairs_are_found_among_vectors_that_share_a_direction(spark):
+    random = np.random.default_rng(6)
+    direction = random.standard_normal(128)
+    vectors = [at_cosine(direction, 0.93, random) for _ in range(500)]
+    vectors += [at_cosine(vector, 0.931, random) for vector in vectors]
+    is_link = np.array(vectors) @ np.array(vectors).T >= 0.93
+    least = least_reachable(range(len(vectors)), lambda a, b: is_link[a, b])
+    table = rows_of(spark, COLUMNS, [(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(vectors)])
+    assert_same_rows(
+        near_duplicate_vectors(table, 0.93, "label", window=8),
+        [(vec_id, int(is_link[vec_id].sum()) - 1, least[vec_id], least[vec_id] == vec_id) for vec_id in least],
+    )
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2, 100)]
