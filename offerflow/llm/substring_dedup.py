@@ -6,6 +6,9 @@ earliest occurrence of each stays, and the others are cut out.
 Whole lines alone would miss a passage that was pasted into the middle of a line, or that runs over short ones. So
 some runs of words are units too: those that winnowing (Schleimer, Wilkerson and Aiken, 2003) picks by their own
 content, and therefore picks alike wherever a passage stands.
+
+Picked runs seldom reach the very ends of a repeat. Where a match borders on unmatched words, all the runs around
+each of its occurrences are therefore grouped in the same way, which finds those ends to the word.
 """
 
 import re
@@ -24,35 +27,70 @@ from pyspark.sql import functions as F
 from offerflow.llm.arrays import as_strings, bounded_runs, offsets_of, text_bytes
 from offerflow.llm.documents import document_key
 from offerflow.llm.excision import excise
+from offerflow.operators.shuffles import join_skewed
+from offerflow.sources.workspace import materialize
 
 _WORD = re.compile(r"\S+")
 # A digest is the polynomial of a unit's word hashes at each of these two odd numbers, modulo 2 ** 64.
 _BASES = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4B]], np.uint64)
 _BYTES_AT_ONCE = 16 << 20
-_OCCURRENCES = "high long, low long, rank long, tag long, start int, end int, is_repeat boolean"
+_OCCURRENCES = (
+    "high long, low long, rank long, tag long, start int, end int, words int, is_repeat boolean, recurs boolean"
+)
+
+
+class _Words:
+    """A normalised text, with the ``bounds`` of its lines in words and the digest of any stretch of its words."""
+
+    def __init__(self, text: str, separator: str) -> None:
+        lines = [line.split() for line in unicodedata.normalize("NFC", text.casefold()).split(separator)]
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, " ".join(map(" ".join, lines)).encode().split()), np.uint64)
+        self.bounds, self.count = offsets_of([len(line) for line in lines]), len(words)
+
+        # A difference of prefix sums is raised to the same power wherever it starts, so that its place drops out.
+        powers = np.cumprod(np.broadcast_to(_BASES, (2, len(words) + 1)), axis=1)
+        inverse = np.array([[pow(int(power), -1, 1 << 64)] for power in powers[:, -1]], np.uint64)
+        self._lowering, self._sums = powers[:, ::-1] * inverse, np.zeros((2, len(words) + 1), np.uint64)
+        np.cumsum(words * powers[:, :-1], axis=1, out=self._sums[:, 1:])
+
+    def run_digests(self, size: int) -> np.ndarray:
+        """The first half of the digest of every run of so many words."""
+        return (self._sums[0, size:] - self._sums[0, :-size]) * self._lowering[0, : self.count - size + 1]
+
+    def units(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A column for each stretch: the two halves of its digest, its start, its end and the length of the text."""
+        digests = (self._sums[:, ends] - self._sums[:, starts]) * self._lowering[:, starts]
+        return np.vstack([digests.view(np.int64), starts, ends, np.full(len(starts), self.count)])
 
 
 @dataclass(frozen=True)
 class Units:
     """How texts are cut. Units are compared as words, whatever their case, accent composition and white space.
 
-    A line, or with a ``separator`` of two line feeds a paragraph, is a unit if it has at least ``min_words`` words.
-    Runs of exactly ``min_words`` words are picked so densely that every passage of ``passage_words`` holds one. So
-    nothing shorter than ``min_words`` is ever removed, and of a repeated passage of ``passage_words`` or more, at
-    most the difference between the two is left at either end.
+    A whole text is a unit, however few words it has. A line, or with a ``separator`` of two line feeds a paragraph,
+    is one if it reaches ``min_line_words`` or ``min_words``. Runs of exactly ``min_words`` words are picked so
+    densely that every passage of ``passage_words`` holds one, and a repeat of that length goes from end to end.
     """
 
     separator: str = "\n"
     min_words: int = 32
     passage_words: int = 50
+    min_line_words: int = 8
 
     def __post_init__(self) -> None:
         if not (self.separator.isspace() and 1 <= self.min_words <= self.passage_words):
             raise ValueError("the separator must be white space, and min_words from 1 to passage_words")
+        if self.min_line_words < 1:
+            raise ValueError("min_line_words must be positive")
+
+    @property
+    def reach(self) -> int:
+        """The most words that lie between an end of a passage and the nearest run picked in it."""
+        return self.passage_words - self.min_words
 
     def _winnow(self, digests: np.ndarray) -> np.ndarray:
         """The runs that have the least digest of some passage, and the first and the last run."""
-        width = min(self.passage_words - self.min_words + 1, len(digests))
+        width = min(self.reach + 1, len(digests))
         least = np.zeros(len(digests) + width - 1, np.uint64)
         least[width - 1 : len(digests)] = sliding_window_view(digests, len(digests) - width + 1).min(axis=0)
         is_picked = digests == sliding_window_view(least, len(digests)).max(axis=0)
@@ -60,36 +98,42 @@ class Units:
         return np.flatnonzero(is_picked)
 
     def of(self, text: str) -> np.ndarray:
-        """A column for each unit of a text: the two halves of its digest, its first word and the word after it."""
-        lines = [line.split() for line in unicodedata.normalize("NFC", text.casefold()).split(self.separator)]
-        bounds = offsets_of([len(line) for line in lines])
-        if bounds[-1] < self.min_words:
-            return np.empty((4, 0), np.int64)
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, " ".join(map(" ".join, lines)).encode().split()), np.uint64)
-
-        # A difference of prefix sums is raised to the same power wherever it starts, so that its place drops out.
-        powers = np.cumprod(np.broadcast_to(_BASES, (2, len(words))), axis=1)
-        lowering = powers[:, ::-1] * np.array([[pow(int(power), -1, 1 << 64)] for power in powers[:, -1]], np.uint64)
-        sums = np.zeros((2, len(words) + 1), np.uint64)
-        np.cumsum(words * powers, axis=1, out=sums[:, 1:])
-
-        size = self.min_words
-        runs = self._winnow((sums[0, size:] - sums[0, :-size]) * lowering[0, : len(words) - size + 1])
-        long_lines = np.flatnonzero(np.diff(bounds) >= size)
-        starts, ends = np.concatenate([runs, bounds[long_lines]]), np.concatenate([runs + size, bounds[long_lines + 1]])
-        return np.vstack([((sums[:, ends] - sums[:, starts]) * lowering[:, starts]).view(np.int64), starts, ends])
+        """The units of a text: its picked runs, its lines and the whole of it."""
+        words, size = _Words(text, self.separator), self.min_words
+        lines = np.flatnonzero(np.diff(words.bounds) >= min(self.min_line_words, size))
+        if words.count >= size:
+            runs = self._winnow(words.run_digests(size))
+        else:
+            runs = np.empty(0, np.int64)
+        whole = np.zeros(min(words.count, 1), np.int64)
+        starts = np.concatenate([runs, words.bounds[lines], whole])
+        return words.units(starts, np.concatenate([runs + size, words.bounds[lines + 1], whole + words.count]))
+
+    def around(self, text: str, anchors: list[int]) -> np.ndarray:
+        """All the runs of a text within reach of those that start at the ``anchors``."""
+        words = _Words(text, self.separator)
+        is_near = np.zeros(words.count - self.min_words + 1, bool)
+        for anchor in anchors:
+            is_near[max(anchor - self.reach, 0) : anchor + self.reach + 1] = True
+        starts = np.flatnonzero(is_near)
+        return words.units(starts, starts + self.min_words)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    """Every unit of every document. ``is_repeat`` marks those that have an earlier occurrence close at hand.
+    """Every unit of every document, or if documents have ``anchors``, every run around those.
 
-    Only the others need to be grouped by digest, so a unit that is in every document sends few rows to its group.
+    ``is_repeat`` marks those that have an earlier occurrence close at hand, and ``recurs`` that earlier one. Only
+    the others need to be grouped by digest, so a unit that is in every document sends few rows to its group.
     """
     for docs in (batch[run] for batch in batches for run in bounded_runs(text_bytes(batch["text"]), _BYTES_AT_ONCE)):
         keys, distinct = np.unique(np.column_stack([docs["rank"], docs["tag"]]), axis=0, return_index=True)
-        found = [units.of(text) for text in as_strings(docs["text"].take(distinct))]
+        texts = as_strings(docs["text"].take(distinct))
+        if "anchors" in docs.schema.names:
+            found = list(map(units.around, texts, docs["anchors"].take(distinct).to_pylist()))
+        else:
+            found = list(map(units.of, texts))
         owner = np.repeat(np.arange(len(found)), [columns.shape[1] for columns in found])
-        high, low, start, end = np.hstack(found)
+        high, low, start, end, words = np.hstack(found)
 
         order = np.lexsort((start, owner, low, high))
         opens_group = np.ones(len(order), bool)
@@ -97,8 +141,44 @@ def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa
         first = np.empty_like(order)
         first[order] = order[opens_group][np.cumsum(opens_group) - 1]
         is_repeat = (owner != owner[first]) | (start >= end[first])
-        columns = [high, low, *keys[owner].T, start.astype(np.int32), end.astype(np.int32), is_repeat]
-        yield pa.record_batch(columns, ["high", "low", "rank", "tag", "start", "end", "is_repeat"])
+        recurs = np.bincount(first[is_repeat], minlength=len(first)) > 0
+        columns = [high, low, *keys[owner].T, *np.array([start, end, words], np.int32), is_repeat, recurs]
+        yield pa.record_batch(columns, ["high", "low", "rank", "tag", "start", "end", "words", "is_repeat", "recurs"])
+
+
+def _matches(texts: DataFrame, units: Units) -> DataFrame:
+    """The occurrences of repeated units: each one that ``is_repeat``, and the earliest."""
+    occurrences = texts.mapInArrow(partial(_occurrences, units=units), _OCCURRENCES)
+    # Known repeats share the shuffle under keys of their own, which spares hashing the texts twice or storing units.
+    own_key = F.xxhash64("rank", "tag", "start")
+    scattered = occurrences.withColumn("high", F.when(F.col("is_repeat"), own_key).otherwise(F.col("high")))
+
+    by_digest = Window.partitionBy("high", "low").orderBy("rank", "tag", "start")
+    so_far = by_digest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rank, tag, end = (F.first(name).over(so_far) for name in ("rank", "tag", "end"))
+    follows_first = (F.col("rank") != rank) | (F.col("tag") != tag) | (F.col("start") >= end)
+    has_next = F.lead("start").over(by_digest).isNotNull()
+    flags = {"is_repeat": F.col("is_repeat") | follows_first, "recurs": F.col("recurs") | has_next}
+    return scattered.withColumns(flags).where("is_repeat or recurs").drop("high", "recurs")
+
+
+def _anchors(matches: DataFrame, units: Units) -> DataFrame:
+    """For each document, the starts of its runs that some repeat, here or elsewhere, has near an unmatched word."""
+    in_order = Window.partitionBy("rank", "tag").orderBy("start", "end")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backwards = Window.partitionBy("rank", "tag").orderBy(F.desc("start"), F.desc("end"))
+    opens = F.col("start") > F.lag("covered", default=0).over(in_order)
+    closes = F.col("covered") < F.coalesce(F.lead("start").over(in_order), "words")
+    is_run = F.col("end") - F.col("start") == units.min_words
+    near_gaps = (
+        matches.where("is_repeat")
+        .withColumn("covered", F.max("end").over(so_far))
+        .withColumns({"opened": F.when(opens, F.col("start")), "closed": F.when(closes, F.col("covered"))})
+        .withColumns({"opened": F.max("opened").over(in_order), "closed": F.min("closed").over(backwards)})
+        .where(is_run & (F.least(F.col("start") - F.col("opened"), F.col("closed") - F.col("end")) < units.reach))
+    )
+    anchored = join_skewed(matches.where(is_run), near_gaps.select("low").distinct(), ["low"])
+    return anchored.groupBy("rank", "tag").agg(F.collect_set("start").alias("anchors"))
 
 
 def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -111,15 +191,8 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFra
     read whole, other columns pass through unless a result has their name, and an empty table stays empty.
     """
     texts = docs.select(document_key().alias("key"), F.col("text").cast("string")).select("key.*", "text")
-    occurrences = texts.mapInArrow(partial(_occurrences, units=units), _OCCURRENCES)
-    # Known repeats share the shuffle under keys of their own, which spares hashing the texts twice or storing units.
-    own_key = F.xxhash64("rank", "tag", "start")
-    scattered = occurrences.withColumn("high", F.when(F.col("is_repeat"), own_key).otherwise(F.col("high")))
-
-    by_digest = Window.partitionBy("high", "low").orderBy("rank", "tag", "start")
-    so_far = by_digest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rank, tag, end = (F.first(name).over(so_far) for name in ("rank", "tag", "end"))
-    follows_first = (F.col("rank") != rank) | (F.col("tag") != tag) | (F.col("start") >= end)
-    repeats = scattered.withColumn("is_repeat", F.col("is_repeat") | follows_first).where("is_repeat")
+    matches = materialize(_matches(texts, units), "matches")
+    anchors = materialize(_anchors(matches, units), "anchors")
+    repeats = matches.union(_matches(texts.join(anchors, ["rank", "tag"]), units)).where("is_repeat")
     marks = repeats.select(F.struct("rank", "tag").alias("document"), "start", "end", F.lit(True).alias("is_certain"))
     return excise(docs, marks, _WORD)

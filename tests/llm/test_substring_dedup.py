@@ -21,7 +21,7 @@ def test_the_earliest_occurrence_of_a_normalised_line_stays(spark):
     line, short = f"Café {prose('line', 40)}", prose("short", 31)
     respelled = "  " + line.upper().replace("É", "É").replace(" ", " \t") + "\r"
     texts = {9: f"😀 intro\n{respelled}\nend", 2: f"{short}\nx\n{line}", 5: f"{line}\n{short}", 7: f"top\n{line}"}
-    assert cleaned(spark, texts) == {2: texts[2], 5: short, 7: "top", 9: "😀 intro\r\nend"}
+    assert cleaned(spark, texts) == {2: texts[2], 5: "", 7: "top", 9: "😀 intro\r\nend"}
 
 
 def test_paragraphs_can_be_the_units(spark):
@@ -45,13 +45,25 @@ def test_passages_are_caught_anywhere_and_only_repeats_are_removed(spark):
     texts = {doc_id: text_of(doc_id) for doc_id in pasted}
     earliest = {min(doc_id for doc_id in pasted if pasted[doc_id] is passage) for passage in passages}
     for doc_id, text in cleaned(spark, texts).items():
-        words, passage = text.split(), pasted[doc_id]
+        words = text.split()
         assert [word for word in words if "-" in word] == around(doc_id)
         if doc_id in earliest:
             assert text == texts[doc_id]
         else:
-            left = [word for word in words if "-" not in word]
-            assert len(left) <= len(passage) - 32 and set(left) <= {*passage[:18], *passage[-18:]}
+            assert words == around(doc_id)
+
+
+def test_short_lines_and_short_whole_texts_go(spark):
+    line, phrase = prose("line", 8), prose("phrase", 7)
+    texts = {1: f"a\n{line}\nb\n{phrase}", 2: f"c\n{line}\nd\n{phrase}", 3: "one\ntwo", 4: "one\ntwo"}
+    assert cleaned(spark, texts) == {**texts, 2: f"c\nd\n{phrase}", 4: ""}
+
+
+def test_a_repeat_goes_to_its_ends_when_its_middle_is_older_still(spark):
+    passage = prose("passage", 120)
+    texts = {1: " ".join(passage.split()[3:-3]), 2: f"a {passage} b", 3: f"c {passage} d"}
+    ends = " ".join(passage.split()[:3] + passage.split()[-3:])
+    assert cleaned(spark, texts) == {1: texts[1], 2: f"a {ends} b", 3: "c d"}
 
 
 def test_odd_texts_and_repeats_within_a_document(spark):
