@@ -285,7 +285,9 @@ def audit_mix(sources: Sources, targets: Mapping[str | None, float], mixed: Data
 
     ``taken`` is the size that the rows of ``mixed`` hold of the document, repeats counted.
     """
-    document = F.struct(F.col("source").cast("string"), _ticket(sources.key, sources.seed).alias("ticket"))
+    ticket = _ticket(sources.key, sources.seed).alias("ticket")
+    # The size is measured on the mixed rows too, so a draw counts only if the document arrived whole.
+    document = F.struct(F.col("source").cast("string"), ticket, sources.size.alias("size"))
     draws = mixed.groupBy(document.alias("document")).agg(F.collect_set(F.struct("epoch", "shard")).alias("draws"))
     rows = sources.docs.select(
         "doc_id", F.col("source").cast("string"), sources.size.alias("size"), document.alias("document")

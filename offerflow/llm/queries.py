@@ -75,11 +75,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix as large as the corpus, by ``rotating_weights``, takes of every document, and into which shards."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "sizes")
-    sources = mixing.measure_sources(sized, "size")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    sources = mixing.measure_sources(docs, mixing.word_count("text"))
     targets = mixing.target_sizes(sources.sizes, rotating_weights(sources.sizes))
-    return mixing.audit_mix(sources, targets, mixing.mix_sources(sources, targets, shards_for(targets)))
+    mixed = materialize(mixing.mix_sources(sources, targets, shards_for(targets)), "mix")
+    return mixing.audit_mix(sources, targets, mixed)
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:

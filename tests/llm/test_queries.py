@@ -7,7 +7,7 @@ import duckdb
 import pytest
 import sentencepiece
 
-from offerflow.llm import queries, queries_sql
+from offerflow.llm import mixing, queries, queries_sql
 from offerflow.llm.__main__ import main
 from offerflow.llm.sentence_pieces import PieceModel
 from tests.support import assert_matches_sql, data_dir, load, records
@@ -55,6 +55,19 @@ def test_the_mix_comes_near_every_target(spark, docs):
     assert targets["src0"] == pytest.approx(2.5 * targets["src1"]) == pytest.approx(5 * targets["src10"])
 
 
+def test_the_mix_that_is_audited_holds_the_whole_texts(spark, docs, monkeypatch):
+    drawn, audit = [], mixing.audit_mix
+
+    def recording_audit(sources, targets, mixed):
+        drawn.extend(records(mixed))
+        return audit(sources, targets, mixed)
+
+    monkeypatch.setattr(mixing, "audit_mix", recording_audit)
+    taken = sum(row["taken"] for row, _ in one_row_each(spark, queries.source_mix, docs))
+    assert drawn and all(row.get("text") == docs[row["doc_id"]]["text"] for row in drawn)
+    assert taken == sum(len(row["text"].encode().split()) for row in drawn)
+
+
 def test_shards_hold_every_text_once(spark, docs):
     pairs = one_row_each(spark, queries.hilbert_shards, docs)
     for row, doc in pairs:
