@@ -28,7 +28,7 @@ from offerflow.llm.arrays import as_strings, bounded_runs, offsets_of, text_byte
 from offerflow.llm.documents import document_key
 from offerflow.llm.excision import excise
 from offerflow.operators.shuffles import join_skewed
-from offerflow.sources.workspace import materialize
+from offerflow.sources.workspace import materialize, shuffles_released
 
 _WORD = re.compile(r"\S+")
 # A digest is the polynomial of a unit's word hashes at each of these two odd numbers, modulo 2 ** 64.
@@ -181,6 +181,17 @@ def _anchors(matches: DataFrame, units: Units) -> DataFrame:
     return anchored.groupBy("rank", "tag").agg(F.collect_set("start").alias("anchors"))
 
 
+def _stretches(repeats: DataFrame) -> DataFrame:
+    """Each document's repeats, with those that overlap or touch joined into one ``start`` and ``end``."""
+    edges = repeats.groupBy("rank", "tag").agg(
+        F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
+    )
+    # With starts and ends sorted apart, there is a gap exactly where a start lies beyond the end before it.
+    opening = F.filter("starts", lambda start, place: F.coalesce(start > F.get("ends", place - 1), F.lit(True)))
+    closing = F.filter("ends", lambda end, place: F.coalesce(F.get("starts", place + 1) > end, F.lit(True)))
+    return edges.select("rank", "tag", F.inline(F.arrays_zip(opening, closing)).alias("start", "end"))
+
+
 def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """Cut every unit that occurred before out of ``text``, and add ``removed_chars`` and the ``removed`` spans.
 
@@ -191,8 +202,11 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFra
     read whole, other columns pass through unless a result has their name, and an empty table stays empty.
     """
     texts = docs.select(document_key().alias("key"), F.col("text").cast("string")).select("key.*", "text")
-    matches = materialize(_matches(texts, units), "matches")
-    anchors = materialize(_anchors(matches, units), "anchors")
-    repeats = matches.union(_matches(texts.join(anchors, ["rank", "tag"]), units)).where("is_repeat")
-    marks = repeats.select(F.struct("rank", "tag").alias("document"), "start", "end", F.lit(True).alias("is_certain"))
+    # Each step leaves a small table, so the disk never holds the shuffles of two steps.
+    with shuffles_released(docs.sparkSession):
+        matches = materialize(_matches(texts, units), "matches")
+        anchors = materialize(_anchors(matches, units), "anchors")
+        repeats = matches.union(_matches(texts.join(anchors, ["rank", "tag"]), units)).where("is_repeat")
+        stretches = materialize(_stretches(repeats), "stretches")
+    marks = stretches.select(F.struct("rank", "tag").alias("document"), "start", "end", F.lit(True).alias("is_certain"))
     return excise(docs, marks, _WORD)

@@ -1,10 +1,11 @@
 """Repeated passages go wherever they stand, and nothing else does."""
 
 import random
+import time
 
 from offerflow.llm.substring_dedup import Units, remove_repeated_passages
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
-from tests.support import records
+from tests.support import records, shuffle_files
 
 
 def cleaned(spark, texts, units=Units()):
@@ -84,3 +85,15 @@ def test_null_and_repeated_ids_and_other_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert cleaned(spark, {}) == {}
+
+
+def test_the_search_is_over_and_its_disk_freed_before_the_texts_are_cut(spark, capsys):
+    passage, earlier = prose("passage", 120), shuffle_files(spark)
+    result = remove_repeated_passages(documents(spark, [(1, f"a {passage} b"), (2, f"c {passage} d {passage} e")]))
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark, but=earlier) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark, but=earlier)
+    result.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert sorted(row["text"] for row in records(result)) == [f"a {passage} b", "c d e"]

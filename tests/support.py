@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -98,6 +99,17 @@ def records(rows: DataFrame) -> list[Record]:
     return rows.toArrow().to_pylist()
 
 
+def shuffle_files(spark: SparkSession, but: Iterable[str] = ()) -> dict[str, int]:
+    """The size of each shuffle file that a local session has on disk, ``but`` for some known ones."""
+    sizes, known = {}, set(but)
+    for root in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in (f"{folder}/{name}" for folder, _, names in os.walk(root) for name in names):
+            if path.endswith(".data") and path not in known:
+                with suppress(FileNotFoundError):
+                    sizes[path] = os.path.getsize(path)
+    return sizes
+
+
 def titles_and_dates(offers: DataFrame) -> list[tuple[str, date]]:
     """The two columns by which most merge tests tell offers apart, sorted."""
     return sorted((row["oferta_empleo"], row["fecha"]) for row in records(offers))
