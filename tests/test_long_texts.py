@@ -32,6 +32,7 @@ def test_texts_arrive_whole_and_with_their_rows(spark):
     ("query", "layout"),
     [
         (extraction.cards_explode, "list"),
+        (extraction.scrape_tile_boards, "tile"),
     ],
 )
 def test_only_the_cards_of_a_few_pages_are_held_at_once(spark, tmp_path, monkeypatch, query, layout):
