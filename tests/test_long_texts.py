@@ -7,7 +7,7 @@ import pytest
 
 from offerflow.operators import pages
 from offerflow.operators.long_texts import map_texts
-from offerflow.plans import extraction
+from offerflow.plans import extraction, streams
 from offerflow.schema import LONG, STRING, struct_of
 from tests.support import assert_same_rows, day, instant, table, write_tables
 
@@ -33,6 +33,7 @@ def test_texts_arrive_whole_and_with_their_rows(spark):
     [
         (extraction.cards_explode, "list"),
         (extraction.scrape_tile_boards, "tile"),
+        (streams.stream_page_offers, "grid"),
     ],
 )
 def test_only_the_cards_of_a_few_pages_are_held_at_once(spark, tmp_path, monkeypatch, query, layout):
