@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from offerflow.analytics import matching
 from offerflow.analytics.catalogue import store_catalogue
 from offerflow.analytics.similar import similar_offers
+from offerflow.operators import similarity
 from offerflow.operators.graphs import connected_components, page_rank
 from offerflow.operators.ranking import describe_groups, number_rows
 from offerflow.operators.similarity import candidate_pairs, large_partners
@@ -21,7 +22,7 @@ from offerflow.schema import SCRAPED_OFFERS
 from offerflow.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force import is_missing, jaccard, words
-from tests.support import assert_same_rows, day, load, offer, records, scraped, table
+from tests.support import assert_same_rows, day, load, offer, records, scraped, shuffle_files, table
 
 
 def expected_employer_groups(rows):
@@ -120,6 +121,29 @@ def test_similar_offers_with_long_lists_and_a_dominant_employer(spark, short_lis
     assert_best_matches(similar_offers(table(spark, SCRAPED_OFFERS, rows), short_list=short_list), rows)
 
 
+def test_similar_offers_when_some_skills_are_too_common_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CORES_PER_TASK", 400)
+    rng = Random(3)
+    lists = [" -".join(rng.sample("abcdefgh", rng.randint(3, 6))) for _ in range(300)]
+    rows = scraped(offer(f"t{n}", day(0), requisitos=skills, empresa=str(n % 3)) for n, skills in enumerate(lists))
+    assert_best_matches(similar_offers(table(spark, SCRAPED_OFFERS, rows)), rows)
+
+
+def test_the_subsets_of_skill_lists_are_not_shuffled(spark):
+    rng, vocabulary, earlier = Random(5), [f"w{number}" for number in range(300)], shuffle_files(spark)
+    rows = [offer("t", day(0), requisitos=" -".join(rng.sample(vocabulary, 6)), empresa=str(n)) for n in range(3000)]
+    suggested = similar_offers(table(spark, SCRAPED_OFFERS, scraped(rows)))
+    suggested.collect()
+    assert 0 < sum(shuffle_files(spark, but=earlier).values()) < 2000 * len(rows)
+
+
+def test_very_long_sets_that_share_a_few_items_by_chance_are_no_candidates(spark):
+    rng, vocabulary = Random(7), [f"w{number}" for number in range(1000)]
+    rows = [(node, node, 0.0, "", sorted(rng.sample(vocabulary, 50))) for node in range(200)]
+    sets = spark.createDataFrame(rows, "node long, side long, floor double, block string, items array<string>")
+    assert candidate_pairs(sets, Fraction(1, 2), max_small=12).count() == 0
+
+
 def test_partners_on_a_shelf_that_needs_several_tiles(spark):
     sets = dict(enumerate(map(frozenset, combinations("abcdefghijklm", 6))))
     rows = [(node, node % 50, 0.0 if node % 3 else 5 / 7, "", sorted(items)) for node, items in sets.items()]
