@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerflow.functions.columns import commonest
 from offerflow.functions.identity import FINGERPRINT, fingerprint
 from offerflow.functions.text import employer_form, is_missing, word_form, words
-from offerflow.operators.graphs import with_component
+from offerflow.operators.graphs import connected_components, with_component
 from offerflow.operators.offers import distinct_offers
 from offerflow.operators.shuffles import join_skewed
 from offerflow.operators.similarity import one_edit_links, spanning_links
@@ -69,14 +69,26 @@ def vacancy_clusters(scraped: DataFrame, short_title_words: int = _SHORT_TITLE_W
     Offers of one employer and province are linked if their titles share three quarters of their words.
     Those with the same words become one node first.
     """
-    offers = materialize(_title_sets(scraped).select("*", *fingerprint("block", "items")), "titles")
-    nodes = offers.groupBy(*FINGERPRINT, "block", "items").agg(
+    offers, title = materialize(_title_sets(scraped), "titles"), fingerprint("block", "items")
+    # Words cross the shuffle as one text, which takes half the bytes of an array.
+    nodes = offers.groupBy("block", F.array_join("items", " ").alias("items")).agg(
         F.min("offer_id").alias("node"), F.count("*").alias("offers")
     )
-    nodes = materialize(nodes, "title-nodes")
-    members = with_component(nodes.drop("block", "items"), spanning_links(nodes, SAME_VACANCY, short_title_words))
+    nodes = materialize(nodes.withColumn("items", F.array_remove(F.split("items", " "), "")), "title-nodes")
+    components = connected_components(spanning_links(nodes, SAME_VACANCY, short_title_words))
+    # An offer that stands alone is its own cluster, and need not be counted and joined back.
+    members = (
+        nodes.select("node", "offers", *title)
+        .join(components, "node", "left")
+        .where(F.isnotnull("component") | (F.col("offers") > 1))
+    )
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")), "cluster-members")
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.sum("offers").alias("cluster_size")
     )
-    clustered = join_skewed(offers, join_skewed(members, clusters, ["component"]), FINGERPRINT)
-    return clustered.select("offer_id", "cluster_id", "cluster_size")
+    counted = join_skewed(members, clusters, ["component"])
+    return join_skewed(offers.select("offer_id", *title), counted, FINGERPRINT, "left").select(
+        "offer_id",
+        F.coalesce("cluster_id", "offer_id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    )

@@ -89,6 +89,21 @@ def test_clusters_do_not_depend_on_where_long_titles_begin(spark, short_title_wo
     assert_same_rows(clusters, expected_clusters(rows))
 
 
+def test_clusters_when_one_employer_is_too_large_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CORES_PER_TASK", 800)
+    titles = [" ".join(title) for title in drifting_sets(900, 3) if len(title) < 10]
+    rows = scraped(offer(title, day(0), empresa="big" if n % 10 else "small") for n, title in enumerate(titles))
+    assert_same_rows(matching.vacancy_clusters(table(spark, SCRAPED_OFFERS, rows)), expected_clusters(rows))
+
+
+def test_the_subsets_of_titles_are_not_shuffled(spark):
+    rng, vocabulary, earlier = Random(5), [f"w{number}" for number in range(300)], shuffle_files(spark)
+    rows = scraped(offer(" ".join(rng.sample(vocabulary, 11)), day(0), empresa=str(n % 50)) for n in range(2000))
+    clusters = matching.vacancy_clusters(table(spark, SCRAPED_OFFERS, rows))
+    assert len(clusters.collect()) == len(rows)
+    assert 0 < sum(shuffle_files(spark, but=earlier).values()) < 1000 * len(rows)
+
+
 def assert_best_matches(result, rows):
     offers = {
         row["offer_id"]: (row["empresa"], skills)
