@@ -23,10 +23,13 @@ _TEXTS = ("oferta_empleo", "empresa", "provincia", "modalidad", "tipo_contrato",
 
 def _live_offers(scraped: DataFrame, as_of: date) -> DataFrame:
     """Each offer that is live on ``as_of``, with the date and number of its ``newest`` row."""
-    offers = scraped.groupBy(*fingerprint(*OFFER_KEY), *_TEXTS, "salario", "requisitos").agg(
-        F.min("row_id").alias("offer_id"), F.max(F.struct("fecha", "row_id")).alias("newest")
+    # Any row may give its offer the id, but only the live ones take their texts through the shuffle.
+    texts = (*_TEXTS, "salario", "requisitos")
+    row = F.struct(F.struct("fecha", "row_id").alias("newest"), *texts)
+    offers = scraped.groupBy(*fingerprint(*OFFER_KEY)).agg(
+        F.min("row_id").alias("offer_id"), F.max(F.when(F.col("fecha") >= retention_cutoff(as_of), row)).alias("live")
     )
-    return offers.where(F.col("newest.fecha") >= retention_cutoff(as_of))
+    return offers.where(F.isnotnull("live")).select("offer_id", "live.*")
 
 
 def _newest(name: str, is_given: Column) -> Column:

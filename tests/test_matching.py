@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerflow.analytics import matching
-from offerflow.analytics.catalogue import store_catalogue
+from offerflow.analytics.catalogue import _live_offers, store_catalogue
 from offerflow.analytics.similar import similar_offers
 from offerflow.operators import similarity
 from offerflow.operators.graphs import connected_components, page_rank
@@ -198,6 +198,15 @@ def test_the_catalogue_fuses_the_newest_values_of_live_rows(spark, awkward_dir,
     assert_same_rows(stored, [fused])
 
 
+def test_the_texts_of_lapsed_offers_are_not_shuffled_for_the_catalogue(spark):
+    rng, earlier = Random(5), shuffle_files(spark)
+    lapsed = [offer("lapsed", day(-22), requisitos=rng.randbytes(500).hex()) for _ in range(1000)]
+    rows = scraped([offer("cook", day(-30)), offer("cook", day(0)), *lapsed])
+    live = _live_offers(table(spark, SCRAPED_OFFERS, rows), day(0))
+    assert [(row.offer_id, row.newest.row_id, row.oferta_empleo) for row in live.collect()] == [(1, 2, "cook")]
+    assert 0 < sum(shuffle_files(spark, but=earlier).values()) < 200 * len(rows)
+
+
 @pytest.mark.parametrize("employers", [1, 1000])
 def test_a_crowd_of_long_near_copies_is_not_compared_pair_by_pair(spark, employers):
     # Its 400 million pairs would not be done within any test run.
