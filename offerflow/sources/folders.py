@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerflow.functions.dates import SCRAPED_FILE
+from offerflow.operators.long_texts import TextBatches, map_texts
 from offerflow.schema import BINARY, LONG, STRING, TIMESTAMP, struct_of
 from offerflow.sources import filesystem
 from offerflow.sources.staging import WORK_FOLDER
@@ -106,17 +107,17 @@ def _move_files(listing: Iterator[pa.RecordBatch], uri: str, folder: str) -> Ite
         yield batch
 
 
-def _unpack(files: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _unpack(files: TextBatches, uri: str) -> Iterator[pa.RecordBatch]:
     """Write each file as a draft and then rename it, so that a retried task does no harm."""
     system, base = _open_in_task(uri)
     drafts = f"{base}/{WORK_FOLDER}/{uuid4().hex}"
     system.create_dir(drafts)
-    for batch in files:
-        for file in batch.to_pylist():
+    for batch, texts in files:
+        for file, text in zip(batch.to_pylist(), texts):
             path = f"{base}/{_stored_path(file['file_path'], file['micros'])}"
             system.create_dir(posixpath.dirname(path))
             with system.open_output_stream(f"{drafts}/draft", compression=None) as stream:
-                stream.write((file["csv_text"] or "").encode())
+                stream.write(text.encode())
             system.move(f"{drafts}/draft", path)
         yield batch.select(["file_path"])
 
@@ -136,7 +137,7 @@ class CollectorFolders:
             raise FileExistsError(root)
         archive = files.select("file_path", F.unix_micros("landed_at").alias("micros"), "csv_text")
         unpack = partial(_unpack, uri=filesystem.uri_of(spark, root))
-        archive.mapInArrow(unpack, struct_of(file_path=STRING)).write.format("noop").mode("append").save()
+        map_texts(archive, "csv_text", unpack, struct_of(file_path=STRING)).write.format("noop").mode("append").save()
         filesystem.create_text(spark, f"{root}/{WORK_FOLDER}/restored", "")
         return cls(spark, root)
 

@@ -8,7 +8,8 @@ import pytest
 from offerflow.operators import pages
 from offerflow.operators.long_texts import map_texts
 from offerflow.plans import extraction, streams
-from offerflow.schema import LONG, STRING, struct_of
+from offerflow.schema import BATCH_FILES, LONG, STRING, struct_of
+from offerflow.sources import folders
 from tests.support import assert_same_rows, day, instant, table, write_tables
 
 _ONE_CARD_OF_EACH_LAYOUT = (
@@ -63,3 +64,18 @@ def test_only_the_cards_of_a_few_pages_are_held_at_once(spark, tmp_path, monkeyp
     boards = [{"plataforma": "Uno", "layout": layout, "base_url": "/"}]
     query(spark, write_tables(tmp_path, listing_pages=responses, boards=boards)).collect()
     assert cards_read.value >= count
+
+
+def test_archived_files_are_unpacked_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    unpack, steps = folders._unpack, spark.sparkContext.accumulator(0)
+
+    def counted(files, uri):
+        for batch in unpack(files, uri):
+            steps.add(1)
+            yield batch
+
+    monkeypatch.setattr(folders, "_unpack", counted)
+    files = [{"file_path": f"a/{n}", "landed_at": instant(n), "csv_text": f"{n:07},é\n" * 10_000} for n in range(60)]
+    tree = folders.CollectorFolders.restore(table(spark, BATCH_FILES, files).coalesce(1), str(tmp_path / "tree"))
+    assert steps.value >= 6
+    assert_same_rows(tree.files(), files)
