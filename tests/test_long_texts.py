@@ -36,6 +36,7 @@ def test_texts_arrive_whole_and_with_their_rows(spark):
         (extraction.scrape_tile_boards, "tile"),
         (streams.stream_page_offers, "grid"),
         (extraction.extract_list_cards, "list"),
+        (extraction.page_candidates, "tile"),
     ],
 )
 def test_only_the_cards_of_a_few_pages_are_held_at_once(spark, tmp_path, monkeypatch, query, layout):
