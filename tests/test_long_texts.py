@@ -7,7 +7,7 @@ import pytest
 
 from offerflow.operators import pages
 from offerflow.operators.long_texts import map_texts
-from offerflow.plans import extraction, streams
+from offerflow.plans import extraction, snapshot, streams
 from offerflow.schema import BATCH_FILES, LONG, STRING, struct_of
 from offerflow.sources import folders
 from tests.support import assert_same_rows, day, instant, table, write_tables
@@ -37,6 +37,7 @@ def test_texts_arrive_whole_and_with_their_rows(spark):
         (streams.stream_page_offers, "grid"),
         (extraction.extract_list_cards, "list"),
         (extraction.page_candidates, "tile"),
+        (snapshot.daily_run, "list"),
     ],
 )
 def test_only_the_cards_of_a_few_pages_are_held_at_once(spark, tmp_path, monkeypatch, query, layout):
