@@ -38,6 +38,7 @@ def test_texts_arrive_whole_and_with_their_rows(spark):
         (extraction.extract_list_cards, "list"),
         (extraction.page_candidates, "tile"),
         (snapshot.daily_run, "list"),
+        (extraction.extract_grid_cards, "grid"),
     ],
 )
 def test_only_the_cards_of_a_few_pages_are_held_at_once(spark, tmp_path, monkeypatch, query, layout):
