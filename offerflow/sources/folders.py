@@ -34,7 +34,7 @@ _LISTING = struct_of(file_path=STRING, landed_at=TIMESTAMP, size=LONG, stored_pa
 
 # Every listing task reads the top folder to find its share, so there should not be too many.
 _MAX_LISTING_TASKS = 256
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 1 << 20
 _NAMES_PER_TASK = 1_000_000
 
 # A restored file is stored as its escaped path, this mark, and its arrival time, which few stores let one set.

@@ -10,7 +10,7 @@ from offerflow.operators.long_texts import map_texts
 from offerflow.plans import extraction, snapshot, streams
 from offerflow.schema import BATCH_FILES, LONG, STRING, struct_of
 from offerflow.sources import folders
-from tests.support import assert_same_rows, day, instant, table, write_tables
+from tests.support import assert_same_rows, day, instant, table, write_files, write_tables
 
 _ONE_CARD_OF_EACH_LAYOUT = (
     '<div class="rand-job-search-results"><ul><li>a</li></ul></div>'
@@ -82,3 +82,11 @@ def test_archived_files_are_unpacked_a_few_at_a_time(spark, tmp_path, monkeypatc
     tree = folders.CollectorFolders.restore(table(spark, BATCH_FILES, files).coalesce(1), str(tmp_path / "tree"))
     assert steps.value >= 6
     assert_same_rows(tree.files(), files)
+
+
+def test_listed_files_are_opened_a_few_at_a_time(tmp_path):
+    names = [f"a/{number}.csv" for number in range(60)]
+    write_files(tmp_path, dict.fromkeys(names, "x" * 100_000))
+    listing = pa.record_batch({"stored_path": names, "size": [100_000] * len(names)})
+    opened = [len(batch) for batch in folders._open_files(iter([listing]), tmp_path.as_uri())]
+    assert sum(opened) == len(names) and max(opened) <= 12
