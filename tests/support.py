@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -110,6 +111,18 @@ def shuffle_files(spark: SparkSession, but: Iterable[str] = ()) -> dict[str, int
     return sizes
 
 
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and add up its shuffle files as they appear, since Spark may remove them before it ends."""
+    earlier, seen = shuffle_files(spark), {}
+    with ThreadPoolExecutor(1) as pool:
+        running, is_over = pool.submit(job), False
+        while not is_over:
+            is_over = bool(wait([running], timeout=0.05).done)
+            seen |= shuffle_files(spark, but=earlier)
+        running.result()
+    return sum(seen.values())
+
+
 def titles_and_dates(offers: DataFrame) -> list[tuple[str, date]]:
     """The two columns by which most merge tests tell offers apart, sorted."""
     return sorted((row["oferta_empleo"], row["fecha"]) for row in records(offers))

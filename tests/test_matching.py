@@ -22,7 +22,7 @@ from offerflow.schema import SCRAPED_OFFERS
 from offerflow.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force import is_missing, jaccard, words
-from tests.support import assert_same_rows, day, load, offer, records, scraped, shuffle_files, table
+from tests.support import assert_same_rows, bytes_shuffled, day, load, offer, records, scraped, shuffle_files, table
 
 
 def expected_employer_groups(rows):
@@ -97,11 +97,13 @@ def test_clusters_when_one_employer_is_too_large_for_one_task(spark, monkeypatch
 
 
 def test_the_subsets_of_titles_are_not_shuffled(spark):
-    rng, vocabulary, earlier = Random(5), [f"w{number}" for number in range(300)], shuffle_files(spark)
+    rng, vocabulary = Random(5), [f"w{number}" for number in range(300)]
     rows = scraped(offer(" ".join(rng.sample(vocabulary, 11)), day(0), empresa=str(n % 50)) for n in range(2000))
-    clusters = matching.vacancy_clusters(table(spark, SCRAPED_OFFERS, rows))
-    assert len(clusters.collect()) == len(rows)
-    assert 0 < sum(shuffle_files(spark, but=earlier).values()) < 1000 * len(rows)
+
+    def cluster():
+        assert len(matching.vacancy_clusters(table(spark, SCRAPED_OFFERS, rows)).collect()) == len(rows)
+
+    assert 0 < bytes_shuffled(spark, cluster) < 1000 * len(rows)
 
 
 def assert_best_matches(result, rows):
