@@ -4,13 +4,14 @@ Spark's file sources index a whole tree in one process, and pass over empty file
 '.'. So tasks list the folders here, and other tasks open just the files that are wanted.
 """
 
+import os
 import posixpath
 import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -35,6 +36,7 @@ _LISTING = struct_of(file_path=STRING, landed_at=TIMESTAMP, size=LONG, stored_pa
 # Every listing task reads the top folder to find its share, so there should not be too many.
 _MAX_LISTING_TASKS = 256
 _BYTES_AT_ONCE = 1 << 20
+_NAMES_AT_ONCE = 1_000
 _NAMES_PER_TASK = 1_000_000
 
 # A restored file is stored as its escaped path, this mark, and its arrival time, which few stores let one set.
@@ -68,14 +70,31 @@ def _is_own_work(path: str) -> bool:
     return bool(is_checksum) or f"/{WORK_FOLDER}/" in f"/{path}"
 
 
+def _children(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What lies directly in a folder. PyArrow can only list it whole, so a mounted one is read name by name."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder))
+
+
+def _files_among(system: fs.FileSystem, entries: Iterator[fs.FileInfo]) -> Iterator[fs.FileInfo]:
+    """The entries that are files, and the files at any depth in those that are folders."""
+    for entry in entries:
+        if entry.is_file:
+            yield entry
+        elif entry.type == fs.FileType.Directory:
+            yield from _files_among(system, _children(system, entry.path))
+
+
 def _list_share(shares: Iterator[pa.RecordBatch], uri: str, tasks: int) -> Iterator[pa.RecordBatch]:
     system, base = _open_in_task(uri)
     own = {share for batch in shares for share in batch["id"].to_pylist()}
-    top = system.get_file_info(fs.FileSelector(base))
-    top = [entry for entry in top if zlib.crc32(entry.path.encode()) % tasks in own and entry.base_name != WORK_FOLDER]
-    below = (system.get_file_info(fs.FileSelector(entry.path, recursive=True)) for entry in top if not entry.is_file)
-    files = ((file.path[len(base) + 1 :], file) for file in chain(top, chain.from_iterable(below)) if file.is_file)
-    for entries in batched((_entry(path, file) for path, file in files if not _is_own_work(path)), 10_000):
+    top = (entry for entry in _children(system, base) if entry.base_name != WORK_FOLDER)
+    own_top = (entry for entry in top if zlib.crc32(entry.path.encode()) % tasks in own)
+    files = ((file.path[len(base) + 1 :], file) for file in _files_among(system, own_top))
+    for entries in batched((_entry(path, file) for path, file in files if not _is_own_work(path)), _NAMES_AT_ONCE):
         yield pa.record_batch(list(map(list, zip(*entries))), _ENTRIES.names)
 
 

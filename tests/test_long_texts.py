@@ -1,9 +1,11 @@
 """Python workers hold a few pages or files at a time, however many a task has. All texts here are made up."""
 
+import tracemalloc
 from weakref import WeakValueDictionary
 
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from offerflow.operators import pages
 from offerflow.operators.long_texts import map_texts
@@ -90,3 +92,35 @@ def test_listed_files_are_opened_a_few_at_a_time(tmp_path):
     listing = pa.record_batch({"stored_path": names, "size": [100_000] * len(names)})
     opened = [len(batch) for batch in folders._open_files(iter([listing]), tmp_path.as_uri())]
     assert sum(opened) == len(names) and max(opened) <= 12
+
+
+@pytest.mark.parametrize("name", ["{}.csv", "a/{}.csv", "{}/a.csv"])
+def test_listing_more_files_takes_no_more_memory(tmp_path, name):
+    def peak_bytes(count):
+        root = tmp_path / str(count)
+        write_files(root, dict.fromkeys(map(name.format, range(count)), ""))
+        listing = folders._list_share(iter([pa.record_batch({"id": [0]})]), root.as_uri(), tasks=1)
+        tracemalloc.start()
+        try:
+            assert sum(map(len, listing)) == count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few, many = peak_bytes(3_000), peak_bytes(12_000)
+    assert many < 1.25 * few
+
+
+def test_other_stores_are_listed_like_a_mounted_folder(tmp_path, monkeypatch):
+    def listed():
+        shares = (iter([pa.record_batch({"id": [share]})]) for share in range(3))
+        batches = [batch for share in shares for batch in folders._list_share(share, tmp_path.as_uri(), tasks=3)]
+        return sorted((row["file_path"], row["size"]) for batch in batches for row in batch.to_pylist())
+
+    files = {"top.csv": "a", "a/empty.csv": "", "a/b/c/.deep": "abc", "_b/ñ 1.csv": "ab"}
+    write_files(tmp_path, files)
+    expected = sorted((name, len(text)) for name, text in files.items())
+    assert listed() == expected
+    store = fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem())
+    monkeypatch.setattr(folders, "_open_in_task", lambda uri: (store, tmp_path.name))
+    assert listed() == expected
